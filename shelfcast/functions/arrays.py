@@ -1,7 +1,7 @@
 """Expressions over short arrays of known length.
 
 Spark interprets lambda functions row by row. Spelling the few positions out instead keeps these
-expressions inside generated code.
+expressions inside generated code, which is many times faster.
 """
 
 from pyspark.sql import Column
@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.settings import CONDITION_ARRAYS
 
+# The JVM does not compile very long methods, so longer arrays are better off with a loop.
+_MAX_SPELLED_OUT = 32
+
 
 def sum_over(term: str, length: int) -> str:
     """SQL that adds up ``term`` with ``{i}`` replaced by each position from 0 to ``length - 1``."""
@@ -29,6 +32,8 @@ def array_over(term: str, length: int) -> Column:
 
 def array_mean(name: str, length: int) -> Column:
     """Mean of an array's values."""
+    if length > _MAX_SPELLED_OUT:
+        return F.expr(f"aggregate({name}, 0D, (total, x) -> total + x) / {length}")
     return F.expr(f"{sum_over(name + '[{i}]', length)} / {length}")
 
 

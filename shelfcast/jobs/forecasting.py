@@ -3,22 +3,24 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.metrics import ErrorMetrics
-from shelfcast.jobs.layout import Layout
+from shelfcast.jobs.layout import Layout, Stored
 from shelfcast.models.epochs import Stopping
 from shelfcast.models.forecaster import Forecaster, ForecasterSettings, fit_forecaster
 from shelfcast.models.least_absolute import fit_least_absolute
 from shelfcast.models.linear import linear_network
+from shelfcast.models.scoring import forecast_next_week
 from shelfcast.models.store import network_to_table
 from shelfcast.models.training_set import TrainingSet
 from shelfcast.operators.augmentation import augment
 from shelfcast.operators.evaluation import last_week_forecast
-from shelfcast.operators.examples import ExampleSet
+from shelfcast.operators.examples import ExampleSet, latest_history
 from shelfcast.settings import AUGMENTED, REAL_ONLY, SYNTHETIC_RATIO
 from shelfcast.sources.headed_csv import write_record
+from shelfcast.sources.panels import read_panel
 from shelfcast.sources.parquet import write_parquet
 from shelfcast.sources.synthetic import read_synthetic
 
@@ -71,6 +73,16 @@ def train_forecaster(
     return ForecasterResult(forecaster, predictions, report)
 
 
+def store_next_week(spark: SparkSession, model: str, panel_path: str, output_path: str) -> Stored:
+    """Store a saved forecaster's forecast of the days after each product's last panel day."""
+    forecaster = Forecaster.load(spark, model)
+    spec = forecaster.spec
+    latest = latest_history(read_panel(spark, panel_path), spec.history_window, min_history_days=1)
+    days = forecast_next_week(latest, forecaster.network, spec.forecast_horizon)
+    stored = write_parquet(days, output_path)
+    return Stored(output_path, stored, {"n_products": stored.count() // spec.forecast_horizon})
+
+
 def store_least_absolute_coefficients(
     examples: ExampleSet, path: str, model_name: str = "linear_forecaster"
 ) -> DataFrame:

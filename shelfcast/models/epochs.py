@@ -149,7 +149,7 @@ class TrainingRun:
         self._checkpoints.keep_only({self._checkpoint_path(epoch) for epoch in kept})
 
     def _resume(self) -> dict | None:
-        saved = files.glob(self._spark, files.join(self.folder, "checkpoints", "epoch-*.json"))
+        saved = files.glob(self._spark, self.folder, "checkpoints/epoch-*.json")
         if not saved:
             return None
         progress = self._read_checkpoint(max(file.path for file in saved))["progress"]

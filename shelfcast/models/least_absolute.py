@@ -70,18 +70,24 @@ def _reweight(
 
 def _weighted_products(candidates: np.ndarray, floor: float, train: Block, val: Block) -> Sums:
     """Errors and reweighted normal equations, each indexed by candidate and forecast day."""
-    inputs = with_intercept(train.inputs)
-    fitted = inputs @ candidates
-    errors = np.abs(fitted - train.targets)
+    n_candidates, width, horizon = candidates.shape
+    models = candidates.transpose(0, 2, 1).reshape(-1, width)
+
+    def columns(block: Block) -> tuple[np.ndarray, np.ndarray]:
+        return with_intercept(block.inputs).T.copy(), np.tile(block.targets.T, (n_candidates, 1))
+
+    (inputs, targets), (val_inputs, val_targets) = columns(train), columns(val)
+    fitted = models @ inputs
+    errors = np.abs(fitted - targets)
     weights = 1 / np.maximum(errors, floor)
-    return {
+    products = np.empty((len(models), width, width))
+    for i in range(width):
+        products[:, i, i:] = products[:, i:, i] = weights @ (inputs[i:] * inputs[i]).T
+    sums = {
         "unclamped": errors.sum(axis=1),
-        "train": _clamped_errors(fitted, train.targets),
-        "val": _clamped_errors(with_intercept(val.inputs) @ candidates, val.targets),
-        "products": np.array([[(inputs.T * day) @ inputs for day in each.T] for each in weights]),
-        "right_side": (weights * train.targets).transpose(0, 2, 1) @ inputs,
+        "train": error_sums(np.maximum(fitted, 0).T, targets.T).T,
+        "val": error_sums(np.maximum(models @ val_inputs, 0).T, val_targets.T).T,
+        "products": products,
+        "right_side": (weights * targets) @ inputs.T,
     }
-
-
-def _clamped_errors(fitted: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    return np.array([error_sums(np.maximum(each, 0), targets).T for each in fitted])
+    return {name: x.reshape(n_candidates, horizon, *x.shape[1:]) for name, x in sums.items()}

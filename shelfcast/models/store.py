@@ -26,7 +26,7 @@ def load_document(spark: SparkSession, path: str, kind: str) -> dict:
     """Read the model file at ``path``, or the newest model or checkpoint in a model's folder."""
     if files.is_folder(spark, path):
         patterns = (MODEL_FILE, "runs/*/checkpoints/*.json")
-        found = [file for name in patterns for file in files.glob(spark, files.join(path, name))]
+        found = [file for name in patterns for file in files.glob(spark, path, name)]
         if not found:
             raise FileNotFoundError(f"no saved {kind} in {path}")
         path = max(found, key=lambda file: file.modified).path

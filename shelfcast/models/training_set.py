@@ -11,7 +11,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfcast.functions.noise import keyed_hash
 from shelfcast.models.matrices import to_matrix

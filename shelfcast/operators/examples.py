@@ -1,7 +1,7 @@
 """Cutting a panel into examples: a history, its conditions and the days that follow.
 
-Each series is packed into one row of arrays, whose length the calendar bounds, and examples are
-slices of those. Examples are many times larger than the panel, so they are produced last, inside
+Each series is packed into one row, whose size the calendar bounds, and examples are slices of
+its days. Examples are many times larger than the panel, so they are produced last, inside
 generated code, and are never shuffled.
 """
 
@@ -13,7 +13,7 @@ from shelfcast.functions.calendar import temporal_vector
 from shelfcast.functions.scaling import minmax_scale
 from shelfcast.operators.panel import keep_eligible, scale_features, series_spans, with_scale_stats
 from shelfcast.operators.splits import Timeline
-from shelfcast.runtime import materialize, spread
+from shelfcast.runtime import materialize, spread, with_long_columns
 from shelfcast.settings import (
     DEFAULT_WINDOW,
     HISTORY_WINDOW,
@@ -22,7 +22,11 @@ from shelfcast.settings import (
     WindowSpec,
 )
 
-_SIGNALS = ("daily_sales_norm", "avg_rating_norm", "review_count_norm")
+_SIGNALS = {
+    "sales": "daily_sales_norm",
+    "ratings": "avg_rating_norm",
+    "reviews": "review_count_norm",
+}
 # A series is first cut into pieces of this many examples, so that no plan copies it once per day.
 _PIECE = 64
 
@@ -59,55 +63,57 @@ class ExampleSet:
 
     def table(self, *splits: str) -> DataFrame:
         """The examples of the named splits, or of all; ``date`` is the first target day."""
-        key, spec = self.timeline.key, self.spec
-        history, horizon = spec.history_window, spec.forecast_horizon
-        piece = f"datediff(start, first_date) + skipped + 1, {_PIECE + spec.days - 1}"
-        pieces = (
-            self.timeline.stretches(self._series, *splits)
-            .where("n_examples > 0")
-            .selectExpr("*", f"explode(sequence(0, n_examples - 1, {_PIECE})) AS skipped")
+        key, history = self.timeline.key, self.spec.history_window
+        windows = (
+            self._pieces(*splits)
+            .selectExpr("*", "explode(sequence(1, n_examples)) AS first")
             .selectExpr(
                 key,
+                f"date_add(start, first + {history - 1}) AS date",
                 "split",
-                "date_add(start, skipped) AS start",
-                f"least(n_examples - skipped, {_PIECE}) AS n_examples",
-                *(f"slice({name}, {piece}) AS {name}" for name in _SIGNALS),
+                *(f"slice({name}, first, {history}) AS {name}" for name in _SIGNALS),
+                f"slice(sales, first + {history}, {self.spec.forecast_horizon}) AS target_sales",
             )
         )
-        windows = pieces.selectExpr("*", "explode(sequence(1, n_examples)) AS first").selectExpr(
-            key,
-            f"date_add(start, first + {history - 1}) AS date",
-            "split",
-            f"slice(daily_sales_norm, first, {history}) AS sales_history",
-            f"slice(avg_rating_norm, first, {history}) AS ratings",
-            f"slice(review_count_norm, first, {history}) AS counts",
-            f"slice(daily_sales_norm, first + {history}, {horizon}) AS target_sales",
-        )
-        reviews = F.array(array_mean("ratings", history), array_mean("counts", history))
-        return windows.select(
+        means = {name: array_mean(name, history) for name in ("ratings", "reviews")}
+        return with_long_columns(windows, means).select(
             key,
             "date",
             "split",
-            "sales_history",
+            F.expr("sales AS sales_history"),
             temporal_vector("date").alias("temporal_features"),
-            reviews.alias("review_features"),
+            F.expr("array(ratings, reviews) AS review_features"),
             "target_sales",
         )
 
+    def _pieces(self, *splits: str) -> DataFrame:
+        """Runs of ``n_examples`` consecutive examples, with each signal's days from ``start``."""
+        key = self.timeline.key
+        piece = f"datediff(start, first_date) + skipped + 1, {_PIECE + self.spec.days - 1}"
+        return (
+            self.timeline.stretches(_with_idle_days(self._series, key), *splits)
+            .where("n_examples > 0")
+            .selectExpr("*", f"explode(sequence(0, n_examples - 1, {_PIECE})) AS skipped")
+            .selectExpr(
+                key,
+                "split",
+                "date_add(start, skipped) AS start",
+                f"least(n_examples - skipped, {_PIECE}) AS n_examples",
+                *(f"slice({name}, {piece}) AS {name}" for name in _SIGNALS),
+            )
+        )
+
 
 def pack_series(panel: DataFrame, key: str = PRODUCT) -> DataFrame:
-    """One row per series: its span, and each scaled signal as an array with one value per day.
+    """One row per series: its span, and as ``events`` its days with any non-zero scaled value.
 
-    Only non-zero values are shuffled. A day that is absent or null becomes 0, so a gap never
-    shifts a window, and a day that is given two values stops the job.
+    Every other day of the span counts as zero, whether it is idle, null or missing altogether, so
+    a gap never shifts a window.
     """
-    events = [
-        f"sort_array(collect_list(IF({name} != 0, struct(date, {name} AS value), NULL))) AS {name}"
-        for name in _SIGNALS
-    ]
-    return series_spans(panel, key, events).selectExpr(
-        key, "first_date", "last_date", *(f"{_by_day(name, key)} AS {name}" for name in _SIGNALS)
-    )
+    is_event = " OR ".join(f"{column} != 0" for column in _SIGNALS.values())
+    values = ", ".join(f"coalesce({column}, 0D) AS {name}" for name, column in _SIGNALS.items())
+    events = f"collect_list(IF({is_event}, struct(date, {values}), NULL)) AS events"
+    return series_spans(panel, key, [events]).drop("days_active")
 
 
 def latest_history(
@@ -138,15 +144,15 @@ def first_examples(examples: DataFrame, n: int, key: str = PRODUCT) -> DataFrame
     return examples.orderBy(key, "date").limit(n).withColumn("position", position)
 
 
-def _by_day(events: str, key: str) -> str:
-    """SQL that lays sorted ``(date, value)`` pairs out from ``first_date`` to ``last_date``."""
-
-    def days_since_event(day: str, position: str) -> str:
-        return f"datediff({day}, coalesce(get({events}, {position}).date, date_sub(first_date, 1)))"
-
-    step = days_since_event("event.date", "i - 1")
-    repeated = f"raise_error(concat('the panel repeats ', event.date, ' for ', {key}))"
-    padded = f"IF({step} = 0, {repeated}, concat(array_repeat(0D, {step} - 1), array(event.value)))"
-    idle_at_end = days_since_event("last_date", f"size({events}) - 1")
-    laid_out = f"flatten(transform({events}, (event, i) -> {padded}))"
-    return f"concat({laid_out}, array_repeat(0D, {idle_at_end}))"
+def _with_idle_days(series: DataFrame, key: str) -> DataFrame:
+    """Unpack each signal into one value per day of the span; two events on a day stop the job."""
+    span = (key, "first_date", "last_date")
+    one_per_day = "size(days) = datediff(last_date, first_date) + 1"
+    repeated = f"raise_error(concat('the panel repeats a day of ', {key}))"
+    return (
+        series.selectExpr("*", "array_except(sequence(first_date, last_date), events.date) AS date")
+        .selectExpr("*", *(f"array_repeat(0D, size(date)) AS {name}" for name in _SIGNALS))
+        .selectExpr(*span, f"concat(events, arrays_zip(date, {', '.join(_SIGNALS)})) AS days")
+        .selectExpr(*span, f"IF({one_per_day}, sort_array(days), {repeated}) AS days")
+        .selectExpr(*span, *(f"days.{name} AS {name}" for name in _SIGNALS))
+    )

@@ -1,4 +1,4 @@
-"""Queries that judge the stored predictions of finished runs. Damaged rows are left out."""
+"""Queries that score the stored predictions of finished runs. Damaged rows are left out."""
 
 from pyspark.sql import DataFrame, SparkSession
 

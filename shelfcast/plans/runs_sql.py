@@ -81,8 +81,9 @@ TRAINING_SPEEDS = """
 
 LATEST_RESULTS = """
     SELECT DISTINCT ON (experiment_id, data_type) experiment_id, data_type, run_id, model, split,
-           nullif(test_mae, 'NaN') AS test_mae, nullif(test_rmse, 'NaN') AS test_rmse,
-           nullif(val_mae, 'NaN') AS val_mae
+           CASE WHEN NOT isnan(test_mae) THEN test_mae END AS test_mae,
+           CASE WHEN NOT isnan(test_rmse) THEN test_rmse END AS test_rmse,
+           CASE WHEN NOT isnan(val_mae) THEN val_mae END AS val_mae
     FROM run_results ORDER BY written_at DESC, run_id DESC"""
 
 RUN_COMPARISONS = f"""

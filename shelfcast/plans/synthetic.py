@@ -1,4 +1,4 @@
-"""Queries that load synthetic samples, mix them into training data and judge their quality.
+"""Queries that load synthetic samples, mix them into training data and check their quality.
 
 The real side is always the train examples of the user's panel.
 """

@@ -7,8 +7,9 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -51,7 +52,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     path = files.join(scratch_folder(spark, label), "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(files.literal(path))
 
 
 def summary_table(spark: SparkSession, records: Iterable[Mapping], ddl: str) -> DataFrame:
@@ -75,6 +76,17 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def with_long_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add columns whose expressions have dozens of terms, each in a generated method of its own.
+
+    Spark fuses neighbouring projections into one method, and the JVM interprets a method of more
+    than 8,000 bytes at a twentieth of the speed. Exploding a constant starts a new method.
+    """
+    for name, column in columns.items():
+        rows = rows.withColumn(name, column).selectExpr("*", "explode(array(0)) AS _").drop("_")
+    return rows
+
+
 def map_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], parallelism: int = 4
 ) -> list[Result]:
@@ -103,7 +115,9 @@ class RowCounter:
         """The count at each point; call it after the action."""
         counts = {}
         for name, (observation, rows) in self._points.items():
-            # Spark drops the counters of a branch that turns out to contribute no rows.
-            seen = observation.get
-            counts[name] = seen["n_rows"] if seen else rows.count()
+            try:
+                counts[name] = observation.get["n_rows"]
+            except (KeyError, Py4JJavaError):
+                # Spark drops the counters of a branch that turns out to contribute no rows.
+                counts[name] = rows.count()
         return counts

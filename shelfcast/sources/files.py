@@ -1,5 +1,6 @@
 """Small file operations on any storage that Spark can reach (local, HDFS, object stores)."""
 
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -23,6 +24,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def literal(path: str) -> str:
+    """Escape a path for Spark's readers, which would take brackets or stars in it as a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", str(path))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     system, location = _locate(spark, path)
@@ -48,9 +54,9 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"{what} is missing: {path}")
 
 
-def glob(spark: SparkSession, pattern: str) -> list[FileInfo]:
-    """The files that match a glob pattern."""
-    system, location = _locate(spark, pattern)
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[FileInfo]:
+    """The files below ``folder`` that match a glob pattern."""
+    system, location = _locate(spark, join(literal(folder), pattern))
     return [
         FileInfo(status.getPath().toString(), status.getModificationTime())
         for status in system.globStatus(location) or []

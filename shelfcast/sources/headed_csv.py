@@ -3,6 +3,7 @@
 import csv
 import io
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,17 +49,18 @@ def read_csv(
     scanned for them in parallel, and split if they have none.
     """
     files.require(spark, path, table.name)
-    parts = spark.read.text(path).inputFiles()
+    lines = spark.read.text(files.literal(path))
+    parts = [unquote(uri) for uri in lines.inputFiles()]
     header, line_end = _header(spark, parts)
     table.check(header)
     is_large = files.total_bytes(spark, path) > split_above_bytes * len(parts)
-    whole_files = not is_large or _has_quoted_line_breaks(spark, path)
+    whole_files = not is_large or _has_quoted_line_breaks(lines)
 
     schema = ", ".join(
         f"`{name.replace('`', '``')}` {table.columns.get(name, 'string')}" for name in header
     )
     rows = spark.read.options(**DIALECT).csv(
-        path,
+        files.literal(path),
         schema=schema,
         multiLine=whole_files,
         lineSep=line_end if whole_files else None,
@@ -81,7 +83,7 @@ def _header(spark: SparkSession, parts: list[str]) -> tuple[list[str], str]:
     return [], "\n"
 
 
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+def _has_quoted_line_breaks(lines: DataFrame) -> bool:
     """A record runs on to the next line only if its line holds an odd number of quotes."""
     n_quotes = F.regexp_count("value", F.lit('"'))
-    return spark.read.text(path).where(n_quotes % 2 == 1).count() > 0
+    return lines.where(n_quotes % 2 == 1).count() > 0

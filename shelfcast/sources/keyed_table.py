@@ -38,7 +38,7 @@ class KeyedTable:
         live = self._live_versions()
         if not live:
             raise FileNotFoundError(f"no table is stored at {self.path}")
-        folders = [self._folder(*version) for version in live]
+        folders = [files.literal(self._folder(*version)) for version in live]
         rows = self.spark.read.option("basePath", self.path).parquet(*folders)
         if len(live) > 1:
             changes = rows.where("version > base").select(*self.keys, "version")
@@ -59,13 +59,13 @@ class KeyedTable:
     def _write(self, rows: DataFrame, base: int, version: int) -> DataFrame:
         folder = self._folder(base, version)
         rows.write.options(**files.MARK_COMPLETION).parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(files.literal(folder))
 
-    def _folder(self, base: int | str, version: int | str) -> str:
+    def _folder(self, base: int, version: int) -> str:
         return files.join(self.path, f"base={base}", f"version={version}")
 
     def _versions(self, *holding: str) -> list[tuple[int, int]]:
-        found = files.glob(self.spark, files.join(self._folder("*", "*"), *holding))
+        found = files.glob(self.spark, self.path, files.join("base=*", "version=*", *holding))
         matches = (_VERSION_FOLDER.search(entry.path) for entry in found)
         return sorted((int(match[1]), int(match[2])) for match in matches if match)
 

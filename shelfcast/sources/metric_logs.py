@@ -28,7 +28,8 @@ def read_metric_log(spark: SparkSession, path: str, pattern: str = "*.csv") -> D
     if is_parquet(path):
         return read_parquet(spark, path, METRIC_LOG)
     files.require(spark, path, METRIC_LOG.name)
-    lines = spark.read.text(path, recursiveFileLookup=True, pathGlobFilter=pattern).selectExpr(
+    text = spark.read.text(files.literal(path), recursiveFileLookup=True, pathGlobFilter=pattern)
+    lines = text.selectExpr(
         "_metadata.file_path AS file", f"replace(value, '{_BYTE_ORDER_MARK}') AS line"
     )
     is_header = F.col("line").contains("step") & F.col("line").rlike(_HEADER_LINE)

@@ -19,11 +19,12 @@ def is_parquet(path: str) -> bool:
 def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read a file or folder as ``table``, stopping if it or a required column is missing."""
     files.require(spark, path, table.name)
-    return table.conform(spark.read.parquet(path))
+    return table.conform(spark.read.parquet(files.literal(path)))
 
 
 def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Overwrite the table at ``path`` and return the stored rows."""
     writer = rows.write.mode("overwrite").options(**files.MARK_COMPLETION)
     writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path))
+    return stored.selectExpr(*rows.columns)

@@ -22,7 +22,9 @@ def read_run_results(spark: SparkSession, folder: str) -> DataFrame:
     files.require(spark, folder, RUN_RESULTS.name)
     # With a null marker that is never written, only an unquoted empty field reads as null.
     reader = spark.read.options(**DIALECT, nullValue="\0", recursiveFileLookup=True)
-    records = reader.csv(folder, RUN_RESULTS.ddl, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    records = reader.csv(
+        files.literal(folder), RUN_RESULTS.ddl, multiLine=True, enforceSchema=False, mode="FAILFAST"
+    )
     return records.withColumns({name: without_nan(name) for name in RUN_RESULTS.optional})
 
 
@@ -34,4 +36,4 @@ def write_reports(reports: DataFrame, path: str) -> None:
 def read_reports(spark: SparkSession, path: str) -> DataFrame:
     """Read exported experiment reports with their nested sections."""
     files.require(spark, path, EXPERIMENT_REPORT.name)
-    return spark.read.json(path, EXPERIMENT_REPORT.ddl, mode="FAILFAST")
+    return spark.read.json(files.literal(path), EXPERIMENT_REPORT.ddl, mode="FAILFAST")

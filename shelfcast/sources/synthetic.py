@@ -59,7 +59,7 @@ def read_synthetic(
     """
     _check_format(path)
     files.require(spark, path, SYNTHETIC_SAMPLES.name)
-    rows = spark.read.parquet(path)
+    rows = spark.read.parquet(files.literal(path))
     SYNTHETIC_SAMPLES.check(rows.columns)
     if "sample_id" not in rows.columns:
         place = ("_metadata.file_path", "_metadata.row_index")
