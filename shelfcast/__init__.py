@@ -1,3 +1,10 @@
 """Sales panels, training examples, synthetic augmentation and forecast evaluation on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Task code is sent along with each job, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -10,13 +10,14 @@ from dataclasses import fields, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs import comparisons, forecasting, panels, refresh, reports, study, synthesis
+from shelfcast.jobs.layout import Layout
 from shelfcast.models.adversarial import AdversarialSettings
 from shelfcast.models.epochs import Stopping
 from shelfcast.models.forecaster import ForecasterSettings
 from shelfcast.operators.custom_panel import validate_panel
 from shelfcast.operators.examples import ExampleSet
 from shelfcast.operators.panel import series_spans
-from shelfcast.operators.profiles import panel_profile
+from shelfcast.operators.profiles import column_profile, panel_profile
 from shelfcast.plans.catalog import named_queries
 from shelfcast.runtime import get_session
 from shelfcast.settings import (
@@ -31,7 +32,7 @@ from shelfcast.sources import schemas
 from shelfcast.sources.metric_logs import read_metric_log
 from shelfcast.sources.panels import read_panel, write_examples
 from shelfcast.sources.parquet import read_parquet, write_parquet
-from shelfcast.sources.raw import RAW_TABLES, read_export
+from shelfcast.sources.raw import RAW_TABLES, read_export, read_raw_tables
 from shelfcast.streaming import runs as run_streams
 from shelfcast.streaming import sales as sales_streams
 from shelfcast.streaming.runner import file_stream
@@ -45,7 +46,7 @@ _OPTIONS = {
     "input": {"required": True, "help": "folder with the raw exports"},
     "source": {"required": True, "help": "the Parquet file or folder to read"},
     "panel": {"required": True, "help": "path of a stored panel"},
-    "output": {"required": True, "help": "where to write"},
+    "output": {"required": True, "help": "output folder; for 'generate' a .parquet path"},
     "model": {"required": True, "help": "a model file, or a model's folder for its newest"},
     "checkpoint": {"help": "use this generator instead of training one"},
     "samples": {"help": "synthetic samples to add to the train split"},
@@ -84,6 +85,12 @@ def _command(name: str, *options: str | type) -> Callable:
     return register
 
 
+@_command("check-exports", *_EXPORTS)
+def _check_exports(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Count the nulls and distinct values in every column of the four raw exports."""
+    return column_profile(read_raw_tables(spark, args.input, _file_names(args))._asdict())
+
+
 @_command("build-panel", *_EXPORTS, "output", "min-history-days")
 def _build_panel(spark: SparkSession, args: Arguments) -> dict:
     """Build the daily panel from the shop's four raw exports."""
@@ -104,7 +111,8 @@ def _validate_panel(spark: SparkSession, args: Arguments) -> dict:
     """List the gaps, repeated days and missing values in your own daily sales."""
     faults = validate_panel(read_parquet(spark, args.source, schemas.CUSTOM_PANEL))
     totals = ("count(*) AS n_products", "count_if(is_clean) AS n_clean")
-    return write_parquet(faults, args.output).selectExpr(*totals).first().asDict()
+    stored = write_parquet(faults, Layout(args.output).table("panel_faults"))
+    return stored.selectExpr(*totals).first().asDict()
 
 
 @_command("import-panel", "source", "output", "min-history-days")
@@ -124,7 +132,7 @@ def _best_sellers(spark: SparkSession, args: Arguments) -> dict:
 def _export_examples(spark: SparkSession, args: Arguments) -> DataFrame:
     """Cut a panel into examples and store them by split."""
     examples = _examples(spark, args)
-    write_examples(examples.table(), args.output)
+    write_examples(examples.table(), Layout(args.output).table("examples"))
     return examples.timeline.profile()
 
 
@@ -208,7 +216,7 @@ def _compare_generators(spark: SparkSession, args: Arguments) -> DataFrame:
 def _summarize_runs(spark: SparkSession, args: Arguments) -> dict:
     """Store a summary and the loss curves of every run logged below a folder."""
     summary = reports.summarize_runs(spark, args.source, args.output)
-    return {"n_runs": write_parquet(summary, f"{args.output}/run_summary.parquet").count()}
+    return {"n_runs": write_parquet(summary, Layout(args.output).table("run_summary")).count()}
 
 
 @_command("store-results", "source", "output")
@@ -267,7 +275,7 @@ def _stream_runs(spark: SparkSession, args: Arguments) -> dict:
 def _query(spark: SparkSession, args: Arguments) -> dict:
     """Store the result of a ready-made query."""
     rows = named_queries()[args.name](spark, args.tables)
-    return {"n_rows": write_parquet(rows, args.output).count()}
+    return {"n_rows": write_parquet(rows, Layout(args.output).table(args.name)).count()}
 
 
 def build_parser() -> argparse.ArgumentParser:

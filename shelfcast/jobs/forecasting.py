@@ -22,6 +22,7 @@ from shelfcast.settings import AUGMENTED, REAL_ONLY, SYNTHETIC_RATIO
 from shelfcast.sources.headed_csv import write_record
 from shelfcast.sources.panels import read_panel
 from shelfcast.sources.parquet import write_parquet
+from shelfcast.sources.schemas import MODEL_WEIGHTS
 from shelfcast.sources.synthetic import read_synthetic
 
 logger = logging.getLogger(__name__)
@@ -73,18 +74,19 @@ def train_forecaster(
     return ForecasterResult(forecaster, predictions, report)
 
 
-def store_next_week(spark: SparkSession, model: str, panel_path: str, output_path: str) -> Stored:
+def store_next_week(spark: SparkSession, model: str, panel_path: str, output_dir: str) -> Stored:
     """Store a saved forecaster's forecast of the days after each product's last panel day."""
     forecaster = Forecaster.load(spark, model)
     spec = forecaster.spec
     latest = latest_history(read_panel(spark, panel_path), spec.history_window, min_history_days=1)
     days = forecast_next_week(latest, forecaster.network, spec.forecast_horizon)
-    stored = write_parquet(days, output_path)
-    return Stored(output_path, stored, {"n_products": stored.count() // spec.forecast_horizon})
+    path = Layout(output_dir).table("next_week")
+    stored = write_parquet(days, path)
+    return Stored(path, stored, {"n_products": stored.count() // spec.forecast_horizon})
 
 
 def store_least_absolute_coefficients(
-    examples: ExampleSet, path: str, model_name: str = "linear_forecaster"
+    examples: ExampleSet, output_dir: str, model_name: str = "linear_forecaster"
 ) -> DataFrame:
     """Fit the linear forecast with the least train MAE and store it as a table of weights.
 
@@ -94,6 +96,7 @@ def store_least_absolute_coefficients(
     with TrainingSet(examples.table("train"), ["sales_history"], examples.spec) as data:
         coefficients, errors = fit_least_absolute(data)
     weights = network_to_table(examples.spark, linear_network(coefficients), model_name)
+    path = Layout(output_dir).table(MODEL_WEIGHTS.name)
     stored = write_parquet(weights.where(F.lit(data.n_train > 0)), path)
     return stored.select(
         F.col("unit_no").alias("step"),

@@ -13,10 +13,14 @@ class Layout:
 
     root: str
 
+    def table(self, name: str) -> str:
+        """A Parquet table."""
+        return files.join(self.root, f"{name}.parquet")
+
     @property
     def panel(self) -> str:
         """The full daily panel."""
-        return files.join(self.root, "daily_panel.parquet")
+        return self.table("daily_panel")
 
     @property
     def generator(self) -> str:
@@ -26,7 +30,12 @@ class Layout:
     @property
     def samples(self) -> str:
         """The synthetic samples."""
-        return files.join(self.root, "synthetic_samples.parquet")
+        return self.table("synthetic_samples")
+
+    @property
+    def reports(self) -> str:
+        """The JSON reports of all experiments."""
+        return files.join(self.root, "reports.json")
 
     def forecaster(self, data_type: str) -> str:
         """A forecaster's model file, checkpoints and logs."""

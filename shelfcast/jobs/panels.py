@@ -48,7 +48,8 @@ def build_daily_panel(
     inputs = [counter.watch(role, getattr(raw, role)) for role in ("orders", "items", "reviews")]
     path = Layout(output_dir).panel
     stored = write_panel(shop_panel(*inputs, min_history_days), path)
-    return _reported(path, stored, input_rows={**counter.counts(), "products": raw.products.count()})
+    input_rows = {**counter.counts(), "products": raw.products.count()}
+    return _reported(path, stored, input_rows=input_rows)
 
 
 def import_custom_panel(

@@ -44,7 +44,9 @@ def refresh_panel(
     panel = KeyedTable(spark, refreshed_panel_path(folder), DAY_KEYS)
 
     entries = {sales_ledger: sales.sold_lines(orders, items), review_ledger: _numbered(reviews)}
-    new_sales, new_reviews = map_concurrently(spark, lambda book: book.upsert(entries[book]), entries)
+    new_sales, new_reviews = map_concurrently(
+        spark, lambda ledger: ledger.upsert(entries[ledger]), entries
+    )
 
     lines = sales_ledger.read()
     if panel.exists():

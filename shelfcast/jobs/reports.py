@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.jobs.layout import Layout
 from shelfcast.operators.results import experiment_reports, latest_results
 from shelfcast.operators.run_logs import metric_curves, run_summary
 from shelfcast.runtime import materialize, summary_table
@@ -33,7 +34,7 @@ def summarize_runs(spark: SparkSession, log_path: str, output_dir: str) -> DataF
     if log.isEmpty():
         logger.warning("No training logs found in %s", log_path)
     curves = metric_curves(log, ("d_loss", "g_loss"))
-    write_parquet(curves, files.join(output_dir, "loss_curves.parquet"))
+    write_parquet(curves, Layout(output_dir).table("loss_curves"))
     return run_summary(log)
 
 
@@ -55,11 +56,12 @@ def store_results(records: DataFrame, folder: str) -> DataFrame:
 
 def export_reports(
     runs: DataFrame,
-    path: str,
+    output_dir: str,
     log: DataFrame | None = None,
     results: DataFrame | None = None,
     panel_profile: DataFrame | None = None,
 ) -> DataFrame:
     """Overwrite the export with one JSON document per experiment and return the documents."""
+    path = Layout(output_dir).reports
     write_reports(experiment_reports(runs, log, results, panel_profile), path)
     return read_reports(runs.sparkSession, path)

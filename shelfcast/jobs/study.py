@@ -97,7 +97,8 @@ def run_study(
     if skip_preprocess and not is_stored:
         raise FileNotFoundError(f"preprocessing is skipped, but no panel is stored at {path}")
     if not skip_preprocess and (rebuild or not is_stored):
-        panels.build_daily_panel(spark, input_dir, output_dir, settings.min_history_days, file_names)
+        min_days = settings.min_history_days
+        panels.build_daily_panel(spark, input_dir, output_dir, min_days, file_names)
 
     panel = read_panel(spark, path)
     examples = ExampleSet.from_panel(panel, settings.window)
@@ -148,10 +149,9 @@ def _train_both(
 ) -> list[dict]:
     def train(data_type: str) -> dict | None:
         samples = Layout(output_dir).samples if data_type == AUGMENTED else None
+        options = (settings.ratio, settings.forecaster, settings.stopping)
         try:
-            return train_forecaster(
-                examples, output_dir, samples, settings.ratio, settings.forecaster, settings.stopping
-            ).report
+            return train_forecaster(examples, output_dir, samples, *options).report
         except Exception:
             if not keep_going:
                 raise

@@ -54,22 +54,23 @@ def generate_synthetic(
     generator = Generator.load(examples.spark, checkpoint)
     if generator.spec.widths != examples.spec.widths:
         raise ValueError(f"the generator was trained for {generator.spec}, not {examples.spec}")
-    real = examples.table("train")
+    real, n_real = examples.table("train"), examples.timeline.count("train")
     if quick:
-        real = first_examples(real, QUICK_EXAMPLES)
+        real, n_real = first_examples(real, QUICK_EXAMPLES), min(n_real, QUICK_EXAMPLES)
     stored = write_synthetic(generator.synthesize(real, draws, seed), output_path)
     n_synthetic = stored.count()
-    n_real = n_synthetic // draws
-    report = {"n_real": n_real, "n_synthetic": n_synthetic, "ratio": draws if n_real else None}
+    ratio = n_synthetic / n_real if n_real else None
+    report = {"n_real": n_real, "n_synthetic": n_synthetic, "ratio": ratio}
     logger.info("Stored %s: %s", output_path, report)
     return Stored(output_path, stored, report)
 
 
 def load_synthetic(
-    spark: SparkSession, path: str, rejects_path: str, spec: WindowSpec = DEFAULT_WINDOW
+    spark: SparkSession, path: str, output_dir: str, spec: WindowSpec = DEFAULT_WINDOW
 ) -> tuple[DataFrame, Stored]:
     """The usable samples of a file as examples, and the malformed ones set aside for a look."""
     samples = read_synthetic(spark, path, spec)
+    rejects_path = Layout(output_dir).table("malformed_samples")
     rejects = write_parquet(samples.malformed(), rejects_path)
     report = {"n_malformed": rejects.count()}
     logger.info("Set %d malformed samples aside in %s", report["n_malformed"], rejects_path)

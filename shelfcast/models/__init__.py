@@ -3,10 +3,3 @@
 Examples never leave the executors. Each task reduces its rows to sums the size of the model, Spark
 adds those up, and only the total is fetched to update the model.
 """
-
-from pyspark import cloudpickle
-
-import shelfcast
-
-# Task code is sent along with each job, so executors do not need the package installed.
-cloudpickle.register_pickle_by_value(shelfcast)

@@ -106,7 +106,8 @@ def _cells(level: DenseNetwork, history_window: int, conditions: np.ndarray) ->
         return np.minimum(np.sqrt(share) * n_grades, n_grades - 1).astype(int)
 
     volatility = 2 * conditions[:, :history_window].std(axis=1, keepdims=True)
-    return grade(level(conditions), _N_LEVELS) * _N_VOLATILITIES + grade(volatility, _N_VOLATILITIES)
+    levels = grade(level(conditions), _N_LEVELS)
+    return levels * _N_VOLATILITIES + grade(volatility, _N_VOLATILITIES)
 
 
 def _histograms(level: DenseNetwork, history_window: int, train: Block, val: Block) -> Sums:

@@ -103,22 +103,21 @@ class TrainingRun:
             pending = _pending(run_pass(start, 0))
         while not stopping.is_due(self._losses):
             outcome = run_pass(np.array(pending["proposal"]), len(self.history) + 1)
-            metrics = {**pending["training"], **outcome.scores}
-            self.log(metrics, epoch=len(self.history))
-            self.history.append(metrics)
-            has_loss = outcome.loss is not None and not math.isnan(outcome.loss)
-            self._losses.append(outcome.loss if has_loss else math.inf)
-            pending = _pending(outcome)
-            self._save_checkpoint(describe(outcome.weights), pending)
-        best = self._read_checkpoint(self._checkpoint_path(self.best_epochs[0]))
-        del best["progress"]
-        return {**best, "stopping": asdict(stopping)}
+            metrics, pending = {**pending["training"], **outcome.scores}, _pending(outcome)
+            self._end_epoch(describe(outcome.weights), metrics, outcome.loss, pending)
+        return {**self._best_model(), "stopping": asdict(stopping)}
+
+    def train_once(self, fit: Callable[[], tuple[dict, Metrics]]) -> dict:
+        """Run a fit that has no epochs as a single one, unless its checkpoint is already there."""
+        if self._resume() is None:
+            self._end_epoch(*fit(), loss=None, pending={})
+        return self._best_model()
 
     def log(self, metrics: Metrics, epoch: int) -> None:
         """Write the log line that follows the epochs so far."""
         place = len(self.history)
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        line = {"log_seq": place, "run_id": self.run_id, "logged_at": now, "epoch": epoch, "step": place}
+        line = dict(log_seq=place, run_id=self.run_id, logged_at=now, epoch=epoch, step=place)
         write_log_line(self._spark, files.join(self.folder, "log"), {**line, **metrics})
         logger.info("Run %d, epoch %d: %s", self.run_id, epoch, metrics)
 
@@ -140,8 +139,16 @@ class TrainingRun:
     def _read_checkpoint(self, path: str) -> dict:
         return json.loads(files.read_text(self._spark, path))
 
-    def _save_checkpoint(self, model: dict, pending: dict) -> None:
-        last = len(self.history) - 1
+    def _best_model(self) -> dict:
+        document = self._read_checkpoint(self._checkpoint_path(self.best_epochs[0]))
+        del document["progress"]
+        return document
+
+    def _end_epoch(self, model: dict, metrics: Metrics, loss: float | None, pending: dict) -> None:
+        last = len(self.history)
+        self.log(metrics, epoch=last)
+        self.history.append(metrics)
+        self._losses.append(math.inf if loss is None or math.isnan(loss) else loss)
         progress = {"history": self.history, "losses": self._losses, "pending": pending}
         document = {**self._header, **model, "epoch": last, "progress": progress}
         self._checkpoints.write(self._checkpoint_path(last), json.dumps(document))

@@ -93,7 +93,8 @@ def fit_forecaster(
     start = DenseNetwork.random(sizes, task_rng(settings.seed)).parameters
     header = {"kind": KIND, "window": asdict(spec), "settings": asdict(settings)}
 
-    with TrainingSet(examples, ["sales_history"], spec, None if is_linear else settings.seed) as data:
+    shard_seed = None if is_linear else settings.seed
+    with TrainingSet(examples, ["sales_history"], spec, shard_seed) as data:
         one_pass = least_absolute_pass if is_linear else partial(_descent_pass, sizes, settings)
         run = TrainingRun(folder, header, data)
         document = run.train(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.functions.metrics import ErrorMetrics
 from shelfcast.models.adversarial import AdversarialSettings, Adversaries, adversarial_pass
 from shelfcast.models.distribution import SalesDistribution, fit_distribution
-from shelfcast.models.epochs import Stopping, TrainingRun
+from shelfcast.models.epochs import Metrics, Stopping, TrainingRun
 from shelfcast.models.network import DenseNetwork
 from shelfcast.models.scoring import sample_with_model
 from shelfcast.models.store import MODEL_FILE, load_document, save_document
@@ -65,8 +65,8 @@ class Generator:
         self, examples: DataFrame, draws: int = DRAWS_PER_EXAMPLE, seed: int = SEED
     ) -> DataFrame:
         """Rows for a sample file: each example's keys and conditions with drawn target weeks."""
-        drawn = self.draw(examples, draws, seed)
-        return drawn.selectExpr(*DAY_KEYS, "draw", *CONDITION_ARRAYS, "generated AS synthetic_sales")
+        drawn = self.draw(examples, draws, seed).withColumnRenamed("generated", "synthetic_sales")
+        return drawn.select(*DAY_KEYS, "draw", *CONDITION_ARRAYS, "synthetic_sales")
 
 
 def fit_generator(
@@ -96,16 +96,20 @@ def fit_generator(
                 stopping or ADVERSARIAL_STOPPING,
             )
         else:
-            document = {**header, "distribution": fit_distribution(data, spec.history_window)}
+            document = run.train_once(partial(_fit_and_validate, data, examples, header))
     generator = Generator(document)
     generator.save(examples.sparkSession, folder)
-    if not adversarial:
-        drawn = generator.draw(select_split(examples, "val"), seed=seed)
-        errors = ErrorMetrics("generated", horizon=spec.forecast_horizon)
-        run.log(drawn.agg(*errors.named("mae", prefix="val_")).first().asDict(), epoch=0)
     return generator, run
 
 
+def _fit_and_validate(data: TrainingSet, examples: DataFrame, header: dict) -> tuple[dict, Metrics]:
+    model = {"distribution": fit_distribution(data, header["window"]["history_window"])}
+    generator = Generator({**header, **model})
+    drawn = generator.draw(select_split(examples, "val"), seed=header["settings"]["seed"])
+    errors = ErrorMetrics("generated", horizon=data.horizon).named("mae", prefix="val_")
+    return model, drawn.agg(*errors).first().asDict()
+
+
 def _describe_adversaries(
     spec: WindowSpec, settings: AdversarialSettings, weights: np.ndarray
 ) -> dict:

@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import array_mean, sum_over
 from shelfcast.functions.noise import keyed_uniform
-from shelfcast.runtime import map_concurrently, materialize
+from shelfcast.runtime import map_concurrently, materialize, with_long_columns
 from shelfcast.settings import DAY_KEYS, DEFAULT_WINDOW, PRODUCT, SEED, WindowSpec
 
 _KEYS = ("origin", "sample_id", *DAY_KEYS)
 _FOLDS = (0, 1)
-_SHAPES = ("level", "peak", "roughness", "zeros")
+_SHAPES = ("level", "spread", "peak", "zeros")
 _ITERATIONS, _PENALTY = 12, 1e-3
 
 
-def realism_score(weeks: DataFrame, spec: WindowSpec = DEFAULT_WINDOW, seed: int = SEED) -> DataFrame:
+def realism_score(
+    weeks: DataFrame, spec: WindowSpec = DEFAULT_WINDOW, seed: int = SEED
+) -> DataFrame:
     """Each week's keys, ``fold`` and ``score``: the log odds that it is real, at even priors.
 
     Products are dealt into two equal folds, and each fold is scored by a model fitted on the
@@ -48,14 +50,16 @@ def realism_score(weeks: DataFrame, spec: WindowSpec = DEFAULT_WINDOW, seed: int
 
 def _with_features(weeks: DataFrame, spec: WindowSpec) -> DataFrame:
     """Describe the shape of the week and of its history; raw values would show only a shift."""
-    arrays = {"week": "target_sales", "history": "sales_history"}
-    for part, name in arrays.items():
-        weeks = weeks.withColumns(dict(zip((f"{part}_{s}" for s in _SHAPES), _shape(name, spec.widths[name]))))
+    arrays = ("target_sales", "sales_history")
+    for name in arrays:
+        weeks = with_long_columns(weeks, _shape(name, spec.widths[name]))
+    steps = sum_over("abs(target_sales[{i} + 1] - target_sales[{i}])", spec.forecast_horizon - 1)
     terms = [
-        *(f"{part}_{shape}" for part in arrays for shape in _SHAPES),
-        *(f"abs(week_{shape} - history_{shape})" for shape in _SHAPES),
+        *(f"{name}_{shape}" for name in arrays for shape in _SHAPES),
+        *(f"abs(target_sales_{shape} - sales_history_{shape})" for shape in _SHAPES),
+        f"{steps} / {spec.forecast_horizon}",
         f"size(array_distinct(target_sales)) / {spec.forecast_horizon}",
-        "element_at(temporal_features, -1) * (target_sales[0] - week_level)",
+        "element_at(temporal_features, -1) * (target_sales[0] - target_sales_level)",
         "review_features[0]",
         "review_features[1]",
     ]
@@ -63,20 +67,22 @@ def _with_features(weeks: DataFrame, spec: WindowSpec) -> DataFrame:
     return weeks.withColumn("features", F.expr(f"array({', '.join(f'tanh({t})' for t in terms)})"))
 
 
-def _shape(name: str, length: int) -> list[Column]:
-    steps = sum_over(f"abs({name}[{{i}} + 1] - {name}[{{i}}])", length - 1)
-    return [
-        array_mean(name, length),
-        F.array_max(name),
-        F.expr(f"{steps} / {length}"),
-        F.expr(f"1 - size(array_remove({name}, 0D)) / {length}"),
-    ]
+def _shape(name: str, length: int) -> dict[str, Column]:
+    squares = sum_over(f"pow({name}[{{i}}] - {name}_level, 2)", length)
+    return {
+        f"{name}_level": array_mean(name, length),
+        f"{name}_spread": F.expr(f"sqrt({squares} / {length})"),
+        f"{name}_peak": F.array_max(name),
+        f"{name}_zeros": F.expr(f"1 - size(array_remove({name}, 0D)) / {length}"),
+    }
 
 
 def _fit_margin(rows: DataFrame) -> Column:
     labelled = rows.select(
-        array_to_vector(F.col("features")).alias("features"), F.expr("double(origin = 'real') AS label")
+        array_to_vector(F.col("features")).alias("features"),
+        F.expr("double(origin = 'real') AS label"),
     )
     model = LogisticRegression(maxIter=_ITERATIONS, regParam=_PENALTY).fit(labelled)
-    terms = (f"{weight!r}D * features[{i}]" for i, weight in enumerate(model.coefficients.toArray().tolist()))
+    weights = model.coefficients.toArray().tolist()
+    terms = (f"{weight!r}D * features[{i}]" for i, weight in enumerate(weights))
     return F.expr(" + ".join(terms)) + model.intercept

@@ -57,7 +57,8 @@ def sample_with_model(
     """
     return (
         examples.withColumn("_stream", keyed_hash(keys, seed, "noise"))
-        .withColumns({"conditions": condition_vector(), "noise": normal_vector("_stream", noise_dim)})
+        .withColumn("conditions", condition_vector())
+        .withColumn("noise", normal_vector("_stream", noise_dim))
         .withColumn("generated", apply_model(model, ["noise", "conditions"], horizon))
         .drop("_stream")
     )

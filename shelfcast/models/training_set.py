@@ -5,6 +5,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -23,11 +24,10 @@ Sums = dict[str, np.ndarray]
 
 # No task, and no final fetch, adds up more than this many partial sums.
 FAN_IN = 64
-# A shard is one task's share of an epoch of gradient steps. Small data is spread over up to
-# eight shards; beyond that their size is what stays fixed.
-_SMALL_SHARD_ROWS = 4096
-_FEW_SHARDS = 8
-_FULL_SHARD_ROWS = 65_536
+# A shard, on which a copy of a model takes its gradient steps, is up to this many Arrow batches.
+_BATCHES_PER_SHARD = 8
+# Rows per task and the most tasks of that size: small data is spread thinly, large data is not.
+_TASK_SIZES = ((2**12, 8), (2**16, 4096), (2**20, math.inf))
 
 
 class Block(NamedTuple):
@@ -101,7 +101,7 @@ class TrainingSet:
 
 
 def task_rng(seed: int, *stream: int) -> np.random.Generator:
-    """Random numbers of the current shard that a retry of its task repeats."""
+    """Random numbers of the current task, which a retry repeats."""
     task = TaskContext.get()
     return np.random.default_rng([seed % 2**64, task.partitionId() if task else 0, *stream])
 
@@ -134,27 +134,26 @@ def pooled_errors(sums: np.ndarray, n_rows: int, prefix: str) -> dict[str, float
 
 def _deal_shards(examples: DataFrame, seed: int) -> DataFrame:
     n_rows = examples.count()
-    few = min(math.ceil(n_rows / _SMALL_SHARD_ROWS), _FEW_SHARDS)
-    n_shards = max(1, few, math.ceil(n_rows / _FULL_SHARD_ROWS))
+    n_tasks = max(1, *(min(math.ceil(n_rows / size), most) for size, most in _TASK_SIZES))
     keys = [name for name in examples.columns if name not in EXAMPLE_ARRAYS]
     dealt = examples.withColumn("_deal", keyed_hash(keys, seed, "shard"))
-    return dealt.repartition(n_shards, "_deal").sortWithinPartitions("_deal")
+    return dealt.repartition(n_tasks, "_deal").sortWithinPartitions("_deal")
 
 
 def _summarize_partition(
     summarize: Callable[[Block, Block], Sums],
     n_inputs: int,
-    whole: bool,
+    sharded: bool,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     def of_batch(batch: pa.RecordBatch) -> Sums:
         is_train = batch["is_train"].to_numpy(zero_copy_only=False)
         numbers = to_matrix(batch["numbers"])
-        return summarize(*(Block(*np.hsplit(numbers[rows], [n_inputs])) for rows in (is_train, ~is_train)))
+        train, val = (np.hsplit(numbers[rows], [n_inputs]) for rows in (is_train, ~is_train))
+        return summarize(Block(*train), Block(*val))
 
-    if whole:
-        shard = list(batches)
-        batches = [pa.concat_batches(shard)] if shard else []
+    if sharded:
+        batches = map(pa.concat_batches, batched(batches, _BATCHES_PER_SHARD))
     return _emit(_add(map(of_batch, batches)))
 
 

@@ -9,7 +9,6 @@ from shelfcast.sources.synthetic import StoredSamples
 
 # Each counting pass splits the remaining range of lots into 2**12 parts.
 _BITS_PER_PASS = 12
-_TOP_K = 10_000
 
 
 def synthetic_quota(n_real: int, ratio: float) -> int:
@@ -37,24 +36,26 @@ def sample_synthetic(samples: DataFrame, n: int, seed: int = SEED) -> DataFrame:
     return samples if last_winner is None else samples.where(lot <= last_winner)
 
 
-def nth_lowest(values: DataFrame, n: int, top_k: int = _TOP_K) -> int | None:
+def nth_lowest(values: DataFrame, n: int, bits_per_pass: int = _BITS_PER_PASS) -> int | None:
     """The ``n``-th lowest of the 64-bit integers in ``value``, or None if there are fewer.
 
-    Histograms of the leading bits narrow the search until a small top-k finishes it.
+    Each pass fetches a histogram of the next leading bits and keeps only the bin that holds the
+    answer. Once few values remain, the last pass counts them one by one.
     """
     shift = 64
-    while n > top_k and shift > 0:
-        shift = max(shift - _BITS_PER_PASS, 0)
+    while shift > 0:
+        shift = max(shift - bits_per_pass, 0)
         prefix = F.shiftright("value", shift)
-        for part, count in sorted(values.groupBy(prefix).count().collect()):
+        for found, count in sorted(values.groupBy(prefix).count().collect()):
             if n <= count:
-                values = values.where(prefix == part)
                 break
             n -= count
         else:
             return None
-    count, value = values.orderBy("value").limit(n).agg(F.count("*"), F.max("value")).first()
-    return value if count == n else None
+        values = values.where(prefix == found)
+        if count <= 2**bits_per_pass:
+            shift = min(shift, bits_per_pass)
+    return found
 
 
 def with_origin(real: DataFrame, synthetic: DataFrame | None) -> DataFrame:

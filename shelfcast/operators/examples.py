@@ -5,14 +5,22 @@ its days. Examples are many times larger than the panel, so they are produced la
 generated code, and are never shuffled.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import array_mean
 from shelfcast.functions.calendar import temporal_vector
 from shelfcast.functions.scaling import minmax_scale
-from shelfcast.operators.panel import keep_eligible, scale_features, series_spans, with_scale_stats
-from shelfcast.operators.splits import Timeline
+from shelfcast.operators.panel import (
+    fill_gaps,
+    keep_eligible,
+    scale_features,
+    series_spans,
+    with_scale_stats,
+)
+from shelfcast.operators.splits import Timeline, select_split
 from shelfcast.runtime import materialize, spread, with_long_columns
 from shelfcast.settings import (
     DEFAULT_WINDOW,
@@ -63,9 +71,13 @@ class ExampleSet:
 
     def table(self, *splits: str) -> DataFrame:
         """The examples of the named splits, or of all; ``date`` is the first target day."""
+        return select_split(self._examples, *splits)
+
+    @cached_property
+    def _examples(self) -> DataFrame:
         key, history = self.timeline.key, self.spec.history_window
         windows = (
-            self._pieces(*splits)
+            self._pieces()
             .selectExpr("*", "explode(sequence(1, n_examples)) AS first")
             .selectExpr(
                 key,
@@ -86,12 +98,12 @@ class ExampleSet:
             "target_sales",
         )
 
-    def _pieces(self, *splits: str) -> DataFrame:
+    def _pieces(self) -> DataFrame:
         """Runs of ``n_examples`` consecutive examples, with each signal's days from ``start``."""
         key = self.timeline.key
         piece = f"datediff(start, first_date) + skipped + 1, {_PIECE + self.spec.days - 1}"
         return (
-            self.timeline.stretches(_with_idle_days(self._series, key), *splits)
+            self.timeline.stretches(_with_idle_days(self._series, key))
             .where("n_examples > 0")
             .selectExpr("*", f"explode(sequence(0, n_examples - 1, {_PIECE})) AS skipped")
             .selectExpr(
@@ -123,19 +135,14 @@ def latest_history(
 ) -> DataFrame:
     """Each eligible product's last scaled days, oldest first, with ``last_date`` and its scale."""
     eligible = keep_eligible(daily, PRODUCT, max(min_history_days, history_window))
-    recent = (
-        with_scale_stats(eligible)
-        .withColumn("last_date", F.expr(f"max(date) OVER (PARTITION BY {PRODUCT})"))
-        .withColumn("age", F.datediff("last_date", "date"))
-        .where(f"age < {history_window}")
+    last_date = F.expr(f"max(date) OVER (PARTITION BY {PRODUCT})")
+    days = fill_gaps(with_scale_stats(eligible).withColumn("last_date", last_date))
+    return (
+        days.where(f"datediff(last_date, date) < {history_window}")
+        .withColumn("scaled", minmax_scale("daily_sales", "sales_min", "sales_max"))
         .groupBy(PRODUCT, "last_date", "sales_min", "sales_max")
-        .agg(F.expr("map_from_entries(collect_list(struct(age, daily_sales))) AS sales"))
-    )
-    days = (
-        minmax_scale(f"coalesce(sales[{age}], 0)", "sales_min", "sales_max")
-        for age in reversed(range(history_window))
+        .agg(F.expr("sort_array(collect_list(struct(date, scaled))).scaled AS sales_history"))
     )
-    return recent.withColumn("sales_history", F.array(*days)).drop("sales")
 
 
 def first_examples(examples: DataFrame, n: int, key: str = PRODUCT) -> DataFrame:

@@ -24,8 +24,8 @@ def lookup(
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark narrow ``rows`` for broadcast if they prove to be few; else leave them to a shuffle."""
-    head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    """Count narrow ``rows`` and mark them for broadcast if they are few, else for a merge join.
+
+    Spark's own estimate goes by file size, and panel rows compress a hundredfold.
+    """
+    return F.broadcast(rows) if rows.count() <= max_rows else rows.hint("merge")

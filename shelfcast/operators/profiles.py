@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.aggregates import correlation
@@ -80,10 +80,7 @@ def panel_profile(spans: DataFrame) -> DataFrame:
 def approx_sales_profile(units: DataFrame) -> DataFrame:
     """Per month: exact units and sketched distinct orders, products and product-days."""
     distinct = {"orders": ["order_id"], "products": [PRODUCT], "product_days": DAY_KEYS}
-    estimates = (
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*key), _SKETCH_BITS)).alias(f"approx_{name}")
-        for name, key in distinct.items()
-    )
+    estimates = (_about_how_many(*key).alias(f"approx_{name}") for name, key in distinct.items())
     by_month = dated(units).groupBy(F.trunc("date", "month").alias("month_start"))
     return by_month.agg(F.expr("count(*) AS n_sales"), *estimates)
 
@@ -129,9 +126,15 @@ def rating_sales_correlation(daily: DataFrame, days_ahead: int = FORECAST_HORIZO
     return summary.withColumn("correlation", denoised)
 
 
+def _about_how_many(*key: str) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*key), _SKETCH_BITS))
+
+
 def _input_size(name: str, rows: DataFrame) -> DataFrame:
     n_products = f"count(DISTINCT {PRODUCT})" if PRODUCT in rows.columns else "bigint(NULL)"
-    return rows.selectExpr(f"'{name}' AS stage", "count(*) AS n_rows", f"{n_products} AS n_products")
+    return rows.selectExpr(
+        f"'{name}' AS stage", "count(*) AS n_rows", f"{n_products} AS n_products"
+    )
 
 
 def _cells(table: str, rows: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ def sample_quality(weeks: DataFrame, horizon: int = FORECAST_HORIZON) -> DataFra
         weeks.withColumn("week_mean", array_mean("target_sales", horizon))
         .withColumn("week_std", array_std("target_sales", "week_mean", horizon))
         .selectExpr("*", "posexplode(target_sales) AS (pos, value)")
-        .selectExpr("*", "get(target_sales, pos - 1) AS before", "IF(pos > 0, value, NULL) AS after")
+        .withColumn("before", F.expr("get(target_sales, pos - 1)"))
+        .withColumn("after", F.expr("IF(pos > 0, value, NULL)"))
     )
     return days.groupBy("origin").agg(
         F.expr("count_if(pos = 0) AS n_sequences"),
@@ -36,7 +37,8 @@ def sample_quality(weeks: DataFrame, horizon: int = FORECAST_HORIZON) -> DataFra
 
 def paired_samples(real: DataFrame, synthetic: DataFrame) -> DataFrame:
     """Each synthetic week beside the real week with the same product and date, day by day."""
-    real_weeks = real.selectExpr(*DAY_KEYS, "target_sales AS real_week")
+    # Spark sizes examples by the panel that they are cut from, and might broadcast them.
+    real_weeks = real.selectExpr(*DAY_KEYS, "target_sales AS real_week").hint("merge")
     return (
         synthetic.join(real_weeks, list(DAY_KEYS))
         .selectExpr("sample_id", *DAY_KEYS, "real_week", "posexplode(target_sales)")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.joins import broadcast_if_small
-from shelfcast.runtime import materialize
+from shelfcast.runtime import materialize, task_count
 
 
 def sorted_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -23,9 +23,10 @@ def sorted_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     # Rows that tie are told apart by their input partition, which splits a mass of copies too.
     blocks = (
         rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*ascending, "_source")
+        .repartitionByRange(task_count(rows.sparkSession), *ascending, "_source")
         .sortWithinPartitions(*ascending)
-        .withColumns({"block": F.spark_partition_id(), "block_row": F.monotonically_increasing_id()})
+        .withColumn("block", F.spark_partition_id())
+        .withColumn("block_row", F.monotonically_increasing_id())
     )
     return materialize(blocks.drop("_source"), "sorted")
 

@@ -75,7 +75,7 @@ def dated(rows: DataFrame, key: str = PRODUCT) -> DataFrame:
 
 
 def order_lines(items: DataFrame) -> DataFrame:
-    """Items condensed to one row per order and product, with their ``units`` and total ``price``."""
+    """One row per order and product, with its number of ``units`` and their total ``price``."""
     return (
         items.where(f"{PRODUCT} IS NOT NULL")
         .groupBy("order_id", PRODUCT)
@@ -96,6 +96,7 @@ def daily_totals(sold: DataFrame, key: str = PRODUCT, units: str = "1") -> DataF
     carries its order's rating, so an order of three units weighs three times. A rating counts on
     the purchase day even though it was written later.
     """
+    stars = f"sum({units} * review_score)"
     n_rated = f"sum(IF(review_score IS NULL, 0, {units}))"
     return (
         dated(sold, key)
@@ -103,7 +104,7 @@ def daily_totals(sold: DataFrame, key: str = PRODUCT, units: str = "1") -> DataF
         .agg(
             F.expr(f"sum({units}) AS daily_sales"),
             F.sum(finite("price", otherwise=0)).alias("daily_revenue"),
-            F.expr(f"coalesce(try_divide(sum({units} * review_score), {n_rated}), 0) AS avg_rating"),
+            F.expr(f"coalesce(try_divide({stars}, {n_rated}), 0) AS avg_rating"),
             F.expr(f"{n_rated} AS review_count"),
         )
     )

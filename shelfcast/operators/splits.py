@@ -2,6 +2,7 @@
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,15 +65,15 @@ class Timeline:
         )
         return panel.withColumn("split", F.expr(f"CASE {cases} END"))
 
-    def stretches(self, series: DataFrame, *splits: str) -> DataFrame:
-        """Repeat each series for every one of the splits that it has days in.
+    def stretches(self, series: DataFrame) -> DataFrame:
+        """Repeat each series for every split that it has days in.
 
         Adds ``split``, the series' ``start`` in it, its ``n_rows`` there and its ``n_examples``.
         """
         start = "greatest(first_date, split_start)"
         n_rows = f"datediff(least(last_date, split_end), {start}) + 1"
         return (
-            series.select("*", self._period_rows(*splits))
+            series.select("*", self._period_rows())
             .where("first_date <= split_end AND last_date >= split_start")
             .selectExpr(
                 *series.columns,
@@ -87,7 +88,7 @@ class Timeline:
         """Series key, first target ``date`` and ``split`` of every example."""
         first_target = f"date_add(start, shift + {self.spec.history_window}) AS date"
         return (
-            self.stretches(spread(self.spans, self.key, "first_date"), *splits)
+            select_split(self.stretches(spread(self.spans, self.key, "first_date")), *splits)
             .where("n_examples > 0")
             .selectExpr("*", "explode(sequence(0, n_examples - 1)) AS shift")
             .selectExpr(self.key, first_target, "split")
@@ -95,7 +96,8 @@ class Timeline:
 
     def count(self, split: str) -> int:
         """The number of examples in a split."""
-        return self.stretches(self.spans, split).agg(F.sum("n_examples")).first()[0] or 0
+        check_splits(split)
+        return self._counts.get(split, 0)
 
     def profile(self) -> DataFrame:
         """Three rows: each split's dates, panel rows, series and examples."""
@@ -119,11 +121,14 @@ class Timeline:
             *(f"coalesce({name}, 0) AS {name}" for name in counts),
         )
 
-    def _period_rows(self, *splits: str) -> Column:
-        periods = {name: self.periods[name] for name in check_splits(*splits)}
+    @cached_property
+    def _counts(self) -> dict[str, int]:
+        return dict(self.stretches(self.spans).groupBy("split").sum("n_examples").collect())
+
+    def _period_rows(self) -> Column:
         rows = ", ".join(
             f"('{name}', {p.n_days}L, {_literal(p.first_date)}, {_literal(p.last_date)})"
-            for name, p in periods.items()
+            for name, p in self.periods.items()
         )
         return F.expr(f"inline(array({rows})) AS (split, n_days, split_start, split_end)")
 

@@ -5,7 +5,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.plans import errors, examples, panel_steps, panels, runs, scoring, synthetic, training
+from shelfcast.plans import (
+    errors,
+    examples,
+    panel_steps,
+    panels,
+    runs,
+    scoring,
+    synthetic,
+    training,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

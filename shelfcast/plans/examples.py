@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions import arrays, noise
+from shelfcast.jobs.layout import Layout
 from shelfcast.operators import batches, examples, splits
 from shelfcast.plans.inputs import Inputs
 from shelfcast.runtime import materialize, scratch_folder
 from shelfcast.settings import DAY_KEYS, DRAWS_PER_EXAMPLE, EXAMPLE_ARRAYS, QUICK_EXAMPLES, SEED
-from shelfcast.sources import files
 from shelfcast.sources.panels import write_examples
 
 _SHUFFLED_EPOCHS = 3
@@ -21,7 +21,7 @@ def training_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
 def examples_from_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """From raw orders straight to the examples of the whole catalogue, stored split by split."""
     rows = Inputs(spark, sf_dir).shop_examples(rated=True).table()
-    return write_examples(rows, files.join(scratch_folder(spark, "examples"), "examples.parquet"))
+    return write_examples(rows, Layout(scratch_folder(spark, "examples")).table("examples"))
 
 
 def split_profile(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -75,7 +75,7 @@ def summary_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     has_sales = inputs.has(schemas.ORDERS, schemas.ITEMS)
     documents = reports.export_reports(
         inputs.read(schemas.TRAINING_RUNS),
-        files.join(scratch_folder(spark, "reports"), "reports.json"),
+        scratch_folder(spark, "reports"),
         log,
         records,
         panel_profile(inputs.shop_spans()) if has_sales else None,

@@ -13,15 +13,14 @@ from shelfcast.operators.sales import join_products
 from shelfcast.plans.inputs import Inputs
 from shelfcast.runtime import scratch_folder
 from shelfcast.settings import CATEGORY, DRAWS_PER_EXAMPLE, SYNTHETIC_RATIO
-from shelfcast.sources import files, schemas
+from shelfcast.sources import schemas
 from shelfcast.sources import synthetic as sample_files
 
 
 def read_synthetic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored samples as training examples, with malformed ones set aside and counted."""
     path = Inputs(spark, sf_dir).path(schemas.SYNTHETIC_SAMPLES)
-    rejects_path = files.join(scratch_folder(spark, "samples"), "malformed.parquet")
-    usable, _ = load_synthetic(spark, path, rejects_path)
+    usable, _ = load_synthetic(spark, path, scratch_folder(spark, "samples"))
     return usable
 
 

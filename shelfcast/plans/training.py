@@ -100,9 +100,8 @@ def model_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fit_least_absolute_forecaster(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stored, readable coefficients with the least absolute error for each forecast day."""
-    path = Inputs(spark, scratch_folder(spark, "coefficients")).path(schemas.MODEL_WEIGHTS)
     examples = Inputs(spark, sf_dir).custom_examples()
-    return forecasting.store_least_absolute_coefficients(examples, path)
+    return forecasting.store_least_absolute_coefficients(examples, scratch_folder(spark, "weights"))
 
 
 def fit_with_early_stopping(spark: SparkSession, sf_dir: str) -> DataFrame:

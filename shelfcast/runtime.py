@@ -58,7 +58,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def summary_table(spark: SparkSession, records: Iterable[Mapping], ddl: str) -> DataFrame:
     """A few records of totals or model parameters as a DataFrame; absent fields are null."""
     schema = StructType.fromDDL(ddl)
-    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)
+    table = pa.Table.from_pylist(list(records), to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
 
 
 def task_count(spark: SparkSession) -> int:
@@ -76,14 +77,20 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def with_long_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add columns whose expressions have dozens of terms, each in a generated method of its own.
+def split_generated_code(rows: DataFrame) -> DataFrame:
+    """The same rows, with whatever follows placed in a new method of Spark's generated code.
 
-    Spark fuses neighbouring projections into one method, and the JVM interprets a method of more
-    than 8,000 bytes at a twentieth of the speed. Exploding a constant starts a new method.
+    Spark fuses neighbouring filters and projections into one method. The JVM is slow to compile a
+    long method, and beyond 8,000 bytes interprets it at a twentieth of the speed. Exploding a
+    constant starts a new method and costs next to nothing.
     """
+    return rows.selectExpr("*", "explode(array(0)) AS _").drop("_")
+
+
+def with_long_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add columns whose expressions have dozens of terms, each in a generated method of its own."""
     for name, column in columns.items():
-        rows = rows.withColumn(name, column).selectExpr("*", "explode(array(0)) AS _").drop("_")
+        rows = split_generated_code(rows.withColumn(name, column))
     return rows
 
 

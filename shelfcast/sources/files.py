@@ -72,8 +72,8 @@ def total_bytes(spark: SparkSession, path: str) -> int:
 def read_head(spark: SparkSession, path: str, n_bytes: int) -> bytes:
     """The first bytes of a file, decompressed if its suffix names a codec."""
     system, location = _locate(spark, path)
-    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf())
-    codec = codecs.getCodec(location)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = codecs(system.getConf()).getCodec(location)
     stream = system.open(location)
     try:
         return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(n_bytes))
@@ -136,5 +136,5 @@ class OwnFiles:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

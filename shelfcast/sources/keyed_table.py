@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.sources import files
 
 _VERSION_FOLDER = re.compile(r"/base=(\d+)/version=(\d+)(?:/_SUCCESS)?$")
@@ -41,7 +42,7 @@ class KeyedTable:
         folders = [files.literal(self._folder(*version)) for version in live]
         rows = self.spark.read.option("basePath", self.path).parquet(*folders)
         if len(live) > 1:
-            changes = rows.where("version > base").select(*self.keys, "version")
+            changes = broadcast_if_small(rows.where("version > base").select(*self.keys, "version"))
             same_key = " AND ".join(f"stored.{key} = change.{key}" for key in self.keys)
             replaced = F.expr(f"{same_key} AND stored.version < change.version")
             rows = rows.alias("stored").join(changes.alias("change"), replaced, "left_anti")

@@ -5,7 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.arrays import array_over
 from shelfcast.operators.joins import lookup
+from shelfcast.runtime import with_long_columns
 from shelfcast.sources import files
 from shelfcast.sources.headed_csv import write_record
 from shelfcast.sources.parquet import is_parquet, read_parquet
@@ -35,15 +37,16 @@ def read_metric_log(spark: SparkSession, path: str, pattern: str = "*.csv") -> D
     is_header = F.col("line").contains("step") & F.col("line").rlike(_HEADER_LINE)
     records = lines.withColumn("line_no", F.monotonically_increasing_id()).where(~is_header)
     placed = lookup(records.where("line != ''"), _layouts(lines.where(is_header)), "file")
+    cells = array_over("nullif(get(fields, places[{i}]), '')", len(METRIC_LOG.columns))
+    parsed = with_long_columns(placed, {"fields": _fields("line"), "cells": cells})
 
     values = {
-        name: f"CAST(nullif(get(fields, places[{i}]), '') AS {kind})"
+        name: f"CAST(cells[{i}] AS {kind})"
         for i, (name, kind) in enumerate(METRIC_LOG.columns.items())
     }
     values["run_id"] = f"coalesce({values['run_id']}, folder_id)"
     values["log_seq"] = f"coalesce({values['log_seq']}, line_no)"
-    fields = placed.withColumn("fields", _fields("line"))
-    return fields.selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
+    return parsed.selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
 
 
 def write_log_line(spark: SparkSession, folder: str, line: Mapping[str, object]) -> None:

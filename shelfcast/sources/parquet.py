@@ -23,7 +23,12 @@ def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
 
 
 def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Overwrite the table at ``path`` and return the stored rows."""
+    """Overwrite the table at ``path`` and return the stored rows.
+
+    The path must be named as Parquet, so that a mistaken argument cannot replace another folder.
+    """
+    if not is_parquet(path):
+        raise ValueError(f"a table's path must end in .parquet: {path}")
     writer = rows.write.mode("overwrite").options(**files.MARK_COMPLETION)
     writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path))

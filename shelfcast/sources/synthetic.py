@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import is_complete
+from shelfcast.runtime import split_generated_code
 from shelfcast.settings import DAY_KEYS, DEFAULT_WINDOW, EXAMPLE_ARRAYS, PRODUCT, WindowSpec
 from shelfcast.sources import files
 from shelfcast.sources.parquet import is_parquet, write_parquet
@@ -32,11 +33,8 @@ class StoredSamples:
 
     def examples(self) -> DataFrame:
         """The usable rows in the form of training examples; unreadable dates become null."""
-        arrays = [
-            F.expr(f"CAST({stored} AS array<double>) AS {name}")
-            for name, stored in _STORED_NAMES.items()
-        ]
-        usable = self.rows.where(self.is_usable())
+        arrays = [F.expr(f"{stored} AS {name}") for name, stored in _STORED_NAMES.items()]
+        usable = split_generated_code(self.rows.where(self.is_usable()))
         return usable.select("sample_id", PRODUCT, self._day().alias("date"), *arrays)
 
     def malformed(self) -> DataFrame:
@@ -59,8 +57,12 @@ def read_synthetic(
     """
     _check_format(path)
     files.require(spark, path, SYNTHETIC_SAMPLES.name)
-    rows = spark.read.parquet(files.literal(path))
-    SYNTHETIC_SAMPLES.check(rows.columns)
+    types = dict(spark.read.parquet(files.literal(path)).dtypes)
+    SYNTHETIC_SAMPLES.check(types)
+    # The Parquet reader widens whole columns of floats much faster than a cast does row by row.
+    types.update(dict.fromkeys(_STORED_NAMES.values(), "array<double>"))
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+    rows = spark.read.schema(schema).parquet(files.literal(path))
     if "sample_id" not in rows.columns:
         place = ("_metadata.file_path", "_metadata.row_index")
         identity = (*DAY_KEYS, "draw") if "draw" in rows.columns else place

@@ -1,5 +1,9 @@
 """Live errors and live status of training runs."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +28,8 @@ def track_forecast_metrics(
         *(f"IF(usable, {name}, NULL) AS {name}" for name in ("prediction", "target_sales")),
     )
     totals = (
-        flagged.dropDuplicates(["output_id"])
+        flagged.mapInArrow(_drop_nearby_copies, flagged.schema)
+        .dropDuplicates(["output_id"])
         .groupBy(*RUN_SPLIT)
         .agg(
             F.expr("count_if(usable) AS n_examples"),
@@ -42,3 +47,10 @@ def track_run_status(
     """Progress, latest losses, best validation error and alerts per run, from streaming logs."""
     table = keyed_table(log, output_dir, "run_status", "run_id")
     return maintain(table, run_status(log, ranges), interval)
+
+
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out copies before the shuffle, which would send all copies of a row to one task."""
+    for batch in batches:
+        _, firsts = np.unique(batch["output_id"].to_numpy(zero_copy_only=False), return_index=True)
+        yield batch.take(firsts)

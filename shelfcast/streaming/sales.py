@@ -40,7 +40,8 @@ def track_daily_ratings(
     def rated_days(changes: DataFrame) -> DataFrame:
         revised = lines.join(ratings.upsert(changes), "order_id").select(*DAY_KEYS).distinct()
         rated = lookup(lines, revised, DAY_KEYS, "left_semi").join(ratings.read(), "order_id")
-        return sales.daily_totals(rated, units="units").select(*DAY_KEYS, "avg_rating", "review_count")
+        daily = sales.daily_totals(rated, units="units")
+        return daily.select(*DAY_KEYS, "avg_rating", "review_count")
 
     scores = sales.order_reviews(reviews.where(is_finite("review_score")))
     table = keyed_table(reviews, output_dir, "daily_ratings", *DAY_KEYS)

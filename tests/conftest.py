@@ -9,14 +9,20 @@ from shelfcast.operators.examples import ExampleSet
 from shelfcast.plans.inputs import Inputs
 from tests.odd_tables import write_odd_tables
 
+# Tests run many tiny plans, for which the optimising compiler costs more than it saves.
+SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     """A session that retries a failed task once, in a zone whose clocks change at midnight."""
     session = (
         SparkSession.builder.master("local[4,2]")
-        .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.sql.shuffle.partitions", "3")
+        .config("spark.default.parallelism", "3")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", SHORT_LIVED_JVM)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.enabled", "false")

@@ -27,7 +27,9 @@ def frame(spark: SparkSession, ddl: str, rows: Iterable[Sequence]) -> DataFrame:
     return summary_table(spark, (dict(zip(names, row, strict=True)) for row in rows), ddl)
 
 
-def table_frame(spark: SparkSession, table: Table, names: str, rows: Iterable[Sequence]) -> DataFrame:
+def table_frame(
+    spark: SparkSession, table: Table, names: str, rows: Iterable[Sequence]
+) -> DataFrame:
     """A declared table in which only the columns in ``names`` have values."""
     return summary_table(spark, (dict(zip(names.split(), row)) for row in rows), table.ddl)
 

@@ -124,7 +124,8 @@ def _reviews(rng):
     for number in range(600):
         order = _mostly(rng, rng.choice(["o1", f"o{rng.randrange(410)}"]), None, "unknown")
         written = _mostly(rng, _moment(rng.randrange(700)), None)
-        yield number, order, _number(rng, 1, 5), written, rng.choice([None, "", *AWKWARD_TEXTS[:-1]])
+        comment = rng.choice([None, "", *AWKWARD_TEXTS[:-1]])
+        yield number, order, _number(rng, 1, 5), written, comment
 
 
 def _products(rng):
@@ -171,7 +172,8 @@ def _samples(rng):
 def _outputs(rng):
     for number in range(1200):
         run, split = rng.choice([0, rng.randrange(14)]), rng.choice(["val", "test"])
-        keys = _mostly(rng, rng.choice(_PRODUCTS), None), _mostly(rng, _moment(number % 9).date(), None)
+        product = _mostly(rng, rng.choice(_PRODUCTS), None)
+        keys = product, _mostly(rng, _moment(number % 9).date(), None)
         arrays = ([0.1] * 7, [0.1] * 7) if run in (3, 4) else (_array(rng, 7), _array(rng, 7))
         row = number, run, split, *keys, *arrays, _number(rng, 0, 2), _number(rng, -2, 1)
         yield from [row] * _mostly(rng, 1, 2)

@@ -28,7 +28,8 @@ def test_monthly_distinct_counts(spark, folder):
                count(DISTINCT product_id), count(DISTINCT (product_id, date))
         FROM ({SALES}) GROUP BY 1 ORDER BY 1"""
     months = [tuple(row.values()) for row in run_sql(folder, exact).to_pylist()]
-    for found, month in zip(tuples(panels.approx_sales_profile(spark, folder)), months, strict=True):
+    estimated = tuples(panels.approx_sales_profile(spark, folder))
+    for found, month in zip(estimated, months, strict=True):
         assert found[:2] == month[:2]
         assert found[2:] == pytest.approx(month[2:], rel=0.03)
 

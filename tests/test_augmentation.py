@@ -39,7 +39,7 @@ def test_a_sample_is_exact_repeatable_and_nested(spark):
 def test_nth_lowest_on_clustered_and_repeated_values(spark, n):
     values = spark.range(300).selectExpr("IF(id % 3 = 0, 5, id * id - 9000) AS value")
     ordered = [value for (value,) in tuples(values)] + [None]
-    assert augmentation.nth_lowest(values, n, top_k=4) == ordered[n - 1]
+    assert augmentation.nth_lowest(values, n, bits_per_pass=6) == ordered[n - 1]
 
 
 def test_the_sample_is_uniform_and_unchanged(spark, medium_dir, examples, samples):

@@ -24,12 +24,13 @@ def test_jobs_chain_through_one_folder_with_a_custom_window(run, spark, odd_dir,
 
     run(f"train-generator {panel} --output {out.root} --gan-n-critic 2 --max-epochs 2")
     (sampled,) = run(f"generate {panel} --model {out.generator} --output {out.samples} --draws 2")
-    (trained,) = run(f"train-forecaster {panel} --output {out.root} --samples {out.samples} --ratio 9")
+    all_samples = f"--samples {out.samples} --ratio 9"
+    (trained,) = run(f"train-forecaster {panel} --output {out.root} {all_samples}")
     assert trained["n_synthetic"] == sampled["n_synthetic"] == 2 * trained["n_real"]
 
     model = out.forecaster("augmented")
-    run(f"forecast --panel {out.panel} --model {model} --output {tmp_path}/next")
-    assert spark.read.parquet(f"{tmp_path}/next").count() == 3 * imported["num_products"]
+    run(f"forecast --panel {out.panel} --model {model} --output {out.root}")
+    assert spark.read.parquet(out.table("next_week")).count() == 3 * imported["num_products"]
     assert run(f"summarize-runs --source {out.root} --output {tmp_path}/runs") == [{"n_runs": 2}]
 
 

@@ -54,7 +54,8 @@ def test_empty_inputs_give_empty_panels(spark, empty_dir, tmp_path):
     built = panels.build_daily_panel(spark, empty_dir, str(tmp_path))
     assert set(built.report["input_rows"].values()) == {built.report["num_records"]} == {0}
     source = Inputs(spark, empty_dir).path(schemas.CUSTOM_PANEL)
-    assert set(panels.import_custom_panel(spark, source, str(tmp_path)).report.values()) == {0, None}
+    imported = panels.import_custom_panel(spark, source, str(tmp_path))
+    assert set(imported.report.values()) == {0, None}
 
 
 def test_an_import_accounts_for_every_row(spark, odd_dir, tmp_path):
@@ -108,7 +109,8 @@ def test_a_quick_run_trains_and_samples_on_part_of_the_examples(examples, tmp_pa
 
 
 @pytest.mark.parametrize(
-    "query", [training.augmentation_experiment, training.end_to_end_study, training.best_seller_trial]
+    "query",
+    [training.augmentation_experiment, training.end_to_end_study, training.best_seller_trial],
 )
 def test_studies_compare_two_forecasters_on_the_same_test_examples(spark, medium_dir, query):
     augmented, real_only = query(spark, medium_dir).orderBy("data_type").collect()
@@ -194,7 +196,8 @@ def test_reports_are_nested_and_a_missing_input_leaves_its_section_null(spark, o
     runs = inputs.read(schemas.TRAINING_RUNS)
     reports.export_reports(runs, str(tmp_path))
     reports.export_reports(runs.where("run_id = 0"), str(tmp_path), inputs.read(schemas.METRIC_LOG))
-    lines = [line for path in tmp_path.glob("*.json") for line in path.read_text().splitlines()]
+    parts = tmp_path.glob("reports.json/*.json")
+    lines = [line for path in parts for line in path.read_text().splitlines()]
     (document,) = map(json.loads, lines)
     assert (document["baseline_comparison"], document["dataset_stats"]) == (None, None)
     assert set(document["validation_metrics"]["wasserstein_dist"][0]) == {"step", "value"}

@@ -30,7 +30,7 @@ def held(examples):
     """Conditions and targets of each split as matrices."""
     tables = {split: examples.table(split).toArrow() for split in ("train", "val", "test")}
     return {
-        split: (np.hstack([matrix(t, name) for name in CONDITION_ARRAYS]), matrix(t, "target_sales"))
+        split: (np.hstack([matrix(t, a) for a in CONDITION_ARRAYS]), matrix(t, "target_sales"))
         for split, t in tables.items()
     }
 
@@ -67,7 +67,9 @@ def test_network_gradient_matches_finite_differences():
     network, rows = DenseNetwork.random((4, 5, 3, 2), rng), rng.normal(size=(9, 4))
     network.parameters += rng.normal(0, 0.1, network.parameters.size)
     activations = network.activations(rows)
-    expected = numeric_gradient(lambda: np.sum(network.activations(rows)[-1] ** 2), network.parameters)
+    expected = numeric_gradient(
+        lambda: np.sum(network.activations(rows)[-1] ** 2), network.parameters
+    )
     assert network.gradient(activations, 2 * activations[-1]) == pytest.approx(expected, abs=1e-6)
 
 

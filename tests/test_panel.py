@@ -23,8 +23,9 @@ def shop(spark):
     items = [("o1", "A", 10), ("o1", "A", 10), ("o2", "A", 12), ("o3", "A", 11), ("o4", "A", 99)]
     items += [("o9", "A", 99), ("o1", "B", 5), ("o5", "B", None), ("o1", None, 7)]
     reviews = [("o1", 5), ("o1", 4), ("o2", 3), ("o3", 2)]
+    order_columns = "order_id order_status order_purchase_timestamp"
     return (
-        table_frame(spark, schemas.ORDERS, "order_id order_status order_purchase_timestamp", orders),
+        table_frame(spark, schemas.ORDERS, order_columns, orders),
         table_frame(spark, schemas.ITEMS, "order_id product_id price", items),
         table_frame(spark, schemas.REVIEWS, "order_id review_score", reviews),
     )

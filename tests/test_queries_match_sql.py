@@ -124,7 +124,7 @@ def results(request, spark, folder):
         item.callspec.params["query"] for item in request.session.items if item.path == request.path
     )
     pool = ThreadPoolExecutor(4)
-    yield {query: pool.submit(lambda run: run(spark, folder).toArrow(), query) for query in selected}
+    yield {query: pool.submit(lambda q: q(spark, folder).toArrow(), query) for query in selected}
     pool.shutdown(cancel_futures=True)
 
 

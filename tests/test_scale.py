@@ -75,7 +75,9 @@ def test_an_order_with_a_third_of_all_items_is_split_over_tasks(spark):
     reviews = orders.selectExpr(
         "order_id", "4D AS review_score", "1L AS review_seq", "NULL AS review_creation_date"
     )
-    items = spark.range(30_000).selectExpr("string(IF(id < 20000, id, 7)) AS order_id", "sin(id) price")
+    items = spark.range(30_000).selectExpr(
+        "string(IF(id < 20000, id, 7)) AS order_id", "sin(id) AS price"
+    )
     like_a_cluster = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.shuffle.partitions": 32,
@@ -83,7 +85,8 @@ def test_an_order_with_a_third_of_all_items_is_split_over_tasks(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
     }
     with session_settings(spark, like_a_cluster):
-        total = sales.delivered_items(orders, items, reviews).agg(F.count("review_score"), F.sum("price"))
+        units = sales.delivered_items(orders, items, reviews)
+        total = units.agg(F.count("review_score"), F.sum("price"))
         assert total.collect()[0][0] == 30_000
         assert "skew=true" in plan_of(total)
 
@@ -93,7 +96,7 @@ def test_a_hot_group_of_copies_is_ranked_in_many_blocks(spark):
         "IF(id % 3 > 0, 'hot', nullif(string(id % 4), '0')) AS name",
         "IF(id % 3 = 1, 77, nullif(hash(id) % 5000, 0)) AS value",
     )
-    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": 9}):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 9}):
         blocks = ranking.sorted_blocks(rows, ["name", "value"])
         ranked = ranking.with_position(rows, ["name"], ["value"])
     assert max(size for _, size in tuples(blocks.groupBy("block").count())) < 1600

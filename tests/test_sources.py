@@ -16,6 +16,7 @@ from shelfcast.sources.headed_csv import read_csv, write_csv
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.metric_logs import read_metric_log
 from shelfcast.sources.panels import read_examples, read_panel, write_examples
+from shelfcast.sources.parquet import write_parquet
 from shelfcast.sources.raw import RAW_TABLES, read_export, read_raw_tables
 from shelfcast.sources.schemas import MissingColumnsError
 from shelfcast.sources.synthetic import read_synthetic
@@ -29,7 +30,7 @@ def test_exports_survive_csv(spark, odd_dir, tmp_path, table):
     rows = Inputs(spark, odd_dir).read(table)
     write_csv(rows.repartition(2), str(tmp_path / "export"))
     as_read = {"string": lambda name: F.nullif(name, F.lit("")), "double": without_nan}
-    expected = rows.select(*(as_read.get(kind, F.col)(name).alias(name) for name, kind in rows.dtypes))
+    expected = rows.withColumns({c: as_read.get(kind, F.col)(c) for c, kind in rows.dtypes})
     assert_same_rows(read_csv(spark, str(tmp_path / "export"), table), expected)
 
 
@@ -140,10 +141,18 @@ def test_a_stored_panel_is_checked(spark, odd_dir, tmp_path):
 
 
 def test_each_stored_split_can_be_read_alone(spark, examples, tmp_path):
-    write_examples(examples.table("val", "test"), str(tmp_path))
+    path = str(tmp_path / "examples.parquet")
+    write_examples(examples.table("val", "test"), path)
     val = examples.table("val")
-    assert_same_rows(read_examples(spark, str(tmp_path)).where("split = 'val'"), val)
-    assert spark.read.parquet(str(tmp_path / "split=val")).count() == val.count()
+    assert_same_rows(read_examples(spark, path).where("split = 'val'"), val)
+    assert spark.read.parquet(f"{path}/split=val").count() == val.count()
+
+
+def test_a_folder_that_is_not_named_as_a_table_is_never_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(ValueError, match="must end in .parquet"):
+        write_parquet(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
 
 
 def test_upserts_replace_by_key_across_compactions(spark, tmp_path):
@@ -162,7 +171,7 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     table.upsert(spark.range(3).selectExpr("id", "'old' AS value"))
     before = table.read()
     with pytest.raises(Exception, match="stopped"):
-        table.upsert(spark.range(9).selectExpr("id", "IF(id < 8, 'x', raise_error('stopped')) value"))
+        table.upsert(spark.range(9).selectExpr("id", "string(assert_true(id < 8, 'stopped'))"))
     assert_same_rows(table.read(), before)
     table.upsert(spark.range(1).selectExpr("id", "'new' AS value"))
     assert tuples(table.read()) == [(0, "new"), (1, "old"), (2, "old")]

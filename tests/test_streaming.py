@@ -33,12 +33,14 @@ def replay(spark, inputs, tmp_path, monkeypatch):
         rows, arrivals = inputs.read(table), str(tmp_path / "arrivals")
 
         def deliver(part):
-            rows.where(F.monotonically_increasing_id() % 3 == part).write.parquet(arrivals, "append")
+            arrived = rows.where(F.monotonically_increasing_id() % 3 == part)
+            arrived.write.parquet(arrivals, "append")
             stream = file_stream(spark, arrivals, table)
             return track(stream, *map(inputs.read, fixed), str(tmp_path / "output")).wait()
 
         deliver(0)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        is_stopped = pytest.raises(StreamingQueryException, match="stopped")
+        with monkeypatch.context() as patch, is_stopped:
             patch.setattr(KeyedTable, "upsert", upsert_then_stop)
             deliver(1)
         return deliver(2)

@@ -37,7 +37,13 @@ def assert_resembles_real(rows, column):
 
 @pytest.mark.parametrize(
     ("losses", "is_due"),
-    [([], False), ([3, 3], False), ([3, 3, 3], True), ([3, 4, 2, 2], False), ([5, 4, 3, 2, 1], True)],
+    [
+        ([], False),
+        ([3, 3], False),
+        ([3, 3, 3], True),
+        ([3, 4, 2, 2], False),
+        ([5, 4, 3, 2, 1], True),
+    ],
 )
 def test_stopping_needs_strictly_lower_losses(losses, is_due):
     assert Stopping(max_epochs=5, patience=2).is_due(losses) == is_due
@@ -126,20 +132,23 @@ def test_every_train_example_gets_five_varied_draws(spark, medium_dir, examples)
     assert_resembles_real(rows, "synthetic_sales")
     weeks = matrix(rows, "synthetic_sales")
     assert np.ptp(weeks.reshape(-1, 5, 7), axis=1).any(axis=1).mean() > 0.8
-    assert np.mean(weeks == 0) == pytest.approx(np.mean(matrix(rows, "target_sales") == 0), abs=0.02)
+    real_zero_share = np.mean(matrix(rows, "target_sales") == 0)
+    assert np.mean(weeks == 0) == pytest.approx(real_zero_share, abs=0.02)
 
 
 def test_the_generator_reproduces_the_moments_of_each_split(spark, medium_dir):
     rows = training.fit_generator(spark, medium_dir).collect()
     assert {row.split for row in rows} == {"train", "val"}
     for row in rows:
-        assert (row.fake_mean, row.fake_std) == pytest.approx((row.real_mean, row.real_std), rel=0.1)
+        assert row.fake_mean == pytest.approx(row.real_mean, rel=0.1)
+        assert row.fake_std == pytest.approx(row.real_std, rel=0.1)
 
 
 def test_draws_depend_neither_on_row_order_nor_on_held_out_targets(examples, tmp_path):
     blanked = F.expr("IF(split = 'train', target_sales, array_repeat(0D, 7))")
     draws = []
-    for rows in (examples.table(), examples.table().repartition(7).withColumn("target_sales", blanked)):
+    real = examples.table()
+    for rows in (real, real.repartition(7).withColumn("target_sales", blanked)):
         generator, _ = fit_generator(rows, str(tmp_path))
         draws.append(generator.synthesize(rows.where("split = 'val'"), 2))
     assert_same_rows(*draws)
