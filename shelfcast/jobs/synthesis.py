@@ -57,7 +57,7 @@ def generate_synthetic(
     real, n_real = examples.table("train"), examples.timeline.count("train")
     if quick:
         real, n_real = first_examples(real, QUICK_EXAMPLES), min(n_real, QUICK_EXAMPLES)
-    stored = write_synthetic(generator.synthesize(real, draws, seed), output_path)
+    stored = write_synthetic(generator.synthesize(real, draws, seed), output_path, examples.spec)
     n_synthetic = stored.count()
     ratio = n_synthetic / n_real if n_real else None
     report = {"n_real": n_real, "n_synthetic": n_synthetic, "ratio": ratio}

@@ -28,6 +28,9 @@ FAN_IN = 64
 _BATCHES_PER_SHARD = 8
 # Rows per task and the most tasks of that size: small data is spread thinly, large data is not.
 _TASK_SIZES = ((2**12, 8), (2**16, 4096), (2**20, math.inf))
+# Beyond one task per core, a task with fewer rows than this costs more to start than to run.
+_MIN_TASK_ROWS = 2**16
+_CODEC = "lz4"
 
 
 class Block(NamedTuple):
@@ -49,7 +52,10 @@ class TrainingSet:
 
     Test examples are dropped here, so they can influence no fit. With a ``shard_seed`` the rows
     are dealt by their keys into random shards of bounded size, the same on any cluster, which is
-    what gradient descent needs. The cache keeps its lineage: a lost partition is recomputed.
+    what gradient descent needs.
+
+    The cache holds compressed matrices, which a pass can use without converting rows and which
+    are small because windows overlap. It keeps its lineage: a lost partition is recomputed.
     """
 
     def __init__(
@@ -62,37 +68,43 @@ class TrainingSet:
         self.spark = examples.sparkSession
         self.n_inputs = sum(spec.widths[name] for name in inputs)
         self.horizon = spec.forecast_horizon
-        self._sharded = shard_seed is not None
-        examples = select_split(examples, "train", "val")
-        if self._sharded:
-            examples = _deal_shards(examples, shard_seed)
-        self._rows = examples.selectExpr(
+        self._is_sharded = shard_seed is not None
+        examples, batches_per_block = select_split(examples, "train", "val"), 1
+        if self._is_sharded:
+            examples, batches_per_block = _deal_shards(examples, shard_seed), _BATCHES_PER_SHARD
+        rows = examples.selectExpr(
             "split = 'train' AS is_train", f"concat({', '.join(inputs)}, target_sales) AS numbers"
+        ).selectExpr("*", "hash(is_train, numbers) div 1024 AS digest")
+        self._blocks = rows.mapInArrow(
+            partial(_pack, batches_per_block, self.n_inputs + self.horizon),
+            "n_train bigint, n_val bigint, checksum bigint, matrix binary",
         )
 
     def __enter__(self) -> "TrainingSet":
-        rows = self._rows.persist().selectExpr("*", "spark_partition_id() AS part")
-        self.n_train, self.n_val, self.checksum, self._n_partitions = rows.selectExpr(
-            "count_if(is_train)",
-            "count_if(NOT is_train)",
-            "sum(bigint(hash(is_train, numbers) div 1024))",
-            "coalesce(max(part), 0) + 1",
-        ).first()
+        blocks = self._blocks.persist().selectExpr("*", "spark_partition_id() AS part")
+        totals = blocks.selectExpr("sum(n_train)", "sum(n_val)", "sum(checksum)", "max(part) + 1")
+        self.n_train, self.n_val, self.checksum, self._n_partitions = (
+            total or 0 for total in totals.first()
+        )
         if not self.n_train:
             logger.warning("There are no train examples, so the model stays untrained")
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._rows.unpersist()
+        self._blocks.unpersist()
 
     def total(self, summarize: Callable[[Block, Block], Sums], fan_in: int = FAN_IN) -> Sums:
         """Add up ``summarize(train, val)`` over all rows, in one Spark job.
 
         It is called once per shard, or without shards once per batch of a few thousand rows.
         """
-        task = partial(_summarize_partition, summarize, self.n_inputs, self._sharded)
-        sums = self._rows.mapInArrow(task, "sums binary")
-        n_parts = self._n_partitions
+        task = partial(_summarize_partition, summarize, self.n_inputs, self.horizon)
+        blocks, n_parts = self._blocks, self._n_partitions
+        if not self._is_sharded:
+            worthwhile = math.ceil((self.n_train + self.n_val) / _MIN_TASK_ROWS)
+            n_parts = min(n_parts, max(worthwhile, self.spark.sparkContext.defaultParallelism))
+            blocks = blocks.coalesce(max(n_parts, 1))
+        sums = blocks.mapInArrow(task, "sums binary")
         while n_parts > fan_in:
             n_parts = math.ceil(n_parts / fan_in)
             sums = sums.repartition(n_parts).mapInArrow(_merge_partition, "sums binary")
@@ -140,21 +152,38 @@ def _deal_shards(examples: DataFrame, seed: int) -> DataFrame:
     return dealt.repartition(n_tasks, "_deal").sortWithinPartitions("_deal")
 
 
+def _pack(
+    batches_per_block: int, width: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Turn rows into blocks: one compressed matrix each, with its train rows first."""
+    for rows in map(pa.concat_batches, batched(batches, batches_per_block)):
+        is_train = rows["is_train"].to_numpy(zero_copy_only=False)
+        numbers = to_matrix(rows["numbers"])[np.argsort(~is_train, kind="stable")]
+        if numbers.shape[1] != width or not np.isfinite(numbers).all():
+            raise ValueError(f"every example must give {width} finite values")
+        block = {
+            "n_train": is_train.sum(),
+            "n_val": (~is_train).sum(),
+            "checksum": rows["digest"].to_numpy().sum(),
+            "matrix": pa.compress(numbers, _CODEC, asbytes=True),
+        }
+        yield pa.RecordBatch.from_pylist([block])
+
+
 def _summarize_partition(
     summarize: Callable[[Block, Block], Sums],
     n_inputs: int,
-    sharded: bool,
+    horizon: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    def of_batch(batch: pa.RecordBatch) -> Sums:
-        is_train = batch["is_train"].to_numpy(zero_copy_only=False)
-        numbers = to_matrix(batch["numbers"])
-        train, val = (np.hsplit(numbers[rows], [n_inputs]) for rows in (is_train, ~is_train))
+    def of_block(block: dict) -> Sums:
+        shape = (block["n_train"] + block["n_val"], n_inputs + horizon)
+        n_bytes = math.prod(shape) * np.dtype(float).itemsize
+        numbers = np.frombuffer(pa.decompress(block["matrix"], n_bytes, _CODEC)).reshape(shape)
+        train, val = (np.hsplit(rows, [n_inputs]) for rows in np.split(numbers, [block["n_train"]]))
         return summarize(Block(*train), Block(*val))
 
-    if sharded:
-        batches = map(pa.concat_batches, batched(batches, _BATCHES_PER_SHARD))
-    return _emit(_add(map(of_batch, batches)))
+    return _emit(_add(of_block(block) for batch in batches for block in batch.to_pylist()))
 
 
 def _merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -87,8 +87,10 @@ class Timeline:
     def example_keys(self, *splits: str) -> DataFrame:
         """Series key, first target ``date`` and ``split`` of every example."""
         first_target = f"date_add(start, shift + {self.spec.history_window}) AS date"
+        # Spreading by the key alone would be dropped as redundant after grouping by it.
+        spans = spread(self.spans, self.key, "first_date")
         return (
-            select_split(self.stretches(spread(self.spans, self.key, "first_date")), *splits)
+            select_split(self.stretches(spans), *splits)
             .where("n_examples > 0")
             .selectExpr("*", "explode(sequence(0, n_examples - 1)) AS shift")
             .selectExpr(self.key, first_target, "split")

@@ -28,6 +28,8 @@ class StoredSamples:
 
     def is_usable(self) -> Column:
         """True where all four arrays have their full length and only finite values."""
+        if _verdict_column(self.spec) in self.rows.columns:
+            return F.col(_verdict_column(self.spec))
         widths = self.spec.widths.items()
         return reduce(and_, (is_complete(_STORED_NAMES[name], width) for name, width in widths))
 
@@ -70,11 +72,21 @@ def read_synthetic(
     return StoredSamples(rows, spec)
 
 
-def write_synthetic(samples: DataFrame, path: str) -> DataFrame:
-    """Overwrite a sample file and return the stored rows."""
+def write_synthetic(samples: DataFrame, path: str, spec: WindowSpec = DEFAULT_WINDOW) -> DataFrame:
+    """Overwrite a sample file and return the stored rows.
+
+    Whether a row is usable is stored with it, so that counting or sampling reads no arrays.
+    """
     _check_format(path)
     SYNTHETIC_SAMPLES.check(samples.columns)
-    return write_parquet(samples, path)
+    verdict = _verdict_column(spec)
+    rows = samples.drop(verdict)
+    checked = rows.withColumn(verdict, StoredSamples(rows, spec).is_usable())
+    return write_parquet(checked, path).drop(verdict)
+
+
+def _verdict_column(spec: WindowSpec) -> str:
+    return f"usable_for_{spec.history_window}_{spec.forecast_horizon}"
 
 
 def _check_format(path: str) -> None:

@@ -87,6 +87,15 @@ def test_refreshes_end_at_a_full_rebuild(spark, odd_dir, tmp_path, monkeypatch):
     assert_same_rows(refresh.refresh_panel(*early, folder), rebuilt)
 
 
+def test_a_refresh_writes_only_the_products_that_it_touches(spark, odd_dir, tmp_path):
+    orders, items, reviews, _ = read_raw_tables(spark, odd_dir)
+    is_late = F.expr("order_id = 'o-edge479'")
+    before = refresh.refresh_panel(orders.where(~is_late), items, reviews, str(tmp_path))
+    after = refresh.refresh_panel(orders.where(is_late), items, reviews.limit(0), str(tmp_path))
+    written = spark.read.parquet(*set(after.inputFiles()) - set(before.inputFiles()))
+    assert tuples(written.groupBy("product_id").count()) == [("sixty days", 60)]
+
+
 def test_malformed_samples_are_set_aside(spark, odd_dir, tmp_path):
     path = Inputs(spark, odd_dir).path(schemas.SYNTHETIC_SAMPLES)
     usable, rejects = synthesis.load_synthetic(spark, path, str(tmp_path / "rejects"))

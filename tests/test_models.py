@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.models import scoring, selection
+from shelfcast.models import scoring, selection, training_set
 from shelfcast.models.adversarial import AdversarialSettings, Adversaries
 from shelfcast.models.least_absolute import fit_least_absolute
 from shelfcast.models.linear import with_intercept
@@ -128,16 +128,26 @@ def test_sampled_weeks_follow_from_their_own_standard_normal_noise(spark, medium
     assert matrix(rows, "generated") == pytest.approx(values)
 
 
-def test_sums_are_the_same_through_any_number_of_merge_levels(examples, held):
+def test_sums_are_the_same_through_any_number_of_merge_levels(examples, held, monkeypatch):
     def target_sums(train, val):
         return {"train": train.targets.sum(), "val": val.targets.sum()}
 
     expected = {split: pytest.approx(held[split][1].sum()) for split in ("train", "val")}
+    monkeypatch.setattr(training_set, "_MIN_TASK_ROWS", 1)
     with TrainingSet(examples.table().repartition(9), ["sales_history"], examples.spec) as data:
         assert data.total(target_sums) == expected
         assert data.total(target_sums, fan_in=2) == expected
 
 
+@pytest.mark.parametrize("history", [[1.0], [1.0, np.nan]], ids=["too short", "not finite"])
+def test_unfit_examples_stop_a_fit(spark, history):
+    ddl = "split string, sales_history array<double>, target_sales array<double>"
+    rows = frame(spark, ddl, [("train", history, [1.0])])
+    with pytest.raises(Exception, match="must give 3 finite values"):
+        with TrainingSet(rows, ["sales_history"], WindowSpec(2, 1)):
+            pass
+
+
 @pytest.mark.parametrize("kind", ["outliers", "mostly zero", "constant input", "tiny", "exact"])
 def test_least_absolute_fit_reaches_the_optimum(spark, kind):
     rng = np.random.default_rng(3)

@@ -11,6 +11,7 @@ from shelfcast.functions.numeric import without_nan
 from shelfcast.operators.profiles import column_profile
 from shelfcast.operators.run_logs import metric_curves
 from shelfcast.plans.inputs import Inputs
+from shelfcast.settings import WindowSpec
 from shelfcast.sources import files, schemas
 from shelfcast.sources.headed_csv import read_csv, write_csv
 from shelfcast.sources.keyed_table import KeyedTable
@@ -19,7 +20,7 @@ from shelfcast.sources.panels import read_examples, read_panel, write_examples
 from shelfcast.sources.parquet import write_parquet
 from shelfcast.sources.raw import RAW_TABLES, read_export, read_raw_tables
 from shelfcast.sources.schemas import MissingColumnsError
-from shelfcast.sources.synthetic import read_synthetic
+from shelfcast.sources.synthetic import read_synthetic, write_synthetic
 from tests.compare import assert_same_rows
 from tests.frames import frame, session_settings, table_frame, tuples
 from tests.odd_tables import AWKWARD_TEXTS
@@ -133,6 +134,13 @@ def test_samples_without_ids_get_distinct_ones(spark, odd_dir, tmp_path):
     assert read.select("sample_id").distinct().count() == stored.examples().count()
 
 
+def test_a_written_sample_file_remembers_which_rows_are_usable(spark, odd_dir, tmp_path):
+    stored, path = Inputs(spark, odd_dir).samples(), str(tmp_path / "samples.parquet")
+    write_synthetic(stored.rows, path)
+    assert_same_rows(read_synthetic(spark, path).examples(), stored.examples())
+    assert read_synthetic(spark, path, WindowSpec(history_window=14)).examples().isEmpty()
+
+
 def test_a_stored_panel_is_checked(spark, odd_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="daily_panel"):
         read_panel(spark, str(tmp_path / "absent"))

@@ -71,7 +71,8 @@ def test_forecast_metrics_count_each_output_once(replay, inputs):
     assert table.selectExpr("sum(n_examples + n_rejected)").first()[0] == once.count()
 
 
-def test_run_status(spark, replay, inputs):
+def test_run_status(spark, replay, inputs, tmp_path):
     table = replay(schemas.METRIC_LOG, runs.track_run_status)
     assert_same_rows(table, run_status(inputs.read(schemas.METRIC_LOG)))
+    assert "RocksDB" in (tmp_path / "output/run_status_checkpoint/offsets/0").read_text()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
