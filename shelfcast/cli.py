@@ -109,7 +109,8 @@ def _refresh_panel(spark: SparkSession, args: Arguments) -> dict:
 @_command("validate-panel", "source", "output")
 def _validate_panel(spark: SparkSession, args: Arguments) -> dict:
     """List the gaps, repeated days and missing values in your own daily sales."""
-    faults = validate_panel(read_parquet(spark, args.source, schemas.CUSTOM_PANEL))
+    table = replace(schemas.CUSTOM_PANEL, optional=("row_seq",))
+    faults = validate_panel(read_parquet(spark, args.source, table))
     totals = ("count(*) AS n_products", "count_if(is_clean) AS n_clean")
     stored = write_parquet(faults, Layout(args.output).table("panel_faults"))
     return stored.selectExpr(*totals).first().asDict()

@@ -30,7 +30,10 @@ ADVERSARIAL_STOPPING = Stopping(max_epochs=10)
 
 
 class Generator:
-    """A fitted generator: either a ``SalesDistribution`` or an adversarially trained network."""
+    """A fitted generator: either a ``SalesDistribution`` or an adversarially trained network.
+
+    The latter comes with its ``critic``, which ``scoring.score_with_critic`` can apply.
+    """
 
     def __init__(self, document: dict) -> None:
         self.document = document

@@ -9,7 +9,7 @@ from shelfcast.jobs.panels import load_examples
 from shelfcast.operators import augmentation, custom_panel, evaluation, panel, sales
 from shelfcast.operators.examples import ExampleSet, pack_series
 from shelfcast.operators.splits import Timeline
-from shelfcast.runtime import scratch_folder
+from shelfcast.runtime import map_concurrently, scratch_folder
 from shelfcast.settings import CATEGORY, PRODUCT
 from shelfcast.sources import files, schemas
 from shelfcast.sources.panels import write_panel
@@ -45,8 +45,8 @@ class Inputs:
 
     def shop_units(self, rated: bool = False) -> DataFrame:
         """The shop's delivered units; reviews are read only if they are to be ``rated``."""
-        reviews = self.read(schemas.REVIEWS) if rated else None
-        return sales.delivered_items(self.read(schemas.ORDERS), self.read(schemas.ITEMS), reviews)
+        tables = [schemas.ORDERS, schemas.ITEMS, *([schemas.REVIEWS] if rated else [])]
+        return sales.delivered_items(*map_concurrently(self.spark, self.read, tables))
 
     def shop_days(self, key: str = PRODUCT, rated: bool = False) -> DataFrame:
         """The shop's daily totals per product or per category."""

@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.runtime import map_concurrently
 from shelfcast.sources import files, schemas
 from shelfcast.sources.headed_csv import read_csv
 from shelfcast.sources.parquet import is_parquet, read_parquet
@@ -39,7 +40,11 @@ def read_raw_tables(
     unknown = sorted(set(names) - set(RAW_TABLES))
     if unknown:
         raise ValueError(f"unknown exports {unknown}; expected some of {list(RAW_TABLES)}")
-    return RawTables(*(read_export(spark, folder, role, names.get(role)) for role in RAW_TABLES))
+
+    def read(role: str) -> DataFrame:
+        return read_export(spark, folder, role, names.get(role))
+
+    return RawTables(*map_concurrently(spark, read, RAW_TABLES))
 
 
 def read_export(

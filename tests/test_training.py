@@ -8,6 +8,7 @@ from shelfcast.models.adversarial import AdversarialSettings
 from shelfcast.models.epochs import Stopping, TrainingRun
 from shelfcast.models.forecaster import Forecaster, ForecasterSettings, fit_forecaster
 from shelfcast.models.generator import Generator, fit_generator
+from shelfcast.models.scoring import score_with_critic
 from shelfcast.plans import training
 from shelfcast.settings import CONDITION_ARRAYS, DAY_KEYS
 from shelfcast.sources.metric_logs import read_metric_log
@@ -159,6 +160,9 @@ def test_adversarial_training_learns_real_sales(spark, examples, tmp_path):
     generator = Generator.load(spark, str(tmp_path))
     assert generator.document["epoch"] == run.best_epochs[0] > 0
     assert_resembles_real(generator.draw(examples.table("val")).toArrow(), "generated")
+    scores = score_with_critic(examples.table("val"), generator.critic)
+    logged_score = run.history[run.best_epochs[0]]["val_real_score"]
+    assert scores.agg(F.avg("score")).first()[0] == pytest.approx(logged_score)
     log = read_metric_log(spark, str(tmp_path)).where("gp > 0 AND d_loss = -wasserstein_dist")
     assert log.dropna(subset=["g_loss", "val_real_score", "val_mae"]).count() == 10
 
