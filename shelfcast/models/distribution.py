@@ -55,9 +55,9 @@ class SalesDistribution:
         return self._values[np.searchsorted(self._steps, self._cells(conditions) + level) % _N_BINS]
 
 
-def fit_distribution(data: TrainingSet, history_window: int) -> dict:
+def fit_distribution(data: TrainingSet) -> dict:
     """The document of a ``SalesDistribution`` over the inputs of ``data``, history first."""
-    moments = Moments(data)
+    moments, history_window = Moments(data), data.spec.history_window
     coefficients = moments.ridge(_RIDGE_PENALTY).round(_DECIMALS)
     level = linear_network(coefficients)
     covariance = moments.residual_covariance(coefficients) + 1e-6 * np.eye(data.horizon)

@@ -45,6 +45,8 @@ class ForecasterSettings:
     def __post_init__(self) -> None:
         if self.method not in ("linear", "network"):
             raise ValueError(f"unknown forecaster method {self.method!r}")
+        if min(self.hidden_dim, self.num_layers, self.batch_size) < 1:
+            raise ValueError("hidden_dim, num_layers and batch_size must be at least 1")
 
     @property
     def default_stopping(self) -> Stopping:

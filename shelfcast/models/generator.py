@@ -83,38 +83,48 @@ def fit_generator(
     """Fit a generator on the train examples, log its validation error and save it in ``folder``.
 
     By default it is a ``SalesDistribution``, which needs no tuning and no epochs. With
-    ``adversarial`` settings it is a network trained against a critic until ``stopping`` is due.
-    The epoch that does best on the validation examples is then saved, and an interrupted fit
-    continues from its last checkpoint.
+    ``adversarial`` settings it is a network trained by ``fit_adversarial``.
     """
-    settings = {"seed": seed, **(asdict(adversarial) if adversarial else {})}
-    header = {"kind": KIND, "window": asdict(spec), "settings": settings}
     with TrainingSet(examples, CONDITION_ARRAYS, spec, seed if adversarial else None) as data:
-        run = TrainingRun(folder, header, data)
         if adversarial:
-            document = run.train(
-                partial(adversarial_pass, data, spec, adversarial, seed),
-                Adversaries(spec, adversarial, task_rng(seed)).weights,
-                partial(_describe_adversaries, spec, adversarial),
-                stopping or ADVERSARIAL_STOPPING,
-            )
-        else:
-            document = run.train_once(partial(_fit_and_validate, data, examples, header))
-    generator = Generator(document)
-    generator.save(examples.sparkSession, folder)
-    return generator, run
+            return fit_adversarial(data, folder, adversarial, stopping or ADVERSARIAL_STOPPING)
+        header = _header(spec, seed=seed)
+
+        def fit_and_validate() -> tuple[dict, Metrics]:
+            model = {"distribution": fit_distribution(data)}
+            drawn = Generator({**header, **model}).draw(select_split(examples, "val"), seed=seed)
+            errors = ErrorMetrics("generated", horizon=data.horizon).named("mae", prefix="val_")
+            return model, drawn.agg(*errors).first().asDict()
+
+        run = TrainingRun(folder, header, data)
+        return _saved(run.train_once(fit_and_validate), data.spark, folder), run
+
 
+def fit_adversarial(
+    shards: TrainingSet, folder: str, settings: AdversarialSettings, stopping: Stopping
+) -> tuple[Generator, TrainingRun]:
+    """Train a generator against a critic on sharded examples until ``stopping`` is due.
+
+    The epoch that does best on the validation examples is saved, and an interrupted fit continues
+    from its last checkpoint. Several fits can share the same shards.
+    """
+    spec, seed = shards.spec, shards.shard_seed
+
+    def describe(weights: np.ndarray) -> dict:
+        pair = Adversaries(spec, settings, task_rng(seed), weights)
+        return {"network": pair.generator.to_document(), "critic": pair.critic.to_document()}
 
-def _fit_and_validate(data: TrainingSet, examples: DataFrame, header: dict) -> tuple[dict, Metrics]:
-    model = {"distribution": fit_distribution(data, header["window"]["history_window"])}
-    generator = Generator({**header, **model})
-    drawn = generator.draw(select_split(examples, "val"), seed=header["settings"]["seed"])
-    errors = ErrorMetrics("generated", horizon=data.horizon).named("mae", prefix="val_")
-    return model, drawn.agg(*errors).first().asDict()
+    run = TrainingRun(folder, _header(spec, seed=seed, **asdict(settings)), shards)
+    start = Adversaries(spec, settings, task_rng(seed)).weights
+    document = run.train(partial(adversarial_pass, shards, settings), start, describe, stopping)
+    return _saved(document, shards.spark, folder), run
 
 
-def _describe_adversaries(
-    spec: WindowSpec, settings: AdversarialSettings, weights: np.ndarray
-) -> dict:
-    pair = Adversaries(spec, settings, task_rng(SEED), weights)
-    return {"network": pair.generator.to_document(), "critic": pair.critic.to_document()}
+def _header(spec: WindowSpec, **settings: object) -> dict:
+    return {"kind": KIND, "window": asdict(spec), "settings": settings}
+
+
+def _saved(document: dict, spark: SparkSession, folder: str) -> Generator:
+    generator = Generator(document)
+    generator.save(spark, folder)
+    return generator

@@ -3,6 +3,7 @@
 import logging
 import math
 import pickle
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import batched
@@ -68,17 +69,19 @@ class TrainingSet:
         self.spark = examples.sparkSession
         self.n_inputs = sum(spec.widths[name] for name in inputs)
         self.horizon = spec.forecast_horizon
-        self._is_sharded = shard_seed is not None
+        self.spec, self.shard_seed = spec, shard_seed
         examples, batches_per_block = select_split(examples, "train", "val"), 1
-        if self._is_sharded:
+        if shard_seed is not None:
             examples, batches_per_block = _deal_shards(examples, shard_seed), _BATCHES_PER_SHARD
         rows = examples.selectExpr(
             "split = 'train' AS is_train", f"concat({', '.join(inputs)}, target_sales) AS numbers"
         ).selectExpr("*", "hash(is_train, numbers) div 1024 AS digest")
-        self._blocks = rows.mapInArrow(
+        blocks = rows.mapInArrow(
             partial(_pack, batches_per_block, self.n_inputs + self.horizon),
             "n_train bigint, n_val bigint, checksum bigint, matrix binary",
         )
+        # Spark shares one cache between equal plans, which the first fit to end would release.
+        self._blocks = blocks.selectExpr("*", f"'{uuid.uuid4()}' AS owner")
 
     def __enter__(self) -> "TrainingSet":
         blocks = self._blocks.persist().selectExpr("*", "spark_partition_id() AS part")
@@ -100,7 +103,7 @@ class TrainingSet:
         """
         task = partial(_summarize_partition, summarize, self.n_inputs, self.horizon)
         blocks, n_parts = self._blocks, self._n_partitions
-        if not self._is_sharded:
+        if self.shard_seed is None:
             worthwhile = math.ceil((self.n_train + self.n_val) / _MIN_TASK_ROWS)
             n_parts = min(n_parts, max(worthwhile, self.spark.sparkContext.defaultParallelism))
             blocks = blocks.coalesce(max(n_parts, 1))

@@ -20,6 +20,7 @@ from shelfcast.operators.panel import (
     series_spans,
     with_scale_stats,
 )
+from shelfcast.operators.sales import dated
 from shelfcast.operators.splits import Timeline, select_split
 from shelfcast.runtime import materialize, spread, with_long_columns
 from shelfcast.settings import (
@@ -120,12 +121,12 @@ def pack_series(panel: DataFrame, key: str = PRODUCT) -> DataFrame:
     """One row per series: its span, and as ``events`` its days with any non-zero scaled value.
 
     Every other day of the span counts as zero, whether it is idle, null or missing altogether, so
-    a gap never shifts a window.
+    a gap never shifts a window. Rows without a key or a date belong to no series.
     """
     is_event = " OR ".join(f"{column} != 0" for column in _SIGNALS.values())
     values = ", ".join(f"coalesce({column}, 0D) AS {name}" for name, column in _SIGNALS.items())
     events = f"collect_list(IF({is_event}, struct(date, {values}), NULL)) AS events"
-    return series_spans(panel, key, [events]).drop("days_active")
+    return series_spans(dated(panel, key), key, [events]).drop("days_active")
 
 
 def latest_history(

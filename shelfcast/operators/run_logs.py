@@ -103,19 +103,15 @@ def validation_table(
 
 def best_epochs(log: DataFrame, runs: DataFrame, keep: int = 3) -> DataFrame:
     """Each listed run's best epochs: by ``g_loss`` for generators, else by ``val_loss``."""
-    is_generator = f"model = '{GENERATOR_MODEL}'"
+    rank = F.expr("row_number() OVER (PARTITION BY run_id, monitor ORDER BY value, epoch)")
+    monitor = f"IF(model = '{GENERATOR_MODEL}', 'g_loss', 'val_loss') AS monitor"
     return (
         epoch_summary(log, ("g_loss", "val_loss"))
-        .join(runs.select("run_id", "model"), "run_id")
-        .selectExpr(
-            "run_id",
-            f"IF({is_generator}, 'g_loss', 'val_loss') AS monitor",
-            "epoch",
-            f"IF({is_generator}, g_loss, val_loss) AS value",
-        )
+        .unpivot(["run_id", "epoch"], ["g_loss", "val_loss"], "monitor", "value")
         .where("value IS NOT NULL")
-        .withColumn("rank", F.expr("row_number() OVER (PARTITION BY run_id ORDER BY value, epoch)"))
+        .withColumn("rank", rank)
         .where(f"rank <= {int(keep)}")
+        .join(runs.selectExpr("run_id", monitor), ["run_id", "monitor"])
         .select("run_id", "rank", "monitor", "epoch", "value")
     )
 

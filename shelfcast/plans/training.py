@@ -117,7 +117,7 @@ def quantile_forecaster(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A low, a median and a high sales level for each day of every test example."""
     examples = Inputs(spark, sf_dir).packed_custom_examples()
     with TrainingSet(examples.table("train"), CONDITION_ARRAYS, examples.spec) as data:
-        distribution = SalesDistribution(fit_distribution(data, examples.spec.history_window))
+        distribution = SalesDistribution(fit_distribution(data))
     return forecast_quantiles(examples.table("test"), distribution)
 
 

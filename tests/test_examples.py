@@ -4,6 +4,7 @@ from math import sqrt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.operators import batches, panel
 from shelfcast.operators.examples import ExampleSet, latest_history
@@ -71,6 +72,13 @@ def test_a_panel_that_repeats_a_day_is_refused(spark):
         ExampleSet.from_panel(dense.union(dense)).table().collect()
 
 
+def test_stray_rows_and_missing_days_in_a_panel_shift_no_window(spark):
+    dense = panel.build_panel(daily_frame(spark, {"a": {0: 1, 33: 3, 99: 2}}))
+    strays = [dense.withColumn(name, F.lit(None)) for name in ("product_id", "date")]
+    damaged = dense.where("daily_sales > 0").union(strays[0]).union(strays[1])
+    assert_same_rows(ExampleSet.from_panel(damaged).table(), ExampleSet.from_panel(dense).table())
+
+
 def test_one_split_is_served_by_name(examples):
     assert_same_rows(examples.table("val"), examples.table().where("split = 'val'"))
     with pytest.raises(ValueError, match="unknown split 'validation'"):

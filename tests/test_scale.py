@@ -127,6 +127,18 @@ def test_a_retried_task_is_added_up_once(spark, small_dir):
         assert data.total(count_then_fail_once) == {"n": data.n_train}
 
 
+def test_passes_read_the_cache_even_after_an_equal_fit_has_ended(spark, examples):
+    n_computed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda target: n_computed.add(1) or target, "array<double>")
+    rows = examples.table("val").withColumn("target_sales", counted("target_sales"))
+    with TrainingSet(rows, ["sales_history"], examples.spec) as data:
+        with TrainingSet(rows, ["sales_history"], examples.spec):
+            pass
+        before = n_computed.value
+        assert data.total(lambda train, val: {"n": len(val.inputs)}) == {"n": data.n_val}
+        assert n_computed.value == before > 0
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     (path,) = materialize(spark.range(1, numPartitions=1), "probe").inputFiles()
     assert shared_folder(spark).removeprefix("file:") in path

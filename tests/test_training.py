@@ -10,6 +10,7 @@ from shelfcast.models.forecaster import Forecaster, ForecasterSettings, fit_fore
 from shelfcast.models.generator import Generator, fit_generator
 from shelfcast.models.scoring import score_with_critic
 from shelfcast.plans import training
+from shelfcast.runtime import map_concurrently
 from shelfcast.settings import CONDITION_ARRAYS, DAY_KEYS
 from shelfcast.sources.metric_logs import read_metric_log
 from tests.compare import assert_same_rows, matrix
@@ -18,6 +19,22 @@ from tests.frames import tuples
 NETWORK = ForecasterSettings(method="network", hidden_dim=8)
 
 
+@pytest.fixture(scope="module")
+def fitted(spark, medium_dir):
+    """The results of the training queries, which are fitted side by side to save time."""
+    queries = (
+        training.fit_with_early_stopping,
+        training.synthetic_ratio_sweep,
+        training.train_forecaster,
+        training.train_augmented_forecaster,
+        training.model_roundtrip,
+        training.train_generator,
+        training.generate_synthetic,
+        training.fit_generator,
+    )
+    return dict(zip(queries, map_concurrently(spark, lambda q: q(spark, medium_dir), queries)))
+
+
 def assert_beats_last_week(predictions, real, column="prediction"):
     rows = predictions.join(real, [*DAY_KEYS, "target_sales"]).toArrow()
     assert rows.num_rows == real.count()
@@ -50,19 +67,19 @@ def test_stopping_needs_strictly_lower_losses(losses, is_due):
     assert Stopping(max_epochs=5, patience=2).is_due(losses) == is_due
 
 
-def test_the_real_only_forecaster_beats_last_week(spark, medium_dir, examples):
-    assert_beats_last_week(training.train_forecaster(spark, medium_dir), examples.table("test"))
+def test_the_real_only_forecaster_beats_last_week(fitted, examples):
+    assert_beats_last_week(fitted[training.train_forecaster], examples.table("test"))
 
 
-def test_the_augmented_forecaster_beats_last_week(spark, medium_dir, examples):
-    predictions = training.train_augmented_forecaster(spark, medium_dir)
+def test_the_augmented_forecaster_beats_last_week(fitted, examples):
+    predictions = fitted[training.train_augmented_forecaster]
     assert_beats_last_week(predictions, examples.table("test"))
     n_real = examples.timeline.count("train")
     assert tuple(predictions.select("n_real", "n_synthetic").first()) == (n_real, n_real)
 
 
-def test_a_reloaded_forecaster_predicts_the_same(spark, medium_dir, examples):
-    rows = training.model_roundtrip(spark, medium_dir)
+def test_a_reloaded_forecaster_predicts_the_same(fitted, examples):
+    rows = fitted[training.model_roundtrip]
     unchanged = "prediction_before = prediction_after AND history_window = 30"
     assert_beats_last_week(rows.where(unchanged), examples.table("val"), "prediction_after")
 
@@ -75,8 +92,8 @@ def test_test_examples_never_influence_a_fit(examples, tmp_path):
     assert honest.network.parameters == pytest.approx(other.network.parameters, abs=1e-9)
 
 
-def test_early_stopping_ends_ten_epochs_after_the_best(spark, medium_dir, examples):
-    epochs = training.fit_with_early_stopping(spark, medium_dir).toPandas()
+def test_early_stopping_ends_ten_epochs_after_the_best(fitted, examples):
+    epochs = fitted[training.fit_with_early_stopping].toPandas()
     best = epochs["val_mae"].idxmin()
     assert list(epochs["epoch"]) == list(range(min(best + 11, 50)))
     assert list(epochs.index[epochs["is_best"]]) == [best]
@@ -118,15 +135,15 @@ def test_changed_data_starts_a_new_run_in_the_same_folder(examples, tmp_path):
     assert second.history[0]["val_mae"] is None
 
 
-def test_generated_validation_weeks_resemble_real_ones(spark, medium_dir, examples):
-    drawn, real = training.train_generator(spark, medium_dir), examples.table("val")
+def test_generated_validation_weeks_resemble_real_ones(fitted, examples):
+    drawn, real = fitted[training.train_generator], examples.table("val")
     rows = drawn.join(real, [*DAY_KEYS, "target_sales"]).toArrow()
     assert rows.num_rows == real.count()
     assert_resembles_real(rows, "generated")
 
 
-def test_every_train_example_gets_five_varied_draws(spark, medium_dir, examples):
-    samples, real = training.generate_synthetic(spark, medium_dir), examples.table("train")
+def test_every_train_example_gets_five_varied_draws(fitted, examples):
+    samples, real = fitted[training.generate_synthetic], examples.table("train")
     rows = samples.join(real, [*DAY_KEYS, *CONDITION_ARRAYS]).orderBy(*DAY_KEYS, "draw").toArrow()
     assert rows["draw"].to_pylist() == [1, 2, 3, 4, 5] * real.count()
     assert rows.num_rows == samples.count()
@@ -137,8 +154,8 @@ def test_every_train_example_gets_five_varied_draws(spark, medium_dir, examples)
     assert np.mean(weeks == 0) == pytest.approx(real_zero_share, abs=0.02)
 
 
-def test_the_generator_reproduces_the_moments_of_each_split(spark, medium_dir):
-    rows = training.fit_generator(spark, medium_dir).collect()
+def test_the_generator_reproduces_the_moments_of_each_split(fitted):
+    rows = fitted[training.fit_generator].collect()
     assert {row.split for row in rows} == {"train", "val"}
     for row in rows:
         assert row.fake_mean == pytest.approx(row.real_mean, rel=0.1)
@@ -176,8 +193,8 @@ def test_adversarial_training_can_be_extended_from_its_checkpoint(examples, tmp_
     assert fit("extended", 3) == fit("straight", 3)
 
 
-def test_the_ratio_sweep_uses_the_counts_that_it_reports(spark, medium_dir, examples):
-    rows = training.synthetic_ratio_sweep(spark, medium_dir).orderBy("ratio").collect()
+def test_the_ratio_sweep_uses_the_counts_that_it_reports(fitted, examples):
+    rows = fitted[training.synthetic_ratio_sweep].orderBy("ratio").collect()
     n_real = examples.timeline.count("train")
     assert [row.n_synthetic for row in rows[:3]] == [0, n_real // 2, n_real]
     assert n_real < rows[3].n_synthetic < 5 * n_real
