@@ -63,9 +63,8 @@ def summary_table(spark: SparkSession, records: Iterable[Mapping], ddl: str) ->
 
 
 def task_count(spark: SparkSession) -> int:
-    """The configured number of shuffle partitions, and at least one per core."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(int(configured or 0), spark.sparkContext.defaultParallelism)
+    """The number of shuffle partitions in effect, however many cores there are just now."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
