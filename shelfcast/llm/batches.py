@@ -9,6 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SLICE_SIZE = 2 << 20
+# The odd number nearest to 2 ** 64 over the golden ratio, for multiplicative hashing.
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 def bounded_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
@@ -59,6 +61,14 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Mix the bits of 64-bit unsigned integers in place; different values stay different."""
+    values ^= values >> 32
+    values *= _GOLDEN
+    values ^= values >> 29
+    return values
+
+
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The maximal runs, in order, that half-open spans cover."""
     if not len(starts):

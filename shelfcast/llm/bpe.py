@@ -7,9 +7,7 @@ an ordered aggregation of the tokens' bytes. Nothing is shuffled.
 
 import base64
 import itertools
-from array import array
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
 
@@ -21,7 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import offsets_of, slices
+from shelfcast.llm.batches import binary_array, flat_bytes, offsets_of, slices
 from shelfcast.llm.frames import with_fields
 from shelfcast.sources import files
 
@@ -31,8 +29,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Bytes of text whose distinct words are contracted together, and tokens decoded together.
 _ENCODE_BYTES = 16 << 20
 _DECODE_TOKENS = 100_000
-# Bytes of distinct words in one recursive query.
+# Bytes that are split at a time, and bytes of distinct words in one recursive query.
+_SPLIT_BYTES = 100_000
 _QUERY_BYTES = 400_000
+_WORD_LISTS = pa.list_(pa.string())
 # Contracting a word takes time in the square of its length, so longer words go in windows.
 _WINDOW, _OVERLAP = 256, 64
 
@@ -86,7 +86,10 @@ GROUP BY text
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A table of ``token`` ranks and their ``bytes``, and the pattern that splits texts."""
+    """A table of ``token`` ranks and their ``bytes``, and the pattern that splits texts.
+
+    As with all common patterns, a word must end where a space follows a visible character.
+    """
 
     tokens: pa.Table
     pattern: str = SPLIT_PATTERN
@@ -162,15 +165,13 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
-        numbers = defaultdict(itertools.count().__next__)
-        uses, text_ends = array("i"), [0]
-        for text in texts:
-            uses.extend(map(numbers.__getitem__, self._pattern.findall(text.as_py() or "")))
-            text_ends.append(len(uses))
-        words = pa.array(list(numbers), pa.string()).cast(pa.binary())
-        numbers.clear()
-        used = self._encode_words(words).take(np.frombuffer(uses, np.int32))
-        return pa.ListArray.from_arrays(used.offsets.take(text_ends), used.values)
+        chunks, text_borders = _chunks(texts)
+        split = pa.concat_arrays(
+            [pa.array([], _WORD_LISTS), *map(self._split, slices(chunks.dictionary, _SPLIT_BYTES))]
+        )
+        words = split.flatten().cast(pa.binary()).dictionary_encode()
+        chunk_ids = _regroup(self._encode_words(words.dictionary), words.indices, split.offsets)
+        return _regroup(chunk_ids, chunks.indices, text_borders)
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The bytes of each list of ids."""
@@ -181,6 +182,10 @@ class Codec:
         ids = self.encode(texts)
         return pa.StructArray.from_arrays([ids, self.decode(ids)], ["token_ids", "decoded"])
 
+    def _split(self, chunks: pa.Array) -> pa.Array:
+        strings = chunks.cast(pa.string()).to_numpy(zero_copy_only=False)
+        return pa.array(list(map(self._pattern.findall, strings)), _WORD_LISTS)
+
     def _look_up(self, words: pa.Array) -> pa.Array:
         found = pc.index_in(words, self._tokens["bytes"])
         return self._tokens["token"].take(found).combine_chunks()
@@ -201,10 +206,10 @@ class Codec:
         return pa.concat_arrays(parts).take(np.argsort(origins))
 
     def _contract(self, words: pa.Array) -> pa.Array:
-        lengths = pc.binary_length(words).to_numpy()
-        word = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
-        start = (np.arange(len(word)) - offsets_of(lengths)[word]).astype(np.int32)
-        token = self._byte_tokens[np.frombuffer(b"".join(words.to_pylist()), np.uint8)]
+        data, offsets = flat_bytes(words)
+        word = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(offsets))
+        start = (np.arange(len(word)) - offsets[word]).astype(np.int32)
+        token = self._byte_tokens[data]
         left = np.where(start > 0, np.roll(token, 1), np.int32(-1))
         rows = pa.table({"word": word, "start": start, "token": token, "left_token": left})
         found = self._db.register("word_bytes", rows).execute(CONTRACT_PAIRS).fetchnumpy()
@@ -258,3 +263,22 @@ class Codec:
             raise ValueError("some token ids are null or not in the vocabulary")
         in_order = joined["bytes"].take(pc.index_in(texts, joined["text"]))
         return in_order.combine_chunks().cast(pa.binary()).fill_null(b"")
+
+
+def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Cut texts where a space follows visible ASCII, and tell where each text's chunks start.
+
+    Few chunks are distinct, and only those need to meet the far slower split pattern.
+    """
+    data, offsets = flat_bytes(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return binary_array(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
+
+
+def _regroup(id_lists: pa.Array, uses: pa.Array, borders: pa.Array | np.ndarray) -> pa.Array:
+    """Look up the list of each use, and join the lists between neighbouring borders."""
+    used = id_lists.take(uses)
+    return pa.ListArray.from_arrays(used.offsets.take(borders), used.values)

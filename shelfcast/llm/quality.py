@@ -49,7 +49,7 @@ RULES = (
     Rule("repeated_phrases", "n_repeat_words", per="n_words", high=0.5),
     Rule("word_length", "word_chars", per="n_words", low=2, high=12),
     Rule("symbols", "n_symbols", per="n_words", high=0.1),
-    Rule("few_stop_words", "n_stop_words", per="n_words", low=0.02),
+    Rule("few_stop_words", "n_stop_words", per="n_words", low=0.05),
     Rule("capitals", "n_capitals", per="word_chars", high=0.4),
     Rule("repeated_lines", "n_dup_lines", per="n_lines", high=0.5),
     Rule("bullet_lines", "n_bullet_lines", per="n_lines", high=0.9),

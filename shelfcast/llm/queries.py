@@ -7,11 +7,24 @@ rewritten texts are reported as digests, so that two runs can be compared cheapl
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import bpe, mixing, quality, sharding, topk, warc
+from shelfcast.llm import (
+    bpe,
+    language_id,
+    mixing,
+    near_duplicates,
+    quality,
+    repeats,
+    secret_scan,
+    sharding,
+    topk,
+    warc,
+)
+from shelfcast.llm.crf import ChainCrf
 from shelfcast.llm.frames import utf8
+from shelfcast.llm.secret_examples import planted_examples
 from shelfcast.runtime import scratch_folder
 from shelfcast.sources import files
 
@@ -39,6 +52,11 @@ def standard_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.plan_mix(docs, weights, budget_share=1.5, max_epochs=2)
 
 
+def standard_tagger(docs: DataFrame) -> ChainCrf:
+    """A secret tagger fitted on made-up credentials planted into excerpts of ``docs``."""
+    return secret_scan.fit_secret_tagger(planted_examples(docs))
+
+
 def byte_bpe(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's token count, and digests of its ids and of the bytes they decode to."""
     coded = bpe.encode_and_decode(read_table(spark, sf_dir, "documents"), load_vocabulary(spark))
@@ -68,6 +86,32 @@ def hash_tree_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     return grown.select(*manifest.columns, "shard", "slot", "grown_shard", "region", "rack")
 
 
+def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group, where linked documents share 80% of their word pairs."""
+    docs = read_table(spark, sf_dir, "documents")
+    groups = near_duplicates.near_duplicate_groups(docs, shingle_words=2, threshold=0.8)
+    return groups.drop("row_key")
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of what the rules find, and all spans."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.concat_ws(",", entries)
+
+    docs = read_table(spark, sf_dir, "documents")
+    return secret_scan.scan_secrets(docs, standard_tagger(docs)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.RULES),
+        F.sha2(listed(of_kind(*secret_scan.RULES)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
 def exact_top_k(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten best inner-product matches of every hundredth embedding among all others."""
     vectors = topk.quantize(read_table(spark, sf_dir, "embeddings"))
@@ -82,6 +126,27 @@ def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language by a model that never saw the held-out quarter of them."""
+    held_out = F.expr("crc32(string(doc_id)) % 4 <=> 2 AS held_out")
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang", held_out)
+    model = language_id.fit_language_model(docs.where("NOT held_out"))
+    predicted = language_id.identify_language(docs, model)
+    return predicted.select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
+
+
+def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document goes when every repeated string of 400 bytes is removed."""
+    cleaned = repeats.remove_repeats(read_table(spark, sf_dir, "documents"), min_bytes=400)
+    return cleaned.select(
+        "doc_id",
+        F.length(utf8("text")).cast("long").alias("n_bytes"),
+        F.expr("aggregate(removed, 0L, (n, span) -> n + span.stop - span.start) AS n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's counts and verdict; ``base_failed`` means too short or too repetitive."""
     return quality.assess_quality(read_table(spark, sf_dir, "documents")).selectExpr(
