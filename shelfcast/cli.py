@@ -9,7 +9,16 @@ from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.jobs import comparisons, forecasting, panels, refresh, reports, study, synthesis
+from shelfcast.jobs import (
+    comparisons,
+    evaluation,
+    forecasting,
+    panels,
+    refresh,
+    reports,
+    study,
+    synthesis,
+)
 from shelfcast.jobs.layout import Layout
 from shelfcast.models.adversarial import AdversarialSettings
 from shelfcast.models.epochs import Stopping
@@ -22,15 +31,15 @@ from shelfcast.plans.catalog import named_queries
 from shelfcast.runtime import get_session
 from shelfcast.settings import (
     BEST_SELLERS,
-    DRAWS_PER_EXAMPLE,
     MIN_HISTORY_DAYS,
     SEED,
+    SPLITS,
     SYNTHETIC_RATIO,
     WindowSpec,
 )
 from shelfcast.sources import schemas
 from shelfcast.sources.metric_logs import read_metric_log
-from shelfcast.sources.panels import read_panel, write_examples
+from shelfcast.sources.panels import read_panel, read_supplied, write_examples
 from shelfcast.sources.parquet import read_parquet, write_parquet
 from shelfcast.sources.raw import RAW_TABLES, read_export, read_raw_tables
 from shelfcast.streaming import runs as run_streams
@@ -56,7 +65,8 @@ _OPTIONS = {
     "ratio": {"type": float, "default": SYNTHETIC_RATIO, "help": "synthetic examples per real one"},
     "seed": {"type": int, "default": SEED},
     "adversarial": {"action": "store_true", "help": "train the generator against a critic"},
-    "quick": {"action": "store_true", "help": "a cheap rehearsal"},
+    "quick": {"action": "store_true", "help": "fewer generator epochs, and three draws"},
+    "split": {"choices": SPLITS, "nargs": "+", "default": ["test"]},
     "rebuild": {"action": "store_true", "help": "build the panel even if one is stored"},
     "skip-preprocess": {"action": "store_true", "help": "require a stored panel"},
     "skip-forecasters": {"action": "store_true", "help": "stop after sampling"},
@@ -106,11 +116,18 @@ def _refresh_panel(spark: SparkSession, args: Arguments) -> dict:
     return {"panel": refresh.refreshed_panel_path(args.output)}
 
 
+@_command("retract-orders", "source", "output", "min-history-days")
+def _retract_orders(spark: SparkSession, args: Arguments) -> dict:
+    """Apply a delivery of status changes to a refreshed panel."""
+    changes = read_parquet(spark, args.source, schemas.STATUS_CHANGES)
+    refresh.retract_orders(changes, args.output, args.min_history_days)
+    return {"panel": refresh.refreshed_panel_path(args.output)}
+
+
 @_command("validate-panel", "source", "output")
 def _validate_panel(spark: SparkSession, args: Arguments) -> dict:
     """List the gaps, repeated days and missing values in your own daily sales."""
-    table = replace(schemas.CUSTOM_PANEL, optional=("row_seq",))
-    faults = validate_panel(read_parquet(spark, args.source, table))
+    faults = validate_panel(read_supplied(spark, args.source))
     totals = ("count(*) AS n_products", "count_if(is_clean) AS n_clean")
     stored = write_parquet(faults, Layout(args.output).table("panel_faults"))
     return stored.selectExpr(*totals).first().asDict()
@@ -148,7 +165,7 @@ def _train_generator(spark: SparkSession, args: Arguments) -> dict:
 @_command("generate", "model", "panel", "output", "draws", "seed", "quick", WindowSpec)
 def _generate(spark: SparkSession, args: Arguments) -> dict:
     """Store synthetic weeks for every train example."""
-    options = (_draws(args, DRAWS_PER_EXAMPLE), args.seed, args.quick)
+    options = (args.draws, args.seed, args.quick)
     examples = _examples(spark, args)
     return synthesis.generate_synthetic(examples, args.model, args.output, *options).report
 
@@ -169,10 +186,17 @@ def _forecast(spark: SparkSession, args: Arguments) -> dict:
     return forecasting.store_next_week(spark, args.model, args.panel, args.output).report
 
 
+@_command("evaluate", "model", "panel", "split", "seed")
+def _evaluate(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Report the six error metrics of a saved forecaster or generator."""
+    options = (args.model, args.panel, args.split, args.seed)
+    return evaluation.evaluate_saved_model(spark, *options).metrics
+
+
 @_command("experiment", "panel", "checkpoint", "quick", *_STUDY)
 def _experiment(spark: SparkSession, args: Arguments) -> DataFrame:
     """Compare forecasters trained without and with synthetic examples."""
-    settings = _study(args, study.QUICK_DRAWS if args.quick else DRAWS_PER_EXAMPLE)
+    settings = replace(_study(args, ForecasterSettings()), quick=args.quick)
     examples = _examples(spark, args)
     return study.augmentation_experiment(examples, args.output, settings, args.checkpoint)
 
@@ -184,7 +208,7 @@ def _experiment(spark: SparkSession, args: Arguments) -> DataFrame:
 )
 def _run_study(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run every stage from the raw exports to that comparison."""
-    settings = _study(args, DRAWS_PER_EXAMPLE)
+    settings = _study(args, study.SHOP_FORECASTER)
     return study.run_study(
         spark,
         args.input,
@@ -200,7 +224,8 @@ def _run_study(spark: SparkSession, args: Arguments) -> DataFrame:
 @_command("trial", *_EXPORTS, "min-history-days", "products", *_STUDY)
 def _trial(spark: SparkSession, args: Arguments) -> DataFrame:
     """Rehearse the study on the best sellers."""
-    settings = replace(_study(args, study.TRIAL_DRAWS), min_history_days=args.min_history_days)
+    settings = _study(args, study.SHOP_FORECASTER, study.TRIAL_DRAWS)
+    settings = replace(settings, min_history_days=args.min_history_days)
     names = _file_names(args)
     return study.best_seller_trial(spark, args.input, args.output, settings, args.products, names)
 
@@ -213,6 +238,12 @@ def _compare_generators(spark: SparkSession, args: Arguments) -> DataFrame:
     return comparisons.compare_generators(examples, args.output, stopping=stopping, seed=args.seed)
 
 
+@_command("report", "output", "dataset")
+def _report(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Report on the fits that were recorded in an output folder, and export their JSON reports."""
+    return reports.report_studies(spark, args.output, args.dataset)
+
+
 @_command("summarize-runs", "source", "output")
 def _summarize_runs(spark: SparkSession, args: Arguments) -> dict:
     """Store a summary and the loss curves of every run logged below a folder."""
@@ -333,21 +364,21 @@ def _stopping(args: Arguments) -> Stopping | None:
     return Stopping(**given) if given else None
 
 
-def _forecaster(args: Arguments) -> ForecasterSettings:
-    return ForecasterSettings(**_given(args, ForecasterSettings))
-
-
-def _draws(args: Arguments, default: int) -> int:
-    return default if args.draws is None else args.draws
+def _forecaster(
+    args: Arguments, defaults: ForecasterSettings = ForecasterSettings()
+) -> ForecasterSettings:
+    return replace(defaults, **_given(args, ForecasterSettings))
 
 
-def _study(args: Arguments, default_draws: int) -> study.StudySettings:
+def _study(
+    args: Arguments, forecaster: ForecasterSettings, draws: int | None = None
+) -> study.StudySettings:
     return study.StudySettings(
         window=WindowSpec(**_given(args, WindowSpec)),
         adversarial=_adversarial(args),
-        forecaster=_forecaster(args),
+        forecaster=_forecaster(args, forecaster),
         stopping=_stopping(args),
-        draws=_draws(args, default_draws),
+        draws=draws if args.draws is None else args.draws,
         ratio=args.ratio,
         seed=args.seed,
     )

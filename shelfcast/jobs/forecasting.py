@@ -6,8 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.arrays import array_over
 from shelfcast.functions.metrics import ErrorMetrics
 from shelfcast.jobs.layout import Layout, Stored
+from shelfcast.jobs.records import Experiment
 from shelfcast.models.epochs import Stopping
 from shelfcast.models.forecaster import Forecaster, ForecasterSettings, fit_forecaster
 from shelfcast.models.least_absolute import fit_least_absolute
@@ -45,7 +47,7 @@ def train_forecaster(
     settings: ForecasterSettings = ForecasterSettings(),
     stopping: Stopping | None = None,
 ) -> ForecasterResult:
-    """Fit, save and test a forecaster, and overwrite its one-row result CSV.
+    """Fit, save and test a forecaster, record the run and overwrite its one-row result CSV.
 
     With a sample file, ``ratio`` synthetic examples per real one join the train split, and the
     outputs are kept apart from those of the real-only forecaster. Validation and test stay real.
@@ -57,8 +59,10 @@ def train_forecaster(
         synthetic = read_synthetic(spark, samples_path, examples.spec).examples()
         n_real = examples.timeline.count("train")
         rows = augment(rows, synthetic, ratio, settings.seed, n_real)
-    folder = layout.forecaster(data_type)
-    forecaster, run = fit_forecaster(rows, folder, examples.spec, settings, stopping)
+    folder, experiment = layout.forecaster(data_type), Experiment(spark, output_dir)
+    options = (settings, stopping, experiment.label(data_type))
+    forecaster, run = fit_forecaster(rows, folder, examples.spec, *options)
+    experiment.record_run(run, model=settings.method, data_type=data_type)
 
     predictions = forecaster.predict(examples.table("test"))
     tested = _test_errors(predictions, forecaster)
@@ -66,6 +70,7 @@ def train_forecaster(
     run.log(errors, epoch=run.best_epochs[0])
     record = {"model": settings.method, "data_type": data_type, "split": "test", **errors}
     write_record(spark, layout.result(data_type), record)
+    experiment.record_result(run, **record, zero_rmse=tested["zero_rmse"])
 
     n_real = run.n_train if n_real is None else n_real
     counts = {"n_real": n_real, "n_synthetic": run.n_train - n_real, "n_train": run.n_train}
@@ -108,10 +113,12 @@ def store_least_absolute_coefficients(
 
 
 def _test_errors(predictions: DataFrame, forecaster: Forecaster) -> dict[str, object]:
-    """The forecaster's errors beside those of repeating last week, which it has to beat."""
+    """The forecaster's errors beside those of last week and of zero, which it has to beat."""
     horizon = forecaster.spec.forecast_horizon
-    totals = predictions.withColumn("naive", last_week_forecast(forecaster.spec)).agg(
+    rivals = {"naive": last_week_forecast(forecaster.spec), "zero": array_over("0D", horizon)}
+    totals = predictions.withColumns(rivals).agg(
         F.expr("count(*) AS n_test"),
+        *ErrorMetrics("zero", horizon=horizon).named("rmse", prefix="zero_"),
         *ErrorMetrics("naive", horizon=horizon).named("mae", "rmse", prefix="naive_"),
         *ErrorMetrics(horizon=horizon).named("mae", "rmse", prefix="test_"),
     )

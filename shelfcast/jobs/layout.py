@@ -37,6 +37,11 @@ class Layout:
         """The JSON reports of all experiments."""
         return files.join(self.root, "reports.json")
 
+    @property
+    def experiments(self) -> str:
+        """One marker for each study that has ended here."""
+        return files.join(self.root, "experiments")
+
     def forecaster(self, data_type: str) -> str:
         """A forecaster's model file, checkpoints and logs."""
         return files.join(self.root, f"forecaster_{data_type}")

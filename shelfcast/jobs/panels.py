@@ -7,14 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs.layout import Layout, Stored
 from shelfcast.operators import panel, sales
-from shelfcast.operators.custom_panel import clean_days
+from shelfcast.operators.custom_panel import clean_days, with_row_seq
 from shelfcast.operators.examples import ExampleSet
 from shelfcast.operators.profiles import panel_profile
 from shelfcast.runtime import RowCounter
 from shelfcast.settings import BEST_SELLERS, DEFAULT_WINDOW, MIN_HISTORY_DAYS, WindowSpec
-from shelfcast.sources import schemas
-from shelfcast.sources.panels import read_panel, small_panel_path, write_panel
-from shelfcast.sources.parquet import read_parquet
+from shelfcast.sources.panels import read_panel, read_supplied, small_panel_path, write_panel
 from shelfcast.sources.raw import read_raw_tables
 
 logger = logging.getLogger(__name__)
@@ -57,11 +55,12 @@ def import_custom_panel(
 ) -> Stored:
     """Bring a user's own daily sales into the stored panel form, overwriting an earlier panel.
 
+    Revenue may be absent, and so may ``row_seq`` unless a day is repeated with other values.
     The report accounts for every row: dropped for lack of a key, replaced by a later delivery,
     dropped with a series that is too short, or added to fill a gap.
     """
     counter = RowCounter()
-    supplied = counter.watch("supplied", read_parquet(spark, source, schemas.CUSTOM_PANEL))
+    supplied = counter.watch("supplied", with_row_seq(read_supplied(spark, source)))
     keyed = counter.watch("keyed", sales.dated(supplied))
     days = counter.watch("days", clean_days(keyed))
     kept = counter.watch("kept", panel.keep_eligible(days, min_history_days=min_history_days))

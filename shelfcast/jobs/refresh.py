@@ -1,20 +1,24 @@
-"""Keeping a stored panel current as orders and reviews are delivered late.
+"""Keeping a stored panel current as orders, reviews and status changes are delivered late.
 
-A late row can change an old day, extend a span, make a product eligible or move its scale, so the
-unit of work is the product: the products that a delivery touches are rebuilt from two compact
-ledgers and upserted, and all others are left as they are.
+A delivery changes some orders, these change some product-days, and those change some products,
+whose span and scale may move. Each step reads and rewrites only the buckets that it touches.
+
+Every write is an upsert, so applying a delivery twice changes nothing, and a merge that was
+stopped leaves the earlier panel readable until the same delivery is applied again.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.jobs.ledger import SalesLedger
 from shelfcast.operators import sales
 from shelfcast.operators.joins import lookup
 from shelfcast.operators.panel import build_panel
-from shelfcast.runtime import map_concurrently
+from shelfcast.runtime import map_concurrently, staged
 from shelfcast.settings import DAY_KEYS, MIN_HISTORY_DAYS, PRODUCT
 from shelfcast.sources import files
 from shelfcast.sources.keyed_table import KeyedTable
+from shelfcast.sources.schemas import STATUS_CHANGES
 
 
 def refreshed_panel_path(folder: str) -> str:
@@ -32,30 +36,59 @@ def refresh_panel(
     """Merge one delivery into the panel in ``folder`` and return the panel as it then stands.
 
     The first delivery starts the panel, and the result always equals a full rebuild from all
-    deliveries. An order comes with all its items once it is settled. Reviews may come before or
-    after their order and are told apart by ``review_seq``.
+    deliveries. An order comes with all its items once it is settled, and its purchase time is then
+    final. Reviews may come before or after their order and are told apart by ``review_seq``.
+    """
+    books = _Books(orders.sparkSession, folder)
+    with staged(sales.dated_lines(orders, items), "lines") as lines:
+        entries = {books.lines: lines, books.reviews: _numbered(reviews)}
+        map_concurrently(books.spark, lambda table: table.upsert(entries[table]), entries)
+        touched = lines.select("order_id").union(entries[books.reviews].select("order_id"))
+        return books.rebuild(touched, min_history_days)
+
+
+def retract_orders(
+    changes: DataFrame, folder: str, min_history_days: int = MIN_HISTORY_DAYS
+) -> DataFrame:
+    """Apply status changes to the panel in ``folder`` and return the panel as it then stands.
 
-    Every write is an upsert, so applying a delivery twice changes nothing, and a merge that was
-    stopped leaves the earlier panel readable until the same delivery is applied again.
+    An order that is no longer delivered leaves its purchase day, and one that now is enters it.
+    Days and products that no longer belong are deleted. Changes may come in any order, even before
+    their order does, and those with a null field are ignored.
     """
-    spark = orders.sparkSession
-    sales_ledger = KeyedTable(spark, files.join(folder, "sales"), ["order_id", PRODUCT])
-    review_ledger = KeyedTable(spark, files.join(folder, "reviews"), ["review_seq"])
-    panel = KeyedTable(spark, refreshed_panel_path(folder), DAY_KEYS)
-
-    entries = {sales_ledger: sales.sold_lines(orders, items), review_ledger: _numbered(reviews)}
-    new_sales, new_reviews = map_concurrently(
-        spark, lambda ledger: ledger.upsert(entries[ledger]), entries
-    )
+    books = _Books(changes.sparkSession, folder)
+    if not books.panel.exists():
+        raise FileNotFoundError(f"no refreshed panel is stored in {folder}")
+    complete = STATUS_CHANGES.conform(changes).dropna()
+    books.changes.upsert(complete.distinct())
+    return books.rebuild(complete.select("order_id"), min_history_days)
+
+
+class _Books:
+    """The tables of a refreshed panel: three by order, the ledger by day, and two by product."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.lines = KeyedTable(spark, files.join(folder, "lines"), ["order_id", PRODUCT])
+        self.reviews = KeyedTable(spark, files.join(folder, "reviews"), ["order_id", "review_seq"])
+        self.changes = KeyedTable(spark, files.join(folder, "changes"), ["order_id", "change_seq"])
+        self.ledger = SalesLedger(spark, folder, "sales")
+        self.days = KeyedTable(spark, files.join(folder, "selling_days"), DAY_KEYS)
+        self.panel = KeyedTable(spark, refreshed_panel_path(folder), DAY_KEYS)
 
-    lines = sales_ledger.read()
-    if panel.exists():
-        newly_rated = lines.join(new_reviews.select("order_id").distinct(), "order_id")
-        touched = new_sales.select(PRODUCT).union(newly_rated.select(PRODUCT)).distinct()
-        lines = lookup(lines, touched, PRODUCT, "left_semi")
-    daily = sales.daily_totals(sales.join_reviews(lines, review_ledger.read()), units="units")
-    panel.upsert(build_panel(daily, min_history_days=min_history_days))
-    return panel.read()
+    def rebuild(self, order_ids: DataFrame, min_history_days: int) -> DataFrame:
+        """Carry the present state of some orders through to the panel, and return the panel."""
+        ratings = sales.order_reviews(self.reviews.matching(order_ids))
+        lines = self.lines.matching(order_ids)
+        lines = lookup(lines, ratings.select("order_id", "review_score"), "order_id", "left")
+        if self.changes.exists():
+            lines = sales.with_latest_status(lines, self.changes.matching(order_ids))
+        with staged(lines, "lines") as revised:
+            self.days.upsert(self.ledger.post(revised), replacing=revised.select(*DAY_KEYS))
+            products = revised.select(PRODUCT)
+            series = build_panel(self.days.matching(products), min_history_days=min_history_days)
+            self.panel.upsert(series, replacing=products)
+        return self.panel.read()
 
 
 def _numbered(reviews: DataFrame) -> DataFrame:

@@ -3,21 +3,25 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.jobs.layout import Layout
-from shelfcast.operators.results import experiment_reports, latest_results
+from shelfcast.operators import profiles
+from shelfcast.operators.panel import series_spans
+from shelfcast.operators.results import experiment_reports, latest_results, study_report
 from shelfcast.operators.run_logs import metric_curves, run_summary
 from shelfcast.runtime import materialize, summary_table
 from shelfcast.sources import files
 from shelfcast.sources.metric_logs import read_metric_log
-from shelfcast.sources.parquet import write_parquet
+from shelfcast.sources.panels import read_panel
+from shelfcast.sources.parquet import read_parquet, write_parquet
 from shelfcast.sources.results import (
     read_reports,
     read_run_results,
     write_reports,
     write_run_results,
 )
-from shelfcast.sources.schemas import METRIC_LOG, RUN_RESULTS
+from shelfcast.sources.schemas import METRIC_LOG, RECORDED_RESULTS, RECORDED_RUNS, RUN_RESULTS
 
 logger = logging.getLogger(__name__)
 
@@ -42,12 +46,15 @@ def store_results(records: DataFrame, folder: str) -> DataFrame:
     """Merge result records into the CSV store and return all that it then holds.
 
     The store keeps the latest record of each experiment and data type, so a rerun replaces its
-    own record and no other.
+    own record and no other. Only the data types among ``records`` are written again.
     """
     spark = records.sparkSession
     latest = latest_results(RUN_RESULTS.conform(records))
     if files.exists(spark, folder):
-        merged = latest_results(latest.unionByName(read_run_results(spark, folder)))
+        changed = latest.selectExpr("data_type AS changed").distinct()
+        stored = read_run_results(spark, folder)
+        stored = stored.join(changed, F.expr("data_type <=> changed"), "left_semi")
+        merged = latest_results(latest.unionByName(stored))
         # Spark cannot overwrite the files that it is still reading.
         latest = materialize(merged, "results")
     write_run_results(latest, folder)
@@ -65,3 +72,21 @@ def export_reports(
     path = Layout(output_dir).reports
     write_reports(experiment_reports(runs, log, results, panel_profile), path)
     return read_reports(runs.sparkSession, path)
+
+
+def report_studies(spark: SparkSession, output_dir: str, panel_path: str | None = None) -> DataFrame:
+    """Report on the fits that were recorded in an output folder, one row per run.
+
+    The JSON documents of their experiments are exported as well. The data set is the folder's own
+    panel, unless ``panel_path`` names another.
+    """
+    layout = Layout(output_dir)
+    runs, results = (
+        read_parquet(spark, layout.table(table.name), table)
+        for table in (RECORDED_RUNS, RECORDED_RESULTS)
+    )
+    log = materialize(read_metric_log(spark, output_dir, "metrics-*.csv"), "log")
+    spans = series_spans(read_panel(spark, panel_path or layout.panel))
+    profile = materialize(profiles.panel_profile(spans), "profile")
+    export_reports(runs, output_dir, log, results, profile)
+    return study_report(runs, log, results, profile)

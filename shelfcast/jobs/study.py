@@ -12,6 +12,7 @@ from shelfcast.functions.numeric import percent_gain
 from shelfcast.jobs import panels
 from shelfcast.jobs.forecasting import train_forecaster
 from shelfcast.jobs.layout import Layout
+from shelfcast.jobs.records import Experiment
 from shelfcast.jobs.synthesis import generate_synthetic, train_generator
 from shelfcast.models.adversarial import AdversarialSettings
 from shelfcast.models.epochs import Stopping
@@ -23,7 +24,6 @@ from shelfcast.settings import (
     AUGMENTED,
     BEST_SELLERS,
     DEFAULT_WINDOW,
-    DRAWS_PER_EXAMPLE,
     MIN_HISTORY_DAYS,
     REAL_ONLY,
     SEED,
@@ -33,13 +33,14 @@ from shelfcast.settings import (
 from shelfcast.sources import files
 from shelfcast.sources.headed_csv import read_csv
 from shelfcast.sources.panels import has_panel, read_panel, write_panel
-from shelfcast.sources.raw import read_export
+from shelfcast.sources.raw import read_export, read_raw_tables
 from shelfcast.sources.schemas import TEST_RESULT
 
 logger = logging.getLogger(__name__)
 
-QUICK_DRAWS = 3
 TRIAL_DRAWS = 2
+# Most of a shop's product-days sell nothing, so a forecast of the median would always be 0.
+SHOP_FORECASTER = ForecasterSettings(method="ridge")
 
 _COUNTS_AND_BASELINE = (
     "data_type string, n_train bigint, n_test bigint, naive_mae double, naive_rmse double"
@@ -48,14 +49,14 @@ _COUNTS_AND_BASELINE = (
 
 @dataclass(frozen=True)
 class StudySettings:
-    """The settings of all stages. ``quick`` rehearses the generator and its sampling."""
+    """The settings of all stages. ``quick`` means fewer generator epochs and draws."""
 
     min_history_days: int = MIN_HISTORY_DAYS
     window: WindowSpec = DEFAULT_WINDOW
     adversarial: AdversarialSettings | None = None
     forecaster: ForecasterSettings = ForecasterSettings()
     stopping: Stopping | None = None
-    draws: int = DRAWS_PER_EXAMPLE
+    draws: int | None = None
     ratio: float = SYNTHETIC_RATIO
     seed: int = SEED
     quick: bool = False
@@ -80,7 +81,7 @@ def run_study(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
-    settings: StudySettings = StudySettings(),
+    settings: StudySettings = StudySettings(forecaster=SHOP_FORECASTER),
     *,
     file_names: Mapping[str, str] | None = None,
     rebuild: bool = False,
@@ -89,8 +90,9 @@ def run_study(
 ) -> DataFrame:
     """Run every stage from the raw exports to the comparison, storing all outputs.
 
-    A completely written panel is reused unless ``rebuild`` is set. With ``skip_preprocess`` there
-    has to be one. With ``skip_forecasters`` the study ends after sampling and returns no rows.
+    The four exports must be there, though a completely written panel is reused unless ``rebuild``
+    is set. With ``skip_preprocess`` only that panel is needed. With ``skip_forecasters`` the study
+    stops after sampling and returns no rows.
     """
     path = Layout(output_dir).panel
     is_stored = has_panel(spark, path)
@@ -99,6 +101,8 @@ def run_study(
     if not skip_preprocess and (rebuild or not is_stored):
         min_days = settings.min_history_days
         panels.build_daily_panel(spark, input_dir, output_dir, min_days, file_names)
+    elif not skip_preprocess:
+        read_raw_tables(spark, input_dir, file_names)
 
     panel = read_panel(spark, path)
     examples = ExampleSet.from_panel(panel, settings.window)
@@ -111,7 +115,7 @@ def best_seller_trial(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
-    settings: StudySettings = StudySettings(draws=TRIAL_DRAWS),
+    settings: StudySettings = StudySettings(forecaster=SHOP_FORECASTER, draws=TRIAL_DRAWS),
     n_products: int = BEST_SELLERS,
     file_names: Mapping[str, str] | None = None,
 ) -> DataFrame:
@@ -158,7 +162,10 @@ def _train_both(
             logger.exception("The %s forecaster failed; going on without it", data_type)
             return None
 
-    return list(filter(None, map_concurrently(examples.spark, train, (REAL_ONLY, AUGMENTED))))
+    reports = map_concurrently(examples.spark, train, (REAL_ONLY, AUGMENTED))
+    if all(reports):
+        Experiment(examples.spark, output_dir).end()
+    return list(filter(None, reports))
 
 
 def _compare(spark: SparkSession, output_dir: str, reports: list[dict], **sizes: int) -> DataFrame:

@@ -1,21 +1,25 @@
 """Training a generator, and storing and loading its samples."""
 
 import logging
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs.layout import Layout, Stored
+from shelfcast.jobs.records import Experiment
 from shelfcast.models.adversarial import AdversarialSettings
 from shelfcast.models.epochs import Stopping, TrainingRun
 from shelfcast.models.generator import Generator, fit_generator
-from shelfcast.operators.batches import QUICK_BATCH_SIZE, QUICK_LIMITS, assign_batches
-from shelfcast.operators.examples import ExampleSet, first_examples
-from shelfcast.settings import DEFAULT_WINDOW, DRAWS_PER_EXAMPLE, QUICK_EXAMPLES, SEED, WindowSpec
+from shelfcast.operators.examples import ExampleSet
+from shelfcast.operators.run_logs import GENERATOR_MODEL
+from shelfcast.settings import DEFAULT_WINDOW, DRAWS_PER_EXAMPLE, SEED, WindowSpec
 from shelfcast.sources.parquet import write_parquet
 from shelfcast.sources.synthetic import read_synthetic, write_synthetic
 
 logger = logging.getLogger(__name__)
 
+# A quick run uses every example, but for fewer epochs and with fewer draws.
+QUICK_DRAWS = 3
 QUICK_STOPPING = Stopping(max_epochs=5)
 
 
@@ -29,25 +33,29 @@ def train_generator(
 ) -> tuple[Generator, TrainingRun]:
     """Fit a generator and save it, with its settings and its metric log, in the output folder.
 
-    A ``quick`` run rehearses on a share of the batches and for a few epochs.
+    The run is recorded for the reports. A ``quick`` one ends after a few epochs.
     """
-    rows = examples.table("train", "val")
-    if quick:
-        rows = assign_batches(rows, QUICK_BATCH_SIZE, QUICK_LIMITS, seed)
-        stopping = stopping or QUICK_STOPPING
-    folder = Layout(output_dir).generator
-    return fit_generator(rows, folder, examples.spec, seed, adversarial, stopping)
+    rows, folder = examples.table("train", "val"), Layout(output_dir).generator
+    experiment = Experiment(examples.spark, output_dir)
+    stopping = stopping or (QUICK_STOPPING if quick else None)
+    options = (seed, adversarial, stopping, experiment.label("generator"))
+    generator, run = fit_generator(rows, folder, examples.spec, *options)
+    if adversarial:
+        experiment.record_run(run, model=GENERATOR_MODEL, **asdict(adversarial))
+    else:
+        experiment.record_run(run, model="distribution")
+    return generator, run
 
 
 def generate_synthetic(
     examples: ExampleSet,
     checkpoint: str,
     output_path: str,
-    draws: int = DRAWS_PER_EXAMPLE,
+    draws: int | None = None,
     seed: int = SEED,
     quick: bool = False,
 ) -> Stored:
-    """Store ``draws`` synthetic weeks for every train example, or if ``quick`` for the first few.
+    """Store ``draws`` synthetic weeks for every train example: by default 5, or 3 if ``quick``.
 
     ``checkpoint`` is a generator's model file, or a folder whose newest one is taken.
     """
@@ -55,9 +63,9 @@ def generate_synthetic(
     if generator.spec.widths != examples.spec.widths:
         raise ValueError(f"the generator was trained for {generator.spec}, not {examples.spec}")
     real, n_real = examples.table("train"), examples.timeline.count("train")
-    if quick:
-        real, n_real = first_examples(real, QUICK_EXAMPLES), min(n_real, QUICK_EXAMPLES)
-    stored = write_synthetic(generator.synthesize(real, draws, seed), output_path, examples.spec)
+    if draws is None:
+        draws = QUICK_DRAWS if quick else DRAWS_PER_EXAMPLE
+    stored = write_synthetic(generator.synthesize(real, draws, seed), output_path)
     n_synthetic = stored.count()
     ratio = n_synthetic / n_real if n_real else None
     report = {"n_real": n_real, "n_synthetic": n_synthetic, "ratio": ratio}

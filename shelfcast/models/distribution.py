@@ -5,6 +5,8 @@ conditions gives each day an expected level. Days with a similar level and a sim
 history share a cell, and each cell keeps a histogram of what was really sold. That preserves what
 a bell curve would lose: the many exact zeros, the skew and the lower bound. A Gaussian copula,
 with the correlations of the regression's errors, ties the days of one week together.
+
+Cells and bins are laid out over the train sales, so these may be on any scale.
 """
 
 from collections.abc import Sequence
@@ -15,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.arrays import condition_vector
-from shelfcast.models.linear import Moments, linear_network
+from shelfcast.models.linear import Moments, linear_network, sums_of_products
 from shelfcast.models.network import DenseNetwork
 from shelfcast.models.scoring import apply_model
 from shelfcast.models.training_set import Block, Sums, TrainingSet
@@ -23,8 +25,12 @@ from shelfcast.operators.evaluation import FORECAST_QUANTILES
 from shelfcast.settings import DAY_KEYS
 
 _RIDGE_PENALTY = 1e-3
-# Cells by expected level and by volatility; bins of scaled sales, the first for exact zeros.
-_N_LEVELS, _N_VOLATILITIES, _N_BINS = 24, 8, 201
+# Cells by expected level and by volatility.
+_N_LEVELS, _N_VOLATILITIES = 24, 8
+# Bins end at 0, at this many quantiles of the positive sales, and at as many even steps.
+_N_EDGES = 100
+# The first pass counts sales on this ladder of 32 rungs per doubling.
+_LADDER = np.exp2(np.arange(-64 * 32, 64 * 32) / 32)
 # A thin cell borrows this many observations from its neighbours, the nearest weighing most.
 _BORROWED, _NEIGHBOUR_WEIGHT = 50, 0.1
 # Fitted numbers keep this many decimals, which hides the order in which rows were added up.
@@ -38,7 +44,8 @@ class SalesDistribution:
     """Gives quantiles of each coming day, and as ``model(noise, conditions)`` draws whole weeks."""
 
     def __init__(self, document: dict) -> None:
-        self._cells = partial(_cells, DenseNetwork(**document["level"]), document["history_window"])
+        self._level = DenseNetwork(**document["level"])
+        self._history_window, self._scale = document["history_window"], document["scale"]
         self._values = np.array(document["bin_values"])
         self._mixing = np.linalg.cholesky(document["correlation"]).T
         self.noise_dim = self.horizon = len(self._mixing)
@@ -51,22 +58,31 @@ class SalesDistribution:
         return self.quantile(conditions, np.interp(noise @ self._mixing, _Z_GRID, _NORMAL_CDF))
 
     def quantile(self, conditions: np.ndarray, level: float | np.ndarray) -> np.ndarray:
-        """Each day's sales at a probability ``level`` strictly between 0 and 1."""
-        return self._values[np.searchsorted(self._steps, self._cells(conditions) + level) % _N_BINS]
+        """Each day's sales at a probability ``level`` strictly between 0 and 1.
+
+        A day that is expected to outsell all train days is scaled up in proportion.
+        """
+        expected = self._level(conditions) / self._scale
+        cells = _cells(expected, conditions[:, : self._history_window] / self._scale)
+        bins = np.searchsorted(self._steps, cells + level) % len(self._values)
+        return self._values[bins] * np.maximum(expected, 1)
 
 
 def fit_distribution(data: TrainingSet) -> dict:
     """The document of a ``SalesDistribution`` over the inputs of ``data``, history first."""
-    moments, history_window = Moments(data), data.spec.history_window
-    coefficients = moments.ridge(_RIDGE_PENALTY).round(_DECIMALS)
+    first, history_window = data.total(_moments_and_sizes), data.spec.history_window
+    moments, edges = Moments(data, first), _bin_edges(first["sizes"])
+    scale = float(edges[-1])
+    coefficients = moments.ridge(_RIDGE_PENALTY * scale**2).round(_DECIMALS)
     level = linear_network(coefficients)
-    covariance = moments.residual_covariance(coefficients) + 1e-6 * np.eye(data.horizon)
+    covariance = moments.residual_covariance(coefficients) / scale**2 + 1e-6 * np.eye(data.horizon)
     deviations = np.sqrt(np.diag(covariance))
-    sums = data.total(partial(_histograms, level, history_window))
+    sums = data.total(partial(_histograms, level, history_window, edges))
     bin_values = sums["bin_totals"] / np.maximum(sums["counts"].sum(axis=0), 1)
     return {
         "level": level.to_document(),
         "history_window": history_window,
+        "scale": scale,
         "correlation": (covariance / np.outer(deviations, deviations)).round(_DECIMALS).tolist(),
         "counts": sums["counts"].tolist(),
         "bin_values": bin_values.round(_DECIMALS).tolist(),
@@ -99,23 +115,41 @@ def forecast_quantiles(
     )
 
 
-def _cells(level: DenseNetwork, history_window: int, conditions: np.ndarray) -> np.ndarray:
-    """The cell of each row and day. Cells are finest near 0, where most days of most series lie."""
+def _moments_and_sizes(train: Block, val: Block) -> Sums:
+    rungs = np.searchsorted(_LADDER[:-1], train.targets[train.targets > 0])
+    return {**sums_of_products(train, val), "sizes": np.bincount(rungs, minlength=len(_LADDER))}
+
+
+def _bin_edges(sizes: np.ndarray) -> np.ndarray:
+    """The bins' upper ends, fine where sales are dense and nowhere coarse, up to the top sale."""
+    if not sizes.any():
+        return np.array([0.0, 1.0])
+    shares = np.linspace(0, 1, _N_EDGES + 1)
+    quantiles = _LADDER[np.searchsorted(sizes.cumsum(), shares[1:] * sizes.sum())]
+    return np.union1d(quantiles, shares * quantiles[-1])
+
+
+def _cells(expected: np.ndarray, histories: np.ndarray) -> np.ndarray:
+    """The cell of each row and day, from shares of the top sale.
+
+    Cells are finest near 0, where most days of most series lie.
+    """
 
     def grade(share: np.ndarray, n_grades: int) -> np.ndarray:
         return np.minimum(np.sqrt(share) * n_grades, n_grades - 1).astype(int)
 
-    volatility = 2 * conditions[:, :history_window].std(axis=1, keepdims=True)
-    levels = grade(level(conditions), _N_LEVELS)
-    return levels * _N_VOLATILITIES + grade(volatility, _N_VOLATILITIES)
+    volatility = 2 * histories.std(axis=1, keepdims=True)
+    return grade(expected, _N_LEVELS) * _N_VOLATILITIES + grade(volatility, _N_VOLATILITIES)
 
 
-def _histograms(level: DenseNetwork, history_window: int, train: Block, val: Block) -> Sums:
-    sales = np.maximum(train.targets, 0).ravel()
-    bins = np.ceil(np.minimum(sales, 1) * (_N_BINS - 1)).astype(int)
-    slots = _cells(level, history_window, train.inputs).ravel() * _N_BINS + bins
-    counts = np.bincount(slots, minlength=_N_LEVELS * _N_VOLATILITIES * _N_BINS)
-    return {"counts": counts.reshape(-1, _N_BINS), "bin_totals": np.bincount(bins, sales, _N_BINS)}
+def _histograms(
+    level: DenseNetwork, history_window: int, edges: np.ndarray, train: Block, val: Block
+) -> Sums:
+    sales, n_bins, scale = np.maximum(train.targets, 0).ravel(), len(edges), edges[-1]
+    bins = np.searchsorted(edges[:-1], sales)
+    cells = _cells(level(train.inputs) / scale, train.inputs[:, :history_window] / scale).ravel()
+    counts = np.bincount(cells * n_bins + bins, minlength=_N_LEVELS * _N_VOLATILITIES * n_bins)
+    return {"counts": counts.reshape(-1, n_bins), "bin_totals": np.bincount(bins, sales, n_bins)}
 
 
 def _smoothed(counts: np.ndarray) -> np.ndarray:

@@ -11,8 +11,10 @@ from dataclasses import asdict, dataclass, field
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.models.store import save_document
 from shelfcast.models.training_set import TrainingSet
 from shelfcast.runtime import summary_table
+from shelfcast.settings import BATCH_SIZE
 from shelfcast.sources import files
 from shelfcast.sources.metric_logs import write_log_line
 
@@ -63,23 +65,44 @@ class Pass:
     training: Metrics = field(default_factory=dict)
 
 
+def stable_id(*identity: object) -> int:
+    """A positive 60-bit number that follows from plain values."""
+    return int(hashlib.sha256(json.dumps(identity, sort_keys=True).encode()).hexdigest()[:15], 16)
+
+
+def utc_now() -> dt.datetime:
+    """The time as logs and records hold it: in UTC, without a zone."""
+    return dt.datetime.now(dt.UTC).replace(tzinfo=None)
+
+
 class TrainingRun:
     """The log and the checkpoints of one model, kept in ``<folder>/runs/<run_id>``.
 
-    The run id is a digest of the model's settings and its data. Training the same again continues
-    where it stopped, whereas other settings or a changed panel start a run of their own.
+    The run id is a digest of the model's settings, its data and a ``label``. Training the same
+    again continues where it stopped, whereas other settings or a changed panel start a run of
+    their own. The log counts one step per ``batch_size`` train examples.
+
+    Checkpoints have fixed names, ``last.json`` and three ``best-N.json``. A new epoch takes the
+    place of the one that it outranks, so their number never grows, however often a run resumes.
     """
 
-    def __init__(self, folder: str, header: Mapping[str, object], data: TrainingSet) -> None:
-        identity = json.dumps([header, data.n_train, data.n_val, data.checksum], sort_keys=True)
-        self.run_id = int(hashlib.sha256(identity.encode()).hexdigest()[:15], 16)
+    def __init__(
+        self,
+        folder: str,
+        header: Mapping[str, object],
+        data: TrainingSet,
+        label: str = "",
+        batch_size: int = BATCH_SIZE,
+    ) -> None:
+        self.run_id = stable_id(header, label, data.n_train, data.n_val, data.checksum)
         self.folder = files.join(folder, "runs", str(self.run_id))
-        self.n_train, self.n_val = data.n_train, data.n_val
+        self.n_train, self.n_val, self.batch_size = data.n_train, data.n_val, batch_size
+        self.started_at, self.max_epochs = utc_now(), 1
         self.history: list[Metrics] = []
         self._losses: list[float] = []
+        self._kept: list[int | None] = [None] * KEPT_CHECKPOINTS
         self._header = dict(header)
         self._spark: SparkSession = data.spark
-        self._checkpoints = files.OwnFiles(data.spark)
 
     @property
     def best_epochs(self) -> list[int]:
@@ -98,6 +121,7 @@ class TrainingRun:
         ``run_pass(proposal, epoch)`` is one Spark job, and ``describe`` turns weights into the
         fields of a model document. Every checkpoint is such a document and can be loaded as one.
         """
+        self.max_epochs = stopping.max_epochs
         pending = self._resume()
         if pending is None:
             pending = _pending(run_pass(start, 0))
@@ -114,11 +138,9 @@ class TrainingRun:
         return self._best_model()
 
     def log(self, metrics: Metrics, epoch: int) -> None:
-        """Write the log line that follows the epochs so far."""
-        place = len(self.history)
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        line = dict(log_seq=place, run_id=self.run_id, logged_at=now, epoch=epoch, step=place)
-        write_log_line(self._spark, files.join(self.folder, "log"), {**line, **metrics})
+        """Write the log line that follows the epochs so far, about the next or an earlier one."""
+        n_steps = max(len(self.history), epoch + 1) * math.ceil(self.n_train / self.batch_size)
+        self._write_line(len(self.history) + 1, {"epoch": epoch, "step": n_steps, **metrics})
         logger.info("Run %d, epoch %d: %s", self.run_id, epoch, metrics)
 
     def epoch_table(self) -> DataFrame:
@@ -133,34 +155,51 @@ class TrainingRun:
         ddl = f"epoch int, n_train bigint, n_val bigint, {metric_columns}is_best boolean"
         return summary_table(self._spark, rows, ddl)
 
-    def _checkpoint_path(self, epoch: int) -> str:
-        return files.join(self.folder, "checkpoints", f"epoch-{epoch:05d}.json")
+    def _write_line(self, place: int, fields: Mapping[str, object]) -> None:
+        line = {"log_seq": place, "run_id": self.run_id, "logged_at": utc_now(), **fields}
+        write_log_line(self._spark, files.join(self.folder, "log"), line)
 
-    def _read_checkpoint(self, path: str) -> dict:
-        return json.loads(files.read_text(self._spark, path))
+    def _checkpoint(self, name: str) -> str:
+        return files.join(self.folder, "checkpoints", f"{name}.json")
 
     def _best_model(self) -> dict:
-        document = self._read_checkpoint(self._checkpoint_path(self.best_epochs[0]))
-        del document["progress"]
-        return document
+        path = self._checkpoint(f"best-{self._kept.index(self.best_epochs[0])}")
+        return json.loads(files.read_text(self._spark, path))
 
     def _end_epoch(self, model: dict, metrics: Metrics, loss: float | None, pending: dict) -> None:
         last = len(self.history)
         self.log(metrics, epoch=last)
         self.history.append(metrics)
         self._losses.append(math.inf if loss is None or math.isnan(loss) else loss)
-        progress = {"history": self.history, "losses": self._losses, "pending": pending}
-        document = {**self._header, **model, "epoch": last, "progress": progress}
-        self._checkpoints.write(self._checkpoint_path(last), json.dumps(document))
-        kept = [*self.best_epochs[:KEPT_CHECKPOINTS], last]
-        self._checkpoints.keep_only({self._checkpoint_path(epoch) for epoch in kept})
+        if last in (best := self.best_epochs[:KEPT_CHECKPOINTS]):
+            self._kept[[epoch in best for epoch in self._kept].index(False)] = last
+        document = {**self._header, **model, "epoch": last}
+        progress = {
+            "started_at": self.started_at.isoformat(),
+            "history": self.history,
+            "losses": self._losses,
+            "kept": self._kept,
+            "pending": pending,
+        }
+        save_document(self._spark, self._checkpoint("last"), {**document, "progress": progress})
+        self._keep_if_among_best(document)
+
+    def _keep_if_among_best(self, document: dict) -> None:
+        if document["epoch"] in self._kept:
+            name = f"best-{self._kept.index(document['epoch'])}"
+            save_document(self._spark, self._checkpoint(name), document)
 
     def _resume(self) -> dict | None:
-        saved = files.glob(self._spark, self.folder, "checkpoints/epoch-*.json")
-        if not saved:
+        if not files.exists(self._spark, self._checkpoint("last")):
+            self._write_line(0, {"step": 0})
             return None
-        progress = self._read_checkpoint(max(file.path for file in saved))["progress"]
+        document = json.loads(files.read_text(self._spark, self._checkpoint("last")))
+        progress = document.pop("progress")
         self.history, self._losses = progress["history"], progress["losses"]
+        self.started_at = dt.datetime.fromisoformat(progress["started_at"])
+        self._kept = progress["kept"]
+        # The stop may have come between the two writes of the last epoch.
+        self._keep_if_among_best(document)
         logger.info("Run %d resumes after epoch %d", self.run_id, len(self.history) - 1)
         return progress["pending"]
 

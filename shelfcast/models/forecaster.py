@@ -1,57 +1,44 @@
 """One forecaster for all products: the coming days from the sales history alone."""
 
 from dataclasses import asdict, dataclass, replace
-from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.models.epochs import Pass, Stopping, TrainingRun
+from shelfcast.models.epochs import Metrics, Pass, Stopping, TrainingRun
 from shelfcast.models.least_absolute import least_absolute_pass
-from shelfcast.models.network import Adam, DenseNetwork
+from shelfcast.models.linear import Moments, linear_network
+from shelfcast.models.network import DenseNetwork
 from shelfcast.models.scoring import score_with_model
 from shelfcast.models.store import MODEL_FILE, load_document, save_document
-from shelfcast.models.training_set import (
-    Block,
-    Sums,
-    TrainingSet,
-    average_shards,
-    error_sums,
-    pooled_errors,
-    task_rng,
-)
-from shelfcast.settings import BATCH_SIZE, DEFAULT_WINDOW, SEED, WindowSpec
+from shelfcast.models.training_set import Block, Sums, TrainingSet, error_sums, pooled_errors
+from shelfcast.settings import DEFAULT_WINDOW, SEED, WindowSpec
 from shelfcast.sources import files
 
 KIND = "forecaster"
+METHODS = ("linear", "ridge")
+# Reweighting improves steadily, so by default it stops as soon as it levels off.
+LEVELLED_OFF = Stopping(patience=1, min_gain=0.005)
 
 
 @dataclass(frozen=True)
 class ForecasterSettings:
-    """How a forecaster is fitted. Both methods minimise the absolute error.
+    """How a forecaster's linear coefficients are fitted.
 
-    'linear' solves for the coefficients in a few passes and needs no tuning. 'network' trains
-    ``num_layers`` hidden layers of ``hidden_dim`` units by gradient descent on shards, whose
-    weights are averaged after every epoch.
+    'linear' minimises the absolute error in a few passes. That forecasts the median, which is 0
+    for a product that sells on few days. 'ridge' minimises the squared error plus ``penalty``
+    times the squared weights in one pass, and forecasts the mean.
     """
 
     method: str = "linear"
-    hidden_dim: int = 64
-    num_layers: int = 1
-    learning_rate: float = 3e-3
-    batch_size: int = BATCH_SIZE
+    penalty: float = 1e-3
     seed: int = SEED
 
     def __post_init__(self) -> None:
-        if self.method not in ("linear", "network"):
-            raise ValueError(f"unknown forecaster method {self.method!r}")
-        if min(self.hidden_dim, self.num_layers, self.batch_size) < 1:
-            raise ValueError("hidden_dim, num_layers and batch_size must be at least 1")
-
-    @property
-    def default_stopping(self) -> Stopping:
-        """Linear fits improve steadily and stop once they level off; networks get patience."""
-        return Stopping(patience=1, min_gain=0.005) if self.method == "linear" else Stopping()
+        if self.method not in METHODS:
+            raise ValueError(f"unknown forecaster method {self.method!r}; expected {METHODS}")
+        if self.penalty < 0:
+            raise ValueError("penalty must not be negative")
 
 
 class Forecaster:
@@ -83,72 +70,50 @@ def fit_forecaster(
     spec: WindowSpec = DEFAULT_WINDOW,
     settings: ForecasterSettings = ForecasterSettings(),
     stopping: Stopping | None = None,
+    label: str = "",
 ) -> tuple[Forecaster, TrainingRun]:
     """Fit on the train examples and save the epoch with the lowest validation MAE in ``folder``.
 
-    Without validation examples the train MAE decides. An interrupted fit continues from its last
-    checkpoint.
+    Without validation examples the train MAE decides. An interrupted fit with the same ``label``
+    continues from its last checkpoint. A ridge fit has a single epoch.
     """
-    is_linear = settings.method == "linear"
-    hidden = [] if is_linear else [settings.hidden_dim] * settings.num_layers
-    sizes = (spec.history_window, *hidden, spec.forecast_horizon)
-    start = DenseNetwork.random(sizes, task_rng(settings.seed)).parameters
     header = {"kind": KIND, "window": asdict(spec), "settings": asdict(settings)}
+    with TrainingSet(examples, ["sales_history"], spec) as data:
+
+        def reweight(weights: np.ndarray, epoch: int) -> Pass:
+            outcome = least_absolute_pass(data, weights, epoch)
+            return replace(outcome, scores=_with_loss_names(outcome.scores))
 
-    shard_seed = None if is_linear else settings.seed
-    with TrainingSet(examples, ["sales_history"], spec, shard_seed) as data:
-        one_pass = least_absolute_pass if is_linear else partial(_descent_pass, sizes, settings)
-        run = TrainingRun(folder, header, data)
-        document = run.train(
-            lambda weights, epoch: _with_loss_names(one_pass(data, weights, epoch)),
-            start,
-            lambda weights: {"network": DenseNetwork(sizes, weights).to_document()},
-            stopping or settings.default_stopping,
-        )
+        run = TrainingRun(folder, header, data, label)
+        if settings.method == "ridge":
+            document = run.train_once(lambda: _fit_ridge(data, settings.penalty))
+        else:
+            document = run.train(reweight, np.empty(0), _describe, stopping or LEVELLED_OFF)
     forecaster = Forecaster(document)
     forecaster.save(examples.sparkSession, folder)
     return forecaster, run
 
 
-def _with_loss_names(outcome: Pass) -> Pass:
-    """Run logs call the absolute error ``train_loss`` and ``val_loss``."""
-    losses = {f"{split}_loss": outcome.scores.get(f"{split}_mae") for split in ("train", "val")}
-    return replace(outcome, scores={**outcome.scores, **losses})
-
-
-def _descent_pass(
-    sizes: tuple[int, ...],
-    settings: ForecasterSettings,
-    data: TrainingSet,
-    weights: np.ndarray,
-    epoch: int,
-) -> Pass:
-    sums = data.total(partial(_descend_shard, sizes, settings, weights, epoch))
+def _fit_ridge(data: TrainingSet, penalty: float) -> tuple[dict, Metrics]:
+    coefficients = Moments(data).ridge(penalty)
+    model = linear_network(coefficients)
+
+    def errors(train: Block, val: Block) -> Sums:
+        splits = {"train": train, "val": val}
+        return {name: error_sums(model(rows.inputs), rows.targets) for name, rows in splits.items()}
+
+    sums = data.total(errors)
     scores = {
         **pooled_errors(sums["train"], data.n_train, "train"),
         **pooled_errors(sums["val"], data.n_val, "val"),
     }
-    proposal = average_shards(weights, sums["moved"], data.n_train)
-    return Pass(weights, scores["val_mae" if data.n_val else "train_mae"], scores, proposal)
-
-
-def _descend_shard(
-    sizes: tuple[int, ...],
-    settings: ForecasterSettings,
-    weights: np.ndarray,
-    epoch: int,
-    train: Block,
-    val: Block,
-) -> Sums:
-    network = DenseNetwork(sizes, weights)
-    errors = {
-        "train": error_sums(network(train.inputs), train.targets),
-        "val": error_sums(network(val.inputs), val.targets),
-    }
-    optimizer = Adam(network, settings.learning_rate)
-    for batch in train.batches(settings.batch_size, task_rng(settings.seed, epoch)):
-        # The loss is taken before the output is clamped, so an output stuck below 0 can recover.
-        activations = network.activations(batch.inputs)
-        slope = np.sign(activations[-1] - batch.targets) / batch.targets.size
-        optimizer.step(network.gradient(activations, slope))
-    return {**errors, "moved": (network.parameters - weights) * len(train.inputs)}
+    return _describe(coefficients), _with_loss_names(scores)
+
+
+def _describe(coefficients: np.ndarray) -> dict:
+    return {"network": linear_network(coefficients).to_document()}
+
+
+def _with_loss_names(scores: Metrics) -> Metrics:
+    """Run logs call the absolute error ``train_loss`` and ``val_loss``."""
+    return {**scores, **{f"{split}_loss": scores.get(f"{split}_mae") for split in ("train", "val")}}

@@ -4,16 +4,20 @@ from dataclasses import asdict
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfcast.functions.arrays import condition_vector
 from shelfcast.functions.metrics import ErrorMetrics
+from shelfcast.functions.noise import keyed_hash
 from shelfcast.models.adversarial import AdversarialSettings, Adversaries, adversarial_pass
 from shelfcast.models.distribution import SalesDistribution, fit_distribution
 from shelfcast.models.epochs import Metrics, Stopping, TrainingRun
+from shelfcast.models.matrices import normal_matrix, to_lists, to_matrix
 from shelfcast.models.network import DenseNetwork
-from shelfcast.models.scoring import sample_with_model
 from shelfcast.models.store import MODEL_FILE, load_document, save_document
-from shelfcast.models.training_set import TrainingSet, task_rng
+from shelfcast.models.training_set import TrainingSet, seeded_rng
 from shelfcast.operators.splits import select_split
 from shelfcast.settings import (
     CONDITION_ARRAYS,
@@ -56,13 +60,29 @@ class Generator:
         save_document(spark, files.join(folder, MODEL_FILE), self.document)
 
     def draw(self, examples: DataFrame, draws: int = 1, seed: int = SEED) -> DataFrame:
-        """Repeat each example with ``draw`` from 1 and an independently ``generated`` week."""
+        """Repeat each example with ``draw`` from 1 and an independently ``generated`` week.
+
+        The model sees each example once and makes all its weeks. A week depends only on the seed,
+        the example and the number of the draw.
+        """
         if draws < 1:
             raise ValueError(f"draws must be at least 1, got {draws}")
-        repeated = examples.selectExpr("*", f"explode(sequence(1, {int(draws)})) AS draw")
-        horizon, keys = self.spec.forecast_horizon, (*DAY_KEYS, "draw")
-        drawn = sample_with_model(repeated, self.model, self.noise_dim, horizon, seed, keys)
-        return drawn.drop("conditions", "noise")
+        model, noise_dim, horizon = self.model, self.noise_dim, self.spec.forecast_horizon
+
+        def all_weeks(streams: pa.Array, conditions: pa.Array) -> pa.Array:
+            noise = normal_matrix(streams.to_numpy(), draws * noise_dim)
+            noise, given = np.stack(np.hsplit(noise, draws)), to_matrix(conditions)
+            if isinstance(model, SalesDistribution):
+                return to_lists(np.hstack(model(noise, given)))
+            return to_lists(np.hstack([model(one_draw, given) for one_draw in noise]))
+
+        inputs = keyed_hash(DAY_KEYS, seed, "noise"), condition_vector()
+        return (
+            examples.withColumn("_weeks", F.arrow_udf(all_weeks, "array<double>")(*inputs))
+            .selectExpr("*", f"explode(sequence(1, {int(draws)})) AS draw")
+            .selectExpr("*", f"slice(_weeks, (draw - 1) * {horizon} + 1, {horizon}) AS generated")
+            .drop("_weeks")
+        )
 
     def synthesize(
         self, examples: DataFrame, draws: int = DRAWS_PER_EXAMPLE, seed: int = SEED
@@ -79,29 +99,36 @@ def fit_generator(
     seed: int = SEED,
     adversarial: AdversarialSettings | None = None,
     stopping: Stopping | None = None,
+    label: str = "",
 ) -> tuple[Generator, TrainingRun]:
     """Fit a generator on the train examples, log its validation error and save it in ``folder``.
 
     By default it is a ``SalesDistribution``, which needs no tuning and no epochs. With
     ``adversarial`` settings it is a network trained by ``fit_adversarial``.
     """
-    with TrainingSet(examples, CONDITION_ARRAYS, spec, seed if adversarial else None) as data:
-        if adversarial:
-            return fit_adversarial(data, folder, adversarial, stopping or ADVERSARIAL_STOPPING)
+    if adversarial:
+        stopping = stopping or ADVERSARIAL_STOPPING
+        with TrainingSet(examples, CONDITION_ARRAYS, spec, seed, adversarial.rows_per_shard) as data:
+            return fit_adversarial(data, folder, adversarial, stopping, label)
+    with TrainingSet(examples, CONDITION_ARRAYS, spec) as data:
         header = _header(spec, seed=seed)
 
         def fit_and_validate() -> tuple[dict, Metrics]:
             model = {"distribution": fit_distribution(data)}
             drawn = Generator({**header, **model}).draw(select_split(examples, "val"), seed=seed)
-            errors = ErrorMetrics("generated", horizon=data.horizon).named("mae", prefix="val_")
-            return model, drawn.agg(*errors).first().asDict()
+            (error,) = drawn.agg(ErrorMetrics("generated", horizon=data.horizon).mae()).first()
+            return model, {"val_mae": error, "val_loss": error}
 
-        run = TrainingRun(folder, header, data)
+        run = TrainingRun(folder, header, data, label)
         return _saved(run.train_once(fit_and_validate), data.spark, folder), run
 
 
 def fit_adversarial(
-    shards: TrainingSet, folder: str, settings: AdversarialSettings, stopping: Stopping
+    shards: TrainingSet,
+    folder: str,
+    settings: AdversarialSettings,
+    stopping: Stopping,
+    label: str = "",
 ) -> tuple[Generator, TrainingRun]:
     """Train a generator against a critic on sharded examples until ``stopping`` is due.
 
@@ -109,13 +136,16 @@ def fit_adversarial(
     from its last checkpoint. Several fits can share the same shards.
     """
     spec, seed = shards.spec, shards.shard_seed
+    if shards.rows_per_shard != settings.rows_per_shard:
+        raise ValueError("the examples were dealt for another rows_per_shard")
 
     def describe(weights: np.ndarray) -> dict:
-        pair = Adversaries(spec, settings, task_rng(seed), weights)
+        pair = Adversaries(spec, settings, seeded_rng(seed), weights)
         return {"network": pair.generator.to_document(), "critic": pair.critic.to_document()}
 
-    run = TrainingRun(folder, _header(spec, seed=seed, **asdict(settings)), shards)
-    start = Adversaries(spec, settings, task_rng(seed)).weights
+    header = _header(spec, seed=seed, **asdict(settings))
+    run = TrainingRun(folder, header, shards, label, settings.batch_size)
+    start = Adversaries(spec, settings, seeded_rng(seed)).weights
     document = run.train(partial(adversarial_pass, shards, settings), start, describe, stopping)
     return _saved(document, shards.spark, folder), run
 

@@ -6,6 +6,7 @@ step at several lengths and keeps the best for each forecast day. That takes a h
 to come within a fraction of a percent of the lowest error.
 """
 
+import logging
 from functools import partial
 
 import numpy as np
@@ -14,20 +15,24 @@ from shelfcast.models.epochs import Pass
 from shelfcast.models.linear import Moments, solve_normal_equations, with_intercept
 from shelfcast.models.training_set import Block, Sums, TrainingSet, error_sums, pooled_errors
 
+logger = logging.getLogger(__name__)
+
 _STEP_LENGTHS = np.array([1.0, 2.0, 4.0])
 # Errors below a floor weigh as much as the floor. It starts wide, so that the fit does not stick
 # to the examples it happens to hit first, and shrinks with every pass.
 _FIRST_FLOOR, _FLOOR_DECAY, _LAST_FLOOR = 0.02, 0.3, 1e-8
 # A fit is finished when no day's error falls by more than this share, or this amount.
 _RELATIVE_TOLERANCE, _ABSOLUTE_TOLERANCE = 5e-4, 1e-8
-_MAX_PASSES = 200
 
 
-def fit_least_absolute(data: TrainingSet) -> tuple[np.ndarray, np.ndarray]:
-    """Coefficients for each forecast day, and their unclamped mean absolute error on train."""
+def fit_least_absolute(data: TrainingSet, max_passes: int = 200) -> tuple[np.ndarray, np.ndarray]:
+    """Coefficients for each forecast day, and their unclamped mean absolute error on train.
+
+    A fit that has not settled after ``max_passes`` warns and returns the best that it found.
+    """
     candidates = Moments(data).ridge(0.0)[None]
     best, lowest = candidates[0], np.full(data.horizon, np.inf)
-    for number in range(1, _MAX_PASSES + 1):
+    for number in range(1, max_passes + 1):
         coefficients, sums, candidates = _reweight(data, candidates, number)
         errors = sums["unclamped"] / max(data.n_train, 1)
         gain = lowest - errors
@@ -36,6 +41,8 @@ def fit_least_absolute(data: TrainingSet) -> tuple[np.ndarray, np.ndarray]:
         # The floor can hold the error up by half its own size, so it must be small as well.
         if np.all(gain <= tolerance) and np.all(_floor(number - 1) <= 20 * tolerance):
             break
+    else:
+        logger.warning("The least-absolute fit had not settled after %d passes", max_passes)
     return best, lowest
 
 

@@ -25,10 +25,13 @@ def solve_normal_equations(products: np.ndarray, right_side: np.ndarray) -> np.n
 
 
 class Moments:
-    """Means and covariances of the inputs and targets of all train examples."""
+    """Means and covariances of the inputs and targets of all train examples.
 
-    def __init__(self, data: TrainingSet) -> None:
-        products = data.total(_products)["products"] / max(data.n_train, 1)
+    ``sums`` saves the pass, where the caller has added up ``sums_of_products`` with other things.
+    """
+
+    def __init__(self, data: TrainingSet, sums: Sums | None = None) -> None:
+        products = (sums or data.total(sums_of_products))["products"] / max(data.n_train, 1)
         self._n_inputs = data.n_inputs
         self._means = products[-1, :-1]
         self._covariances = products[:-1, :-1] - np.outer(self._means, self._means)
@@ -52,6 +55,7 @@ class Moments:
         return to_errors.T @ self._covariances @ to_errors
 
 
-def _products(train: Block, val: Block) -> Sums:
+def sums_of_products(train: Block, val: Block) -> Sums:
+    """What one block adds to the ``Moments``."""
     numbers = with_intercept(np.hstack(train))
     return {"products": numbers.T @ numbers}

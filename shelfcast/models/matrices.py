@@ -3,6 +3,10 @@
 import numpy as np
 import pyarrow as pa
 
+# The increment, and the shifts and multipliers, of the SplitMix64 generator (Steele et al., 2014).
+_INCREMENT = 0x9E3779B97F4A7C15
+_MIXING_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
+
 
 def to_matrix(lists: pa.ListArray) -> np.ndarray:
     """A column of equally long, complete arrays as a matrix of doubles with one row each."""
@@ -19,3 +23,12 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     n_rows, width = matrix.shape
     offsets = np.arange(n_rows + 1, dtype=np.int32) * width
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), pa.float64()))
+
+
+def normal_matrix(streams: np.ndarray, width: int) -> np.ndarray:
+    """For each 64-bit hash, the first ``width`` standard normal values of its own stream."""
+    bits = streams.view(np.uint64)[:, None] + np.arange(1, width + 1, dtype=np.uint64) * _INCREMENT
+    for shift, multiplier in _MIXING_STEPS:
+        bits = (bits ^ bits >> shift) * multiplier
+    radius, turn = ((half + 0.5) / 2**32 for half in (bits >> 32, bits & 2**32 - 1))
+    return np.sqrt(-2 * np.log(radius)) * np.cos(2 * np.pi * turn)

@@ -4,6 +4,7 @@ This is a classifier two-sample test (Lopez-Paz and Oquab, 2017): the better the
 the two origins, the further the generator is from real sales.
 """
 
+import logging
 import math
 
 from pyspark.ml.classification import LogisticRegression
@@ -16,19 +17,22 @@ from shelfcast.functions.noise import keyed_uniform
 from shelfcast.runtime import map_concurrently, materialize, with_long_columns
 from shelfcast.settings import DAY_KEYS, DEFAULT_WINDOW, PRODUCT, SEED, WindowSpec
 
+logger = logging.getLogger(__name__)
+
 _KEYS = ("origin", "sample_id", *DAY_KEYS)
 _FOLDS = (0, 1)
 _SHAPES = ("level", "spread", "peak", "zeros")
-_ITERATIONS, _PENALTY = 12, 1e-3
+_TOLERANCE, _PENALTY = 1e-3, 1e-3
 
 
 def realism_score(
-    weeks: DataFrame, spec: WindowSpec = DEFAULT_WINDOW, seed: int = SEED
+    weeks: DataFrame, spec: WindowSpec = DEFAULT_WINDOW, seed: int = SEED, max_iterations: int = 100
 ) -> DataFrame:
     """Each week's keys, ``fold`` and ``score``: the log odds that it is real, at even priors.
 
     Products are dealt into two equal folds, and each fold is scored by a model fitted on the
-    other, because overlapping weeks of one product would otherwise give each other away.
+    other, because overlapping weeks of one product would otherwise give each other away. A fit
+    that has not converged after ``max_iterations`` warns and is used as it is.
     """
     lot = keyed_uniform([PRODUCT], seed, "fold").alias("lot")
     rows = materialize(_with_features(weeks, spec).select(*_KEYS, lot, "features"), "realism")
@@ -41,7 +45,8 @@ def realism_score(
         n_real, n_synthetic = (counts.get((fold, origin)) for origin in ("real", "synthetic"))
         if not (n_real and n_synthetic):
             return F.lit(0.0)
-        return _fit_margin(rows.where(f"fold = {fold}")) - math.log(n_real / n_synthetic)
+        margin = _fit_margin(rows.where(f"fold = {fold}"), max_iterations)
+        return margin - math.log(n_real / n_synthetic)
 
     from_first, from_second = map_concurrently(weeks.sparkSession, log_odds, _FOLDS)
     score = F.when(F.col("fold") == 0, from_second).otherwise(from_first)
@@ -77,12 +82,15 @@ def _shape(name: str, length: int) -> dict[str, Column]:
     }
 
 
-def _fit_margin(rows: DataFrame) -> Column:
+def _fit_margin(rows: DataFrame, max_iterations: int) -> Column:
     labelled = rows.select(
         array_to_vector(F.col("features")).alias("features"),
         F.expr("double(origin = 'real') AS label"),
     )
-    model = LogisticRegression(maxIter=_ITERATIONS, regParam=_PENALTY).fit(labelled)
+    learner = LogisticRegression(maxIter=max_iterations, tol=_TOLERANCE, regParam=_PENALTY)
+    model = learner.fit(labelled)
+    if model.summary.totalIterations >= max_iterations:
+        logger.warning("The realism fit had not converged after %d iterations", max_iterations)
     weights = model.coefficients.toArray().tolist()
     terms = (f"{weight!r}D * features[{i}]" for i, weight in enumerate(weights))
     return F.expr(" + ".join(terms)) + model.intercept

@@ -22,8 +22,9 @@ def save_document(spark: SparkSession, path: str, document: dict) -> None:
     files.write_text(spark, path, json.dumps(document))
 
 
-def load_document(spark: SparkSession, path: str, kind: str) -> dict:
+def load_document(spark: SparkSession, path: str, *kinds: str) -> dict:
     """Read the model file at ``path``, or the newest model or checkpoint in a model's folder."""
+    kind = " or ".join(kinds)
     if files.is_folder(spark, path):
         patterns = (MODEL_FILE, "runs/*/checkpoints/*.json")
         found = [file for name in patterns for file in files.glob(spark, path, name)]
@@ -32,7 +33,7 @@ def load_document(spark: SparkSession, path: str, kind: str) -> dict:
         path = max(found, key=lambda file: file.modified).path
     files.require(spark, path, f"the saved {kind}")
     document = json.loads(files.read_text(spark, path))
-    if document.get("kind") != kind:
+    if document.get("kind") not in kinds:
         raise ValueError(f"{path} holds no {kind}")
     return document
 

@@ -6,18 +6,18 @@ import pickle
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.functions.noise import keyed_hash
 from shelfcast.models.matrices import to_matrix
 from shelfcast.operators.splits import select_split
-from shelfcast.settings import EXAMPLE_ARRAYS, WindowSpec
+from shelfcast.runtime import task_count
+from shelfcast.settings import EXAMPLE_ARRAYS, ROWS_PER_SHARD, WindowSpec
 
 logger = logging.getLogger(__name__)
 
@@ -25,13 +25,10 @@ Sums = dict[str, np.ndarray]
 
 # No task, and no final fetch, adds up more than this many partial sums.
 FAN_IN = 64
-# A shard, on which a copy of a model takes its gradient steps, is up to this many Arrow batches.
-_BATCHES_PER_SHARD = 8
-# Rows per task and the most tasks of that size: small data is spread thinly, large data is not.
-_TASK_SIZES = ((2**12, 8), (2**16, 4096), (2**20, math.inf))
 # Beyond one task per core, a task with fewer rows than this costs more to start than to run.
 _MIN_TASK_ROWS = 2**16
 _CODEC = "lz4"
+_BLOCK_COLUMNS = "shard bigint, n_train bigint, n_val bigint, checksum bigint, matrix binary"
 
 
 class Block(NamedTuple):
@@ -52,8 +49,8 @@ class TrainingSet:
     """Train and validation examples, cached for the length of a ``with`` block.
 
     Test examples are dropped here, so they can influence no fit. With a ``shard_seed`` the rows
-    are dealt by their keys into random shards of bounded size, the same on any cluster, which is
-    what gradient descent needs.
+    are dealt by a hash of their keys into shards of about ``rows_per_shard``, which is what
+    gradient descent needs. No session setting changes a shard's rows or their order.
 
     The cache holds compressed matrices, which a pass can use without converting rows and which
     are small because windows overlap. It keeps its lineage: a lost partition is recomputed.
@@ -65,21 +62,21 @@ class TrainingSet:
         inputs: Sequence[str],
         spec: WindowSpec,
         shard_seed: int | None = None,
+        rows_per_shard: int = ROWS_PER_SHARD,
     ) -> None:
         self.spark = examples.sparkSession
         self.n_inputs = sum(spec.widths[name] for name in inputs)
         self.horizon = spec.forecast_horizon
-        self.spec, self.shard_seed = spec, shard_seed
-        examples, batches_per_block = select_split(examples, "train", "val"), 1
-        if shard_seed is not None:
-            examples, batches_per_block = _deal_shards(examples, shard_seed), _BATCHES_PER_SHARD
-        rows = examples.selectExpr(
-            "split = 'train' AS is_train", f"concat({', '.join(inputs)}, target_sales) AS numbers"
-        ).selectExpr("*", "hash(is_train, numbers) div 1024 AS digest")
-        blocks = rows.mapInArrow(
-            partial(_pack, batches_per_block, self.n_inputs + self.horizon),
-            "n_train bigint, n_val bigint, checksum bigint, matrix binary",
+        self.spec, self.shard_seed, self.rows_per_shard = spec, shard_seed, rows_per_shard
+        keys = [name for name in examples.columns if name not in EXAMPLE_ARRAYS]
+        rows = select_split(examples, "train", "val").select(
+            F.expr("split = 'train' AS is_train"),
+            F.concat(*inputs, "target_sales").alias("numbers"),
+            *([] if shard_seed is None else [keyed_hash(keys, shard_seed, "shard").alias("lot")]),
         )
+        rows = rows.selectExpr("*", "hash(is_train, numbers) div 1024 AS digest")
+        width = self.n_inputs + self.horizon
+        blocks = _batches(rows, width) if shard_seed is None else _shards(rows, width, rows_per_shard)
         # Spark shares one cache between equal plans, which the first fit to end would release.
         self._blocks = blocks.selectExpr("*", f"'{uuid.uuid4()}' AS owner")
 
@@ -101,6 +98,12 @@ class TrainingSet:
 
         It is called once per shard, or without shards once per batch of a few thousand rows.
         """
+        return self.total_by_shard(lambda train, val, shard: summarize(train, val), fan_in)
+
+    def total_by_shard(
+        self, summarize: Callable[[Block, Block, int], Sums], fan_in: int = FAN_IN
+    ) -> Sums:
+        """Like ``total``, but ``summarize`` is also given the number of the shard."""
         task = partial(_summarize_partition, summarize, self.n_inputs, self.horizon)
         blocks, n_parts = self._blocks, self._n_partitions
         if self.shard_seed is None:
@@ -112,13 +115,13 @@ class TrainingSet:
             n_parts = math.ceil(n_parts / fan_in)
             sums = sums.repartition(n_parts).mapInArrow(_merge_partition, "sums binary")
         nothing = Block(np.empty((0, self.n_inputs)), np.empty((0, self.horizon)))
-        return _add(pickle.loads(row.sums) for row in sums.collect()) or summarize(nothing, nothing)
+        total = _add(pickle.loads(row.sums) for row in sums.collect())
+        return total or summarize(nothing, nothing, 0)
 
 
-def task_rng(seed: int, *stream: int) -> np.random.Generator:
-    """Random numbers of the current task, which a retry repeats."""
-    task = TaskContext.get()
-    return np.random.default_rng([seed % 2**64, task.partitionId() if task else 0, *stream])
+def seeded_rng(seed: int, *stream: int) -> np.random.Generator:
+    """Random numbers that depend only on the seed and the numbers that name their stream."""
+    return np.random.default_rng([seed % 2**64, *stream])
 
 
 def average_shards(weights: np.ndarray, moved: np.ndarray, n_rows: int) -> np.ndarray:
@@ -147,34 +150,39 @@ def pooled_errors(sums: np.ndarray, n_rows: int, prefix: str) -> dict[str, float
     return {f"{prefix}_mae": mae, f"{prefix}_rmse": mse and math.sqrt(mse)}
 
 
-def _deal_shards(examples: DataFrame, seed: int) -> DataFrame:
-    n_rows = examples.count()
-    n_tasks = max(1, *(min(math.ceil(n_rows / size), most) for size, most in _TASK_SIZES))
-    keys = [name for name in examples.columns if name not in EXAMPLE_ARRAYS]
-    dealt = examples.withColumn("_deal", keyed_hash(keys, seed, "shard"))
-    return dealt.repartition(n_tasks, "_deal").sortWithinPartitions("_deal")
+def _batches(rows: DataFrame, width: int) -> DataFrame:
+    return rows.mapInArrow(lambda batches: (_pack(b, width, 0) for b in batches), _BLOCK_COLUMNS)
 
 
-def _pack(
-    batches_per_block: int, width: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Turn rows into blocks: one compressed matrix each, with its train rows first."""
-    for rows in map(pa.concat_batches, batched(batches, batches_per_block)):
-        is_train = rows["is_train"].to_numpy(zero_copy_only=False)
-        numbers = to_matrix(rows["numbers"])[np.argsort(~is_train, kind="stable")]
-        if numbers.shape[1] != width or not np.isfinite(numbers).all():
-            raise ValueError(f"every example must give {width} finite values")
-        block = {
-            "n_train": is_train.sum(),
-            "n_val": (~is_train).sum(),
-            "checksum": rows["digest"].to_numpy().sum(),
-            "matrix": pa.compress(numbers, _CODEC, asbytes=True),
-        }
-        yield pa.RecordBatch.from_pylist([block])
+def _shards(rows: DataFrame, width: int, rows_per_shard: int) -> DataFrame:
+    def pack(shard: pa.Table) -> pa.Table:
+        in_order = pa.concat_batches(shard.sort_by("lot").to_batches())
+        return pa.table(_pack(in_order, width, shard["shard"][0].as_py()))
+
+    n_shards = max(1, math.ceil(rows.count() / rows_per_shard))
+    dealt = rows.withColumn("shard", F.pmod("lot", F.lit(n_shards)).cast("int"))
+    dealt = dealt.repartitionById(min(n_shards, task_count(rows.sparkSession)), "shard")
+    return dealt.groupBy("shard").applyInArrow(pack, _BLOCK_COLUMNS)
+
+
+def _pack(rows: pa.RecordBatch, width: int, shard: int) -> pa.RecordBatch:
+    """Turn rows into a block: one compressed matrix with the train rows first."""
+    is_train = rows["is_train"].to_numpy(zero_copy_only=False)
+    numbers = to_matrix(rows["numbers"])[np.argsort(~is_train, kind="stable")]
+    if numbers.shape[1] != width or not np.isfinite(numbers).all():
+        raise ValueError(f"every example must give {width} finite values")
+    block = {
+        "shard": shard,
+        "n_train": is_train.sum(),
+        "n_val": (~is_train).sum(),
+        "checksum": rows["digest"].to_numpy().sum(),
+        "matrix": pa.compress(numbers, _CODEC, asbytes=True),
+    }
+    return pa.RecordBatch.from_pylist([block])
 
 
 def _summarize_partition(
-    summarize: Callable[[Block, Block], Sums],
+    summarize: Callable[[Block, Block, int], Sums],
     n_inputs: int,
     horizon: int,
     batches: Iterator[pa.RecordBatch],
@@ -184,7 +192,7 @@ def _summarize_partition(
         n_bytes = math.prod(shape) * np.dtype(float).itemsize
         numbers = np.frombuffer(pa.decompress(block["matrix"], n_bytes, _CODEC)).reshape(shape)
         train, val = (np.hsplit(rows, [n_inputs]) for rows in np.split(numbers, [block["n_train"]]))
-        return summarize(Block(*train), Block(*val))
+        return summarize(Block(*train), Block(*val), block["shard"])
 
     return _emit(_add(of_block(block) for batch in batches for block in batch.to_pylist()))
 

@@ -19,7 +19,7 @@ def clean_days(supplied: DataFrame) -> DataFrame:
     The row with the highest ``row_seq`` wins whole, and its unusable measures become 0.
     """
     winners = (F.expr(f"max_by({name}, row_seq) AS {name}") for name in MEASURES)
-    return fill_zero(dated(supplied).groupBy(*DAY_KEYS).agg(*winners))
+    return fill_zero(dated(with_row_seq(supplied)).groupBy(*DAY_KEYS).agg(*winners))
 
 
 def validate_panel(supplied: DataFrame) -> DataFrame:
@@ -42,3 +42,16 @@ def validate_panel(supplied: DataFrame) -> DataFrame:
     )
     n_faults = "n_undated + missing_days + repeated_days + n_incomplete"
     return faults.withColumn("is_clean", F.expr(f"{PRODUCT} IS NOT NULL AND {n_faults} = 0"))
+
+
+def with_row_seq(supplied: DataFrame) -> DataFrame:
+    """Give unnumbered rows all the same ``row_seq``, stopping if two for one day then conflict."""
+    if "row_seq" in supplied.columns:
+        return supplied
+    versions = dated(supplied).select(*DAY_KEYS, *MEASURES).distinct().groupBy(*DAY_KEYS).count()
+    if conflict := versions.where("count > 1").orderBy(*DAY_KEYS).first():
+        raise ValueError(
+            f"product {conflict[PRODUCT]!r} has conflicting rows for {conflict['date']};"
+            " remove all but one, or add a row_seq column that tells which is newer"
+        )
+    return supplied.withColumn("row_seq", F.lit(0))

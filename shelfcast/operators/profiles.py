@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.aggregates import correlation
 from shelfcast.operators.panel import is_eligible, series_spans
 from shelfcast.operators.sales import dated, delivered_items
+from shelfcast.runtime import materialize
 from shelfcast.settings import DAY_KEYS, FORECAST_HORIZON, MIN_HISTORY_DAYS, PRODUCT
 from shelfcast.sources.raw import RawTables
 
@@ -88,6 +89,7 @@ def approx_sales_profile(units: DataFrame) -> DataFrame:
 def approx_volume_tiers(units: DataFrame) -> DataFrame:
     """Sort all products into 'low', 'medium' and 'high' by sketched quartiles of units sold."""
     volumes = dated(units).groupBy(PRODUCT).agg(F.expr("count(*) AS volume"))
+    volumes = materialize(volumes, "volumes")
     quartiles = volumes.selectExpr("percentile_approx(volume, array(0.25, 0.75))").scalar()
     return volumes.withColumn("cuts", quartiles).selectExpr(
         PRODUCT,

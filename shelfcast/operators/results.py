@@ -77,6 +77,32 @@ def experiment_reports(
     return EXPERIMENT_REPORT.conform(reports)
 
 
+def study_report(
+    runs: DataFrame, log: DataFrame, results: DataFrame, panel_profile: DataFrame
+) -> DataFrame:
+    """One row per recorded run: its progress and errors, and its experiment's gains."""
+    best = F.min(F.when(is_finite("val_mae"), F.struct("val_mae", "epoch")))
+    progress = log.groupBy("run_id").agg(
+        F.expr("count(DISTINCT epoch) AS n_epochs"),
+        F.expr("max(step) AS n_steps"),
+        best["epoch"].alias("best_epoch"),
+        best["val_mae"].alias("best_val_mae"),
+    )
+    gains = compare_runs(results).select("experiment_id", "mae_improvement", "rmse_improvement")
+    floors = results.groupBy("experiment_id").agg(F.expr("max_by(zero_rmse, written_at) AS zero_rmse"))
+    return (
+        runs.join(progress, "run_id", "left")
+        .join(results.select("run_id", "test_mae", "test_rmse"), "run_id", "left")
+        .join(floors.join(gains, "experiment_id", "left"), "experiment_id", "left")
+        .withColumn("panel", panel_profile.select(F.struct("num_products", "num_records")).scalar())
+        .selectExpr(
+            "coalesce(data_type, 'generator') AS role",
+            *("run_id", "experiment_id", "n_train", *progress.columns[1:]),
+            *("test_mae", "test_rmse", *gains.columns[1:], "panel.*", "zero_rmse"),
+        )
+    )
+
+
 def _curves(runs: DataFrame, log: DataFrame) -> DataFrame:
     """Every experiment's finite ``(step, value)`` points per curve, by run and then log order.
 

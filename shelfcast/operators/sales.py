@@ -83,10 +83,20 @@ def order_lines(items: DataFrame) -> DataFrame:
     )
 
 
-def sold_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """The order lines of delivered orders, each with its purchase ``date``."""
-    lines = dated(delivered_items(orders, order_lines(items)))
-    return lines.select("order_id", PRODUCT, "date", "units", "price")
+def dated_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """The order lines that have a purchase ``date``, each with its order's status."""
+    lines = dated(join_orders(order_lines(items), with_purchase_date(orders), "inner"))
+    return lines.select("order_id", PRODUCT, "date", "order_status", "units", "price")
+
+
+def with_latest_status(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """Set ``order_status`` to that of the order's latest change, ties to the later line."""
+    latest = changes.groupBy("order_id").agg(
+        F.expr("max_by(new_status, struct(changed_at, change_seq)) AS new_status")
+    )
+    changed = lookup(rows, latest, "order_id", "left")
+    status = F.coalesce("new_status", "order_status")
+    return changed.withColumn("order_status", status).drop("new_status")
 
 
 def daily_totals(sold: DataFrame, key: str = PRODUCT, units: str = "1") -> DataFrame:
@@ -108,3 +118,21 @@ def daily_totals(sold: DataFrame, key: str = PRODUCT, units: str = "1") -> DataF
             F.expr(f"{n_rated} AS review_count"),
         )
     )
+
+
+def category_totals(daily: DataFrame, products: DataFrame) -> DataFrame:
+    """Roll the products' daily totals up to their categories; ratings are averaged over units.
+
+    Joining totals instead of units leaves even the hottest product one row per day.
+    """
+    rating = "try_divide(sum(avg_rating * review_count), sum(review_count))"
+    return (
+        dated(join_products(daily, products), CATEGORY)
+        .groupBy(CATEGORY, "date")
+        .agg(
+            F.expr("sum(daily_sales) AS daily_sales"),
+            F.expr("sum(daily_revenue) AS daily_revenue"),
+            F.expr(f"coalesce({rating}, 0) AS avg_rating"),
+            F.expr("sum(review_count) AS review_count"),
+        )
+    )

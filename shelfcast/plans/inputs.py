@@ -12,7 +12,7 @@ from shelfcast.operators.splits import Timeline
 from shelfcast.runtime import map_concurrently, scratch_folder
 from shelfcast.settings import CATEGORY, PRODUCT
 from shelfcast.sources import files, schemas
-from shelfcast.sources.panels import write_panel
+from shelfcast.sources.panels import read_supplied, write_panel
 from shelfcast.sources.parquet import read_parquet, table_path
 from shelfcast.sources.schemas import Table
 from shelfcast.sources.synthetic import StoredSamples, read_synthetic
@@ -50,10 +50,10 @@ class Inputs:
 
     def shop_days(self, key: str = PRODUCT, rated: bool = False) -> DataFrame:
         """The shop's daily totals per product or per category."""
-        units = self.shop_units(rated)
+        daily = sales.daily_totals(self.shop_units(rated))
         if key == CATEGORY:
-            units = sales.join_products(units, self.read(schemas.PRODUCTS))
-        return sales.daily_totals(units, key)
+            return sales.category_totals(daily, self.read(schemas.PRODUCTS))
+        return daily
 
     def shop_spans(self) -> DataFrame:
         """Span and ``volume`` of every product in the shop's panel."""
@@ -70,7 +70,7 @@ class Inputs:
     @cached_property
     def supplied(self) -> DataFrame:
         """The user's own panel, as supplied."""
-        return self.read(schemas.CUSTOM_PANEL)
+        return read_supplied(self.spark, self.path(schemas.CUSTOM_PANEL))
 
     def custom_days(self) -> DataFrame:
         """The user's panel as clean daily totals."""

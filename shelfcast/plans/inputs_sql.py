@@ -152,3 +152,14 @@ REAL_AND_SYNTHETIC_WEEKS = f"""
 
 IS_USABLE_OUTPUT = f"({complete('prediction', 7)} AND {complete('target_sales', 7)})"
 USABLE_OUTPUTS = f"SELECT * FROM model_outputs WHERE {IS_USABLE_OUTPUT}"
+
+PANEL_AFTER_STATUS_CHANGES = f"""
+    WITH latest AS (
+        SELECT order_id, new_status FROM shop_status_changes
+        WHERE new_status IS NOT NULL AND changed_at IS NOT NULL
+        QUALIFY row_number()
+            OVER (PARTITION BY order_id ORDER BY changed_at DESC, change_seq DESC) = 1
+    ), changed_orders AS (
+        SELECT shop_orders.* REPLACE (coalesce(new_status, order_status) AS order_status)
+        FROM shop_orders LEFT JOIN latest USING (order_id))
+    SELECT * FROM ({SHOP_PANEL.replace("shop_orders", "changed_orders")})"""

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.jobs import comparisons, forecasting, study, synthesis
+from shelfcast.jobs import comparisons, forecasting, reports, study, synthesis
 from shelfcast.jobs.layout import Layout
 from shelfcast.models import forecaster, generator, selection
 from shelfcast.models.adversarial import AdversarialSettings
 from shelfcast.models.distribution import SalesDistribution, fit_distribution, forecast_quantiles
+from shelfcast.models.epochs import Stopping
 from shelfcast.models.store import network_to_table
 from shelfcast.models.training_set import TrainingSet
 from shelfcast.operators.evaluation import sample_moments
@@ -105,10 +106,9 @@ def fit_least_absolute_forecaster(spark: SparkSession, sf_dir: str) -> DataFrame
 
 
 def fit_with_early_stopping(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Train a forecasting network until its validation error stops falling; one row per epoch."""
+    """Improve a forecaster until its validation error stops falling; one row per epoch."""
     rows = Inputs(spark, sf_dir).packed_custom_examples().table("train", "val")
-    settings = forecaster.ForecasterSettings(method="network")
-    _, run = forecaster.fit_forecaster(rows, scratch_folder(spark, "network"), settings=settings)
+    _, run = forecaster.fit_forecaster(rows, scratch_folder(spark, "epochs"), stopping=Stopping())
     columns = ("epoch", "n_train", "n_val", "train_mae", "val_mae", "val_rmse", "is_best")
     return run.epoch_table().select(*columns)
 
@@ -150,6 +150,13 @@ def end_to_end_study(spark: SparkSession, sf_dir: str) -> DataFrame:
     return study.run_study(spark, sf_dir, scratch_folder(spark, "study"))
 
 
+def study_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """That study's three runs as its stored records tell them: progress, errors and gains."""
+    folder = scratch_folder(spark, "study")
+    study.run_study(spark, sf_dir, folder)
+    return reports.report_studies(spark, folder)
+
+
 def best_seller_trial(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A rehearsal of that study on the shop's 50 best sellers."""
     return study.best_seller_trial(spark, sf_dir, scratch_folder(spark, "trial"))

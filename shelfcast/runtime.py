@@ -1,9 +1,9 @@
 """The Spark session, shared scratch space and a few execution helpers."""
 
 import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -42,24 +42,39 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, uniquely named folder on shared storage that goes when the application ends."""
-    folder = files.join(shared_folder(spark), f"shelfcast-{label}-{uuid.uuid4().hex}")
-    files.make_temporary_folder(spark, folder)
-    return folder
+    return files.TemporaryFolder(spark, shared_folder(spark), label).path
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which outlives the loss of any executor."""
-    spark = rows.sparkSession
-    path = files.join(scratch_folder(spark, label), "rows")
+    return _store(rows, scratch_folder(rows.sparkSession, label), rows.sparkSession)
+
+
+@contextmanager
+def staged(rows: DataFrame, label: str, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """A scratch table for the length of a ``with`` block, read in ``spark`` if that is given."""
+    spark = spark or rows.sparkSession
+    folder = files.TemporaryFolder(spark, shared_folder(spark), label)
+    try:
+        yield _store(rows, folder.path, spark)
+    finally:
+        folder.remove()
+
+
+def _store(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
+    path = files.join(folder, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(files.literal(path))
 
 
+def arrow_table(records: Iterable[Mapping], ddl: str) -> pa.Table:
+    """A few records as an Arrow table with the given columns; absent fields are null."""
+    return pa.Table.from_pylist(list(records), to_arrow_schema(StructType.fromDDL(ddl)))
+
+
 def summary_table(spark: SparkSession, records: Iterable[Mapping], ddl: str) -> DataFrame:
     """A few records of totals or model parameters as a DataFrame; absent fields are null."""
-    schema = StructType.fromDDL(ddl)
-    table = pa.Table.from_pylist(list(records), to_arrow_schema(schema))
-    return spark.createDataFrame(table, schema)
+    return spark.createDataFrame(arrow_table(records, ddl), StructType.fromDDL(ddl))
 
 
 def task_count(spark: SparkSession) -> int:

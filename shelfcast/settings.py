@@ -7,6 +7,7 @@ MIN_HISTORY_DAYS = 60
 HISTORY_WINDOW = 30
 FORECAST_HORIZON = 7
 BATCH_SIZE = 128
+ROWS_PER_SHARD = 4096
 DRAWS_PER_EXAMPLE = 5
 SYNTHETIC_RATIO = 1.0
 BEST_SELLERS = 50

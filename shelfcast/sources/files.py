@@ -31,8 +31,8 @@ def literal(path: str) -> str:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The full URI of a path, which means the same on every machine."""
-    system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
+    _, location = _locate(spark, path)
+    return location.toUri().toASCIIString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -69,12 +69,6 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[FileInfo]:
     ]
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """Size of a file, or of everything below a folder."""
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
 def read_head(spark: SparkSession, path: str, n_bytes: int) -> bytes:
     """The first bytes of a file, decompressed if its suffix names a codec."""
     system, location = _locate(spark, path)
@@ -98,49 +92,45 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file. A new file appears under its name only once it is complete."""
+    """Write or replace a small UTF-8 file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write or replace a small file. The content appears under its name only once it is whole."""
     system, location = _locate(spark, path)
-    is_new = not system.exists(location)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft") if is_new else location
-    stream = system.create(draft, True)
+    _, draft = _locate(spark, join(location.getParent().toString(), f"_{uuid.uuid4().hex}.draft"))
+    stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
-    if is_new and not system.rename(draft, location):
-        raise OSError(f"could not write {path}")
-
-
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a folder that did not exist, to be removed when the application ends."""
-    system, location = _locate(spark, path)
     if system.exists(location):
-        raise FileExistsError(path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-
+        rename = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+        contexts.getFileContext(system.getUri(), system.getConf()).rename(draft, location, options)
+    elif not system.rename(draft, location):
+        raise OSError(f"could not write {path}")
 
-class OwnFiles:
-    """Writes small files and can take them back. It removes no file that it did not create."""
 
-    def __init__(self, spark: SparkSession) -> None:
-        self._spark = spark
-        self._created: set[str] = set()
+class TemporaryFolder:
+    """A new, uniquely named folder in ``parent``, which goes at the latest with the application."""
 
-    def write(self, path: str, text: str) -> None:
-        """Write a file, and remember it if it is new."""
-        if not exists(self._spark, path):
-            self._created.add(path)
-        write_text(self._spark, path, text)
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.path = join(parent, f"shelfcast-{label}-{uuid.uuid4().hex}")
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
 
-    def keep_only(self, paths: set[str]) -> None:
-        """Remove the files created here, except ``paths``."""
-        for path in self._created - paths:
-            system, location = _locate(self._spark, path)
-            system.delete(location, False)
-        self._created &= paths
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system, system.makeQualified(location)

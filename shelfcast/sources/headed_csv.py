@@ -6,7 +6,6 @@ from collections.abc import Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import without_nan
 from shelfcast.sources import files
@@ -20,8 +19,6 @@ DIALECT = {
 }
 WRITE_OPTIONS = {**DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
-# Up to this mean file size, reading each file in a single task costs no parallelism.
-SPLIT_ABOVE_BYTES = 128 * 2**20
 _HEADER_BYTES = 2**16
 
 
@@ -38,23 +35,23 @@ def write_record(spark: SparkSession, path: str, record: Mapping[str, object]) -
 
 
 def read_csv(
-    spark: SparkSession, path: str, table: Table, split_above_bytes: int = SPLIT_ABOVE_BYTES
+    spark: SparkSession, path: str, table: Table, line_breaks: bool | None = None
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, as ``table``.
 
     Columns are matched by header name, in any order and among any others. Empty text and NaN
     become null. A value that does not fit its type, or a file with another header, fails the read.
 
-    Quoted line breaks force Spark to read each file in one task. Large files are therefore first
-    scanned for them in parallel, and split if they have none.
+    ``line_breaks`` tells whether values may hold any. By default they may if the header has a
+    column that ``table`` declares as free text or does not know. Such a file is read by one task,
+    so a large export should come in parts; any other is split.
     """
     files.require(spark, path, table.name)
-    lines = spark.read.text(files.literal(path))
-    parts = [unquote(uri) for uri in lines.inputFiles()]
+    parts = [unquote(uri) for uri in spark.read.text(files.literal(path)).inputFiles()]
     header, line_end = _header(spark, parts)
     table.check(header)
-    is_large = files.total_bytes(spark, path) > split_above_bytes * len(parts)
-    whole_files = not is_large or _has_quoted_line_breaks(lines)
+    if line_breaks is None:
+        line_breaks = any(name in table.free_text or name not in table.columns for name in header)
 
     schema = ", ".join(
         f"`{name.replace('`', '``')}` {table.columns.get(name, 'string')}" for name in header
@@ -62,8 +59,8 @@ def read_csv(
     rows = spark.read.options(**DIALECT).csv(
         files.literal(path),
         schema=schema,
-        multiLine=whole_files,
-        lineSep=line_end if whole_files else None,
+        multiLine=line_breaks,
+        lineSep=line_end if line_breaks else None,
         enforceSchema=len(parts) == 1,
         mode="FAILFAST",
     )
@@ -81,9 +78,3 @@ def _header(spark: SparkSession, parts: list[str]) -> tuple[list[str], str]:
         if line:
             return next(csv.reader([line])), "\r\n" if line.endswith("\r") else "\n"
     return [], "\n"
-
-
-def _has_quoted_line_breaks(lines: DataFrame) -> bool:
-    """A record runs on to the next line only if its line holds an odd number of quotes."""
-    n_quotes = F.regexp_count("value", F.lit('"'))
-    return lines.where(n_quotes % 2 == 1).count() > 0

@@ -1,75 +1,115 @@
-"""Upserts on plain Parquet."""
+"""Upserts on plain Parquet, at a cost that follows the change and not the table."""
 
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import broadcast_if_small
+from shelfcast.operators.joins import lookup
+from shelfcast.runtime import summary_table, task_count
 from shelfcast.sources import files
 
-_VERSION_FOLDER = re.compile(r"/base=(\d+)/version=(\d+)(?:/_SUCCESS)?$")
+# A bucket's versions take turns in this many folders.
+VERSIONS_KEPT = 3
+_INDEX_FILE = "_buckets.json"
+_BUCKET_OF_FILE = re.compile(r"/bucket=(\d+)/slot=\d+/[^/]+$")
 
 
 class KeyedTable:
     """A Parquet table in which a newer row replaces the older one with the same non-null keys.
 
-    An upsert writes only its own rows, into a new folder ``base=B/version=V`` that readers ignore
-    until Spark has marked it complete. Nothing is changed in place, so a stop at any moment leaves
-    the previous content readable, and repeating an upsert changes no row. After ``max_versions``
-    upserts the content is rewritten as a new base; earlier bases are then no longer needed and
-    can be left to a retention policy. One writer at a time is assumed.
+    Rows are hashed into buckets by the first key, and lookups and upserts open only the buckets
+    that they touch. A new table gets one bucket per shuffle partition, and keeps that number.
+
+    An upsert writes each such bucket into its next slot, over the oldest of ``VERSIONS_KEPT``
+    versions, and then replaces the small file that names the current slots. So a stop at any
+    moment leaves the previous content readable, repeating an upsert changes no row, and storage
+    is bounded. One writer at a time is assumed.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], max_versions: int = 16
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
-        self.max_versions = max_versions
 
     def exists(self) -> bool:
         """Whether any upsert has been completed."""
-        return bool(self._live_versions())
+        return files.exists(self.spark, files.join(self.path, _INDEX_FILE))
 
     def read(self) -> DataFrame:
-        """The content as of now; later upserts do not change the returned frame."""
-        live = self._live_versions()
-        if not live:
+        """The content as of now. The frame stays valid for ``VERSIONS_KEPT - 1`` more upserts."""
+        index = self._index()
+        return self._scan(index, dict(index["slots"]))
+
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows that equal a row of ``wanted`` in its columns, among them the first key."""
+        index = self._index()
+        stored = self._scan(index, self._touched(index, wanted))
+        return lookup(stored, wanted.distinct(), wanted.columns, "left_semi")
+
+    def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
+        """Store ``rows``, which hold each key once, in place of those that match ``replacing``.
+
+        By default these are the rows with the same keys. A wider choice, which must cover
+        ``rows``, also deletes. It is read twice, so it should be cheap to compute.
+        """
+        if self.exists():
+            index = self._index()
+            replacing = rows.select(self.keys) if replacing is None else replacing
+            touched = self._touched(index, replacing)
+            stored = self._scan(index, touched)
+            others = lookup(stored, replacing.distinct(), replacing.columns, "left_anti")
+            rows = others.unionByName(rows)
+        else:
+            schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+            index = {"n_buckets": task_count(self.spark), "schema": schema, "slots": [], "empty": []}
+            touched = dict.fromkeys(range(index["n_buckets"]), -1)
+
+        slots = {bucket: (slot + 1) % VERSIONS_KEPT for bucket, slot in touched.items()}
+        filled = self._write(rows.withColumn("bucket", self._bucket(index)), slots)
+        index["slots"] = sorted((dict(index["slots"]) | slots).items())
+        index["empty"] = sorted({*index["empty"], *slots} - filled)
+        files.write_text(self.spark, files.join(self.path, _INDEX_FILE), json.dumps(index))
+
+    def _index(self) -> dict:
+        if not self.exists():
             raise FileNotFoundError(f"no table is stored at {self.path}")
-        folders = [files.literal(self._folder(*version)) for version in live]
-        rows = self.spark.read.option("basePath", self.path).parquet(*folders)
-        if len(live) > 1:
-            changes = broadcast_if_small(rows.where("version > base").select(*self.keys, "version"))
-            same_key = " AND ".join(f"stored.{key} = change.{key}" for key in self.keys)
-            replaced = F.expr(f"{same_key} AND stored.version < change.version")
-            rows = rows.alias("stored").join(changes.alias("change"), replaced, "left_anti")
-        return rows.drop("base", "version")
-
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Insert ``rows``, which hold each key once, and return them as they were stored."""
-        live = self._live_versions()
-        number = 1 + max((version for _, version in self._versions()), default=-1)
-        stored = self._write(rows, live[0][0] if live else number, number)
-        if len(live) >= self.max_versions:
-            self._write(self.read(), number + 1, number + 1)
-        return stored
-
-    def _write(self, rows: DataFrame, base: int, version: int) -> DataFrame:
-        folder = self._folder(base, version)
-        rows.write.options(**files.MARK_COMPLETION).parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(files.literal(folder))
-
-    def _folder(self, base: int, version: int) -> str:
-        return files.join(self.path, f"base={base}", f"version={version}")
-
-    def _versions(self, *holding: str) -> list[tuple[int, int]]:
-        found = files.glob(self.spark, self.path, files.join("base=*", "version=*", *holding))
-        matches = (_VERSION_FOLDER.search(entry.path) for entry in found)
-        return sorted((int(match[1]), int(match[2])) for match in matches if match)
-
-    def _live_versions(self) -> list[tuple[int, int]]:
-        complete = self._versions(files.COMPLETION_MARKER)
-        return [(base, version) for base, version in complete if base == complete[-1][0]]
+        return json.loads(files.read_text(self.spark, files.join(self.path, _INDEX_FILE)))
+
+    def _bucket(self, index: dict) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), index["n_buckets"]).cast("int")
+
+    def _touched(self, index: dict, rows: DataFrame) -> dict[int, int]:
+        """The buckets that ``rows`` fall in, with their current slots."""
+        slots = dict(index["slots"])
+        buckets = rows.select(self._bucket(index)).distinct().collect()
+        return {bucket: slots[bucket] for (bucket,) in buckets}
+
+    def _scan(self, index: dict, slots: Mapping[int, int]) -> DataFrame:
+        filled = sorted(slots.keys() - set(index["empty"]))
+        folders = [files.literal(files.join(self.path, _folder(b, slots[b]))) for b in filled]
+        if not folders:
+            return summary_table(self.spark, [], index["schema"])
+        return self.spark.read.schema(index["schema"]).parquet(*folders)
+
+    def _write(self, rows: DataFrame, slots: Mapping[int, int]) -> set[int]:
+        """Write each bucket into its slot, and return the buckets that got any rows."""
+        if not slots:
+            return set()
+
+        def parts() -> set[str]:
+            folders = ",".join(_folder(*place) for place in slots.items())
+            return {file.path for file in files.glob(self.spark, self.path, f"{{{folders}}}/part-*")}
+
+        before = parts()
+        digits = "".join(str(slots.get(bucket, 0)) for bucket in range(max(slots) + 1))
+        placed = rows.withColumn("slot", F.substring(F.lit(digits), F.col("bucket") + 1, 1))
+        writer = placed.hint("rebalance", "bucket").write.partitionBy("bucket", "slot")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        return {int(_BUCKET_OF_FILE.search(path)[1]) for path in parts() - before}
+
+
+def _folder(bucket: int, slot: int) -> str:
+    return f"bucket={bucket}/slot={slot}"

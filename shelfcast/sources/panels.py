@@ -31,6 +31,16 @@ def read_panel(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, schemas.PANEL)
 
 
+def read_supplied(spark: SparkSession, path: str) -> DataFrame:
+    """Read a user's daily sales. Absent revenue is 0, and an absent ``row_seq`` stays absent."""
+    files.require(spark, path, schemas.CUSTOM_PANEL.name)
+    found = spark.read.parquet(files.literal(path))
+    rows = schemas.CUSTOM_PANEL.conform(found)
+    if "daily_revenue" not in found.columns:
+        rows = rows.fillna({"daily_revenue": 0.0})
+    return rows if "row_seq" in found.columns else rows.drop("row_seq")
+
+
 def write_examples(examples: DataFrame, path: str) -> DataFrame:
     """Overwrite the stored examples, one folder per split, and return them."""
     return write_parquet(examples, path, "split")

@@ -1,7 +1,12 @@
 """Parquet tables with declared columns."""
 
+from collections.abc import Mapping
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.runtime import arrow_table
 from shelfcast.sources import files
 from shelfcast.sources.schemas import Table
 
@@ -33,3 +38,10 @@ def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path))
     return stored.selectExpr(*rows.columns)
+
+
+def write_row(spark: SparkSession, path: str, name: str, table: Table, row: Mapping) -> None:
+    """Add one row to the table at ``path``; writing under the same ``name`` again replaces it."""
+    content = pa.BufferOutputStream()
+    pq.write_table(arrow_table([row], table.ddl), content)
+    files.write_bytes(spark, files.join(path, f"{name}.parquet"), content.getvalue().to_pybytes())

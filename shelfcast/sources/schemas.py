@@ -1,7 +1,7 @@
 """Declared columns and types of every table that the jobs read or write."""
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -12,11 +12,15 @@ class MissingColumnsError(ValueError):
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns with their SQL types, and those of them that may be absent."""
+    """A table's name and its columns with their SQL types.
+
+    ``optional`` columns may be absent, and ``free_text`` ones may hold line breaks.
+    """
 
     name: str
     columns: dict[str, str]
     optional: tuple[str, ...] = ()
+    free_text: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -80,12 +84,24 @@ REVIEWS = Table(
         "review_comment": "string",
     },
     optional=("review_seq", "review_comment"),
+    free_text=("review_comment",),
 )
 
 PRODUCTS = Table(
     "shop_products",
     {"product_id": "string", "product_category_name": "string", "product_weight_g": "int"},
     optional=("product_weight_g",),
+    free_text=("product_category_name",),
+)
+
+STATUS_CHANGES = Table(
+    "shop_status_changes",
+    {
+        "change_seq": "bigint",
+        "order_id": "string",
+        "new_status": "string",
+        "changed_at": "timestamp_ntz",
+    },
 )
 
 MEASURES = {
@@ -96,7 +112,9 @@ MEASURES = {
 }
 
 CUSTOM_PANEL = Table(
-    "custom_panel", {"row_seq": "bigint", "product_id": "string", "date": "date", **MEASURES}
+    "custom_panel",
+    {"row_seq": "bigint", "product_id": "string", "date": "date", **MEASURES},
+    optional=("row_seq", "daily_revenue"),
 )
 
 PANEL_FEATURES = {
@@ -235,6 +253,10 @@ RUN_RESULTS = Table(
     optional=("test_mae", "test_rmse", "val_mae"),
 )
 
+# The library's own fits record one figure more in each of the two tables.
+RECORDED_RUNS = replace(TRAINING_RUNS, columns={**TRAINING_RUNS.columns, "n_train": "bigint"})
+RECORDED_RESULTS = replace(RUN_RESULTS, columns={**RUN_RESULTS.columns, "zero_rmse": "double"})
+
 TEST_RESULT = Table(
     "test_result",
     {

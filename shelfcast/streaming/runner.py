@@ -1,4 +1,4 @@
-"""Running a stateful streaming aggregate into a keyed table.
+"""Running a stream into a keyed table.
 
 Orders settle weeks after purchase and reviews come months late, so there is no watermark: no row
 is ever too late. The state therefore grows with the keys and is kept in RocksDB, off the heap.
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.runtime import task_count
+from shelfcast.runtime import staged
 from shelfcast.sources import files
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.schemas import Table
@@ -56,24 +56,24 @@ def keyed_table(stream: DataFrame, output_dir: str, name: str, *keys: str) -> Ke
 
 def maintain(
     table: KeyedTable,
-    totals: DataFrame,
+    changes: DataFrame,
     interval: str | None = None,
-    to_rows: Callable[[DataFrame], DataFrame] | None = None,
+    apply: Callable[[DataFrame], None] | None = None,
 ) -> LiveTable:
-    """Start upserting the changed rows of the streaming aggregate ``totals`` into ``table``.
+    """Start upserting the stream ``changes`` into ``table``, or passing its batches to ``apply``.
 
-    ``to_rows`` derives the table's rows from each batch of changes, if they are not the same.
     With an ``interval`` such as '1 minute' the stream keeps running; without one it works off
     what has arrived and ends. Either way a restart resumes from the checkpoint beside the table.
     """
 
-    def upsert(changes: DataFrame, batch_id: int) -> None:
-        table.upsert(to_rows(changes) if to_rows else changes)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        # Outside the stream's own session, adaptive execution can split a hot key.
+        with staged(batch, "batch", table.spark) as stored:
+            (apply or table.upsert)(stored)
 
-    spark = totals.sparkSession
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = totals.writeStream.outputMode("update").foreachBatch(upsert).trigger(**trigger)
-    with _defaults(spark, {**_STATE_STORE, "spark.sql.shuffle.partitions": str(task_count(spark))}):
+    writer = changes.writeStream.outputMode("update").foreachBatch(upsert).trigger(**trigger)
+    with _defaults(table.spark, _STATE_STORE):
         return LiveTable(writer.start(checkpointLocation=f"{table.path}_checkpoint"), table)
 
 

@@ -1,14 +1,20 @@
-"""Daily sales, daily ratings and model inputs, kept current from streams."""
+"""Daily sales, daily ratings and model inputs, kept current from streams.
+
+Everything that a micro-batch looks up is bucketed, so it reads only the buckets of its own keys.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import is_finite
+from shelfcast.jobs.ledger import SalesLedger
 from shelfcast.operators import sales
 from shelfcast.operators.custom_panel import clean_days
 from shelfcast.operators.examples import latest_history
 from shelfcast.operators.joins import lookup
-from shelfcast.runtime import materialize
+from shelfcast.runtime import scratch_folder, staged
 from shelfcast.settings import DAY_KEYS, HISTORY_WINDOW, MIN_HISTORY_DAYS, PRODUCT
+from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.streaming.runner import LiveTable, keyed_table, maintain
 
 
@@ -16,10 +22,18 @@ def track_daily_sales(
     orders: DataFrame, items: DataFrame, output_dir: str, interval: str | None = None
 ) -> LiveTable:
     """Units and revenue per product and purchase day, from streaming orders and fixed items."""
-    lines = materialize(sales.order_lines(items), "lines")
-    daily = sales.daily_totals(sales.delivered_items(orders, lines), units="units")
-    table = keyed_table(orders, output_dir, "daily_sales", *DAY_KEYS)
-    return maintain(table, daily.select(*DAY_KEYS, "daily_sales", "daily_revenue"), interval)
+    lines = _by_order(sales.order_lines(items))
+    ledger = SalesLedger(orders.sparkSession, output_dir, "sold_lines")
+    table = keyed_table(orders, output_dir, "daily_sales", "date", PRODUCT)
+
+    def post(arrived: DataFrame) -> None:
+        own_lines = lines.matching(arrived.select("order_id"))
+        with staged(sales.delivered_items(arrived.distinct(), own_lines), "sold") as sold:
+            totals = ledger.post(sold).select(*DAY_KEYS, "daily_sales", "daily_revenue")
+            table.upsert(totals, replacing=sold.select(*DAY_KEYS))
+
+    counted = sales.filter_status(orders).where(F.isnotnull("order_purchase_timestamp"))
+    return maintain(table, counted.drop("order_delivered_timestamp"), interval, post)
 
 
 def track_daily_ratings(
@@ -34,18 +48,18 @@ def track_daily_ratings(
     A further review revises its order's mean without adding a rated unit. The stream therefore
     keeps one rating per order, and recomputes the product-days that a changed order belongs to.
     """
-    lines = materialize(sales.sold_lines(orders, items), "lines")
-    ratings = keyed_table(reviews, output_dir, "order_ratings", "order_id")
+    lines = _by_order(sales.dated_lines(sales.filter_status(orders), items))
+    ledger = SalesLedger(reviews.sparkSession, output_dir, "rated_lines")
+    table = keyed_table(reviews, output_dir, "daily_ratings", "date", PRODUCT)
 
-    def rated_days(changes: DataFrame) -> DataFrame:
-        revised = lines.join(ratings.upsert(changes), "order_id").select(*DAY_KEYS).distinct()
-        rated = lookup(lines, revised, DAY_KEYS, "left_semi").join(ratings.read(), "order_id")
-        daily = sales.daily_totals(rated, units="units")
-        return daily.select(*DAY_KEYS, "avg_rating", "review_count")
+    def post(ratings: DataFrame) -> None:
+        own_lines = lines.matching(ratings.select("order_id"))
+        with staged(lookup(own_lines, ratings, "order_id"), "rated") as rated:
+            totals = ledger.post(rated).select(*DAY_KEYS, "avg_rating", "review_count")
+            table.upsert(totals, replacing=rated.select(*DAY_KEYS))
 
     scores = sales.order_reviews(reviews.where(is_finite("review_score")))
-    table = keyed_table(reviews, output_dir, "daily_ratings", *DAY_KEYS)
-    return maintain(table, scores.select("order_id", "review_score"), interval, rated_days)
+    return maintain(table, scores.select("order_id", "review_score"), interval, post)
 
 
 def track_latest_history(
@@ -61,12 +75,21 @@ def track_latest_history(
     value of every day and rescales the products that a batch touches.
     """
     days = keyed_table(supplied, output_dir, "days", *DAY_KEYS)
+    table = keyed_table(supplied, output_dir, "latest_history", PRODUCT)
 
-    def histories(changes: DataFrame) -> DataFrame:
-        touched = days.upsert(changes).select(PRODUCT).distinct()
-        series = days.read().join(touched, PRODUCT, "left_semi")
-        return latest_history(series, history_window, min_history_days)
+    def rescale(changes: DataFrame) -> None:
+        days.upsert(changes)
+        products = changes.select(PRODUCT)
+        histories = latest_history(days.matching(products), history_window, min_history_days)
+        table.upsert(histories, replacing=products)
 
     winners = clean_days(supplied).select(*DAY_KEYS, "daily_sales", "review_count")
-    table = keyed_table(supplied, output_dir, "latest_history", PRODUCT)
-    return maintain(table, winners, interval, histories)
+    return maintain(table, winners, interval, rescale)
+
+
+def _by_order(lines: DataFrame) -> KeyedTable:
+    """Bucket fixed order lines by order, once per start of a stream."""
+    spark = lines.sparkSession
+    table = KeyedTable(spark, scratch_folder(spark, "lines"), ["order_id", PRODUCT])
+    table.upsert(lines)
+    return table

@@ -63,6 +63,7 @@ def write_odd_tables(folder: Path, empty: bool = False) -> str:
         (schemas.TRAINING_RUNS, _runs),
         (schemas.METRIC_LOG, _log),
         (schemas.RUN_RESULTS, _results),
+        (schemas.STATUS_CHANGES, _status_changes),
     )
     for table, make_rows in tables:
         rows = [] if empty and table is not schemas.MODEL_WEIGHTS else list(make_rows(rng))
@@ -220,3 +221,12 @@ def _results(rng):
         model = _mostly(rng, "LSTM", "", *AWKWARD_TEXTS[:6])
         row = run, rng.randrange(30), model, data_type, "test", *errors, _moment(rng.randrange(3))
         yield from [row] * _mostly(rng, 1, 2)
+
+
+def _status_changes(rng):
+    for number in range(300):
+        order = _mostly(rng, rng.choice(["o2", f"o{rng.randrange(410)}"]), None, "unknown")
+        status = _mostly(rng, rng.choice(["canceled", "delivered"]), None, "", "Delivered")
+        yield number, order, status, _mostly(rng, _moment(rng.randrange(3)), None)
+    yield 300, "o-edge479", "returned", _moment(500)
+    yield 301, "o-daily0", "returned", _moment(500)

@@ -32,6 +32,9 @@ def test_jobs_chain_through_one_folder_with_a_custom_window(run, spark, odd_dir,
     run(f"forecast --panel {out.panel} --model {model} --output {out.root}")
     assert spark.read.parquet(out.table("next_week")).count() == 3 * imported["num_products"]
     assert run(f"summarize-runs --source {out.root} --output {tmp_path}/runs") == [{"n_runs": 2}]
+    (errors,) = run(f"evaluate --panel {out.panel} --model {model}")
+    reported = {row["role"]: row["test_mae"] for row in run(f"report --output {out.root}")}
+    assert reported == {"generator": None, "augmented": pytest.approx(errors["mae"])}
 
 
 def test_a_named_query_is_stored(run, odd_dir, tmp_path):

@@ -4,20 +4,24 @@ import csv
 import json
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.jobs import comparisons, panels, refresh, reports, study, synthesis
+from shelfcast.jobs import comparisons, evaluation, forecasting, panels, refresh, reports, study, synthesis
 from shelfcast.jobs.layout import Layout
 from shelfcast.models.epochs import Stopping
+from shelfcast.operators import run_logs
 from shelfcast.plans import inputs_sql, training
 from shelfcast.plans.inputs import Inputs
 from shelfcast.sources import schemas
 from shelfcast.sources.headed_csv import write_csv
+from shelfcast.sources.keyed_table import KeyedTable
+from shelfcast.sources.metric_logs import read_metric_log
 from shelfcast.sources.panels import has_panel, read_panel
 from shelfcast.sources.raw import RAW_TABLES, read_raw_tables
-from tests.compare import assert_same_rows, run_sql
-from tests.frames import table_frame, tuples
+from tests.compare import assert_same_rows, matrix, run_sql
+from tests.frames import day, session_settings, table_frame, tuples
 
 ONE_EPOCH = study.StudySettings(stopping=Stopping(max_epochs=1), draws=1)
 
@@ -66,6 +70,20 @@ def test_an_import_accounts_for_every_row(spark, odd_dir, tmp_path):
     assert report["supplied_rows"] - sum(lost) + report["filled_rows"] == report["num_records"]
 
 
+def test_a_minimal_panel_imports_unless_a_day_conflicts(spark, odd_dir, tmp_path):
+    minimal, source = Inputs(spark, odd_dir).custom_days().drop("daily_revenue"), str(tmp_path / "in")
+    minimal.union(minimal).write.parquet(source)
+    stored = panels.import_custom_panel(spark, source, str(tmp_path))
+    imported = panels.load_examples(spark, stored.path).table()
+    assert_same_rows(imported, run_sql(odd_dir, inputs_sql.CUSTOM_EXAMPLES))
+
+    other = minimal.where(F.expr("product_id = 'hot'") & (F.col("date") == day(40)))
+    other.withColumn("daily_sales", F.col("daily_sales") + 1).write.parquet(source, "append")
+    with pytest.raises(ValueError, match="'hot' has conflicting rows for 2018-02-10"):
+        panels.import_custom_panel(spark, source, str(tmp_path))
+    assert has_panel(spark, stored.path)
+
+
 def test_refreshes_end_at_a_full_rebuild(spark, odd_dir, tmp_path, monkeypatch):
     orders, items, reviews, _ = read_raw_tables(spark, odd_dir)
     early_order, early_review = F.expr("hash(order_id) > 0"), F.expr("review_seq % 2 = 0")
@@ -87,13 +105,48 @@ def test_refreshes_end_at_a_full_rebuild(spark, odd_dir, tmp_path, monkeypatch):
     assert_same_rows(refresh.refresh_panel(*early, folder), rebuilt)
 
 
-def test_a_refresh_writes_only_the_products_that_it_touches(spark, odd_dir, tmp_path):
+def test_a_small_delivery_opens_only_its_own_buckets(spark, odd_dir, tmp_path, monkeypatch):
     orders, items, reviews, _ = read_raw_tables(spark, odd_dir)
     is_late = F.expr("order_id = 'o-edge479'")
-    before = refresh.refresh_panel(orders.where(~is_late), items, reviews, str(tmp_path))
-    after = refresh.refresh_panel(orders.where(is_late), items, reviews.limit(0), str(tmp_path))
-    written = spark.read.parquet(*set(after.inputFiles()) - set(before.inputFiles()))
-    assert tuples(written.groupBy("product_id").count()) == [("sixty days", 60)]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 12}):
+        refresh.refresh_panel(orders.where(~is_late), items, reviews, str(tmp_path))
+    before, opened, scan = set(tmp_path.rglob("part-*")), set(), KeyedTable._scan
+
+    def noted_scan(*arguments):
+        rows = scan(*arguments)
+        opened.update(map(Path, rows.inputFiles()))
+        return rows
+
+    def tables(parts):
+        return sorted(table for table, _ in {path.parts[-4:-2] for path in parts})
+
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "_scan", noted_scan)
+        patch.setattr(KeyedTable, "read", lambda table: None)
+        refresh.refresh_panel(orders.where(is_late), items, reviews.limit(0), str(tmp_path))
+    written = set(tmp_path.rglob("part-*")) - before
+    assert tables(written) == ["lines", "panel", "sales", "selling_days"]
+    assert len(tables(opened)) == len(set(tables(opened))) >= 3
+    stored = read_panel(spark, refresh.refreshed_panel_path(str(tmp_path)))
+    assert_same_rows(stored, run_sql(odd_dir, inputs_sql.SHOP_PANEL))
+
+
+def test_status_changes_end_at_a_full_rebuild_in_any_order(spark, odd_dir, tmp_path, monkeypatch):
+    changes, folder = Inputs(spark, odd_dir).read(schemas.STATUS_CHANGES), str(tmp_path)
+    newer, older = changes.where("change_seq >= 150"), changes.where("change_seq < 200")
+    with pytest.raises(FileNotFoundError, match="no refreshed panel"):
+        refresh.retract_orders(newer, folder)
+    refresh.refresh_panel(*read_raw_tables(spark, odd_dir)[:3], folder)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(refresh, "build_panel", fail)
+        refresh.retract_orders(newer, folder)
+    survivor = read_panel(spark, refresh.refreshed_panel_path(folder))
+    assert_same_rows(survivor, run_sql(odd_dir, inputs_sql.SHOP_PANEL))
+
+    refresh.retract_orders(newer, folder)
+    final = refresh.retract_orders(older, folder)
+    assert_same_rows(final, run_sql(odd_dir, inputs_sql.PANEL_AFTER_STATUS_CHANGES))
+    assert final.where("product_id = 'sixty days'").isEmpty()
 
 
 def test_malformed_samples_are_set_aside(spark, odd_dir, tmp_path):
@@ -109,12 +162,14 @@ def test_sampling_stops_without_a_generator(examples, tmp_path):
         synthesis.generate_synthetic(examples, str(tmp_path), Layout(str(tmp_path)).samples)
 
 
-def test_a_quick_run_trains_and_samples_on_part_of_the_examples(examples, tmp_path):
-    layout = Layout(str(tmp_path))
-    _, run = synthesis.train_generator(examples, layout.root, quick=True)
-    assert run.n_train == pytest.approx(0.2 * examples.timeline.count("train"), abs=32)
-    stored = synthesis.generate_synthetic(examples, layout.generator, layout.samples, 3, quick=True)
-    assert stored.report == {"n_real": 500, "n_synthetic": 1500, "ratio": 3}
+def test_a_quick_experiment_makes_three_draws_for_every_example(spark, examples, tmp_path):
+    folder, n = str(tmp_path), examples.timeline.count("train")
+    compared = study.augmentation_experiment(examples, folder, study.StudySettings(quick=True))
+    assert tuples(compared, "n_train") == [(n,), (2 * n,)]
+    recorded = spark.read.parquet(Layout(folder).table("training_runs"))
+    assert tuples(recorded, "n_train") == [(n,), (n,), (2 * n,)]
+    draws = spark.read.parquet(Layout(folder).samples).groupBy("product_id", "date").count()
+    assert tuples(draws, "count") == [(3,)] * n
 
 
 @pytest.mark.parametrize(
@@ -147,6 +202,58 @@ def test_a_study_reuses_only_a_completely_written_panel(spark, odd_dir, tmp_path
     run()
     with pytest.raises(RuntimeError):
         run(rebuild=True)
+    with pytest.raises(FileNotFoundError, match="shop_reviews"):
+        run(file_names={"reviews": "absent.csv"})
+    run(file_names={"reviews": "absent.csv"}, skip_preprocess=True)
+
+
+def test_the_shop_study_beats_forecasting_zero_and_reports_its_runs(spark, medium_dir):
+    augmented, generator, real = training.study_report(spark, medium_dir).orderBy("role").collect()
+    assert max(augmented.test_rmse, real.test_rmse) <= 0.95 * generator.zero_rmse
+    assert generator.n_train == real.n_train == augmented.n_train / 2
+    assert (generator.test_mae, generator.test_rmse) == (None, None)
+    assert generator.mae_improvement == pytest.approx(100 - 100 * augmented.test_mae / real.test_mae)
+    assert real.num_records == run_sql(medium_dir, inputs_sql.SHOP_PANEL).num_rows
+    for run in (augmented, generator, real):
+        assert run.n_steps == run.n_epochs * np.ceil(run.n_train / 128) and run.best_val_mae > 0
+
+
+def test_each_study_adds_records_that_the_run_reports_accept(spark, odd_dir, tmp_path):
+    settings, folder = study.StudySettings(stopping=Stopping(max_epochs=2), draws=1), str(tmp_path)
+    for _ in range(2):
+        study.run_study(spark, odd_dir, folder, settings)
+    report = reports.report_studies(spark, folder).toPandas()
+    assert report["run_id"].nunique() == 6
+    assert report.groupby("experiment_id")["n_epochs"].sum().tolist() == [5, 5]
+
+    runs, log = Inputs(spark, folder).read(schemas.TRAINING_RUNS), read_metric_log(spark, folder)
+    assert run_logs.best_epochs(log, runs).count() == 10
+    assert run_logs.training_throughput(log, runs).toPandas()["total_steps"].sum() == sum(report["n_steps"])
+    documents = spark.read.json(Layout(folder).reports)
+    filled = "baseline_comparison.augmented_mae > 0 AND dataset_stats.num_records > 0"
+    assert documents.where(filled).count() == 2
+
+
+def test_saved_models_of_either_kind_get_all_six_metrics(spark, odd_dir, tmp_path):
+    layout, source = Layout(str(tmp_path)), Inputs(spark, odd_dir).path(schemas.CUSTOM_PANEL)
+    examples = panels.load_examples(spark, panels.import_custom_panel(spark, source, layout.root).path)
+    synthesis.train_generator(examples, layout.root)
+    forecasting.train_forecaster(examples, layout.root, settings=study.SHOP_FORECASTER)
+    for kind, path in {"generator": layout.generator, "forecaster": layout.forecaster("real_only")}.items():
+        rows = evaluation.evaluate_saved_model(spark, path, layout.panel, ["val"]).detailed().toArrow()
+        predicted, real = matrix(rows, "prediction"), matrix(rows, "target_sales")
+        error = np.abs(predicted - real)
+        expected = {
+            "n_examples": examples.timeline.count("val"),
+            "mae": error.mean(),
+            "mse": np.mean(error**2),
+            "rmse": np.mean(error**2) ** 0.5,
+            "smape": 100 * np.mean(error / ((predicted + real) / 2 + 1e-8)),
+            "mape": 100 * np.mean(error / (real + 1e-8)),
+            "wape": 100 * error.sum() / real.sum(),
+        }
+        assert {name: rows[name][0].as_py() for name in expected} == pytest.approx(expected)
+        assert rows["model_kind"].to_pylist() == [kind] * expected["n_examples"]
 
 
 def test_a_trial_outlives_a_failed_forecaster(spark, odd_dir, tmp_path, monkeypatch, caplog):

@@ -10,6 +10,7 @@ from shelfcast.models import scoring, selection, training_set
 from shelfcast.models.adversarial import AdversarialSettings, Adversaries
 from shelfcast.models.least_absolute import fit_least_absolute
 from shelfcast.models.linear import with_intercept
+from shelfcast.models.matrices import normal_matrix
 from shelfcast.models.network import DenseNetwork
 from shelfcast.models.realism import realism_score
 from shelfcast.models.store import network_from_table, network_to_table
@@ -167,6 +168,20 @@ def test_least_absolute_fit_reaches_the_optimum(spark, kind):
     assert (errors <= 1.005 * lowest + 1e-7).all()
 
 
+def test_fits_that_reach_their_limit_say_so(examples, caplog):
+    with TrainingSet(examples.table("train"), ["sales_history"], examples.spec) as data:
+        fit_least_absolute(data, max_passes=1)
+    label = F.expr("IF(target_sales[0] > 0, 'real', 'synthetic')")
+    realism_score(with_origin(examples.table("val"), None).withColumn("origin", label), max_iterations=1)
+    assert "not settled after 1" in caplog.text and "not converged after 1" in caplog.text
+
+
+def test_each_stream_gives_its_own_standard_normal_values():
+    noise = normal_matrix(np.arange(-5000, 5000), 35)
+    assert np.abs(np.cov(noise.T) - np.eye(35)).max() < 0.06 and abs(noise.mean()) < 0.01
+    assert np.array_equal(normal_matrix(np.array([7]), 14), noise[5007:5008, :14])
+
+
 def test_stored_coefficients_have_the_train_error_that_they_report(spark, medium_dir, held):
     rows = training.fit_least_absolute_forecaster(spark, medium_dir).orderBy("step").toArrow()
     x, y = held["train"]

@@ -11,10 +11,18 @@ from shelfcast.operators import panel, ranking, sales
 from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.plans import errors, examples, runs, scoring, synthetic
 from shelfcast.plans.inputs import Inputs
-from shelfcast.runtime import materialize, shared_folder
+from shelfcast.runtime import materialize, shared_folder, task_count
+from shelfcast.settings import CATEGORY
+from shelfcast.sources.metric_logs import read_metric_log
 from tests.frames import session_settings, tuples
 
 JIT_LIMIT_BYTES = 8000
+LIKE_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.shuffle.partitions": 32,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+}
 
 
 def plan_of(rows) -> str:
@@ -78,19 +86,46 @@ def test_an_order_with_a_third_of_all_items_is_split_over_tasks(spark):
     items = spark.range(30_000).selectExpr(
         "string(IF(id < 20000, id, 7)) AS order_id", "sin(id) AS price"
     )
-    like_a_cluster = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.shuffle.partitions": 32,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-    }
-    with session_settings(spark, like_a_cluster):
+    with session_settings(spark, LIKE_A_CLUSTER):
         units = sales.delivered_items(orders, items, reviews)
         total = units.agg(F.count("review_score"), F.sum("price"))
         assert total.collect()[0][0] == 30_000
         assert "skew=true" in plan_of(total)
 
 
+def test_a_product_with_a_third_of_all_units_is_split_over_tasks(spark):
+    products = spark.range(20_000).selectExpr("string(id) AS product_id", f"hex(id) AS {CATEGORY}")
+    units = spark.range(30_000).selectExpr("string(IF(id < 20000, id, 7)) AS product_id", "sin(id) AS price")
+    with session_settings(spark, LIKE_A_CLUSTER):
+        total = sales.join_products(units, products).agg(F.count(CATEGORY), F.sum("price"))
+        assert total.collect()[0][0] == 30_000
+        assert "skew=true" in plan_of(total)
+
+
+def test_one_very_large_log_file_is_split_over_tasks(spark, tmp_path):
+    lines = (f"{step},{step / 7}" for step in range(30_000))
+    (tmp_path / "large.csv").write_text("\n".join(["step,g_loss", *lines]))
+    (tmp_path / "small.csv").write_text("g_loss,step\n1,1\n")
+    with session_settings(spark, {**LIKE_A_CLUSTER, "spark.sql.files.maxPartitionBytes": "100k"}):
+        total = read_metric_log(spark, str(tmp_path)).agg(F.count("g_loss"))
+        assert total.collect()[0][0] == 30_001
+        assert "skew=true" in plan_of(total)
+
+
+def test_units_are_totalled_before_any_shuffle_by_product(spark, small_dir):
+    with session_settings(spark, LIKE_A_CLUSTER):
+        plan = plan_of(Inputs(spark, small_dir).shop_days(CATEGORY))
+    above_units = plan[: plan.index("order_id")]
+    first_shuffle = above_units.rindex("Exchange hashpartitioning(product_id")
+    assert "partial_sum" in above_units[first_shuffle:].split("\n")[1]
+
+
+def test_the_task_count_is_the_setting_in_effect_even_if_unset(spark):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    assert task_count(session) == 200
+
+
 def test_a_hot_group_of_copies_is_ranked_in_many_blocks(spark):
     rows = spark.range(0, 9000, numPartitions=12).selectExpr(
         "IF(id % 3 > 0, 'hot', nullif(string(id % 4), '0')) AS name",

@@ -11,10 +11,11 @@ from shelfcast.functions.numeric import without_nan
 from shelfcast.operators.profiles import column_profile
 from shelfcast.operators.run_logs import metric_curves
 from shelfcast.plans.inputs import Inputs
+from shelfcast.runtime import materialize, staged
 from shelfcast.settings import WindowSpec
 from shelfcast.sources import files, schemas
 from shelfcast.sources.headed_csv import read_csv, write_csv
-from shelfcast.sources.keyed_table import KeyedTable
+from shelfcast.sources.keyed_table import VERSIONS_KEPT, KeyedTable
 from shelfcast.sources.metric_logs import read_metric_log
 from shelfcast.sources.panels import read_examples, read_panel, write_examples
 from shelfcast.sources.parquet import write_parquet
@@ -35,18 +36,30 @@ def test_exports_survive_csv(spark, odd_dir, tmp_path, table):
     assert_same_rows(read_csv(spark, str(tmp_path / "export"), table), expected)
 
 
-@pytest.mark.parametrize("has_line_breaks", [True, False])
-def test_a_large_export_is_split_only_where_that_is_safe(spark, tmp_path, has_line_breaks):
-    texts = [text for text in AWKWARD_TEXTS if has_line_breaks or "\n" not in text]
+@pytest.mark.parametrize("line_breaks", [None, False])
+def test_free_text_is_split_only_if_it_is_said_to_have_no_line_breaks(spark, tmp_path, line_breaks):
+    texts = [text for text in AWKWARD_TEXTS if line_breaks is None or "\n" not in text]
     columns = "product_id product_category_name"
     rows = table_frame(spark, schemas.PRODUCTS, columns, zip(texts, reversed(texts)))
     write_csv(rows.coalesce(1), str(tmp_path / "with space"))
-    read = read_csv(spark, str(tmp_path / "with space"), schemas.PRODUCTS, split_above_bytes=1)
+    read = read_csv(spark, str(tmp_path / "with space"), schemas.PRODUCTS, line_breaks)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 20_000}):
-        assert (read.rdd.getNumPartitions() == 1) == has_line_breaks
+        assert (read.rdd.getNumPartitions() == 1) == (line_breaks is None)
         assert_same_rows(read, rows)
 
 
+def test_an_export_without_free_text_is_split_unscanned_at_any_size(spark, tmp_path):
+    (tmp_path / "items.csv").write_bytes(b"order_id,price,product_id\n" + b"o,1,toy\r\no,1,toy\n" * 50)
+    tracker = spark.sparkContext.statusTracker()
+    earlier_jobs = set(tracker.getJobIdsForGroup())
+    read = read_csv(spark, str(tmp_path / "items.csv"), schemas.ITEMS)
+    assert set(tracker.getJobIdsForGroup()) <= earlier_jobs
+    for split_bytes in (100, 1 << 20):
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            assert tuples(read, "product_id") == [("toy",)] * 100
+            assert (read.select("price").rdd.getNumPartitions() > 1) == (split_bytes == 100)
+
+
 def test_columns_are_matched_by_name_in_a_foreign_export(spark, tmp_path):
     text = (
         '\N{ZERO WIDTH NO-BREAK SPACE}'
@@ -134,10 +147,11 @@ def test_samples_without_ids_get_distinct_ones(spark, odd_dir, tmp_path):
     assert read.select("sample_id").distinct().count() == stored.examples().count()
 
 
-def test_a_written_sample_file_remembers_which_rows_are_usable(spark, odd_dir, tmp_path):
+def test_samples_are_validated_whatever_their_file_claims(spark, odd_dir, tmp_path):
     stored, path = Inputs(spark, odd_dir).samples(), str(tmp_path / "samples.parquet")
-    write_synthetic(stored.rows, path)
+    write_synthetic(stored.rows.withColumn("usable_for_30_7", F.lit(True)), path)
     assert_same_rows(read_synthetic(spark, path).examples(), stored.examples())
+    assert read_synthetic(spark, path).malformed().count() == stored.malformed().count() > 0
     assert read_synthetic(spark, path, WindowSpec(history_window=14)).examples().isEmpty()
 
 
@@ -163,15 +177,23 @@ def test_a_folder_that_is_not_named_as_a_table_is_never_overwritten(spark, tmp_p
     assert (tmp_path / "notes.txt").exists()
 
 
-def test_upserts_replace_by_key_across_compactions(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "run [1]"), ["key"], max_versions=2)
+def test_fifty_upserts_replace_by_key_in_bounded_storage(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "run [1]"), ["key"])
     expected = {}
-    for value in range(5):
-        changes = {"shared": value, f"own {value}": value}
+    for value in range(50):
+        changes = {"shared": value, f"own {value % 7}": value}
         table.upsert(frame(spark, "key string, value int", changes.items()))
         expected.update(changes)
-        assert tuples(table.read()) == sorted(expected.items())
-    assert len({path.split("/version=")[1][0] for path in table.read().inputFiles()}) <= 2
+    assert tuples(table.read()) == sorted(expected.items())
+    assert spark.read.parquet(files.literal(table.path)).count() <= VERSIONS_KEPT * len(expected)
+
+
+def test_an_emptied_bucket_shows_none_of_its_older_versions(spark, tmp_path):
+    table, rows = KeyedTable(spark, str(tmp_path / "table"), ["id"]), spark.range(20)
+    for _ in range(VERSIONS_KEPT):
+        table.upsert(rows)
+    table.upsert(rows.where("id = 3"), replacing=rows)
+    assert tuples(table.read()) == tuples(table.matching(rows)) == [(3,)]
 
 
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
@@ -179,17 +201,17 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     table.upsert(spark.range(3).selectExpr("id", "'old' AS value"))
     before = table.read()
     with pytest.raises(Exception, match="stopped"):
-        table.upsert(spark.range(9).selectExpr("id", "string(assert_true(id < 8, 'stopped'))"))
+        failing = "string(assert_true(id < 8, 'stopped')) AS value"
+        table.upsert(spark.range(9).selectExpr("id", failing))
     assert_same_rows(table.read(), before)
     table.upsert(spark.range(1).selectExpr("id", "'new' AS value"))
     assert tuples(table.read()) == [(0, "new"), (1, "old"), (2, "old")]
     assert tuples(before, "value") == [("old",)] * 3
 
 
-def test_only_own_files_are_removed(spark, tmp_path):
-    (tmp_path / "found.json").write_text("earlier")
-    own = files.OwnFiles(spark)
-    for name in ("found.json", "kept.json", "dropped.json"):
-        own.write(str(tmp_path / name), "now")
-    own.keep_only({str(tmp_path / "kept.json")})
-    assert sorted(path.name for path in tmp_path.glob("*.json")) == ["found.json", "kept.json"]
+def test_a_staged_table_takes_only_itself_away(spark):
+    lasting = materialize(spark.range(3), "rows")
+    with staged(lasting, "rows") as brief:
+        assert brief.count() == 3
+        folder = brief.inputFiles()[0].rpartition("/rows/")[0]
+    assert not files.exists(spark, folder) and lasting.count() == 3

@@ -25,9 +25,10 @@ def replay(spark, inputs, tmp_path, monkeypatch):
     """Deliver a table in three parts. The second is stopped after a write and before its commit."""
     upsert = KeyedTable.upsert
 
-    def upsert_then_stop(self, rows):
-        upsert(self, rows)
-        raise InterruptedError("stopped before the commit")
+    def upsert_then_stop(self, *rows, **options):
+        upsert(self, *rows, **options)
+        if self.path.startswith(str(tmp_path)):
+            raise InterruptedError("stopped before the commit")
 
     def run(table, track, *fixed):
         rows, arrivals = inputs.read(table), str(tmp_path / "arrivals")
@@ -71,6 +72,16 @@ def test_forecast_metrics_count_each_output_once(replay, inputs):
     assert table.selectExpr("sum(n_examples + n_rejected)").first()[0] == once.count()
 
 
+def test_a_mass_of_redelivered_outputs_is_thinned_before_the_shuffle(spark, inputs, tmp_path):
+    one, arrivals = inputs.read(schemas.MODEL_OUTPUTS).limit(1), str(tmp_path / "arrivals")
+    one.withColumn("copy", F.expr("explode(sequence(1, 50000))")).write.parquet(arrivals)
+    outputs = file_stream(spark, arrivals, schemas.MODEL_OUTPUTS)
+    live = runs.track_forecast_metrics(outputs, str(tmp_path / "output"))
+    assert live.wait().selectExpr("n_examples + n_rejected").first()[0] == 1
+    operators = live.query.recentProgress[0].stateOperators
+    assert 0 < sum(state.customMetrics.get("numDroppedDuplicateRows", 0) for state in operators) < 50
+
+
 def test_run_status(spark, replay, inputs, tmp_path):
     table = replay(schemas.METRIC_LOG, runs.track_run_status)
     assert_same_rows(table, run_status(inputs.read(schemas.METRIC_LOG)))

@@ -1,22 +1,25 @@
 """Forecasters and generators: accuracy on held-out examples, checkpoints and restarts."""
 
+import json
+import re
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.models.adversarial import AdversarialSettings
 from shelfcast.models.epochs import Stopping, TrainingRun
-from shelfcast.models.forecaster import Forecaster, ForecasterSettings, fit_forecaster
+from shelfcast.models.forecaster import fit_forecaster
 from shelfcast.models.generator import Generator, fit_generator
 from shelfcast.models.scoring import score_with_critic
+from shelfcast.models.store import load_document
 from shelfcast.plans import training
 from shelfcast.runtime import map_concurrently
 from shelfcast.settings import CONDITION_ARRAYS, DAY_KEYS
 from shelfcast.sources.metric_logs import read_metric_log
 from tests.compare import assert_same_rows, matrix
-from tests.frames import tuples
-
-NETWORK = ForecasterSettings(method="network", hidden_dim=8)
+from tests.frames import session_settings, tuples
 
 
 @pytest.fixture(scope="module")
@@ -102,30 +105,35 @@ def test_early_stopping_ends_ten_epochs_after_the_best(fitted, examples):
     assert epochs["val_mae"][best] < 0.9 * np.abs(naive_errors).mean()
 
 
-def test_an_interrupted_fit_resumes_to_the_same_model(spark, examples, tmp_path, monkeypatch):
-    def fit(name, rows=examples.table()):
-        return fit_forecaster(rows, str(tmp_path / name), settings=NETWORK, stopping=Stopping(7))
-
-    straight, run = fit("straight")
-    kept = {int(path.stem[-5:]) for path in tmp_path.glob("straight/runs/*/checkpoints/*.json")}
-    assert kept == {*run.best_epochs[:3], 6}
-
-    log = TrainingRun.log
+@pytest.mark.parametrize(
+    "fit_model",
+    [fit_forecaster, partial(fit_generator, adversarial=AdversarialSettings(n_critic=1))],
+    ids=["forecaster", "generator"],
+)
+def test_a_twice_interrupted_fit_ends_like_any_other(spark, examples, tmp_path, monkeypatch, fit_model):
+    def fit(name):
+        return fit_model(examples.table(), str(tmp_path / name), stopping=Stopping(8))
 
-    def log_then_stop(self, metrics, epoch):
+    def log_then_stop(self, metrics, epoch, log=TrainingRun.log):
         log(self, metrics, epoch)
-        if epoch == 3:
+        if epoch == fatal_epoch:
             raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(TrainingRun, "log", log_then_stop)
-        fit("stopped")
-    assert Forecaster.load(spark, str(tmp_path / "stopped")).document["epoch"] == 2
-
-    resumed, _ = fit("stopped", examples.table().repartition(3))
-    assert resumed.document == straight.document
-    logged = read_metric_log(spark, str(tmp_path / "stopped"))
-    assert tuples(logged, "epoch", "run_id") == [(epoch, run.run_id) for epoch in range(7)]
+    straight, run = fit("straight")
+    for fatal_epoch in (3, 6):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(TrainingRun, "log", log_then_stop)
+            fit("stopped")
+        newest = load_document(spark, str(tmp_path / "stopped"), straight.document["kind"])
+        assert newest["epoch"] == fatal_epoch - 1
+
+    assert fit("stopped")[0].document == straight.document
+    for name in ("straight", "stopped"):
+        saved = [json.loads(p.read_text()) for p in tmp_path.glob(f"{name}/runs/*/checkpoints/*.json")]
+        assert sorted(document["epoch"] for document in saved) == sorted([*run.best_epochs[:3], 7])
+    logged, steps = read_metric_log(spark, str(tmp_path / "stopped")), -(-run.n_train // 128)
+    expected = [(None, 0), *((epoch, (epoch + 1) * steps) for epoch in range(8))]
+    assert tuples(logged, "epoch", "step", "run_id") == [(*line, run.run_id) for line in expected]
 
 
 def test_changed_data_starts_a_new_run_in_the_same_folder(examples, tmp_path):
@@ -172,6 +180,20 @@ def test_draws_depend_neither_on_row_order_nor_on_held_out_targets(examples, tmp
     assert_same_rows(*draws)
 
 
+def test_draws_reach_the_real_range_on_any_scale(examples, tmp_path):
+    def scaled(factor):
+        arrays = ("sales_history", "target_sales")
+        return examples.table().withColumns({a: F.transform(a, lambda x: x * factor) for a in arrays})
+
+    generator, _ = fit_generator(scaled(10), str(tmp_path))
+    drawn = generator.draw(scaled(10), draws=2)
+    assert_resembles_real(drawn.toArrow(), "generated")
+    assert matrix(drawn.toArrow(), "generated").max() >= 9.9
+    assert matrix(generator.draw(scaled(100)).toArrow(), "generated").max() > 20
+    plan = drawn._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Generate explode.*\[draw#", plan).start() < plan.index("ArrowEvalPython")
+
+
 def test_adversarial_training_learns_real_sales(spark, examples, tmp_path):
     _, run = fit_generator(examples.table(), str(tmp_path), adversarial=AdversarialSettings())
     generator = Generator.load(spark, str(tmp_path))
@@ -184,13 +206,18 @@ def test_adversarial_training_learns_real_sales(spark, examples, tmp_path):
     assert log.dropna(subset=["g_loss", "val_real_score", "val_mae"]).count() == 10
 
 
-def test_adversarial_training_can_be_extended_from_its_checkpoint(examples, tmp_path):
-    def fit(name, max_epochs):
-        settings = {"adversarial": AdversarialSettings(), "stopping": Stopping(max_epochs)}
-        return fit_generator(examples.table(), str(tmp_path / name), **settings)[0].document
+def test_adversarial_training_can_be_extended_under_other_session_settings(spark, examples, tmp_path):
+    def fit(name, max_epochs, rows=examples.table()):
+        settings = {"adversarial": AdversarialSettings(rows_per_shard=1000), "stopping": Stopping(max_epochs)}
+        return fit_generator(rows, str(tmp_path / name), **settings)[0].document
 
     fit("extended", 1)
-    assert fit("extended", 3) == fit("straight", 3)
+    other = {"spark.sql.execution.arrow.maxRecordsPerBatch": 100, "spark.sql.shuffle.partitions": 5}
+    with session_settings(spark, other):
+        extended = fit("extended", 3, examples.table().repartition(7))
+    assert extended == fit("straight", 3)
+    assert extended["epoch"] > 0 and extended["settings"]["rows_per_shard"] == 1000
+    assert len(list(tmp_path.glob("extended/runs/*"))) == 1
 
 
 def test_the_ratio_sweep_uses_the_counts_that_it_reports(fitted, examples):
