@@ -116,10 +116,6 @@ class HyperMinHash:
         n_accidents = self.n_registers * cell * balance * (1 - np.exp(-load) * (1 + load))
         return (n_equal - n_accidents) / (n_filled - n_accidents)
 
-    def first_common_band(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The first band in which each pair of sketches agrees."""
-        return (left == right).reshape(-1, self.n_bands, self.band_size).all(axis=2).argmax(axis=1)
-
 
 def _distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)

@@ -1,10 +1,12 @@
 """Near-duplicate groups from banded HyperMinHash sketches.
 
 1. Texts with equal shingle sets become one node, however many they are.
-2. Nodes that agree in a band of registers share a bucket. Each is compared with the bucket's first
-   node only, which joins a mass of near copies with work in proportion to its size.
-3. Where a bucket still holds several components, these are compared with each other in tiles of
-   bounded size. No bucket is capped, and no pair within a component is looked at.
+2. Nodes that agree in a band of registers share a bucket. Each is compared with the bucket's most
+   central node only, which joins a mass of near copies with work in proportion to its size.
+3. A bucket that then still holds many components, as a common passage causes, is split by its
+   nodes' rarest shingles. This prefix filter (Xiao et al., 2008) separates no similar pair.
+4. The components within a bucket are compared with each other in tiles of bounded size. No bucket
+   is capped, and no pair within a component is looked at.
 
 A pair is first screened by its sizes and its estimated similarity, and is a link only once the
 full sets confirm it.
@@ -17,10 +19,10 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import binary_array, flat_bytes, sliced_udf, slices
+from shelfcast.llm.batches import binary_array, flat_bytes, offsets_of, sliced_udf, slices
 from shelfcast.llm.components import component_roots, with_root
 from shelfcast.llm.frames import attach, row_key
 from shelfcast.llm.hyperminhash import HyperMinHash, shingle_sets
@@ -30,6 +32,8 @@ from shelfcast.runtime import materialize, spread
 
 # Shingles of the pairs that are confirmed together.
 _CELL_SHINGLES = 4_000_000
+# A bucket is split if more nodes than this lie outside its largest component.
+_FEW_STRAYS = 8
 
 
 def near_duplicate_groups(
@@ -45,7 +49,8 @@ def near_duplicate_groups(
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be at least 1, and threshold above 0 and at most 1")
-    matcher = _Matcher(shingle_words, Fraction(str(threshold)), HyperMinHash.for_threshold(threshold))
+    exact_threshold = Fraction(threshold).limit_denominator()
+    matcher = _Matcher(shingle_words, exact_threshold, HyperMinHash.for_threshold(threshold))
     keyed = docs.select(row_key("text").alias("row_key"), "doc_id", "text")
     sketched = keyed.select("row_key", "doc_id", matcher.sketch_of("text").alias("sketch"))
     sketches = materialize(sketched.select("row_key", "doc_id", "sketch.*"), "sketches")
@@ -55,16 +60,18 @@ def near_duplicate_groups(
     nodes = nodes.agg(F.min(rank).alias("best"), F.first("registers").alias("registers"))
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
-    members = materialize(_bucket_members(nodes, matcher.sketch), "buckets")
+    members = _bucket_members(nodes, matcher.sketch)
     rivals = attach(nodes, materialize(members.select("node").distinct(), "rivals"), "node")
     rivals = materialize(rivals.select("node", "best.row_key", "size", "registers"), "rivals")
     texts = attach(keyed, rivals.select("row_key", "node"), "row_key").select("node", "text")
     texts = materialize(texts.dropDuplicates(["node"]), "texts")
 
     stars = component_roots(matcher.confirm(matcher.pivot_pairs(members, rivals), texts))
-    unsettled = with_root(members.where("node != pivot"), stars, "node", "component")
-    tiles = _tiles(materialize(unsettled, "buckets"), rivals, tile_side)
-    bridges = matcher.confirm(matcher.tile_pairs(tiles), texts)
+    mixed = _mixed(with_root(members.where("node != pivot"), stars, "node", "component"))
+    is_crowded = F.col("n_strays") > _FEW_STRAYS
+    split = _mixed(matcher.by_rare_shingles(mixed.where(is_crowded), texts))
+    buckets = split.unionByName(mixed.where(~is_crowded), allowMissingColumns=True)
+    bridges = matcher.confirm(matcher.tile_pairs(_tiles(buckets, rivals, tile_side)), texts)
     roots = component_roots(bridges.union(stars))
 
     labelled = with_root(nodes.select("node", "fingerprint", "best"), roots, "node", "component")
@@ -96,43 +103,52 @@ def drop_near_duplicates(
 
 
 def _bucket_members(nodes: DataFrame, sketch: HyperMinHash) -> DataFrame:
-    """The nodes of every bucket that has several, each with the bucket's first as ``pivot``."""
+    """The nodes of every bucket that has several, each with the bucket's ``pivot``.
+
+    That is the node with the most company over all its buckets: the original of near copies, or
+    the text that is little more than a shared passage.
+    """
     width = 2 * sketch.band_size
     bands = nodes.select("*", F.explode(F.lit(list(range(sketch.n_bands)))).alias("band"))
     bucket = F.xxhash64("band", F.substring("registers", F.col("band") * width + 1, width))
-    bands = bands.select("node", "band", bucket.alias("bucket"))
-    sizes = bands.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
-    return attach(bands, materialize(sizes.where("n > 1").drop("n"), "pivots"), "bucket")
+    bands = bands.select("node", bucket.alias("bucket"))
+    sizes = materialize(bands.groupBy("bucket").count().where("count > 1"), "buckets")
+    company = F.sum("count").over(Window.partitionBy("node")).alias("company")
+    members = materialize(attach(bands, sizes, "bucket").select(*bands.columns, company), "members")
+    pivots = members.groupBy("bucket").agg(F.expr("max(struct(company, node)).node AS pivot"))
+    return materialize(lookup(members.drop("company"), pivots, "bucket"), "members")
 
 
-def _tiles(members: DataFrame, rivals: DataFrame, side: int) -> DataFrame:
-    """Cut each bucket with several components into blocks, and list the nodes of two at a time.
-
-    The largest component gets blocks of its own, numbered below 0, which never meet each other.
-    """
+def _mixed(members: DataFrame) -> DataFrame:
+    """The members of buckets with several components, of which the largest is the ``main`` one."""
+    members = materialize(members, "members")
     layout = (
         members.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("n"))
-        .where("main.count < n")
-        .selectExpr(
-            "bucket",
-            "main.component AS main",
-            f"ceil(main.count / {side}) AS n_main",
-            f"ceil((n - main.count) / {side}) AS n_rest",
-        )
+        .agg(F.max(F.struct("count", "component")).alias("top"), F.sum("count").alias("n"))
+        .where("top.count < n")
+        .selectExpr("bucket", "top.component AS main", "top.count AS n_main", "n - n_main AS n_strays")
     )
+    return attach(members, materialize(layout, "layout"), "bucket")
+
+
+def _tiles(mixed: DataFrame, rivals: DataFrame, side: int) -> DataFrame:
+    """Cut each bucket into blocks, and list the nodes of two blocks at a time.
+
+    The main component gets blocks of its own, numbered below 0, which never meet each other.
+    """
+    n_below, n_above = (F.ceil(F.col(count) / side) for count in ("n_main", "n_strays"))
     lot, in_main = F.xxhash64("node"), F.col("component") == F.col("main")
-    block = F.when(in_main, -1 - F.pmod(lot, "n_main")).otherwise(F.pmod(lot, "n_rest"))
-    partners = F.sequence(F.when(in_main, 0).otherwise(-F.col("n_main")), F.col("n_rest") - 1)
+    block = F.when(in_main, -1 - F.pmod(lot, n_below)).otherwise(F.pmod(lot, n_above))
+    partners = F.sequence(F.when(in_main, 0).otherwise(-n_below), n_above - 1)
     dealt = (
-        lookup(lookup(members, layout, "bucket"), rivals, "node")
+        lookup(mixed, rivals, "node")
         .withColumns({"block": block, "partner": F.explode(partners)})
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     )
-    tile = ["bucket", "band", "low", "high"]
-    node = F.struct("node", "component", "block", "size", "registers")
+    tile, reach = ["bucket", "low", "high"], F.coalesce("reach", "size").alias("reach")
+    node = F.struct("node", "component", "block", "size", reach, "registers")
     return spread(dealt, *tile).groupBy(*tile).agg(F.collect_list(node).alias("nodes"))
 
 
@@ -177,28 +193,58 @@ class _Matcher:
         pairs = pairs.withColumn("size", F.col("left_size") + F.col("right_size"))
         return pairs.mapInArrow(screen, "left long, right long, size long")
 
+    def by_rare_shingles(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """Deal nodes into one new bucket per shingle that could be the rarest of a linked pair.
+
+        A node's ``reach`` there counts its shingles that are no rarer, and so bounds its overlap.
+        A node that falls short even with the bucket's best partner is left out.
+        """
+
+        def hashes(part: pa.Array) -> pa.Array:
+            sets = shingle_sets(part, self.shingle_words)
+            offsets = offsets_of([len(members) for members in sets])
+            return pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))
+
+        chosen = materialize(members.select("node", "component").distinct(), "crowd")
+        listed = attach(texts, chosen, "node").withColumn("all", sliced_udf(hashes, "array<long>")("text"))
+        shingles = listed.selectExpr("node", "component", "size(all) AS size", "explode(all) AS bucket")
+        counts = shingles.groupBy("bucket").count().where("count > 1")
+        commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
+
+        # An overlap links two sets if (above + below) * overlap >= above * (size + other size).
+        above, below = self.threshold.as_integer_ratio()
+        need = F.col("size").cast("long") * above
+        slack = F.col("reach") * (above + below) - need
+        prefixes = (
+            lookup(shingles, counts, "bucket")
+            .withColumn("reach", F.row_number().over(commonest_first).cast("long"))
+            .where(F.col("reach") * below >= need)
+        )
+        prefixes = materialize(prefixes, "prefixes")
+        best = prefixes.groupBy("bucket").agg(F.min(need).alias("need"), F.max(slack).alias("slack"))
+        viable = lookup(prefixes, best, "bucket").where((slack >= F.col("need")) & (F.col("slack") >= need))
+        return viable.select("bucket", "node", "component", "reach")
+
     def tile_pairs(self, tiles: DataFrame) -> DataFrame:
-        """The promising pairs between components, each from the first band that it shares."""
+        """The promising pairs between the components in each tile."""
 
-        def screen(nodes: pa.StructArray, band: int, low: int, high: int) -> np.ndarray:
-            node, component, block, size = (nodes.field(at).to_numpy() for at in range(4))
-            ordered = block[:, None] < block if low < high else node[:, None] > node
-            sized = self._sizes_allow(size[:, None], size)
-            left, right = np.nonzero(ordered & sized & (component[:, None] != component))
+        def screen(nodes: pa.StructArray, has_two_blocks: bool) -> np.ndarray:
+            node, component, block, size, reach = (nodes.field(at).to_numpy() for at in range(5))
+            ordered = block[:, None] < block if has_two_blocks else node[:, None] > node
+            possible = self._links(np.minimum(reach[:, None], reach), size[:, None] + size)
+            left, right = np.nonzero(ordered & possible & (component[:, None] != component))
             registers = self._registers(nodes.field("registers"))
-            ends = registers[left], registers[right]
-            keep = self._promising(*ends, size[left], size[right])
-            keep[keep] = self.sketch.first_common_band(ends[0][keep], ends[1][keep]) == band
+            keep = self._promising(registers[left], registers[right], size[left], size[right])
             return np.stack([node[left], node[right], size[left] + size[right]])[:, keep]
 
         def screen_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                places = batch.select(["band", "low", "high"]).to_pylist()
-                for nodes, place in zip(batch["nodes"], places):
-                    if (found := screen(nodes.values, **place)).size:
+                for nodes, has_two_blocks in zip(batch["nodes"], batch["has_two_blocks"]):
+                    if (found := screen(nodes.values, has_two_blocks.as_py())).size:
                         yield pa.record_batch(list(found), ["left", "right", "size"])
 
-        return tiles.mapInArrow(screen_all, "left long, right long, size long")
+        tiles = tiles.selectExpr("nodes", "low < high AS has_two_blocks")
+        return tiles.mapInArrow(screen_all, "left long, right long, size long").distinct()
 
     def confirm(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
         """The pairs whose full sets are similar enough.
@@ -229,17 +275,17 @@ class _Matcher:
     def _registers(self, packed: pa.Array) -> np.ndarray:
         return flat_bytes(packed)[0].view(np.uint16).reshape(-1, self.sketch.n_registers)
 
-    def _sizes_allow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return np.minimum(left, right) + 1 > float(self.threshold) * np.maximum(left, right)
+    def _links(self, overlap: np.ndarray | int, joint_size: np.ndarray | int) -> np.ndarray | bool:
+        above, below = self.threshold.as_integer_ratio()
+        return below * overlap >= above * (joint_size - overlap)
 
     def _promising(
         self, left: np.ndarray, right: np.ndarray, left_size: np.ndarray, right_size: np.ndarray
     ) -> np.ndarray:
         estimate = self.sketch.similarity(left, right, left_size, right_size)
         likely = estimate >= self.sketch.lowest_estimate(float(self.threshold))
-        return likely & self._sizes_allow(left_size, right_size)
+        return likely & self._links(np.minimum(left_size, right_size), left_size + right_size)
 
     def _linked(self, left: np.ndarray, right: np.ndarray) -> bool:
-        common = len(np.intersect1d(left, right, assume_unique=True))
-        union = len(left) + len(right) - common
-        return common * self.threshold.denominator >= union * self.threshold.numerator
+        overlap = len(np.intersect1d(left, right, assume_unique=True))
+        return self._links(overlap, len(left) + len(right))
