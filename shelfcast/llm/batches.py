@@ -14,7 +14,7 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 def bounded_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
-    """Cut items into consecutive ranges of at most ``limit`` in size; a larger item stands alone."""
+    """Cut items into ranges of at most ``limit`` in size; a larger item stands alone."""
     ends = offsets_of(sizes)
     start = 0
     while start < len(sizes):

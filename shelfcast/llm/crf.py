@@ -96,7 +96,8 @@ class ChainCrf:
             levels.append(steps)
             n_pairs = steps.shape[2] // 2
             left, right = (steps[:, :, at : 2 * n_pairs : 2].copy() for at in (0, 1))
-            joined = reduce(np.maximum, (left[:, via, None] + right[via] for via in range(len(left))))
+            routes = (left[:, via, None] + right[via] for via in range(len(right)))
+            joined = reduce(np.maximum, routes)
             steps = np.concatenate([joined - joined[0, 0], steps[:, :, 2 * n_pairs :]], axis=2)
 
         tags = steps[0].argmax(axis=0)

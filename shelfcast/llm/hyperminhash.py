@@ -69,7 +69,8 @@ class HyperMinHash:
 
     def lowest_estimate(self, similarity: float) -> float:
         """Five standard errors below a similarity."""
-        return similarity - 5 * math.sqrt(max(similarity * (1 - similarity), 0.01) / self.n_registers)
+        variance = max(similarity * (1 - similarity), 0.01) / self.n_registers
+        return similarity - 5 * math.sqrt(variance)
 
     def registers(self, sets: list[np.ndarray]) -> np.ndarray:
         """Per set and bucket, the leading zeros and the next bits of the bucket's smallest hash.

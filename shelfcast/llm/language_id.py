@@ -64,7 +64,7 @@ def fit_language_model(
     or without a letter are ignored, and repeated rows count once. Each teaches its whole text and
     one excerpt of a few words, as ``2 ** hash_bits`` features.
     """
-    usable = labelled.select("lang", "text").where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    usable = labelled.select("lang", "text").dropna().where(F.col("text").rlike(_LETTER.pattern))
     counts = dict(usable.groupBy("lang").count().limit(max_rows + 1).collect())
     if len(counts) > max_rows:
         raise ValueError("max_rows must allow one row per language")
@@ -163,13 +163,14 @@ def _excerpt(text: str) -> str:
 def _fit_logistic(features: np.ndarray, signs: np.ndarray, n_steps: int) -> tuple:
     """One logistic regression per column of ``signs``, by accelerated gradient descent."""
     centre = features.mean(axis=0)
-    # The rows have length 1, so their total variance follows from the mean and bounds the curvature.
+    # The total variance bounds the curvature, and for rows of length 1 it follows from the mean.
     rate = 4 / max(1 - centre @ centre, 1e-3)
     weights = ahead = np.zeros((len(centre) + 1, signs.shape[1]), np.float32)
     for step in range(n_steps):
         margins = features @ ahead[1:] + ahead[0] - centre @ ahead[1:]
         pull = (signs - np.tanh(margins / 2)) / (2 * len(signs))
         total = pull.sum(axis=0)
-        moved = ahead + np.vstack([2 * total, rate * ((pull.T @ features).T - np.outer(centre, total))])
+        slope = (pull.T @ features).T - np.outer(centre, total)
+        moved = ahead + np.vstack([2 * total, rate * slope])
         weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
     return weights[1:], weights[0] - centre @ weights[1:]

@@ -15,6 +15,7 @@ full sets confirm it.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -128,7 +129,8 @@ def _mixed(members: DataFrame) -> DataFrame:
         .groupBy("bucket")
         .agg(F.max(F.struct("count", "component")).alias("top"), F.sum("count").alias("n"))
         .where("top.count < n")
-        .selectExpr("bucket", "top.component AS main", "top.count AS n_main", "n - n_main AS n_strays")
+        .selectExpr("bucket", "top.component", "top.count", "n - top.count")
+        .toDF("bucket", "main", "n_main", "n_strays")
     )
     return attach(members, materialize(layout, "layout"), "bucket")
 
@@ -166,10 +168,11 @@ class _Matcher:
         def build(texts: pa.Array) -> pa.Array:
             sets = shingle_sets(texts, self.shingle_words)
             registers = self.sketch.registers(sets)
+            offsets = np.arange(len(sets) + 1) * registers[0].nbytes
             fields = {
                 "size": pa.array(map(len, sets), pa.int64()),
                 "fingerprint": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
-                "registers": binary_array(registers, np.arange(len(sets) + 1) * registers[0].nbytes),
+                "registers": binary_array(registers, offsets),
             }
             return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
@@ -186,7 +189,8 @@ class _Matcher:
                 )
                 yield pairs.select(["left", "right", "size"]).filter(promising)
 
-        pairs = members.where("node != pivot").selectExpr("node AS left", "pivot AS right").distinct()
+        pairs = members.selectExpr("node AS left", "pivot AS right")
+        pairs = pairs.where("left != right").distinct()
         for end in ("left", "right"):
             details = rivals.select("node", "size", "registers")
             pairs = lookup(pairs, details.toDF(end, f"{end}_size", f"{end}_registers"), end)
@@ -206,8 +210,12 @@ class _Matcher:
             return pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))
 
         chosen = materialize(members.select("node", "component").distinct(), "crowd")
-        listed = attach(texts, chosen, "node").withColumn("all", sliced_udf(hashes, "array<long>")("text"))
-        shingles = listed.selectExpr("node", "component", "size(all) AS size", "explode(all) AS bucket")
+        shingles = (
+            attach(texts, chosen, "node")
+            .withColumn("hashes", sliced_udf(hashes, "array<long>")("text"))
+            .withColumn("size", F.size("hashes"))
+            .select("node", "component", "size", F.explode("hashes").alias("bucket"))
+        )
         counts = shingles.groupBy("bucket").count().where("count > 1")
         commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
 
@@ -221,8 +229,11 @@ class _Matcher:
             .where(F.col("reach") * below >= need)
         )
         prefixes = materialize(prefixes, "prefixes")
-        best = prefixes.groupBy("bucket").agg(F.min(need).alias("need"), F.max(slack).alias("slack"))
-        viable = lookup(prefixes, best, "bucket").where((slack >= F.col("need")) & (F.col("slack") >= need))
+        best = prefixes.groupBy("bucket").agg(
+            F.min(need).alias("least_need"), F.max(slack).alias("most_slack")
+        )
+        is_viable = (slack >= F.col("least_need")) & (F.col("most_slack") >= need)
+        viable = lookup(prefixes, best, "bucket").where(is_viable)
         return viable.select("bucket", "node", "component", "reach")
 
     def tile_pairs(self, tiles: DataFrame) -> DataFrame:
@@ -254,15 +265,15 @@ class _Matcher:
 
         def compare(pairs: pa.Table, texts: pa.Table) -> pa.Table:
             parts = slices(texts["text"].combine_chunks())
-            found = (members for part in parts for members in shingle_sets(part, self.shingle_words))
+            found = chain.from_iterable(shingle_sets(part, self.shingle_words) for part in parts)
             sets = dict(zip(texts["node"].to_pylist(), found))
             ends = zip(pairs["left"].to_pylist(), pairs["right"].to_pylist())
             linked = [self._linked(sets[left], sets[right]) for left, right in ends]
             return pairs.select(["left", "right"]).filter(pa.array(linked, pa.bool_()))
 
-        scaled = materialize(pairs.selectExpr("ceil(log2(size)) AS scale", "left", "right"), "pairs")
+        scaled = pairs.selectExpr("ceil(log2(size)) AS scale", "left", "right")
         capacity = f"greatest(1, shiftright({_CELL_SHINGLES}L, int(scale)))"
-        cells = sorted_blocks(scaled, scaled.columns).selectExpr(
+        cells = sorted_blocks(materialize(scaled, "pairs"), scaled.columns).selectExpr(
             "scale", f"block_row DIV {capacity} AS cell", "left", "right"
         )
         wanted = cells.selectExpr(

@@ -66,7 +66,9 @@ def remove_repeats(
     return attach(packed, removed, "row_key", "left", n_spans).select(F.inline(F.array(row)))
 
 
-def _repeated_spans(texts: DataFrame, window: int, shard_bytes: int, max_variants: int) -> DataFrame:
+def _repeated_spans(
+    texts: DataFrame, window: int, shard_bytes: int, max_variants: int
+) -> DataFrame:
     """Overlapping spans of ``row_key``, ``start`` and ``stop`` that cover exactly the repeats."""
     pieces, suspects = texts.withColumn("start", F.lit(0).cast("long")), None
     copies, rivals = [], []

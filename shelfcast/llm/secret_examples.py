@@ -27,6 +27,7 @@ _KEY_NAMES = ("token", "api_key", "apiKey", "SECRET_KEY", "client_secret", "auth
 _PASSWORD_NAMES = ("password", "Password", "passwd", "pwd", "DB_PASS", "passphrase")
 _OTHER_NAMES = ("id", "request_id", "version", "name", "host", "path", "order", "model", "mode")
 _ASSIGNMENTS = ("{} = \0", "{}=\0", '{} = "\0"', '"{}": "\0",', "{}: '\0'", "{}: \0", "{} is \0.")
+_MENTIONS = ("{} is \0.", "{} \0", "{} to \0", "{}, \0")
 _FREE_STANDING = ("\0", "\0", "\0.", "\0,", "(\0)", '"\0"')
 _PLAIN_WORDS = ("required", "invalid", "reset", "user", "value", "main", "data", "server", "a")
 
@@ -93,7 +94,7 @@ class _Maker(random.Random):
         kind = self.random()
         if kind < 0.2:
             name = self.choice(_PASSWORD_NAMES + _KEY_NAMES + ("key", "secret", "basic"))
-            return self.choice(("{} is \0.", "{} \0", "{} to \0", "{}, \0")).format(name), self._word()
+            return self.choice(_MENTIONS).format(name), self._word()
         frame = self._assigned(_OTHER_NAMES) if kind < 0.5 else self.choice(_FREE_STANDING)
         return frame, self._code()
 

@@ -31,8 +31,10 @@ CUES = (
 _LOWER, _UPPER, _DIGIT, _SIGN, _FOREIGN, _NOT_HEX, _MARK = (1 << bit for bit in range(7))
 _LENGTH_STEPS = (2, 4, 6, 9, 13, 20, 32)
 _SWITCH_STEPS = (0.01, 0.2, 0.35, 0.5)
-_ASSIGNMENT_STEPS = (0.1,)
-_FIRST_CUE = 128
+# A text is a settings file if this share of its tokens are signs of assignment.
+_SETTINGS_SHARE = 0.1
+# Signs are known by their ASCII code, and the cues are numbered after them.
+_FIRST_CUE = _PRIVATE = 128
 _BEYOND_TEXT = N_FEATURE_VALUES - 1
 
 
@@ -109,7 +111,8 @@ class Tokens:
         attached[borders[:-1][self.counts > 0]] = False
         spaced_word = word * 2 + attached
         assignments = per_text((word == ord("=")) | (word == ord(":"))) / np.maximum(self.counts, 1)
-        file_kind = np.digitize(assignments, _ASSIGNMENT_STEPS) * 2 + (per_text(word == _FIRST_CUE) > 0)
+        is_settings, has_key_block = assignments >= _SETTINGS_SHARE, per_text(word == _PRIVATE) > 0
+        file_kind = is_settings * 2 + has_key_block
 
         yield from (shape, beside(shape, -1), beside(shape, 1), rhythm, spaced_word)
         yield from (beside(spaced_word, step) for step in (-4, -3, -2, -1, 1))

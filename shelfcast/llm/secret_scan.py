@@ -25,7 +25,8 @@ SPANS = "array<struct<kind: string, start: long, end: long>>"
 # Per kind, a pattern and the least length of its last group.
 RULES = {
     "assign": (
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         6,
     ),
     "access": (r"(AKIA[A-Z0-9]{16,})", 20),
@@ -72,7 +73,7 @@ def scan_secrets(docs: DataFrame, tagger: ChainCrf) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, tagger: ChainCrf, placeholder: str = "[SECRET]") -> DataFrame:
-    """Replace each stretch of ``text`` that ``scan_secrets`` finds; other texts stay as they are."""
+    """Replace each stretch of ``text`` that ``scan_secrets`` finds, and nothing else."""
 
     def redact(texts: pa.Array) -> pa.Array:
         found = zip(texts, find_secrets(texts, tagger))

@@ -120,3 +120,12 @@ def assign_shards(rows: DataFrame, tree: ShardTree, key: str = "doc_id") -> Data
     numbered = with_position(packed.select("*", content), ["shard"], ["key", "content"])
     row = F.col("row").withField("slot", F.col("position") - 1)
     return numbered.select(row.alias("row")).select("row.*")
+
+
+def write_shards(rows: DataFrame, tree: ShardTree, folder: str, key: str = "doc_id") -> None:
+    """Store the rows in a new ``folder`` as Parquet, with a subfolder per region, rack and shard.
+
+    Adaptive execution splits a large shard over several tasks and files.
+    """
+    placed = place_rows(rows, tree, key).hint("rebalance", "shard")
+    placed.write.partitionBy(*LEVELS).parquet(folder)

@@ -67,7 +67,7 @@ def _classify(text: np.ndarray) -> np.ndarray:
 
 
 def _name(text: np.ndarray, leftmost: np.ndarray, ranking: np.ndarray) -> np.ndarray:
-    """Number the sorted leftmost-smaller substrings, equal ones alike, and list them by position."""
+    """Number the sorted leftmost-smaller substrings, equal ones alike, in order of position."""
     starts, lengths = leftmost[ranking], (np.diff(leftmost, append=leftmost[-1]) + 1)[ranking]
     alike = np.flatnonzero(lengths[1:] == lengths[:-1])
     offsets = offsets_of(lengths[alike])

@@ -101,7 +101,7 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 16 << 20) -> Da
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz")
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
     archives = listing.load(files.literal(path)).where("length > 0")
-    splits = archives.select(F.expr("_metadata.file_path AS path"), F.explode(starts).alias("start"))
+    splits = archives.select("_metadata.file_path", F.explode(starts)).toDF("path", "start")
     schema = to_arrow_schema(StructType.fromDDL(RECORD_COLUMNS))
 
     def read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,9 +16,9 @@ BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
 def library_encoder(vocabulary):
-    ranks = dict(zip(vocabulary.tokens["bytes"].to_pylist(), vocabulary.tokens["token"].to_pylist()))
-    settings = {"pat_str": vocabulary.pattern, "mergeable_ranks": ranks, "special_tokens": {}}
-    return tiktoken.Encoding("test", **settings).encode_ordinary
+    ranks = {row["bytes"]: row["token"] for row in vocabulary.tokens.to_pylist()}
+    options = {"pat_str": vocabulary.pattern, "mergeable_ranks": ranks, "special_tokens": {}}
+    return tiktoken.Encoding("test", **options).encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +54,8 @@ def test_any_texts_encode_as_the_library_does(codec, expected, texts):
 
 def test_very_long_words_are_spliced_exactly(codec, expected):
     letters = "".join(random.Random(0).choices("abcdeinrst", k=5000))
-    texts = ["a" * 20_001, "x" + "=" * 5000, " " * 3000 + "a", "7" + "0" * 3001, "語本" * 900, letters]
+    texts = ["a" * 20_001, "x" + "=" * 5000, " " * 3000 + "a", "7" + "0" * 3001]
+    texts += ["語本" * 900, letters]
     assert codec.encode(pa.array(texts)).to_pylist() == list(map(expected, texts))
 
 

@@ -56,7 +56,9 @@ def test_odd_rows_get_a_language_exactly_if_they_have_a_letter(spark, model):
         assert 0 <= row["score"] <= 1
 
 
-@pytest.mark.parametrize(("rows", "expected"), [([], ("und", 0.0)), ([(1, "ja", "de")], ("de", 1.0))])
+@pytest.mark.parametrize(
+    ("rows", "expected"), [([], ("und", 0.0)), ([(1, "ja", "de")], ("de", 1.0))]
+)
 def test_a_model_of_no_or_one_language_still_answers(spark, rows, expected):
     model = fit_language_model(documents(spark, rows))
     [found] = records(identify_language(documents(spark, [(1, "some text")]), model))

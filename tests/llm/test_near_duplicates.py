@@ -17,7 +17,8 @@ from tests.llm.corpus import assert_carried, documents, odd_rows, prose, records
 
 def plain_shingles(text, n_words):
     words = [word.encode().lower() for word in words_of(text)]
-    return {tuple(words[at : at + n_words]) for at in range(max(len(words) - n_words, 0) + 1)} - {()}
+    starts = range(max(len(words) - n_words, 0) + 1)
+    return {tuple(words[at : at + n_words]) for at in starts} - {()}
 
 
 def all_pairs_groups(rows, n_words):
@@ -39,6 +40,7 @@ def test_crowded_buckets_and_chains_lose_no_link(spark):
     rng, passage, chain = random.Random(1), prose(1, 80), prose(2, 400).split()
     numbered = [f"w{n}" for n in range(11)]
     texts = [f"{passage} {prose(seed, rng.randint(7, 30))}" for seed in range(100, 220)]
+    texts += [f"{passage} {prose(300 + n // 2, 9)} {prose(400 + n, 10)}" for n in range(80)]
     texts += [" ".join(chain[at : at + 100]) for at in range(0, 300, 10)]
     texts += [f"{prose(3, 150)} copy{n % 40}" for n in range(100)]
     texts += [" ".join(numbered), " ".join(numbered[:9]), "Word", "word\n", "É", "é", "", "", None]
@@ -56,7 +58,8 @@ def test_the_query_matches_all_pairs(spark, small_dir):
 def test_one_row_of_each_odd_group_stays(spark):
     docs = documents(spark, odd_rows())
     kept = records(drop_near_duplicates(docs))
-    dropped = Counter(row[:2] for row in odd_rows()) - Counter((r["doc_id"], r["text"]) for r in kept)
+    stayed = Counter((row["doc_id"], row["text"]) for row in kept)
+    dropped = Counter(row[:2] for row in odd_rows()) - stayed
     assert dropped == Counter([(7, prose(7, 100)), (10, prose(10, 120)), (None, prose(11, 120))])
     assert len(kept) == len(odd_rows()) - 3
     assert list(kept[0]) == docs.columns

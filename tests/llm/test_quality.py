@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 from shelfcast.llm import queries
+from shelfcast.llm.__main__ import main
 from shelfcast.llm.quality import Rule, assess_quality, keep_good_documents
 from tests.llm.corpus import assert_carried, documents, odd_rows, prose, records, words_of
 
@@ -41,7 +42,7 @@ def test_each_rule_catches_its_kind_of_text(spark):
         "clean": prose(0, 50),
         "too_short": prose(0, 49),
         "repeated_phrases": " ".join([prose(1, 40)] * 2),
-        "word_length": " ".join(word if len(word) < 4 else word * 4 for word in prose(2, 90).split()),
+        "word_length": " ".join(w if len(w) < 4 else w * 4 for w in prose(2, 90).split()),
         "symbols": prose(3, 80) + " " + "#" * 9,
         "few_stop_words": " ".join(word for word in prose(4, 120).split() if len(word) > 3),
         "capitals": " ".join(w.upper() if len(w) > 3 else w for w in prose(5, 90).split()),
@@ -70,3 +71,9 @@ def test_the_verdicts_follow_the_labels_without_python_or_a_shuffle(spark, mediu
     assert all(row["kept"] for row in labelled if row["quality"] and not row["base_failed"])
     poor = [row["kept"] for row in labelled if not row["quality"]]
     assert sum(poor) <= 0.05 * len(poor)
+
+
+def test_the_command_line_stores_the_verdicts(spark, small_dir, tmp_path, capsys):
+    main(["quality_rules", "--tables", small_dir, "--output", str(tmp_path / "out.parquet")])
+    n_documents = queries.read_table(spark, small_dir, "documents").count()
+    assert capsys.readouterr().out == f'{{"n_rows": {n_documents}}}\n'

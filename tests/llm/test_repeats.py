@@ -50,7 +50,7 @@ def test_suffixes_and_common_prefixes_match_sorting(period, n_periods, tail):
 
 def test_odd_rows_and_crowded_anchors_match_brute_force(spark):
     passage, other = prose(50, 200), prose(51, 200)
-    texts = [f"{prose(n, 30)} {passage[: 380 + 3 * n]} {prose(-n - 500, 30)}" for n in range(30, 60)]
+    texts = [f"{prose(n, 30)} {passage[: 380 + 3 * n]} {prose(9 * n, 30)}" for n in range(30, 60)]
     texts += [f"x{other[:400]}x", f"y{other[:400]}y", f"x{other[500:899]}x", f"y{other[500:899]}y"]
     texts += [f"á{other[900:1299]}á", f"é{other[900:1299]}é", "a" * 400, "b" * 401, "cd" * 40_000]
     rows = odd_rows() + list(enumerate(texts, 100))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from shelfcast.llm import queries
-from shelfcast.llm.sharding import ShardTree, assign_shards, place_rows
+from shelfcast.llm.sharding import ShardTree, assign_shards, place_rows, write_shards
 from tests.llm.corpus import assert_carried, documents, odd_rows, records
 
 N_ROWS = 30_000
@@ -51,6 +51,14 @@ def test_odd_rows_get_gapless_slots(spark):
     assert len({(row["doc_id"], row["shard"]) for row in found}) == len({r[0] for r in odd_rows()})
 
 
+def test_each_written_shard_lies_under_its_rack_and_region(spark, tmp_path):
+    write_shards(spark.range(2000), ShardTree.uniform(18), str(tmp_path / "shards"), key="id")
+    stored = spark.read.parquet(str(tmp_path / "shards"))
+    assert sorted(row["id"] for row in records(stored)) == list(range(2000))
+    places = {(row["region"], row["rack"], row["shard"]) for row in records(stored)}
+    assert places == {(shard // 16, shard // 4, shard) for shard in range(18)}
+
+
 def test_an_empty_table_stays_empty_and_an_empty_tree_is_refused(spark):
     assert records(assign_shards(documents(spark, []), ShardTree.uniform(3))) == []
     with pytest.raises(ValueError):

@@ -26,7 +26,8 @@ def plain_top_k(asked, rows, k):
 
 def test_ties_copies_and_odd_vectors_match_brute_force(spark):
     rng = np.random.default_rng(0)
-    rows = [(7 * n - 900, [9, 9, 9] if n % 3 else rng.integers(-9, 10, 3).tolist()) for n in range(600)]
+    varied = rng.integers(-9, 10, (600, 3)).tolist()
+    rows = [(7 * n - 900, [9, 9, 9] if n % 3 else varied[n]) for n in range(600)]
     rows += [(5000, []), (5001, [9]), (5002, [-9, -9, -9, 4]), (5002, [-9, -9, -9, 4])]
     asked = rows[:9] + rows[-4:-1]
     unusable = [(None, [99, 99, 99]), (6000, None), (6001, [99, None, 99])]

@@ -23,7 +23,8 @@ def member(payload, level=6):
 
 def test_odd_pages_come_back_once_at_any_split_size(spark, tmp_path):
     rows = [(n, f"https://example.com/{n}", prose(n, 40)) for n in range(10, 30)]
-    rows += [(1, None, None), (2, "https://example.com/a b\r\nWARC-Type: x", ""), (3, "u", "é\r\n\r\n")]
+    rows += [(1, None, None), (2, "https://example.com/a b\r\nWARC-Type: x", "")]
+    rows += [(3, "u", "é\r\n\r\n")]
     rows += [(4, "u", prose(4, 30_000)), (-5, "u", prose(10, 40)), (None, "u", prose(11, 40))]
     rows += [(6, "u", "twice over"), (6, "u", "twice over"), (None, "u", "no id")]
     folder = str(tmp_path / "a b%20[c]")
