@@ -49,5 +49,6 @@ def evaluate_saved_model(
     else:
         scored = model.draw(examples, seed=seed).withColumnRenamed("generated", "prediction")
     kind = F.lit(document["kind"]).alias("model_kind")
-    stored = materialize(scored.select(kind, *DAY_KEYS, "split", "target_sales", "prediction"), "scored")
+    predictions = scored.select(kind, *DAY_KEYS, "split", "target_sales", "prediction")
+    stored = materialize(predictions, "predictions")
     return Evaluation(stored, error_metrics(stored, _GROUP, horizon=model.spec.forecast_horizon))

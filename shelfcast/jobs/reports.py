@@ -74,7 +74,9 @@ def export_reports(
     return read_reports(runs.sparkSession, path)
 
 
-def report_studies(spark: SparkSession, output_dir: str, panel_path: str | None = None) -> DataFrame:
+def report_studies(
+    spark: SparkSession, output_dir: str, panel_path: str | None = None
+) -> DataFrame:
     """Report on the fits that were recorded in an output folder, one row per run.
 
     The JSON documents of their experiments are exported as well. The data set is the folder's own

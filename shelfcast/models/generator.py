@@ -107,8 +107,8 @@ def fit_generator(
     ``adversarial`` settings it is a network trained by ``fit_adversarial``.
     """
     if adversarial:
-        stopping = stopping or ADVERSARIAL_STOPPING
-        with TrainingSet(examples, CONDITION_ARRAYS, spec, seed, adversarial.rows_per_shard) as data:
+        stopping, n_rows = stopping or ADVERSARIAL_STOPPING, adversarial.rows_per_shard
+        with TrainingSet(examples, CONDITION_ARRAYS, spec, seed, n_rows) as data:
             return fit_adversarial(data, folder, adversarial, stopping, label)
     with TrainingSet(examples, CONDITION_ARRAYS, spec) as data:
         header = _header(spec, seed=seed)

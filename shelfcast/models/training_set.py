@@ -76,7 +76,10 @@ class TrainingSet:
         )
         rows = rows.selectExpr("*", "hash(is_train, numbers) div 1024 AS digest")
         width = self.n_inputs + self.horizon
-        blocks = _batches(rows, width) if shard_seed is None else _shards(rows, width, rows_per_shard)
+        if shard_seed is None:
+            blocks = _batches(rows, width)
+        else:
+            blocks = _shards(rows, width, rows_per_shard)
         # Spark shares one cache between equal plans, which the first fit to end would release.
         self._blocks = blocks.selectExpr("*", f"'{uuid.uuid4()}' AS owner")
 

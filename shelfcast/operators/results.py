@@ -89,7 +89,9 @@ def study_report(
         best["val_mae"].alias("best_val_mae"),
     )
     gains = compare_runs(results).select("experiment_id", "mae_improvement", "rmse_improvement")
-    floors = results.groupBy("experiment_id").agg(F.expr("max_by(zero_rmse, written_at) AS zero_rmse"))
+    floors = results.groupBy("experiment_id").agg(
+        F.expr("max_by(zero_rmse, written_at) AS zero_rmse")
+    )
     return (
         runs.join(progress, "run_id", "left")
         .join(results.select("run_id", "test_mae", "test_rmse"), "run_id", "left")

@@ -64,8 +64,8 @@ class KeyedTable:
             rows = others.unionByName(rows)
         else:
             schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
-            index = {"n_buckets": task_count(self.spark), "schema": schema, "slots": [], "empty": []}
-            touched = dict.fromkeys(range(index["n_buckets"]), -1)
+            touched = dict.fromkeys(range(task_count(self.spark)), -1)
+            index = {"n_buckets": len(touched), "schema": schema, "slots": [], "empty": []}
 
         slots = {bucket: (slot + 1) % VERSIONS_KEPT for bucket, slot in touched.items()}
         filled = self._write(rows.withColumn("bucket", self._bucket(index)), slots)
@@ -100,8 +100,8 @@ class KeyedTable:
             return set()
 
         def parts() -> set[str]:
-            folders = ",".join(_folder(*place) for place in slots.items())
-            return {file.path for file in files.glob(self.spark, self.path, f"{{{folders}}}/part-*")}
+            pattern = "{" + ",".join(_folder(*place) for place in slots.items()) + "}/part-*"
+            return {file.path for file in files.glob(self.spark, self.path, pattern)}
 
         before = parts()
         digits = "".join(str(slots.get(bucket, 0)) for bucket in range(max(slots) + 1))

@@ -8,7 +8,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.jobs import comparisons, evaluation, forecasting, panels, refresh, reports, study, synthesis
+from shelfcast.jobs import (
+    comparisons,
+    evaluation,
+    forecasting,
+    panels,
+    refresh,
+    reports,
+    study,
+    synthesis,
+)
 from shelfcast.jobs.layout import Layout
 from shelfcast.models.epochs import Stopping
 from shelfcast.operators import run_logs
@@ -71,7 +80,8 @@ def test_an_import_accounts_for_every_row(spark, odd_dir, tmp_path):
 
 
 def test_a_minimal_panel_imports_unless_a_day_conflicts(spark, odd_dir, tmp_path):
-    minimal, source = Inputs(spark, odd_dir).custom_days().drop("daily_revenue"), str(tmp_path / "in")
+    minimal = Inputs(spark, odd_dir).custom_days().drop("daily_revenue")
+    source = str(tmp_path / "supplied")
     minimal.union(minimal).write.parquet(source)
     stored = panels.import_custom_panel(spark, source, str(tmp_path))
     imported = panels.load_examples(spark, stored.path).table()
@@ -212,7 +222,8 @@ def test_the_shop_study_beats_forecasting_zero_and_reports_its_runs(spark, mediu
     assert max(augmented.test_rmse, real.test_rmse) <= 0.95 * generator.zero_rmse
     assert generator.n_train == real.n_train == augmented.n_train / 2
     assert (generator.test_mae, generator.test_rmse) == (None, None)
-    assert generator.mae_improvement == pytest.approx(100 - 100 * augmented.test_mae / real.test_mae)
+    gain = 100 * (1 - augmented.test_mae / real.test_mae)
+    assert generator.mae_improvement == pytest.approx(gain)
     assert real.num_records == run_sql(medium_dir, inputs_sql.SHOP_PANEL).num_rows
     for run in (augmented, generator, real):
         assert run.n_steps == run.n_epochs * np.ceil(run.n_train / 128) and run.best_val_mae > 0
@@ -228,7 +239,8 @@ def test_each_study_adds_records_that_the_run_reports_accept(spark, odd_dir, tmp
 
     runs, log = Inputs(spark, folder).read(schemas.TRAINING_RUNS), read_metric_log(spark, folder)
     assert run_logs.best_epochs(log, runs).count() == 10
-    assert run_logs.training_throughput(log, runs).toPandas()["total_steps"].sum() == sum(report["n_steps"])
+    speeds = run_logs.training_throughput(log, runs).toPandas()
+    assert speeds["total_steps"].sum() == report["n_steps"].sum()
     documents = spark.read.json(Layout(folder).reports)
     filled = "baseline_comparison.augmented_mae > 0 AND dataset_stats.num_records > 0"
     assert documents.where(filled).count() == 2
@@ -236,11 +248,14 @@ def test_each_study_adds_records_that_the_run_reports_accept(spark, odd_dir, tmp
 
 def test_saved_models_of_either_kind_get_all_six_metrics(spark, odd_dir, tmp_path):
     layout, source = Layout(str(tmp_path)), Inputs(spark, odd_dir).path(schemas.CUSTOM_PANEL)
-    examples = panels.load_examples(spark, panels.import_custom_panel(spark, source, layout.root).path)
+    panels.import_custom_panel(spark, source, layout.root)
+    examples = panels.load_examples(spark, layout.panel)
     synthesis.train_generator(examples, layout.root)
     forecasting.train_forecaster(examples, layout.root, settings=study.SHOP_FORECASTER)
-    for kind, path in {"generator": layout.generator, "forecaster": layout.forecaster("real_only")}.items():
-        rows = evaluation.evaluate_saved_model(spark, path, layout.panel, ["val"]).detailed().toArrow()
+    saved = {"generator": layout.generator, "forecaster": layout.forecaster("real_only")}
+    for kind, path in saved.items():
+        scored = evaluation.evaluate_saved_model(spark, path, layout.panel, ["val"])
+        rows = scored.detailed().toArrow()
         predicted, real = matrix(rows, "prediction"), matrix(rows, "target_sales")
         error = np.abs(predicted - real)
         expected = {

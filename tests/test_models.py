@@ -172,7 +172,8 @@ def test_fits_that_reach_their_limit_say_so(examples, caplog):
     with TrainingSet(examples.table("train"), ["sales_history"], examples.spec) as data:
         fit_least_absolute(data, max_passes=1)
     label = F.expr("IF(target_sales[0] > 0, 'real', 'synthetic')")
-    realism_score(with_origin(examples.table("val"), None).withColumn("origin", label), max_iterations=1)
+    weeks = with_origin(examples.table("val"), None).withColumn("origin", label)
+    realism_score(weeks, max_iterations=1)
     assert "not settled after 1" in caplog.text and "not converged after 1" in caplog.text
 
 

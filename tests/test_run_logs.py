@@ -25,10 +25,11 @@ def test_status_follows_the_last_written_line_not_the_highest_step(spark):
 
 
 def test_each_trend_gets_its_pattern(spark):
-    last_epochs = {1: (5.0, -2.0, 0.03), 2: (1.1, -0.5, 0.04), 3: (1.0, -0.5, 0.04), 4: (0, -1, 0.04)}
+    last_epochs = {1: (5, -2, 0.03), 2: (1.1, -0.5, 0.04), 3: (1, -0.5, 0.04), 4: (0, -1, 0.04)}
     lines = [(run, run, 0, 0.0, -2.0, 0.03) for run in range(1, 6)]
     lines += [(10 + run, run, 3, *values) for run, values in last_epochs.items()]
-    log = table_frame(spark, schemas.METRIC_LOG, "log_seq run_id epoch d_loss g_loss val_mae", lines)
+    names = "log_seq run_id epoch d_loss g_loss val_mae"
+    log = table_frame(spark, schemas.METRIC_LOG, names, lines)
     listed = [(run, "GAN") for run in range(1, 7)] + [(7, "LSTM")]
     runs = table_frame(spark, schemas.TRAINING_RUNS, "run_id model", listed)
     assert tuples(run_logs.failure_patterns(log, runs)) == [
@@ -42,7 +43,8 @@ def test_each_trend_gets_its_pattern(spark):
 
 
 def test_throughput_skips_validation_lines_and_the_jump_at_a_resume(spark):
-    moments = [(1, 0, 0), (1, 100, 10), (1, 100, 50), (1, 40, 900), (1, 140, 930), (2, 0, 0), (2, 50, 10)]
+    moments = [(1, 0, 0), (1, 100, 10), (1, 100, 50), (1, 40, 900), (1, 140, 930)]
+    moments += [(2, 0, 0), (2, 50, 10)]
     lines = [(n, run, step, second(time)) for n, (run, step, time) in enumerate(moments)]
     log = table_frame(spark, schemas.METRIC_LOG, "log_seq run_id step logged_at", lines)
     listed = [(1, "GAN", 64), (2, "GAN", 64)]
@@ -60,7 +62,8 @@ def test_comparisons_use_the_latest_record_and_fall_back_on_validation(spark):
         (6, 3, "real_only", second(0), 0.5, 1.0, None),
     ]
     names = "run_id experiment_id data_type written_at test_mae test_rmse val_mae"
-    assert tuples(results.compare_runs(table_frame(spark, schemas.RUN_RESULTS, names, records))) == [
+    compared = results.compare_runs(table_frame(spark, schemas.RUN_RESULTS, names, records))
+    assert tuples(compared) == [
         (1, 0.5, 1.0, 0.375, 1.25, 25.0, -25.0, "augmented", True),
         (2, 0.25, 0.0, 0.25, 0.5, 0.0, 0.0, "real_only", False),
     ]

@@ -95,7 +95,9 @@ def test_an_order_with_a_third_of_all_items_is_split_over_tasks(spark):
 
 def test_a_product_with_a_third_of_all_units_is_split_over_tasks(spark):
     products = spark.range(20_000).selectExpr("string(id) AS product_id", f"hex(id) AS {CATEGORY}")
-    units = spark.range(30_000).selectExpr("string(IF(id < 20000, id, 7)) AS product_id", "sin(id) AS price")
+    units = spark.range(30_000).selectExpr(
+        "string(IF(id < 20000, id, 7)) AS product_id", "sin(id) AS price"
+    )
     with session_settings(spark, LIKE_A_CLUSTER):
         total = sales.join_products(units, products).agg(F.count(CATEGORY), F.sum("price"))
         assert total.collect()[0][0] == 30_000

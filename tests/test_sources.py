@@ -49,7 +49,8 @@ def test_free_text_is_split_only_if_it_is_said_to_have_no_line_breaks(spark, tmp
 
 
 def test_an_export_without_free_text_is_split_unscanned_at_any_size(spark, tmp_path):
-    (tmp_path / "items.csv").write_bytes(b"order_id,price,product_id\n" + b"o,1,toy\r\no,1,toy\n" * 50)
+    mixed_line_ends = b"o,1,toy\r\no,1,toy\n" * 50
+    (tmp_path / "items.csv").write_bytes(b"order_id,price,product_id\n" + mixed_line_ends)
     tracker = spark.sparkContext.statusTracker()
     earlier_jobs = set(tracker.getJobIdsForGroup())
     read = read_csv(spark, str(tmp_path / "items.csv"), schemas.ITEMS)

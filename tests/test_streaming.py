@@ -79,7 +79,8 @@ def test_a_mass_of_redelivered_outputs_is_thinned_before_the_shuffle(spark, inpu
     live = runs.track_forecast_metrics(outputs, str(tmp_path / "output"))
     assert live.wait().selectExpr("n_examples + n_rejected").first()[0] == 1
     operators = live.query.recentProgress[0].stateOperators
-    assert 0 < sum(state.customMetrics.get("numDroppedDuplicateRows", 0) for state in operators) < 50
+    n_shuffled = sum(state.customMetrics.get("numDroppedDuplicateRows", 0) for state in operators)
+    assert 0 < n_shuffled < 50
 
 
 def test_run_status(spark, replay, inputs, tmp_path):

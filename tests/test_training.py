@@ -110,7 +110,9 @@ def test_early_stopping_ends_ten_epochs_after_the_best(fitted, examples):
     [fit_forecaster, partial(fit_generator, adversarial=AdversarialSettings(n_critic=1))],
     ids=["forecaster", "generator"],
 )
-def test_a_twice_interrupted_fit_ends_like_any_other(spark, examples, tmp_path, monkeypatch, fit_model):
+def test_a_twice_interrupted_fit_ends_like_any_other(
+    spark, examples, tmp_path, monkeypatch, fit_model
+):
     def fit(name):
         return fit_model(examples.table(), str(tmp_path / name), stopping=Stopping(8))
 
@@ -129,7 +131,8 @@ def test_a_twice_interrupted_fit_ends_like_any_other(spark, examples, tmp_path,
 
     assert fit("stopped")[0].document == straight.document
     for name in ("straight", "stopped"):
-        saved = [json.loads(p.read_text()) for p in tmp_path.glob(f"{name}/runs/*/checkpoints/*.json")]
+        paths = tmp_path.glob(f"{name}/runs/*/checkpoints/*.json")
+        saved = [json.loads(path.read_text()) for path in paths]
         assert sorted(document["epoch"] for document in saved) == sorted([*run.best_epochs[:3], 7])
     logged, steps = read_metric_log(spark, str(tmp_path / "stopped")), -(-run.n_train // 128)
     expected = [(None, 0), *((epoch, (epoch + 1) * steps) for epoch in range(8))]
@@ -183,7 +186,8 @@ def test_draws_depend_neither_on_row_order_nor_on_held_out_targets(examples, tmp
 def test_draws_reach_the_real_range_on_any_scale(examples, tmp_path):
     def scaled(factor):
         arrays = ("sales_history", "target_sales")
-        return examples.table().withColumns({a: F.transform(a, lambda x: x * factor) for a in arrays})
+        larger = {name: F.transform(name, lambda x: x * factor) for name in arrays}
+        return examples.table().withColumns(larger)
 
     generator, _ = fit_generator(scaled(10), str(tmp_path))
     drawn = generator.draw(scaled(10), draws=2)
@@ -206,9 +210,10 @@ def test_adversarial_training_learns_real_sales(spark, examples, tmp_path):
     assert log.dropna(subset=["g_loss", "val_real_score", "val_mae"]).count() == 10
 
 
-def test_adversarial_training_can_be_extended_under_other_session_settings(spark, examples, tmp_path):
+def test_adversarial_training_can_be_extended_under_other_settings(spark, examples, tmp_path):
     def fit(name, max_epochs, rows=examples.table()):
-        settings = {"adversarial": AdversarialSettings(rows_per_shard=1000), "stopping": Stopping(max_epochs)}
+        adversarial = AdversarialSettings(rows_per_shard=1000)
+        settings = {"adversarial": adversarial, "stopping": Stopping(max_epochs)}
         return fit_generator(rows, str(tmp_path / name), **settings)[0].document
 
     fit("extended", 1)
