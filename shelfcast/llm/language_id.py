@@ -45,9 +45,13 @@ class LanguageModel:
         return ngram_profile(text, len(self.weights).bit_length() - 1) @ self.weights + self.biases
 
     def decode(self, margins: np.ndarray) -> np.ndarray:
-        """Each language's probability, from the weighted logistic loss of its codeword."""
+        """Each language's probability, from the weighted logistic loss of its codeword.
+
+        Two codewords differ in about half their bits, so twice the difference of their losses is
+        the mean log-odds of the classifiers that tell them apart.
+        """
         loss = (self.trust * np.logaddexp(0, -self.codewords * margins)).sum(axis=1)
-        likelihood = np.exp(len(margins) * (loss.min() - loss))
+        likelihood = np.exp(2 * (loss.min() - loss))
         return likelihood / likelihood.sum()
 
 
