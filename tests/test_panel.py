@@ -47,7 +47,7 @@ def test_sales_count_units_and_ratings_weigh_by_unit(daily):
 
 def test_order_lines_give_the_same_totals_as_single_units(shop, daily):
     orders, items, reviews = shop
-    lines = sales.join_reviews(sales.sold_lines(orders, items), reviews)
+    lines = sales.join_reviews(sales.filter_status(sales.dated_lines(orders, items)), reviews)
     assert_same_rows(sales.daily_totals(lines, units="units"), daily)
 
 
