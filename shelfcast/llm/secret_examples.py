@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.noise import keyed_hash
+from shelfcast.functions.noise import keyed_uniform
 from shelfcast.llm.secret_scan import SPANS, rule_spans, span_lists
 
 _EXCERPT_CHARS = 120
@@ -37,12 +37,17 @@ def planted_examples(docs: DataFrame, n_examples: int = 4000, seed: int = 42) ->
 
     At most ``n_examples`` documents, chosen by a hash, each lend one excerpt.
     """
-    lot = keyed_hash(["text"], seed, "excerpt")
-    start = F.pmod(lot, F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(1))).cast("int") + 1
-    excerpts = docs.where("text IS NOT NULL").select(
-        lot.alias("lot"), F.substring("text", start, _EXCERPT_CHARS).alias("excerpt")
+    # Thinning first leaves the one task that picks the lowest lots a bounded number of rows.
+    share = 2 * n_examples / max(docs.count(), 1)
+    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(1))) + 1
+    chosen = (
+        docs.select("text", keyed_uniform(["doc_id", "text"], seed, "excerpt").alias("lot"))
+        .where(F.col("lot") < share)
+        .select("lot", F.substring("text", start, _EXCERPT_CHARS).alias("excerpt"))
+        .distinct()
+        .orderBy("lot")
+        .limit(n_examples)
     )
-    chosen = excerpts.orderBy("lot").limit(n_examples)
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
