@@ -1,6 +1,6 @@
 """DataFrame building blocks that the corpus operators share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,23 +67,20 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def with_running_total(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str
+def with_running_totals(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], values: Mapping[str, str]
 ) -> DataFrame:
-    """Add the sum of ``value`` up to and including each row, within groups of any size.
+    """Under each name in ``values``, add its column's sum up to and including the row.
 
-    Rows are range-sorted into blocks. Each block is summed by itself and then raised by the totals
-    of its group's earlier blocks.
+    Groups may have any size: rows are range-sorted into blocks, and each block is summed by itself
+    and then raised by the totals of its group's earlier blocks.
     """
     blocks = sorted_blocks(rows, [*group, *order]).withColumn("stretch", F.struct("block", *group))
     earlier = Window.partitionBy(*group).orderBy("stretch.block")
-    offsets = (
-        blocks.groupBy("stretch", *group)
-        .agg(F.sum(value).alias("total"))
-        .select("stretch", (F.sum("total").over(earlier) - F.col("total")).alias("offset"))
-    )
     so_far = Window.partitionBy("stretch").orderBy("block_row")
-    within = F.sum(value).over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return blocks.join(broadcast_if_small(offsets), "stretch").select(
-        *rows.columns, (within + F.col("offset")).alias(name)
-    )
+    sums = [F.sum(value).alias(name) for name, value in values.items()]
+    before = F.struct(*((F.sum(name).over(earlier) - F.col(name)).alias(name) for name in values))
+    offsets = blocks.groupBy("stretch", *group).agg(*sums).select("stretch", before.alias("before"))
+    totals = {name: F.sum(values[name]).over(so_far) + F.col("before")[name] for name in values}
+    joined = blocks.join(broadcast_if_small(offsets), "stretch")
+    return joined.withColumns(totals).select(*rows.columns, *values)

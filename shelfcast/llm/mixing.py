@@ -12,14 +12,17 @@ small ones.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.noise import keyed_hash
-from shelfcast.llm.frames import attach, row_key, with_running_total, words
+from shelfcast.llm.frames import attach, row_key, with_running_totals, words
 from shelfcast.operators.joins import broadcast_if_small, lookup
+from shelfcast.operators.ranking import with_position
 from shelfcast.runtime import materialize
 
+_SHUFFLED = ("lot", "row_key")
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -80,7 +83,7 @@ def plan_mix(
     size = F.size(words(F.col("text"))) if size is None else F.coalesce(size, F.lit(0))
     measured = [_identity().alias("row_key"), "doc_id", "source", size.cast("long").alias("size")]
     sizes = materialize(docs.select(*measured), "sizes")
-    targets = materialize(_targets(sizes, weights, budget_share, max_epochs), "targets")
+    targets = _targets(sizes, weights, budget_share, max_epochs)
 
     entries = sizes.where("size > 0").groupBy("source", "row_key").agg(F.sum("size").alias("size"))
     queued = (
@@ -88,17 +91,18 @@ def plan_mix(
         .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(max_epochs))))
         .withColumn("lot", keyed_hash(["row_key", "epoch"], seed, "mix"))
     )
-    queued = with_running_total(queued, ["source"], ["epoch", "lot", "row_key"], "size", "served")
+    queued = with_running_totals(queued, ["source"], ["epoch", *_SHUFFLED], {"served": "size"})
     timed = queued.withColumn("finish", F.col("served") / F.col("weight"))
-    merged = with_running_total(timed, [], ["finish", "lot", "row_key"], "size", "mixed")
+    merged = with_running_totals(timed, [], ["finish", *_SHUFFLED], {"mixed": "size"})
     schedule = merged.where("mixed <= budget").select("row_key", "epoch", "finish", "mixed")
     return Mix(docs, sizes, targets, materialize(schedule, "schedule"))
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Deal the weights of ``cycle`` in turn to the sources in code point order, null last."""
-    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(cycle)
-    return docs.select("source").distinct().withColumn("weight", F.lit(list(cycle))[turn])
+    sources = with_position(docs.select("source").distinct(), [], ["source"])
+    weight = F.lit(list(cycle))[(F.col("position") - 1) % len(cycle)]
+    return sources.select("source", weight.alias("weight"))
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
@@ -106,23 +110,25 @@ def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int
 
     Sources run dry in the order of supply per weight. Supposing that all before a given one do
     yields a virtual time at which the budget is spent, and the true time is the latest of these.
-    The windows here see one row per source.
     """
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
-    supply = F.when(weight > 0, F.col("source_size") * max_epochs).otherwise(0)
-    everyone = Window.partitionBy()
-    by_supply = Window.orderBy(F.try_divide(supply, weight), "source")
-    dry = F.sum(supply).over(by_supply.rowsBetween(Window.unboundedPreceding, 0)) - supply
-    flowing = F.sum(weight).over(by_supply.rowsBetween(Window.unboundedPreceding, 0)) - weight
-    flowing = F.sum(weight).over(everyone) - flowing
-    return (
-        _by_source(totals, weights.select("source", "weight"), "left")
-        .withColumn("budget", F.sum("source_size").over(everyone) * float(share))
-        .withColumn("time", F.coalesce(F.try_divide(F.col("budget") - dry, flowing), F.lit(0.0)))
-        .withColumn("target", F.least(supply, weight * F.max("time").over(everyone)))
-        .select("source", "source_size", weight.alias("weight"), "budget", "target")
+    sources = _by_source(totals, weights.select("source", "weight"), "left").selectExpr(
+        "source",
+        "source_size",
+        "greatest(double(weight), 0D) AS weight",
+        f"IF(weight > 0, source_size * {int(max_epochs)}, 0) AS supply",
+        "try_divide(supply, weight) AS dry_at",
     )
+    running = {"supply_so_far": "supply", "weight_so_far": "weight"}
+    sources = with_running_totals(sources, [], ["dry_at", "source"], running)
+    sources = materialize(sources, "sources")
+    total_size, total_weight = sources.agg(F.sum("source_size"), F.sum("weight")).first()
+    budget = F.lit(float(share) * (total_size or 0))
+    unspent = budget - F.col("supply_so_far") + F.col("supply")
+    flowing = F.lit(total_weight) - F.col("weight_so_far") + F.col("weight")
+    (time,) = sources.where("weight > 0").agg(F.max(F.try_divide(unspent, flowing))).first()
+    target = F.least("supply", F.col("weight") * (time or 0.0))
+    return sources.withColumns({"budget": budget, "target": target})
 
 
 def _identity() -> Column:
