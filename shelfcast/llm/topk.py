@@ -51,7 +51,7 @@ def top_k(
     corpus: DataFrame,
     k: int = 10,
     n_bins: int = 2048,
-    block_values: int = 1 << 21,
+    block_values: int = 1 << 18,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products, as ``query_id``, ``rank``, ``vec_id``, ``score``.
 
