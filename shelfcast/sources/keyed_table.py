@@ -65,7 +65,8 @@ class KeyedTable:
         else:
             schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
             touched = dict.fromkeys(range(task_count(self.spark)), -1)
-            index = {"n_buckets": len(touched), "schema": schema, "slots": [], "empty": []}
+            layout = {"bucket_by": self.keys[0], "n_buckets": len(touched), "schema": schema}
+            index = {**layout, "slots": [], "empty": []}
 
         slots = {bucket: (slot + 1) % VERSIONS_KEPT for bucket, slot in touched.items()}
         filled = self._write(rows.withColumn("bucket", self._bucket(index)), slots)
@@ -79,7 +80,7 @@ class KeyedTable:
         return json.loads(files.read_text(self.spark, files.join(self.path, _INDEX_FILE)))
 
     def _bucket(self, index: dict) -> Column:
-        return F.pmod(F.xxhash64(self.keys[0]), index["n_buckets"]).cast("int")
+        return F.pmod(F.xxhash64(index["bucket_by"]), index["n_buckets"]).cast("int")
 
     def _touched(self, index: dict, rows: DataFrame) -> dict[int, int]:
         """The buckets that ``rows`` fall in, with their current slots."""
