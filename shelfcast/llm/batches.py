@@ -38,10 +38,17 @@ def sliced_udf(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(function, slices(batch, limit))
+            release_memory()
 
     return F.arrow_udf(apply, result_type)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, since a worker lives on beside the executor's JVM."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive items start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

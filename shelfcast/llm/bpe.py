@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import binary_array, flat_bytes, offsets_of, slices
+from shelfcast.llm.batches import binary_array, flat_bytes, offsets_of, release_memory, slices
 from shelfcast.llm.frames import with_fields
 from shelfcast.sources import files
 
@@ -28,7 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Bytes of text whose distinct words are contracted together, and tokens decoded together.
 _ENCODE_BYTES = 16 << 20
-_DECODE_TOKENS = 100_000
+_DECODE_TOKENS = 250_000
 # Bytes that are split at a time, and bytes of distinct words in one recursive query.
 _SPLIT_BYTES = 100_000
 _QUERY_BYTES = 400_000
@@ -137,7 +137,8 @@ def _in_tasks(vocabulary: Vocabulary, method: Callable, column: str, result_type
         if (first := next(parts, None)) is not None:
             with closing(Codec(vocabulary)) as codec:
                 for part in itertools.chain([first], parts):
-                    yield method(codec, part)
+                    yield from method(codec, part)
+                    release_memory()
 
     return F.arrow_udf(apply, result_type)(column)
 
@@ -163,24 +164,34 @@ class Codec:
         """Release the database."""
         self._db.close()
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The list of ids of each text."""
-        chunks, text_borders = _chunks(texts)
-        split = pa.concat_arrays(
-            [pa.array([], _WORD_LISTS), *map(self._split, slices(chunks.dictionary, _SPLIT_BYTES))]
-        )
-        words = split.flatten().cast(pa.binary()).dictionary_encode()
-        chunk_ids = _regroup(self._encode_words(words.dictionary), words.indices, split.offsets)
-        return _regroup(chunk_ids, chunks.indices, text_borders)
-
-    def decode(self, id_lists: pa.Array) -> pa.Array:
-        """The bytes of each list of ids."""
-        return pa.concat_arrays([self._join(part) for part in slices(id_lists, _DECODE_TOKENS)])
-
-    def round_trip(self, texts: pa.Array) -> pa.Array:
+    def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """The list of ids of each text, a slice at a time."""
+        parts, text_borders = zip(*map(_chunks, slices(texts)))
+        chunks = pa.chunked_array(parts).dictionary_encode().combine_chunks()
+        del parts
+        chunk_ids = self._encode_chunks(chunks.dictionary)
+        start = 0
+        for borders in text_borders:
+            yield _regroup(chunk_ids, chunks.indices.slice(start, borders[-1]), borders)
+            start += borders[-1]
+
+    def decode(self, id_lists: pa.Array) -> Iterator[pa.Array]:
+        """The bytes of each list of ids, a slice at a time."""
+        return map(self._join, slices(id_lists, _DECODE_TOKENS))
+
+    def round_trip(self, texts: pa.Array) -> Iterator[pa.Array]:
         """The ids of each text, and the bytes that they decode to."""
-        ids = self.encode(texts)
-        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["token_ids", "decoded"])
+        for ids in self.encode(texts):
+            decoded = pa.concat_arrays(self.decode(ids))
+            yield pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        release_memory()
+        found = map(self._split, slices(chunks, _SPLIT_BYTES))
+        split = pa.chunked_array(found, _WORD_LISTS).combine_chunks()
+        words = split.flatten().cast(pa.binary()).dictionary_encode()
+        release_memory()
+        return _regroup(self._encode_words(words.dictionary), words.indices, split.offsets)
 
     def _split(self, chunks: pa.Array) -> pa.Array:
         strings = chunks.cast(pa.string()).to_numpy(zero_copy_only=False)
@@ -265,7 +276,7 @@ class Codec:
         return in_order.combine_chunks().cast(pa.binary()).fill_null(b"")
 
 
-def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts where a space follows visible ASCII, and tell where each text's chunks start.
 
     Few chunks are distinct, and only those need to meet the far slower split pattern.
@@ -275,7 +286,7 @@ def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    return binary_array(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
+    return binary_array(data, cuts), np.searchsorted(cuts, offsets)
 
 
 def _regroup(id_lists: pa.Array, uses: pa.Array, borders: pa.Array | np.ndarray) -> pa.Array:

@@ -15,6 +15,10 @@ from tests.llm.corpus import assert_carried, documents, odd_rows, records
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
+def listed(slices):
+    return pa.concat_arrays(slices).to_pylist()
+
+
 def library_encoder(vocabulary):
     ranks = {row["bytes"]: row["token"] for row in vocabulary.tokens.to_pylist()}
     options = {"pat_str": vocabulary.pattern, "mergeable_ranks": ranks, "special_tokens": {}}
@@ -49,14 +53,18 @@ def test_odd_rows_encode_as_the_library_does_and_decode_back(spark, vocabulary,
 @settings(max_examples=25, deadline=None, database=None)
 @given(st.lists(st.text("ab t's1 \n\t.é語😀 \x1c\x85", max_size=40), min_size=1, max_size=20))
 def test_any_texts_encode_as_the_library_does(codec, expected, texts):
-    assert codec.encode(pa.array(texts)).to_pylist() == list(map(expected, texts))
+    assert listed(codec.encode(pa.array(texts))) == list(map(expected, texts))
+
+
+def test_a_batch_without_any_text_has_no_ids(codec):
+    assert listed(codec.encode(pa.array([None, ""]))) == [[], []]
 
 
 def test_very_long_words_are_spliced_exactly(codec, expected):
     letters = "".join(random.Random(0).choices("abcdeinrst", k=5000))
     texts = ["a" * 20_001, "x" + "=" * 5000, " " * 3000 + "a", "7" + "0" * 3001]
     texts += ["語本" * 900, letters]
-    assert codec.encode(pa.array(texts)).to_pylist() == list(map(expected, texts))
+    assert listed(codec.encode(pa.array(texts))) == list(map(expected, texts))
 
 
 @pytest.mark.parametrize("seed", range(3))
@@ -66,14 +74,14 @@ def test_ranks_in_any_order_are_followed(seed):
     rng.shuffle(tokens)
     vocabulary = bpe.Vocabulary.from_ranks(BYTES | {t: n for n, t in enumerate(tokens, 256)})
     texts = ["".join(rng.choices("ab", k=n)) for n in [*range(1, 40), 257, 700]] + ["ab" * 300]
-    found = bpe.Codec(vocabulary).encode(pa.array(texts)).to_pylist()
+    found = listed(bpe.Codec(vocabulary).encode(pa.array(texts)))
     assert found == list(map(library_encoder(vocabulary), texts))
 
 
 def test_unknown_ids_and_incomplete_vocabularies_are_refused(codec):
-    assert codec.decode(pa.array([None, []], pa.list_(pa.int32()))).to_pylist() == [b"", b""]
+    assert listed(codec.decode(pa.array([None, []], pa.list_(pa.int32())))) == [b"", b""]
     with pytest.raises(ValueError, match="not in the vocabulary"):
-        codec.decode(pa.array([[1, 99_999]], pa.list_(pa.int32())))
+        listed(codec.decode(pa.array([[1, 99_999]], pa.list_(pa.int32()))))
     with pytest.raises(ValueError, match="every byte"):
         bpe.Vocabulary.from_ranks({b"a": 0})
 
