@@ -3,7 +3,7 @@
 1. Texts with equal shingle sets become one node, however many they are.
 2. Nodes that agree in a band of registers share a bucket. Each is compared with the bucket's most
    central node only, which joins a mass of near copies with work in proportion to its size.
-3. A bucket that then still holds many components, as a common passage causes, is split by its
+3. A bucket that then still holds several components, as a common passage causes, is split by its
    nodes' rarest shingles. This prefix filter (Xiao et al., 2008) separates no similar pair.
 4. The components within a bucket are compared with each other in tiles of bounded size. No bucket
    is capped, and no pair within a component is looked at.
@@ -33,8 +33,6 @@ from shelfcast.runtime import materialize, spread
 
 # Shingles of the pairs that are confirmed together.
 _CELL_SHINGLES = 4_000_000
-# A bucket is split if more nodes than this lie outside its largest component.
-_FEW_STRAYS = 8
 
 
 def near_duplicate_groups(
@@ -69,10 +67,8 @@ def near_duplicate_groups(
 
     stars = component_roots(matcher.confirm(matcher.pivot_pairs(members, rivals), texts))
     mixed = _mixed(with_root(members.where("node != pivot"), stars, "node", "component"))
-    is_crowded = F.col("n_strays") > _FEW_STRAYS
-    split = _mixed(matcher.by_rare_shingles(mixed.where(is_crowded), texts))
-    buckets = split.unionByName(mixed.where(~is_crowded), allowMissingColumns=True)
-    bridges = matcher.confirm(matcher.tile_pairs(_tiles(buckets, rivals, tile_side)), texts)
+    split = _mixed(matcher.by_rare_shingles(mixed, texts))
+    bridges = matcher.confirm(matcher.tile_pairs(_tiles(split, rivals, tile_side)), texts)
     roots = component_roots(bridges.union(stars))
 
     labelled = with_root(nodes.select("node", "fingerprint", "best"), roots, "node", "component")
@@ -149,8 +145,8 @@ def _tiles(mixed: DataFrame, rivals: DataFrame, side: int) -> DataFrame:
         .withColumns({"block": block, "partner": F.explode(partners)})
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     )
-    tile, reach = ["bucket", "low", "high"], F.coalesce("reach", "size").alias("reach")
-    node = F.struct("node", "component", "block", "size", reach, "registers")
+    tile = ["bucket", "low", "high"]
+    node = F.struct("node", "component", "block", "size", "reach", "registers")
     return spread(dealt, *tile).groupBy(*tile).agg(F.collect_list(node).alias("nodes"))
 
 
@@ -210,11 +206,10 @@ class _Matcher:
             return pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))
 
         chosen = materialize(members.select("node", "component").distinct(), "crowd")
-        shingles = (
-            attach(texts, chosen, "node")
-            .withColumn("hashes", sliced_udf(hashes, "array<long>")("text"))
-            .withColumn("size", F.size("hashes"))
-            .select("node", "component", "size", F.explode("hashes").alias("bucket"))
+        listed = sliced_udf(hashes, "array<long>")("text").alias("hashes")
+        sets = materialize(attach(texts, chosen, "node").select(*chosen.columns, listed), "sets")
+        shingles = sets.withColumn("size", F.size("hashes")).select(
+            *chosen.columns, "size", F.explode("hashes").alias("bucket")
         )
         counts = shingles.groupBy("bucket").count().where("count > 1")
         commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
@@ -279,8 +274,8 @@ class _Matcher:
         wanted = cells.selectExpr(
             "scale AS text_scale", "cell AS text_cell", "explode(array(left, right)) AS node"
         )
-        supplied = lookup(wanted.distinct(), texts, "node").groupBy("text_scale", "text_cell")
-        links = cells.groupBy("scale", "cell").cogroup(supplied)
+        supplied = attach(texts, materialize(wanted.distinct(), "wanted"), "node")
+        links = cells.groupBy("scale", "cell").cogroup(supplied.groupBy("text_scale", "text_cell"))
         return materialize(links.applyInArrow(compare, "left long, right long"), "links")
 
     def _registers(self, packed: pa.Array) -> np.ndarray:
