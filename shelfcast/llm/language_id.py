@@ -28,6 +28,8 @@ _LONGEST_GRAM = 4
 _GOLDEN = np.uint32(0x9E3779B9)
 _EXCERPT_WORDS = 12
 _SHORTEST_CODE = 32
+# Drawn beyond the quota, so that even a quota of one is all but sure to be met.
+_SPARE_ROWS = 30
 
 
 @dataclass(frozen=True)
@@ -69,7 +71,8 @@ def fit_language_model(
     one excerpt of a few words, as ``2 ** hash_bits`` features.
     """
     usable = labelled.select("lang", "text").dropna().where(F.col("text").rlike(_LETTER.pattern))
-    counts = dict(usable.groupBy("lang").count().limit(max_rows + 1).collect())
+    n_texts = F.approx_count_distinct("text")
+    counts = dict(usable.groupBy("lang").agg(n_texts).limit(max_rows + 1).collect())
     if len(counts) > max_rows:
         raise ValueError("max_rows must allow one row per language")
     languages = tuple(sorted(counts))
@@ -82,7 +85,7 @@ def fit_language_model(
         rows = (np.float16([ngram_profile(text, hash_bits) for text in pair]) for pair in pairs)
         return pa.array([row.tobytes() for row in rows], pa.binary())
 
-    sample = _balanced_sample(usable, max_rows // len(languages), seed)
+    sample = _balanced_sample(usable, counts, max_rows // len(languages), seed)
     sample = sample.select("lang", "lot", sliced_udf(profiles, "binary")("text").alias("profiles"))
     rows = sample.toArrow().sort_by([("lang", "ascending"), ("lot", "ascending")])
     packed, _ = flat_bytes(rows["profiles"].combine_chunks())
@@ -145,17 +148,20 @@ def ngram_profile(text: str, hash_bits: int) -> np.ndarray:
     return np.sqrt(counts / counts.sum())
 
 
-def _balanced_sample(rows: DataFrame, quota: int, seed: int) -> DataFrame:
-    """Per language the ``quota`` distinct texts with the lowest lots.
+def _balanced_sample(rows: DataFrame, counts: dict[str, int], quota: int, seed: int) -> DataFrame:
+    """Per language up to ``quota`` distinct texts, those with the lowest lots.
 
-    Only lots are ranked, first within salted parts of a language and then among their winners.
+    Rows are thinned to about twice that many where they lie, so no language meets in one task.
     """
-    rows = rows.withColumn("lot", keyed_uniform(["text"], seed, "language"))
-    lots = rows.select("lang", "lot").distinct()
-    for salt in (F.pmod(F.xxhash64("lot"), 256), F.lit(0)):
-        rank = F.row_number().over(Window.partitionBy("lang", salt).orderBy("lot"))
-        lots = lots.withColumn("rank", rank).where(F.col("rank") <= quota).drop("rank")
-    return rows.join(F.broadcast(lots), ["lang", "lot"]).distinct()
+    n_rows = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))[F.col("lang")]
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
+    return (
+        rows.withColumn("lot", keyed_uniform(["text"], seed, "language"))
+        .where(F.col("lot") * n_rows <= 2 * quota + _SPARE_ROWS)
+        .distinct()
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= quota)
+    )
 
 
 def _excerpt(text: str) -> str:
