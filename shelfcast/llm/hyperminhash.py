@@ -67,10 +67,15 @@ class HyperMinHash:
         """The chance that two sets of this similarity agree in no band."""
         return (1 - similarity**self.band_size) ** self.n_bands
 
-    def lowest_estimate(self, similarity: float) -> float:
-        """Five standard errors below a similarity."""
+    def lowest_estimate(
+        self, similarity: float, joint_size: np.ndarray | float = math.inf
+    ) -> np.ndarray | float:
+        """Five standard errors below a similarity, for sets whose sizes add up to ``joint_size``.
+
+        The estimate of small sets moves in coarse steps, so they are allowed half a step more.
+        """
         variance = max(similarity * (1 - similarity), 0.01) / self.n_registers
-        return similarity - 5 * math.sqrt(variance)
+        return similarity - 5 * math.sqrt(variance) - 1 / joint_size
 
     def registers(self, sets: list[np.ndarray]) -> np.ndarray:
         """Per set and bucket, the leading zeros and the next bits of the bucket's smallest hash.

@@ -289,8 +289,9 @@ class _Matcher:
         self, left: np.ndarray, right: np.ndarray, left_size: np.ndarray, right_size: np.ndarray
     ) -> np.ndarray:
         estimate = self.sketch.similarity(left, right, left_size, right_size)
-        likely = estimate >= self.sketch.lowest_estimate(float(self.threshold))
-        return likely & self._links(np.minimum(left_size, right_size), left_size + right_size)
+        joint_size = left_size + right_size
+        likely = estimate >= self.sketch.lowest_estimate(float(self.threshold), joint_size)
+        return likely & self._links(np.minimum(left_size, right_size), joint_size)
 
     def _linked(self, left: np.ndarray, right: np.ndarray) -> bool:
         overlap = len(np.intersect1d(left, right, assume_unique=True))

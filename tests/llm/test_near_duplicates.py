@@ -86,6 +86,16 @@ def test_estimates_are_unbiased_and_similar_sets_share_a_band(size):
     assert sketch.similarity(left, apart, sizes, sizes).mean() == pytest.approx(0, abs=1.2e-4)
 
 
+def test_a_tiny_pair_passes_the_screen_although_its_shingles_share_buckets():
+    sketch, far = HyperMinHash.for_threshold(0.8), 1 << 62
+    # The first two hashes fall into one bucket, and so do the next two.
+    hashes = np.uint64([1 << 10, 1 << 20, far + (1 << 10), far + (1 << 20), 2 * far])
+    whole, part = sketch.registers([hashes]), sketch.registers([hashes[1:]])
+    (estimate,) = sketch.similarity(whole, part, np.array([5]), np.array([4]))
+    assert estimate == pytest.approx(2 / 3, abs=1e-3)
+    assert sketch.lowest_estimate(0.8, joint_size=9) < estimate < sketch.lowest_estimate(0.8)
+
+
 def test_a_long_path_becomes_one_component(spark):
     path = random.Random(0).sample(range(40), 40)
     links = [*itertools.pairwise(path), (50, 51), (51, 50), (60, 60)]
