@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from shelfcast.llm import bpe, frames, queries
-from tests.llm.corpus import assert_carried, documents, odd_rows, prose, records, table_of
+from tests.llm.corpus import assert_carried, documents, odd_rows, prose, records, table_of, words_of
 
 
 def test_all_stages_take_effect_without_any_broadcast(spark, tmp_path, monkeypatch):
@@ -29,6 +29,31 @@ def test_all_stages_take_effect_without_any_broadcast(spark, tmp_path, monkeypat
     assert_carried(found)
 
 
+def test_redaction_keeps_every_unfiltered_odd_row(spark, tmp_path):
+    docs = documents(spark, odd_rows())
+    found = records(corpus_pipeline.redact_secrets(spark, docs, str(tmp_path)))
+    assert Counter((r["doc_id"], r["text"]) for r in found) == Counter(r[:2] for r in odd_rows())
+    assert list(found[0]) == docs.columns
+    assert_carried(found)
+
+
+def test_mixing_takes_only_unfiltered_odd_rows_with_words(spark, tmp_path):
+    docs = documents(spark, odd_rows())
+    found = records(corpus_pipeline.mix_sources(spark, docs, str(tmp_path)))
+    supply = Counter(row[:2] for row in 2 * odd_rows() if words_of(row[1]))
+    assert Counter() < Counter((row["doc_id"], row["text"]) for row in found) <= supply
+    assert list(found[0]) == docs.columns
+    assert_carried(found)
+
+
+def test_encoding_gives_no_ids_only_to_null_and_empty_texts(spark, tmp_path):
+    docs = documents(spark, odd_rows())
+    found = records(corpus_pipeline.encode_tokens(spark, docs, str(tmp_path)))
+    expected = Counter((row[0], bool(row[1])) for row in odd_rows())
+    assert Counter((row["doc_id"], row["n_tokens"] > 0) for row in found) == expected
+    assert_carried(found)
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     pq.write_table(table_of([]), tmp_path / "documents.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
