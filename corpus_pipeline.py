@@ -2,6 +2,9 @@
 
 Every stage takes the session, its predecessor's rows and the folder of tables. Its result is stored
 in the shared checkpoint folder before the next one starts, so lost executors never repeat a stage.
+
+All stages read whole texts of any length, allow a null in any column, carry further columns along
+unchanged, and turn an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +15,19 @@ from shelfcast.runtime import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule, among them all null and empty ones."""
+    """Drop the documents that break a quality rule, among them all null and empty ones.
+
+    Repeated rows stay or go together.
+    """
     return quality.keep_good_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of repeated or similar documents."""
+    """Keep one row, that with the smallest id, of each group of repeated or similar documents.
+
+    A null id counts as the largest, and a hash of the text decides between equal ids. Null and
+    wordless texts are similar to nothing, so they go only where the id is repeated with them.
+    """
     return near_duplicates.drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
@@ -28,12 +38,18 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document that has words up to twice, so that sources meet their target weights."""
+    """Give each document that has words up to twice, so that sources meet their target weights.
+
+    The null source is one like any other. Repeated rows are taken together, and ties go by a hash.
+    """
     return queries.standard_mix(docs).documents()
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text with its ``token_ids`` and ``n_tokens``; a null text has none."""
+    """Replace each row's text with its ``token_ids`` and ``n_tokens``.
+
+    Every row stays, and a null or empty text has no ids. Input columns of these names are replaced.
+    """
     encoded = bpe.encode(docs, queries.load_vocabulary(spark))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
