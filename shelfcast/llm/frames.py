@@ -11,6 +11,9 @@ from shelfcast.operators.ranking import sorted_blocks
 WORD = r"[^\x20\x09-\x0D]+"
 # Rows of a few fixed-width fields; this many take some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
+# A filter of keys has this many 64-bit words, and lets most rows pass at two bits per key.
+FILTER_WORDS = 1 << 20
+FILTER_KEYS = 32 * FILTER_WORDS
 
 
 def words(text: Column) -> Column:
@@ -51,15 +54,37 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 def attach(
     rows: DataFrame, details: DataFrame, key: str, how: str = "inner", n_items: int | None = None
 ) -> DataFrame:
-    """Join heavy ``rows`` to narrow, stored ``details`` that have one row per key.
+    """Join heavy ``rows`` to narrow, stored ``details``: ``inner``, ``left`` or ``left_anti``.
 
-    Few details are broadcast, so that the rows stay where they are; otherwise both sides are
-    shuffled in a way that lets Spark split a hot key. Where details hold lists, ``n_items`` is
+    Few details are broadcast, so that the rows stay where they are. For more, a filter of their
+    keys is, and only the rows that pass it move. Rows are shuffled in a way that lets Spark split
+    a hot key, and the result is the same on every path. Where details hold lists, ``n_items`` is
     the total length of these.
     """
-    if (details.count() if n_items is None else n_items) <= BROADCAST_ROWS:
+    n_items = details.count() if n_items is None else n_items
+    if n_items <= BROADCAST_ROWS:
         return rows.join(F.broadcast(details), key, how)
-    return lookup(rows, details, key, how)
+    if n_items > FILTER_KEYS:
+        return lookup(rows, details, key, how)
+    likely, unmatched = split_by_keys(rows, details, key)
+    joined = lookup(likely, details, key, how)
+    return joined if how == "inner" else joined.unionByName(unmatched, allowMissingColumns=True)
+
+
+def split_by_keys(rows: DataFrame, details: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among those of ``details``, and the rest, without moving either.
+
+    This is a blocked Bloom filter (Putze, Sanders and Singler, 2007): a key sets three bits of one
+    word. The broadcast has at most ``FILTER_WORDS`` rows, however many keys there are.
+    """
+    word, bits = spare_name(rows, "_word"), spare_name(rows, "_bits")
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS))
+    shifts = (f"int(shiftrightunsigned(xxhash64({key}), {at}) & 63)" for at in (46, 52, 58))
+    mask = F.expr(" | ".join(f"shiftleft(1L, {shift})" for shift in shifts))
+    table = details.groupBy(place.alias(word)).agg(F.bit_or(mask).alias(bits))
+    probed = rows.join(F.broadcast(table), place == F.col(word), "left")
+    passes = F.col(bits).bitwiseAND(mask).eqNullSafe(mask)
+    return probed.where(passes).drop(word, bits), probed.where(~passes).drop(word, bits)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
