@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from shelfcast.llm import queries, queries_sql
+from shelfcast.llm import frames, queries, queries_sql
 from shelfcast.llm.warc import read_warc, write_warc
 from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpus import prose, records
@@ -21,7 +21,9 @@ def member(payload, level=6):
     return gzip.compress(header.encode() + payload + b"\r\n\r\n", level)
 
 
-def test_odd_pages_come_back_once_at_any_split_size(spark, tmp_path):
+@pytest.mark.parametrize("limit", [frames.BROADCAST_ROWS, -1], ids=["broadcast", "shuffled"])
+def test_odd_pages_come_back_once_at_any_split_size(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", limit)
     rows = [(n, f"https://example.com/{n}", prose(n, 40)) for n in range(10, 30)]
     rows += [(1, None, None), (2, "https://example.com/a b\r\nWARC-Type: x", "")]
     rows += [(3, "u", "é\r\n\r\n")]
