@@ -28,7 +28,7 @@ def track_forecast_metrics(
         *(f"IF(usable, {name}, NULL) AS {name}" for name in ("prediction", "target_sales")),
     )
     totals = (
-        flagged.mapInArrow(_drop_nearby_copies, flagged.schema)
+        drop_nearby_copies(flagged)
         .dropDuplicates(["output_id"])
         .groupBy(*RUN_SPLIT)
         .agg(
@@ -49,8 +49,13 @@ def track_run_status(
     return maintain(table, run_status(log, ranges), interval)
 
 
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def drop_nearby_copies(outputs: DataFrame) -> DataFrame:
     """Thin out copies before the shuffle, which would send all copies of a row to one task."""
-    for batch in batches:
-        _, firsts = np.unique(batch["output_id"].to_numpy(zero_copy_only=False), return_index=True)
-        yield batch.take(firsts)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["output_id"].dictionary_encode(null_encoding="encode")
+            _, firsts = np.unique(ids.indices.to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return outputs.mapInArrow(thin, outputs.schema)

@@ -14,6 +14,7 @@ from shelfcast.plans.inputs import Inputs
 from shelfcast.runtime import materialize, shared_folder, task_count
 from shelfcast.settings import CATEGORY
 from shelfcast.sources.metric_logs import read_metric_log
+from shelfcast.streaming.runs import drop_nearby_copies
 from tests.frames import session_settings, tuples
 
 JIT_LIMIT_BYTES = 8000
@@ -145,6 +146,23 @@ def test_a_hot_group_of_copies_is_ranked_in_many_blocks(spark):
     assert tuples(ranked) == tuples(expected)
 
 
+def test_thinning_evens_out_an_output_that_fills_a_third_of_a_delivery(spark):
+    def largest_task(rows):
+        tasks = rows.repartition(16, "output_id").groupBy(F.spark_partition_id())
+        return tasks.count().agg(F.max("count")).first()[0]
+
+    outputs = spark.range(9000).selectExpr("IF(id % 3 = 0, 0, id) AS output_id")
+    assert largest_task(outputs) > 3000
+    assert largest_task(drop_nearby_copies(outputs)) < 500
+
+
+def test_thinning_tells_large_ids_apart_beside_a_null_one(spark):
+    outputs = spark.range(0, 10, numPartitions=1)
+    outputs = outputs.selectExpr(f"{2**60} + nullif(id % 5, 0) AS output_id")
+    kept = [row.output_id for row in drop_nearby_copies(outputs).collect()]
+    assert kept == [None, *range(2**60 + 1, 2**60 + 5)]
+
+
 def test_a_side_is_broadcast_only_after_its_size_was_checked(spark):
     side = spark.range(10)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
