@@ -33,6 +33,7 @@ _DECODE_TOKENS = 250_000
 _SPLIT_BYTES = 100_000
 _QUERY_BYTES = 400_000
 _WORD_LISTS = pa.list_(pa.string())
+_LETTER_OR_DIGIT = regex.compile(r"[\p{L}\p{N}]")
 # Contracting a word takes time in the square of its length, so longer words go in windows.
 _WINDOW, _OVERLAP = 256, 64
 
@@ -195,7 +196,14 @@ class Codec:
 
     def _split(self, chunks: pa.Array) -> pa.Array:
         strings = chunks.cast(pa.string()).to_numpy(zero_copy_only=False)
-        return pa.array(list(map(self._pattern.findall, strings)), _WORD_LISTS)
+        stand_ins = _unassigned("".join(strings))
+
+        def split_masked(string: str) -> list[str]:
+            matches = self._pattern.finditer(string.translate(stand_ins))
+            return [string[match.start() : match.end()] for match in matches]
+
+        split = split_masked if stand_ins else self._pattern.findall
+        return pa.array(list(map(split, strings)), _WORD_LISTS)
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         found = pc.index_in(words, self._tokens["bytes"])
@@ -289,6 +297,17 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return binary_array(data, cuts), np.searchsorted(cuts, offsets)
 
 
+def _unassigned(text: str) -> dict[int, str]:
+    """A symbol to stand in for each letter or digit of ``text`` that is too new for tokenizers.
+
+    The split pattern's engine follows a later Unicode version than tiktoken, which takes what it
+    does not know for a symbol. Arrow's tables are of the same version as tiktoken's, 16.0.
+    """
+    found = pa.array(_LETTER_OR_DIGIT.findall("".join(set(text))), pa.string())
+    unknown = found.filter(pc.invert(pc.utf8_is_alnum(found)))
+    return dict.fromkeys(map(ord, unknown.to_pylist()), "\N{REPLACEMENT CHARACTER}")
+
+
 def _regroup(id_lists: pa.Array, uses: pa.Array, borders: pa.Array | np.ndarray) -> pa.Array:
     """Look up the list of each use, and join the lists between neighbouring borders."""
     used = id_lists.take(uses)

@@ -5,6 +5,7 @@ import random
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -56,6 +57,13 @@ def test_any_texts_encode_as_the_library_does(codec, expected, texts):
     assert listed(codec.encode(pa.array(texts))) == list(map(expected, texts))
 
 
+def test_letters_and_digits_of_any_age_are_split_as_the_library_does(codec, expected):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    recent = [char for char in regex.findall(r"[\p{L}\p{N}]", everything) if not char.isalnum()]
+    texts = [f"a{char}'s 1{char}'ll" for char in [*recent, *everything[::997]]]
+    assert listed(codec.encode(pa.array(texts))) == list(map(expected, texts))
+
+
 def test_a_batch_without_any_text_has_no_ids(codec):
     assert listed(codec.encode(pa.array([None, ""]))) == [[], []]
 
