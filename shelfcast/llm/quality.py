@@ -4,7 +4,7 @@ Every document is judged within its own row, so there is no shuffle and no Pytho
 measures follow the heuristics of Rae et al. (2021), "Scaling Language Models".
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +23,8 @@ STOP_WORDS = tuple(
 )
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 3
+# A window's sort key holds its start in this many low bits, below its hash.
+_START_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -127,23 +129,38 @@ def _is_cut_off(line: Column) -> Column:
 
 
 def _repeated_words(all_words: Column) -> Column:
-    """Sort the windows so that equal ones are neighbours, and count the words that these cover."""
+    """Count the words inside windows that occur more than once.
+
+    Sorting makes equal windows neighbours. Numbers sort far faster than phrases, so all windows are
+    sorted by a hash, and only those that share theirs are sorted again and compared as text.
+    """
     n_windows = F.size(all_words) - (REPEAT_WINDOW - 1)
 
-    def window(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(all_words[start + step] for step in range(REPEAT_WINDOW)))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    def members(start: Column) -> list[Column]:
+        return [all_words[start + step if step else start] for step in range(REPEAT_WINDOW)]
+
+    def hash_and_start(start: Column) -> Column:
+        return F.shiftleft(F.hash(*members(start)).cast("long"), _START_BITS).bitwiseOR(start)
+
+    def phrase_and_start(key: Column) -> Column:
+        start = key.bitwiseAND(2**_START_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *members(start)).alias("phrase"), start.alias("start"))
+
+    keys = F.transform(F.sequence(F.lit(0), n_windows - 1), hash_and_start)
+    suspects = _recurring(keys, lambda key: F.shiftright(key, _START_BITS))
+    repeats = _recurring(F.transform(suspects, phrase_and_start), lambda window: window["phrase"])
+    covered = F.transform(repeats["start"], lambda at: F.sequence(at, at + (REPEAT_WINDOW - 1)))
+    return F.when(n_windows > 1, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
+
+
+def _recurring(items: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The items that share the leading part of their sort order with another one."""
 
-    def covered(windows: Column) -> Column:
-        def positions(at: Column) -> Column:
-            starts = (windows[at - 1]["start"], windows[at]["start"])
-            return F.array(*(start + step for start in starts for step in range(REPEAT_WINDOW)))
+    def among(ordered: Column) -> Column:
+        def has_twin(item: Column, at: Column) -> Column:
+            before, after = (leading_part(F.get(ordered, at + step)) for step in (-1, 1))
+            return (leading_part(item) == before) | (leading_part(item) == after)
 
-        repeats = F.filter(
-            F.sequence(F.lit(1), n_windows - 1),
-            lambda at: windows[at]["phrase"] == windows[at - 1]["phrase"],
-        )
-        return F.size(F.array_distinct(F.flatten(F.transform(repeats, positions))))
+        return F.filter(ordered, has_twin)
 
-    in_order = F.sort_array(F.transform(F.sequence(F.lit(0), n_windows - 1), window))
-    return F.when(n_windows > 1, let(in_order, covered)).otherwise(0)
+    return let(F.sort_array(items), among)

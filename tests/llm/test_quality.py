@@ -3,6 +3,8 @@
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from shelfcast.llm import queries
 from shelfcast.llm.__main__ import main
 from shelfcast.llm.quality import Rule, assess_quality, keep_good_documents
@@ -36,6 +38,15 @@ def test_counts_match_a_plain_computation_on_odd_rows(spark):
         assert not row["kept"] or row["n_words"] >= 50
 
 
+def test_different_windows_with_equal_hashes_are_no_repeats(spark):
+    n_words = 200_000
+    hashed = F.hash(*((F.col("id") + step).cast("string") for step in range(3)))
+    assert spark.range(n_words - 2).select(hashed).distinct().count() < n_words - 2
+    text = " ".join(map(str, range(n_words)))
+    found = assess_quality(documents(spark, [(0, text), (1, f"{text} 7 8 9 10")]))
+    assert dict(found.select("doc_id", "n_repeat_words").collect()) == {0: 0, 1: 8}
+
+
 def test_each_rule_catches_its_kind_of_text(spark):
     lines = [prose(seed, 12) for seed in range(10)]
     cases = {
