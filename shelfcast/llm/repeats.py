@@ -78,7 +78,8 @@ def _repeated_spans(
             keys = materialize(segments.where("has_rival").select("row_key").distinct(), "keys")
             suspects = materialize(attach(texts, keys, "row_key").distinct(), "suspects")
         crowded = (F.col("n_variants") > max_variants) & F.lit(length < window)
-        copies.append(segments.where(~crowded & F.col("is_copied")))
+        # Crowded copies count too: ``suspects`` holds a repeated row once, so no finer cut sees it.
+        copies.append(segments.where("is_copied"))
         rivals.append(segments.where(~crowded & F.expr("is_first AND has_rival")))
         if segments.where(crowded).isEmpty():
             break

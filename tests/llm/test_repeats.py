@@ -54,12 +54,24 @@ def test_odd_rows_and_crowded_anchors_match_brute_force(spark):
     texts += [f"x{other[:400]}x", f"y{other[:400]}y", f"x{other[500:899]}x", f"y{other[500:899]}y"]
     texts += [f"á{other[900:1299]}á", f"é{other[900:1299]}é", "a" * 400, "b" * 401, "cd" * 40_000]
     rows = odd_rows() + list(enumerate(texts, 100))
+    rows += 2 * [(200, f"{prose(200, 8)} {passage}"), (None, f"{prose(201, 8)} {passage}")]
     found = records(remove_repeats(documents(spark, rows), shard_bytes=5000, max_variants=4))
     assert len(found) == len(rows)
     assert_carried(found)
     assert_plain(found, 400)
 
 
+def test_repeated_rows_go_whole_where_their_anchors_are_crowded(spark):
+    passage = prose(5000, 200)[:1000]
+    texts = [prose(n, 30)[:100] + passage for n in range(3000)]
+    repeated = [(n if n % 2 else None, text) for n, text in enumerate(texts[:40])]
+    rows = 2 * repeated + list(enumerate(texts[40:], 40))
+    found = records(remove_repeats(documents(spark, rows)))
+    assert len(found) == len(rows)
+    assert sum(row["kept_bytes"] == b"" for row in found) == 2 * len(repeated)
+    assert_plain(found, 400)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert records(remove_repeats(documents(spark, []), min_bytes=5)) == []
 
