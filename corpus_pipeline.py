@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import bpe, near_duplicates, quality, queries, secret_scan
+from shelfcast.llm.frames import spare_name
 from shelfcast.runtime import materialize
 
 
@@ -46,12 +47,20 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text with its ``token_ids`` and ``n_tokens``.
+    """Replace each row's text with its ``token_ids``, ``n_tokens`` and ``decoded_sha256``.
 
-    Every row stays, and a null or empty text has no ids. Input columns of these names are replaced.
+    The digest is that of the bytes the ids decode to, so they can be audited against the text.
+    Every row stays, and a null or empty text has no ids and the digest of no bytes. Input columns
+    of these three names are replaced.
     """
-    encoded = bpe.encode(docs, queries.load_vocabulary(spark))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
+    # Decoding would overwrite an input column named ``decoded``, so that steps aside meanwhile.
+    own = next((name for name in docs.columns if name.lower() == "decoded"), "decoded")
+    aside = spare_name(docs, "_decoded")
+    vocabulary = queries.load_vocabulary(spark)
+    coded = bpe.encode_and_decode(docs.withColumnRenamed(own, aside), vocabulary)
+    coded = coded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    coded = coded.withColumn("decoded_sha256", F.sha2("decoded", 256))
+    return coded.drop("text", "decoded").withColumnRenamed(aside, own)
 
 
 STAGES = [

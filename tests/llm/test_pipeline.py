@@ -1,8 +1,11 @@
 """Each stage's decisions reach the final token ids."""
 
+import hashlib
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shelfcast.llm import bpe, frames, queries
@@ -54,8 +57,19 @@ def test_encoding_gives_no_ids_only_to_null_and_empty_texts(spark, tmp_path):
     assert_carried(found)
 
 
+@pytest.mark.parametrize("extra", ["note", "decoded", "Decoded"])
+def test_the_ids_decode_to_each_whole_text(spark, tmp_path, extra):
+    docs = documents(spark, odd_rows()).withColumn(extra, F.lit("kept"))
+    found = records(corpus_pipeline.encode_tokens(spark, docs, str(tmp_path)))
+    expected = [(r[0], hashlib.sha256((r[1] or "").encode()).hexdigest()) for r in odd_rows()]
+    assert Counter((row["doc_id"], row["decoded_sha256"]) for row in found) == Counter(expected)
+    assert list(found[0]) == [*docs.drop("text").columns, "token_ids", "n_tokens", "decoded_sha256"]
+    assert all(row[extra] == "kept" for row in found)
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     pq.write_table(table_of([]), tmp_path / "documents.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert result.columns == ["doc_id", "lang", "source", "n_chars", "token_ids", "n_tokens"]
+    added = ["token_ids", "n_tokens", "decoded_sha256"]
+    assert result.columns == ["doc_id", "lang", "source", "n_chars", *added]
     assert result.count() == 0
