@@ -19,6 +19,7 @@ QUERIES = (
     queries.predicted_languages,
     queries.repeated_strings,
     queries.quality_rules,
+    queries.sentence_pieces,
 )
 
 

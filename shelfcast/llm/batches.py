@@ -68,6 +68,12 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def regroup(lists: pa.Array, uses: pa.Array, borders: pa.Array | np.ndarray) -> pa.Array:
+    """Look up the list of each use, and join the lists between neighbouring borders."""
+    used = lists.take(uses)
+    return pa.ListArray.from_arrays(used.offsets.take(borders), used.values)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Mix the bits of 64-bit unsigned integers in place; different values stay different."""
     values ^= values >> 32

@@ -19,7 +19,14 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import binary_array, flat_bytes, offsets_of, release_memory, slices
+from shelfcast.llm.batches import (
+    binary_array,
+    flat_bytes,
+    offsets_of,
+    regroup,
+    release_memory,
+    slices,
+)
 from shelfcast.llm.frames import with_fields
 from shelfcast.sources import files
 
@@ -173,7 +180,7 @@ class Codec:
         chunk_ids = self._encode_chunks(chunks.dictionary)
         start = 0
         for borders in text_borders:
-            yield _regroup(chunk_ids, chunks.indices.slice(start, borders[-1]), borders)
+            yield regroup(chunk_ids, chunks.indices.slice(start, borders[-1]), borders)
             start += borders[-1]
 
     def decode(self, id_lists: pa.Array) -> Iterator[pa.Array]:
@@ -192,7 +199,7 @@ class Codec:
         split = pa.chunked_array(found, _WORD_LISTS).combine_chunks()
         words = split.flatten().cast(pa.binary()).dictionary_encode()
         release_memory()
-        return _regroup(self._encode_words(words.dictionary), words.indices, split.offsets)
+        return regroup(self._encode_words(words.dictionary), words.indices, split.offsets)
 
     def _split(self, chunks: pa.Array) -> pa.Array:
         strings = chunks.cast(pa.string()).to_numpy(zero_copy_only=False)
@@ -306,9 +313,3 @@ def _unassigned(text: str) -> dict[int, str]:
     found = pa.array(_LETTER_OR_DIGIT.findall("".join(set(text))), pa.string())
     unknown = found.filter(pc.invert(pc.utf8_is_alnum(found)))
     return dict.fromkeys(map(ord, unknown.to_pylist()), "\N{REPLACEMENT CHARACTER}")
-
-
-def _regroup(id_lists: pa.Array, uses: pa.Array, borders: pa.Array | np.ndarray) -> pa.Array:
-    """Look up the list of each use, and join the lists between neighbouring borders."""
-    used = id_lists.take(uses)
-    return pa.ListArray.from_arrays(used.offsets.take(borders), used.values)

@@ -38,17 +38,27 @@ def row_key(*content: str) -> Column:
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that ``rows`` does not use."""
     taken = {column.lower() for column in rows.columns}
-    while name in taken:
+    while name.lower() in taken:
         name += "_"
     return name
 
 
+def make_room(rows: DataFrame, *names: str) -> DataFrame:
+    """Free ``names`` for outputs: a column so named, in any case, is kept as ``input_<name>``."""
+    wanted = {name.lower() for name in names}
+    for column in rows.columns:
+        if column.lower() in wanted:
+            rows = rows.withColumnRenamed(column, spare_name(rows, f"input_{column}"))
+    return rows
+
+
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
-    """Evaluate a struct once and add its fields as columns, replacing those of the same name."""
+    """Evaluate a struct once and add its fields as columns, making room for their names."""
     name = spare_name(rows, "_record")
     rows = rows.withColumn(name, record)
     fields = rows.schema[name].dataType.names
-    return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+    columns = {field: F.col(name)[field] for field in fields}
+    return make_room(rows, *fields).withColumns(columns).drop(name)
 
 
 def attach(

@@ -1,7 +1,8 @@
 """Each corpus operator applied to a whole table with production settings.
 
-Every query takes a session and a folder of Parquet tables. Bulky outputs such as token ids and
-rewritten texts are reported as digests, so that two runs can be compared cheaply.
+A query takes a session and a folder of Parquet tables, and the two reports on conversations take
+their turns. Bulky outputs such as token ids and rewritten texts are reported as digests, so that
+two runs can be compared cheaply.
 """
 
 import os
@@ -15,6 +16,7 @@ from shelfcast.llm import (
     language_id,
     mixing,
     near_duplicates,
+    pieces,
     quality,
     repeats,
     secret_scan,
@@ -23,16 +25,23 @@ from shelfcast.llm import (
     warc,
 )
 from shelfcast.llm.crf import ChainCrf
+from shelfcast.llm.digests import EMPTY_SHA256, joined_sha256
 from shelfcast.llm.frames import utf8
+from shelfcast.llm.piece_model import PieceModel
+from shelfcast.llm.prefix_trie import build_prefix_trie
+from shelfcast.llm.repair import repair_conversations
 from shelfcast.llm.secret_examples import planted_examples
 from shelfcast.runtime import scratch_folder
 from shelfcast.sources import files
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+PIECE_FILE = "piece_bpe_32k.model"
 SOURCE_WEIGHTS = (3, 1, 2)
 N_SHARDS = 40
 # What a stored row takes beside its text.
 ROW_OVERHEAD_BYTES = 16
+# Ids that agree in all but this many low bits are listed together before they are hashed.
+_LISTED_ID_BITS = 12
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,8 +51,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def load_vocabulary(spark: SparkSession, folder: str | None = None) -> bpe.Vocabulary:
     """The 50k vocabulary in a folder of the submitting machine, by default ``TOKENIZER_DIR``."""
-    path = Path(folder or os.environ["TOKENIZER_DIR"], RANK_FILE).resolve()
-    return bpe.Vocabulary.load(spark, f"file://{path}")
+    return bpe.Vocabulary.load(spark, _tokenizer_file(folder, RANK_FILE))
+
+
+def load_piece_model(spark: SparkSession, folder: str | None = None) -> PieceModel:
+    """The 32k SentencePiece model in such a folder."""
+    return PieceModel.load(spark, _tokenizer_file(folder, PIECE_FILE))
 
 
 def standard_mix(docs: DataFrame) -> mixing.Mix:
@@ -160,3 +173,42 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
         "kept",
         "concat_ws(',', broken_rules) AS broken_rules",
     )
+
+
+def sentence_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's count of SentencePiece ids, and digests of them and of their decoding."""
+    docs = read_table(spark, sf_dir, "documents")
+    return pieces.encode_and_decode(docs, load_piece_model(spark)).selectExpr(
+        "doc_id",
+        "bigint(size(token_ids)) AS n_tokens",
+        "sha2(concat_ws(',', CAST(token_ids AS array<string>)), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def trie_nodes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of the prefix trie, each with a digest of the ids that end in it, in order."""
+    trie = build_prefix_trie(turns, conversations)
+    ids = F.sort_array(F.collect_list("conv_id")).cast("array<string>")
+    run = F.shiftright("conv_id", _LISTED_ID_BITS).alias("run")
+    lists = trie.ends.dropna().groupBy("node", run).agg(F.array_join(ids, ",").alias("ids"))
+    digests = joined_sha256(lists, "node", "run", F.col("ids"), ",")
+    return _with_digest(trie.nodes, digests, "ends_sha256").drop("node", "n_tokens")
+
+
+def repair_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Each conversation's faults and edits, and a digest of its repaired turns."""
+    repair = repair_conversations(turns, conversations)
+    line = F.concat_ws(":", "role", "text")
+    digests = joined_sha256(repair.turns, "conv_id", "turn", line, "\n")
+    return _with_digest(repair.report, digests, "repaired_sha256")
+
+
+def _with_digest(rows: DataFrame, digests: DataFrame, name: str) -> DataFrame:
+    same_group = F.col(digests.columns[0]).eqNullSafe(F.col("digested"))
+    found = rows.join(digests.toDF("digested", name), same_group, "left")
+    return found.drop("digested").fillna(EMPTY_SHA256, name)
+
+
+def _tokenizer_file(folder: str | None, name: str) -> str:
+    return f"file://{Path(folder or os.environ['TOKENIZER_DIR'], name).resolve()}"
