@@ -35,6 +35,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return location.toUri().toASCIIString()
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and all its folders, spelled as it is and not as a URI."""
+    _, location = _locate(spark, path)
+    return location.toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     system, location = _locate(spark, path)
@@ -69,11 +75,21 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[FileInfo]:
     ]
 
 
+def has_plain_file_over(spark: SparkSession, path: str, n_bytes: int) -> bool:
+    """Whether an uncompressed file of more than ``n_bytes`` lies at or below ``path``."""
+    system, location = _locate(spark, path)
+    listing, codecs = system.listFiles(location, True), _codecs(spark)
+    while listing.hasNext():
+        status = listing.next()
+        if status.getLen() > n_bytes and codecs.getCodec(status.getPath()) is None:
+            return True
+    return False
+
+
 def read_head(spark: SparkSession, path: str, n_bytes: int) -> bytes:
     """The first bytes of a file, decompressed if its suffix names a codec."""
     system, location = _locate(spark, path)
-    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
-    codec = codecs(system.getConf()).getCodec(location)
+    codec = _codecs(spark).getCodec(location)
     stream = system.open(location)
     try:
         return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(n_bytes))
@@ -120,6 +136,14 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise OSError(f"could not write {path}")
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file or folder to a new path, which may be on other storage."""
+    utilities = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    ends = (*_locate(spark, source), *_locate(spark, target))
+    if not utilities.copy(*ends, False, False, spark._jsc.hadoopConfiguration()):
+        raise OSError(f"could not copy {source} to {target}")
+
+
 class TemporaryFolder:
     """A new, uniquely named folder in ``parent``, which goes at the latest with the application."""
 
@@ -135,6 +159,11 @@ class TemporaryFolder:
         self._system.cancelDeleteOnExit(self._location)
 
 
+def _codecs(spark: SparkSession):
+    factory = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    return factory(spark._jsc.hadoopConfiguration())
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     system = location.getFileSystem(spark._jsc.hadoopConfiguration())

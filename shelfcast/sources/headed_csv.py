@@ -2,13 +2,16 @@
 
 import csv
 import io
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import without_nan
+from shelfcast.runtime import task_bytes
 from shelfcast.sources import files
+from shelfcast.sources.csv_records import QuotedFiles
 from shelfcast.sources.schemas import Table
 
 DIALECT = {
@@ -20,6 +23,8 @@ DIALECT = {
 WRITE_OPTIONS = {**DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 _HEADER_BYTES = 2**16
+# ``from_csv`` ends a record at U+FFFF, so that is spelled with another noncharacter meanwhile.
+_ESCAPES = (("\ufffe", "\ufffe0"), ("\uffff", "\ufffe1"))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -35,7 +40,11 @@ def write_record(spark: SparkSession, path: str, record: Mapping[str, object]) -
 
 
 def read_csv(
-    spark: SparkSession, path: str, table: Table, line_breaks: bool | None = None
+    spark: SparkSession,
+    path: str,
+    table: Table,
+    line_breaks: bool | None = None,
+    split_bytes: int | None = None,
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, as ``table``.
 
@@ -43,8 +52,9 @@ def read_csv(
     become null. A value that does not fit its type, or a file with another header, fails the read.
 
     ``line_breaks`` tells whether values may hold any. By default they may if the header has a
-    column that ``table`` declares as free text or does not know. Such a file is read by one task,
-    so a large export should come in parts; any other is split.
+    column that ``table`` declares as free text or does not know. Any file that is too large for
+    one task is split, unless it is gzipped. If it may hold line breaks, one more pass over it finds
+    where records start in ranges of ``split_bytes``, by default the session's bytes per task.
     """
     files.require(spark, path, table.name)
     parts = [unquote(uri) for uri in spark.read.text(files.literal(path)).inputFiles()]
@@ -52,10 +62,19 @@ def read_csv(
     table.check(header)
     if line_breaks is None:
         line_breaks = any(name in table.free_text or name not in table.columns for name in header)
-
     schema = ", ".join(
         f"`{name.replace('`', '``')}` {table.columns.get(name, 'string')}" for name in header
     )
+
+    split_bytes = split_bytes or task_bytes(spark)
+    if line_breaks and files.has_plain_file_over(spark, path, split_bytes):
+        quoted = QuotedFiles(spark, path, split_bytes)
+        for line, file in quoted.headers().items():
+            if _names(line) != header:
+                raise ValueError(f"{quoted.path(file)} does not have the header {header}")
+        if quoted.has_line_breaks:
+            return _parsed(quoted.records(), schema, table)
+        line_breaks = False
     rows = spark.read.options(**DIALECT).csv(
         files.literal(path),
         schema=schema,
@@ -64,6 +83,27 @@ def read_csv(
         enforceSchema=len(parts) == 1,
         mode="FAILFAST",
     )
+    return _conformed(rows, table)
+
+
+def _parsed(records: DataFrame, schema: str, table: Table) -> DataFrame:
+    """The fields of each record. A generator keeps later filters from parsing it again."""
+    options = {name: str(value) for name, value in DIALECT.items()} | {"mode": "FAILFAST"}
+    fields = F.from_csv(_replaced("record", _ESCAPES), schema, options)
+    rows = _conformed(records.select(F.inline(F.array(fields))), table)
+    restoring = [(escape, character) for character, escape in reversed(_ESCAPES)]
+    texts = [name for name, kind in table.columns.items() if kind == "string"]
+    return rows.withColumns({name: _replaced(name, restoring) for name in texts})
+
+
+def _replaced(name: str, replacements: Iterable[tuple[str, str]]) -> Column:
+    text = F.col(name)
+    for old, new in replacements:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
+def _conformed(rows: DataFrame, table: Table) -> DataFrame:
     doubles = [name for name, kind in table.columns.items() if kind == "double"]
     return table.conform(rows).withColumns({name: without_nan(name) for name in doubles})
 
@@ -74,7 +114,11 @@ def _header(spark: SparkSession, parts: list[str]) -> tuple[list[str], str]:
     The separator is passed on because Spark, left to detect CRLF, rewrites it inside quotes too.
     """
     for part in sorted(parts):
-        line = files.read_head(spark, part, _HEADER_BYTES).partition(b"\n")[0].decode("utf-8-sig")
-        if line:
-            return next(csv.reader([line])), "\r\n" if line.endswith("\r") else "\n"
+        line = files.read_head(spark, part, _HEADER_BYTES).partition(b"\n")[0]
+        if names := _names(line):
+            return names, "\r\n" if line.endswith(b"\r") else "\n"
     return [], "\n"
+
+
+def _names(line: bytes) -> list[str]:
+    return next(csv.reader([line.decode("utf-8-sig")]))

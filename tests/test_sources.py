@@ -37,14 +37,14 @@ def test_exports_survive_csv(spark, odd_dir, tmp_path, table):
 
 
 @pytest.mark.parametrize("line_breaks", [None, False])
-def test_free_text_is_split_only_if_it_is_said_to_have_no_line_breaks(spark, tmp_path, line_breaks):
+def test_free_text_is_split_with_or_without_line_breaks(spark, tmp_path, line_breaks):
     texts = [text for text in AWKWARD_TEXTS if line_breaks is None or "\n" not in text]
     columns = "product_id product_category_name"
     rows = table_frame(spark, schemas.PRODUCTS, columns, zip(texts, reversed(texts)))
     write_csv(rows.coalesce(1), str(tmp_path / "with space"))
-    read = read_csv(spark, str(tmp_path / "with space"), schemas.PRODUCTS, line_breaks)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 20_000}):
-        assert (read.rdd.getNumPartitions() == 1) == (line_breaks is None)
+        read = read_csv(spark, str(tmp_path / "with space"), schemas.PRODUCTS, line_breaks)
+        assert read.rdd.getNumPartitions() > 1
         assert_same_rows(read, rows)
 
 
