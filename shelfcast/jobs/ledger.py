@@ -9,7 +9,7 @@ from shelfcast.sources.keyed_table import KeyedTable
 
 
 class SalesLedger:
-    """Delivered order lines, bucketed by purchase day, which also spreads a hot product."""
+    """Delivered order lines in order of purchase day, so that recent days lie in a few files."""
 
     def __init__(self, spark: SparkSession, folder: str, name: str) -> None:
         self._table = KeyedTable(spark, files.join(folder, name), ["date", PRODUCT, "order_id"])

@@ -1,7 +1,7 @@
 """Keeping a stored panel current as orders, reviews and status changes are delivered late.
 
 A delivery changes some orders, these change some product-days, and those change some products,
-whose span and scale may move. Each step reads and rewrites only the buckets that it touches.
+whose span and scale may move. Each step appends only the rows that it changes.
 
 Every write is an upsert, so applying a delivery twice changes nothing, and a merge that was
 stopped leaves the earlier panel readable until the same delivery is applied again.
@@ -74,7 +74,7 @@ class _Books:
         self.changes = KeyedTable(spark, files.join(folder, "changes"), ["order_id", "change_seq"])
         self.ledger = SalesLedger(spark, folder, "sales")
         self.days = KeyedTable(spark, files.join(folder, "selling_days"), DAY_KEYS)
-        self.panel = KeyedTable(spark, refreshed_panel_path(folder), DAY_KEYS)
+        self.panel = KeyedTable(spark, refreshed_panel_path(folder), [PRODUCT], then_by=["date"])
 
     def rebuild(self, order_ids: DataFrame, min_history_days: int) -> DataFrame:
         """Carry the present state of some orders through to the panel, and return the panel."""

@@ -1,77 +1,113 @@
-"""Upserts on plain Parquet, at a cost that follows the change and not the table."""
+"""Upserts on plain Parquet, which write about as many rows as they change."""
 
 import json
-import re
-from collections.abc import Mapping, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.joins import lookup
-from shelfcast.runtime import summary_table, task_count
+from shelfcast.runtime import staged, summary_table
 from shelfcast.sources import files
 
-# A bucket's versions take turns in this many folders.
+# A folder is written again only once none of this many latest versions needs it.
 VERSIONS_KEPT = 3
-_INDEX_FILE = "_buckets.json"
-_BUCKET_OF_FILE = re.compile(r"/bucket=(\d+)/slot=\d+/[^/]+$")
+ROWS_PER_FILE = 1 << 19
+# Every layer is more than this many times as large as the next newer one.
+_GROWTH = 2
+_INDEX_FILE = "_layers.json"
 
 
 class KeyedTable:
-    """A Parquet table in which a newer row replaces the older one with the same non-null keys.
+    """A Parquet table in which newer rows replace all older ones with the same non-null keys.
 
-    Rows are hashed into buckets by the first key, and lookups and upserts open only the buckets
-    that they touch. A new table gets one bucket per shuffle partition, and keeps that number.
+    An upsert is appended as a layer, and reading lets the newest layer that has a key win. A new
+    layer takes in those before it that are not much larger. So there are few layers, and a row is
+    written again only a logarithmic number of times.
 
-    An upsert writes each such bucket into its next slot, over the oldest of ``VERSIONS_KEPT``
-    versions, and then replaces the small file that names the current slots. So a stop at any
-    moment leaves the previous content readable, repeating an upsert changes no row, and storage
-    is bounded. One writer at a time is assumed.
+    A layer is sorted by the first key, by the calendar if that is a date and else by its hash, and
+    a lookup opens only the files whose range holds a wanted value. Rows with equal keys are sorted
+    by ``then_by``.
+
+    A small file that lists the layers is replaced last. So a stop at any moment leaves the previous
+    content readable, and repeating an upsert changes no row. New layers take over the folders of
+    merged ones, which bounds storage. One writer at a time is assumed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], then_by: Sequence[str] = ()
+    ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self._then_by = list(then_by)
 
     def exists(self) -> bool:
         """Whether any upsert has been completed."""
+        if files.exists(self.spark, files.join(self.path, "_buckets.json")):
+            raise ValueError(f"{self.path} has the former bucket layout; rebuild it elsewhere")
         return files.exists(self.spark, files.join(self.path, _INDEX_FILE))
 
     def read(self) -> DataFrame:
         """The content as of now. The frame stays valid for ``VERSIONS_KEPT - 1`` more upserts."""
         index = self._index()
-        return self._scan(index, dict(index["slots"]))
+        layers = [self._scan(index, layer) for layer in index["layers"]]
+        return _live(_newest(layers, index["keys"]))
 
     def matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows that equal a row of ``wanted`` in its columns, among them the first key."""
+        """The rows that equal a row of ``wanted`` in its columns: keys, among them the first."""
         index = self._index()
-        stored = self._scan(index, self._touched(index, wanted))
-        return lookup(stored, wanted.distinct(), wanted.columns, "left_semi")
+        cells = sorted(wanted.select(_cell(index)).distinct().toArrow()[0].to_pylist())
+        layers = [self._scan(index, layer, cells) for layer in index["layers"]]
+        return _live(_newest(layers, index["keys"], wanted.distinct()))
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
-        """Store ``rows``, which hold each key once, in place of those that match ``replacing``.
-
-        By default these are the rows with the same keys. A wider choice, which must cover
-        ``rows``, also deletes. It is read twice, so it should be cheap to compute.
-        """
-        if self.exists():
-            index = self._index()
-            replacing = rows.select(self.keys) if replacing is None else replacing
-            touched = self._touched(index, replacing)
-            stored = self._scan(index, touched)
-            others = lookup(stored, replacing.distinct(), replacing.columns, "left_anti")
-            rows = others.unionByName(rows)
-        else:
-            schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
-            touched = dict.fromkeys(range(task_count(self.spark)), -1)
-            layout = {"bucket_by": self.keys[0], "n_buckets": len(touched), "schema": schema}
-            index = {**layout, "slots": [], "empty": []}
-
-        slots = {bucket: (slot + 1) % VERSIONS_KEPT for bucket, slot in touched.items()}
-        filled = self._write(rows.withColumn("bucket", self._bucket(index)), slots)
-        index["slots"] = sorted((dict(index["slots"]) | slots).items())
-        index["empty"] = sorted({*index["empty"], *slots} - filled)
+        """Store ``rows`` in place of those with the same keys or the keys in ``replacing``."""
+        entries = rows.withColumn("_deleted", F.lit(False))
+        if not self.exists():
+            layout = {"keys": self.keys, "schema": entries.schema.toNullable().toDDL()}
+            is_dated = dict(rows.dtypes)[self.keys[0]] == "date"
+            index = {**layout, "is_dated": is_dated, "version": 0, "layers": [], "retired": []}
+            self._add_layer(index, entries, n_kept=0)
+            return
+        if replacing is not None:
+            deletions = replacing.select(self.keys).distinct().withColumn("_deleted", F.lit(True))
+            entries = entries.unionByName(deletions, allowMissingColumns=True)
+        with staged(entries, "upsert") as delivered:
+            if n_rows := delivered.count():
+                self._merge(delivered, n_rows)
+
+    def _merge(self, delivered: DataFrame, n_rows: int) -> None:
+        index = self._index()
+        kept, merged = list(index["layers"]), [delivered]
+        while kept and kept[-1]["n_rows"] <= _GROWTH * n_rows:
+            n_rows += kept[-1]["n_rows"]
+            merged.insert(0, self._scan(index, kept.pop()))
+        entries = _newest(merged, index["keys"])
+        self._add_layer(index, entries if kept else entries.where("NOT _deleted"), len(kept))
+
+    def _add_layer(self, index: dict, entries: DataFrame, n_kept: int) -> None:
+        """Write ``entries`` as the layer after the first ``n_kept``, and retire the others."""
+        version, layers, retired = index["version"] + 1, index["layers"], index["retired"]
+        unused = [old for old in retired if version - old["last_version"] >= VERSIONS_KEPT]
+        new = {"slot": len(layers) + len(retired)}
+        slot = max(unused, key=lambda old: old["n_rows"], default=new)["slot"]
+
+        ordered = entries.orderBy(_cell(index), *self.keys, *self._then_by)
+        writer = ordered.write.option("maxRecordsPerFile", ROWS_PER_FILE)
+        writer.parquet(self._folder(slot), mode="overwrite")
+        stored = self.spark.read.schema(index["schema"]).parquet(files.literal(self._folder(slot)))
+        by_file = stored.select("_metadata.file_name", _cell(index)).groupBy("file_name")
+        parts = by_file.agg(F.min("cell"), F.max("cell"), F.count("*")).collect()
+
+        layer = {"slot": slot, "n_rows": sum(part[-1] for part in parts), "parts": parts}
+        retired = [old for old in retired if old["slot"] != slot] + [
+            {"slot": old["slot"], "n_rows": old["n_rows"], "last_version": index["version"]}
+            for old in layers[n_kept:]
+        ]
+        index |= {"version": version, "layers": [*layers[:n_kept], layer], "retired": retired}
         files.write_text(self.spark, files.join(self.path, _INDEX_FILE), json.dumps(index))
 
     def _index(self) -> dict:
@@ -79,38 +115,40 @@ class KeyedTable:
             raise FileNotFoundError(f"no table is stored at {self.path}")
         return json.loads(files.read_text(self.spark, files.join(self.path, _INDEX_FILE)))
 
-    def _bucket(self, index: dict) -> Column:
-        return F.pmod(F.xxhash64(index["bucket_by"]), index["n_buckets"]).cast("int")
+    def _scan(self, index: dict, layer: dict, cells: list[int] | None = None) -> DataFrame:
+        """A layer's entries: all, or those of the files that may hold one of the sorted cells."""
+        paths = [
+            files.literal(files.join(self._folder(layer["slot"]), name))
+            for name, low, high, _ in layer["parts"]
+            if cells is None or bisect_left(cells, low) < bisect_right(cells, high)
+        ]
+        if not paths:
+            return summary_table(self.spark, [], index["schema"])
+        return self.spark.read.schema(index["schema"]).parquet(*paths)
 
-    def _touched(self, index: dict, rows: DataFrame) -> dict[int, int]:
-        """The buckets that ``rows`` fall in, with their current slots."""
-        slots = dict(index["slots"])
-        buckets = rows.select(self._bucket(index)).distinct().collect()
-        return {bucket: slots[bucket] for (bucket,) in buckets}
+    def _folder(self, slot: int) -> str:
+        return files.join(self.path, f"slot={slot}")
 
-    def _scan(self, index: dict, slots: Mapping[int, int]) -> DataFrame:
-        filled = sorted(slots.keys() - set(index["empty"]))
-        folders = [files.literal(files.join(self.path, _folder(b, slots[b]))) for b in filled]
-        if not folders:
-            return summary_table(self.spark, [], index["schema"])
-        return self.spark.read.schema(index["schema"]).parquet(*folders)
 
-    def _write(self, rows: DataFrame, slots: Mapping[int, int]) -> set[int]:
-        """Write each bucket into its slot, and return the buckets that got any rows."""
-        if not slots:
-            return set()
+def _cell(index: dict) -> Column:
+    """The first key as one of boundedly many numbers: its day, or twenty bits of its hash."""
+    first = index["keys"][0]
+    cell = F.unix_date(first) if index["is_dated"] else F.shiftright(F.xxhash64(first), 44)
+    return F.coalesce(cell, F.lit(0)).alias("cell")
 
-        def parts() -> set[str]:
-            pattern = "{" + ",".join(_folder(*place) for place in slots.items()) + "}/part-*"
-            return {file.path for file in files.glob(self.spark, self.path, pattern)}
 
-        before = parts()
-        digits = "".join(str(slots.get(bucket, 0)) for bucket in range(max(slots) + 1))
-        placed = rows.withColumn("slot", F.substring(F.lit(digits), F.col("bucket") + 1, 1))
-        writer = placed.hint("rebalance", "bucket").write.partitionBy("bucket", "slot")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
-        return {int(_BUCKET_OF_FILE.search(path)[1]) for path in parts() - before}
+def _newest(layers: list[DataFrame], keys: list[str], wanted: DataFrame | None = None) -> DataFrame:
+    """Each key's entries in the last layer that has it. The large first layer is never grouped."""
+    numbered = [layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers)]
+    entries = reduce(DataFrame.unionByName, numbered)
+    if wanted is not None:
+        entries = lookup(entries, wanted, wanted.columns, "left_semi")
+    if len(layers) > 1:
+        later = reduce(DataFrame.unionByName, numbered[1:]).groupBy(keys)
+        entries = lookup(entries, later.agg(F.max("_layer").alias("_last")), keys, "left")
+        entries = entries.where("_last IS NULL OR _layer = _last")
+    return entries.select(layers[0].columns)
 
 
-def _folder(bucket: int, slot: int) -> str:
-    return f"bucket={bucket}/slot={slot}"
+def _live(entries: DataFrame) -> DataFrame:
+    return entries.where("NOT _deleted").drop("_deleted")

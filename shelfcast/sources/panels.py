@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.settings import DAY_KEYS
+from shelfcast.settings import PRODUCT
 from shelfcast.sources import files, schemas
+from shelfcast.sources.bucketed import read_bucketed, write_bucketed
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.parquet import read_parquet, write_parquet
 
@@ -15,20 +16,21 @@ def small_panel_path(full_panel: str) -> str:
 
 def has_panel(spark: SparkSession, path: str) -> bool:
     """Whether a completely written panel is stored at ``path``."""
-    return files.is_fully_written(spark, path) or KeyedTable(spark, path, DAY_KEYS).exists()
+    return files.is_fully_written(spark, path) or KeyedTable(spark, path, [PRODUCT]).exists()
 
 
 def write_panel(panel: DataFrame, path: str) -> DataFrame:
-    """Overwrite the stored panel and return it."""
-    return write_parquet(schemas.PANEL.conform(panel), path)
+    """Overwrite the stored panel, bucketed by product and sorted by date, and return it."""
+    return write_bucketed(schemas.PANEL.conform(panel), path, PRODUCT, "date")
 
 
 def read_panel(spark: SparkSession, path: str) -> DataFrame:
     """Read a panel, written whole or kept up to date by refreshes, and check its columns."""
-    refreshed = KeyedTable(spark, path, DAY_KEYS)
+    refreshed = KeyedTable(spark, path, [PRODUCT])
     if refreshed.exists():
         return schemas.PANEL.conform(refreshed.read())
-    return read_parquet(spark, path, schemas.PANEL)
+    files.require(spark, path, schemas.PANEL.name)
+    return schemas.PANEL.conform(read_bucketed(spark, path))
 
 
 def read_supplied(spark: SparkSession, path: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from shelfcast.runtime import arrow_table
 from shelfcast.sources import files
@@ -27,15 +27,20 @@ def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return table.conform(spark.read.parquet(files.literal(path)))
 
 
-def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Overwrite the table at ``path`` and return the stored rows.
+def overwriting(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the whole table at ``path`` and marks its completion.
 
     The path must be named as Parquet, so that a mistaken argument cannot replace another folder.
     """
     if not is_parquet(path):
         raise ValueError(f"a table's path must end in .parquet: {path}")
     writer = rows.write.mode("overwrite").options(**files.MARK_COMPLETION)
-    writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    return writer.option("partitionOverwriteMode", "static")
+
+
+def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Overwrite the table at ``path`` and return the stored rows."""
+    overwriting(rows, path).partitionBy(*partition_by).parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path))
     return stored.selectExpr(*rows.columns)
 

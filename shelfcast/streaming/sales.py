@@ -1,17 +1,18 @@
 """Daily sales, daily ratings and model inputs, kept current from streams.
 
-Everything that a micro-batch looks up is bucketed, so it reads only the buckets of its own keys.
+Everything that a micro-batch looks up is sorted, so it opens only files that may hold its keys.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import is_finite
+from shelfcast.functions.scaling import minmax_scale
 from shelfcast.jobs.ledger import SalesLedger
 from shelfcast.operators import sales
 from shelfcast.operators.custom_panel import clean_days
-from shelfcast.operators.examples import latest_history
 from shelfcast.operators.joins import lookup
+from shelfcast.operators.panel import is_eligible
 from shelfcast.runtime import scratch_folder, staged
 from shelfcast.settings import DAY_KEYS, HISTORY_WINDOW, MIN_HISTORY_DAYS, PRODUCT
 from shelfcast.sources.keyed_table import KeyedTable
@@ -72,23 +73,64 @@ def track_latest_history(
     """Each eligible product's latest scaled history, from streaming panel rows and corrections.
 
     A correction can take back a product's minimum or maximum, so the stream keeps the winning
-    value of every day and rescales the products that a batch touches.
+    value of every day, and their extremes per month. A batch reads the days of only the months
+    that it changes or that a history reaches into.
     """
-    days = keyed_table(supplied, output_dir, "days", *DAY_KEYS)
+    days = keyed_table(supplied, output_dir, "days", "month", *DAY_KEYS)
+    months = keyed_table(supplied, output_dir, "months", PRODUCT, "month")
     table = keyed_table(supplied, output_dir, "latest_history", PRODUCT)
 
     def rescale(changes: DataFrame) -> None:
         days.upsert(changes)
+        months.upsert(_monthly_extremes(days.matching(changes.select("month", PRODUCT))))
         products = changes.select(PRODUCT)
-        histories = latest_history(days.matching(products), history_window, min_history_days)
-        table.upsert(histories, replacing=products)
+        scales = _scales(months.matching(products), max(min_history_days, history_window))
+        with staged(scales, "scales") as eligible:
+            table.upsert(_histories(eligible, days, history_window), replacing=products)
 
-    winners = clean_days(supplied).select(*DAY_KEYS, "daily_sales", "review_count")
+    winners = clean_days(supplied).select(_month(), *DAY_KEYS, "daily_sales")
     return maintain(table, winners, interval, rescale)
 
 
+def _month() -> Column:
+    return F.trunc("date", "month").alias("month")
+
+
+def _monthly_extremes(days: DataFrame) -> DataFrame:
+    return days.groupBy(PRODUCT, "month").agg(
+        F.array(F.min("date"), F.max("date")).alias("ends"),
+        F.count("*").alias("n_days"),
+        F.min("daily_sales").alias("low"),
+        F.max("daily_sales").alias("high"),
+    )
+
+
+def _scales(months: DataFrame, min_days: int) -> DataFrame:
+    """The last date and the scale of each product that spans ``min_days``; idle days count as 0."""
+    days_active = "datediff(max(ends[1]), min(ends[0])) + 1"
+    idle_sales = f"IF(sum(n_days) < {days_active}, 0, NULL)"
+    spans = months.groupBy(PRODUCT).agg(
+        F.expr(f"{days_active} AS days_active"),
+        F.expr("max(ends[1]) AS last_date"),
+        F.expr(f"least(min(low), {idle_sales}) AS sales_min"),
+        F.expr(f"greatest(max(high), {idle_sales}) AS sales_max"),
+    )
+    return spans.where(is_eligible(min_days)).drop("days_active")
+
+
+def _histories(scales: DataFrame, days: KeyedTable, history_window: int) -> DataFrame:
+    dates = F.sequence(F.date_sub("last_date", history_window - 1), "last_date")
+    wanted = scales.select("*", F.explode(dates).alias("date")).select("*", _month())
+    return (
+        wanted.join(days.matching(wanted.select(days.keys)), days.keys, "left")
+        .withColumn("scaled", minmax_scale("coalesce(daily_sales, 0)", "sales_min", "sales_max"))
+        .groupBy(scales.columns)
+        .agg(F.expr("sort_array(collect_list(struct(date, scaled))).scaled AS sales_history"))
+    )
+
+
 def _by_order(lines: DataFrame) -> KeyedTable:
-    """Bucket fixed order lines by order, once per start of a stream."""
+    """Sort fixed order lines by order, once per start of a stream."""
     spark = lines.sparkSession
     table = KeyedTable(spark, scratch_folder(spark, "lines"), ["order_id", PRODUCT])
     table.upsert(lines)

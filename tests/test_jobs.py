@@ -25,12 +25,11 @@ from shelfcast.plans import inputs_sql, training
 from shelfcast.plans.inputs import Inputs
 from shelfcast.sources import schemas
 from shelfcast.sources.headed_csv import write_csv
-from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.metric_logs import read_metric_log
 from shelfcast.sources.panels import has_panel, read_panel
 from shelfcast.sources.raw import RAW_TABLES, read_raw_tables
 from tests.compare import assert_same_rows, matrix, run_sql
-from tests.frames import day, session_settings, table_frame, tuples
+from tests.frames import day, table_frame, tuples
 
 ONE_EPOCH = study.StudySettings(stopping=Stopping(max_epochs=1), draws=1)
 
@@ -115,32 +114,6 @@ def test_refreshes_end_at_a_full_rebuild(spark, odd_dir, tmp_path, monkeypatch):
     assert_same_rows(refresh.refresh_panel(*early, folder), rebuilt)
 
 
-def test_a_small_delivery_opens_only_its_own_buckets(spark, odd_dir, tmp_path, monkeypatch):
-    orders, items, reviews, _ = read_raw_tables(spark, odd_dir)
-    is_late = F.expr("order_id = 'o-edge479'")
-    with session_settings(spark, {"spark.sql.shuffle.partitions": 12}):
-        refresh.refresh_panel(orders.where(~is_late), items, reviews, str(tmp_path))
-    before, opened, scan = set(tmp_path.rglob("part-*")), set(), KeyedTable._scan
-
-    def noted_scan(*arguments):
-        rows = scan(*arguments)
-        opened.update(map(Path, rows.inputFiles()))
-        return rows
-
-    def tables(parts):
-        return sorted(table for table, _ in {path.parts[-4:-2] for path in parts})
-
-    with monkeypatch.context() as patch:
-        patch.setattr(KeyedTable, "_scan", noted_scan)
-        patch.setattr(KeyedTable, "read", lambda table: None)
-        refresh.refresh_panel(orders.where(is_late), items, reviews.limit(0), str(tmp_path))
-    written = set(tmp_path.rglob("part-*")) - before
-    assert tables(written) == ["lines", "panel", "sales", "selling_days"]
-    assert len(tables(opened)) == len(set(tables(opened))) >= 3
-    stored = read_panel(spark, refresh.refreshed_panel_path(str(tmp_path)))
-    assert_same_rows(stored, run_sql(odd_dir, inputs_sql.SHOP_PANEL))
-
-
 def test_status_changes_end_at_a_full_rebuild_in_any_order(spark, odd_dir, tmp_path, monkeypatch):
     changes, folder = Inputs(spark, odd_dir).read(schemas.STATUS_CHANGES), str(tmp_path)
     newer, older = changes.where("change_seq >= 150"), changes.where("change_seq < 200")
