@@ -14,7 +14,7 @@ from shelfcast.models.epochs import Stopping
 from shelfcast.models.forecaster import Forecaster, ForecasterSettings, fit_forecaster
 from shelfcast.models.least_absolute import fit_least_absolute
 from shelfcast.models.linear import linear_network
-from shelfcast.models.scoring import forecast_next_week
+from shelfcast.models.scoring import coming_days
 from shelfcast.models.store import network_to_table
 from shelfcast.models.training_set import TrainingSet
 from shelfcast.operators.augmentation import augment
@@ -84,7 +84,7 @@ def store_next_week(spark: SparkSession, model: str, panel_path: str, output_dir
     forecaster = Forecaster.load(spark, model)
     spec = forecaster.spec
     latest = latest_history(read_panel(spark, panel_path), spec.history_window, min_history_days=1)
-    days = forecast_next_week(latest, forecaster.network, spec.forecast_horizon)
+    days = coming_days(forecaster.predict(latest))
     path = Layout(output_dir).table("next_week")
     stored = write_parquet(days, path)
     return Stored(path, stored, {"n_products": stored.count() // spec.forecast_horizon})

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models.store import save_document
-from shelfcast.models.training_set import TrainingSet
+from shelfcast.models.training_set import ExampleCounts, TrainingSet
 from shelfcast.runtime import summary_table
 from shelfcast.settings import BATCH_SIZE
 from shelfcast.sources import files
@@ -90,7 +90,7 @@ class TrainingRun:
         self,
         folder: str,
         header: Mapping[str, object],
-        data: TrainingSet,
+        data: TrainingSet | ExampleCounts,
         label: str = "",
         batch_size: int = BATCH_SIZE,
     ) -> None:

@@ -3,65 +3,113 @@
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models.epochs import Metrics, Pass, Stopping, TrainingRun
 from shelfcast.models.least_absolute import least_absolute_pass
 from shelfcast.models.linear import Moments, linear_network
 from shelfcast.models.network import DenseNetwork
+from shelfcast.models.regression import DayRows, forecast_with_pipeline
 from shelfcast.models.scoring import score_with_model
-from shelfcast.models.store import MODEL_FILE, load_document, save_document
+from shelfcast.models.store import MODEL_FILE, find_part, load_document, save_document, save_part
 from shelfcast.models.training_set import Block, Sums, TrainingSet, error_sums, pooled_errors
+from shelfcast.operators.evaluation import error_metrics
+from shelfcast.operators.splits import select_split
 from shelfcast.settings import DEFAULT_WINDOW, SEED, WindowSpec
 from shelfcast.sources import files
 
 KIND = "forecaster"
-METHODS = ("linear", "ridge")
+METHODS = ("linear", "ridge", "trees")
+TREE_LOSSES = ("absolute", "squared")
+_LEAST_LEAF_DAYS = 30
 # Reweighting improves steadily, so by default it stops as soon as it levels off.
 LEVELLED_OFF = Stopping(patience=1, min_gain=0.005)
 
 
 @dataclass(frozen=True)
 class ForecasterSettings:
-    """How a forecaster's linear coefficients are fitted.
+    """How a forecaster is fitted.
 
     'linear' minimises the absolute error in a few passes. That forecasts the median, which is 0
     for a product that sells on few days. 'ridge' minimises the squared error plus ``penalty``
     times the squared weights in one pass, and forecasts the mean.
+
+    'trees' is not linear. It boosts up to ``n_trees`` trees of ``max_depth`` by ``step_size``, on
+    the 'absolute' or 'squared' ``tree_loss``, and stops when the validation error no longer falls.
     """
 
     method: str = "linear"
     penalty: float = 1e-3
     seed: int = SEED
+    n_trees: int = 20
+    max_depth: int = 5
+    step_size: float = 0.05
+    tree_loss: str = "absolute"
 
     def __post_init__(self) -> None:
         if self.method not in METHODS:
             raise ValueError(f"unknown forecaster method {self.method!r}; expected {METHODS}")
         if self.penalty < 0:
             raise ValueError("penalty must not be negative")
+        if min(self.n_trees, self.max_depth) < 1 or not 0 < self.step_size <= 1:
+            raise ValueError("n_trees and max_depth must be at least 1, and step_size in (0, 1]")
+        if self.tree_loss not in TREE_LOSSES:
+            raise ValueError(f"unknown tree_loss {self.tree_loss!r}; expected {TREE_LOSSES}")
 
 
 class Forecaster:
-    """A fitted forecaster together with the window and the settings that it was fitted for."""
+    """A fitted forecaster together with the window and the settings that it was fitted for.
+
+    It is either a linear ``network`` or a Spark ML ``pipeline``.
+    """
 
-    def __init__(self, document: dict) -> None:
+    def __init__(self, document: dict, pipeline: PipelineModel | None = None) -> None:
         self.document = document
         self.spec = WindowSpec(**document["window"])
-        self.settings = ForecasterSettings(**document["settings"])
-        self.network = DenseNetwork(**document["network"])
+        self.settings = document["settings"]
+        self.pipeline = pipeline
+        self.network = None if pipeline else DenseNetwork(**document["network"])
+
+    @classmethod
+    def from_pipeline(cls, model: PipelineModel, spec: WindowSpec, settings: dict) -> "Forecaster":
+        """A forecaster around a pipeline that ``DayRows`` has fitted."""
+        return cls(_header(spec, settings), model)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Forecaster":
         """Rebuild a forecaster from a model file, a checkpoint or its folder."""
-        return cls(load_document(spark, path, KIND))
+        document = load_document(spark, path, KIND)
+        return cls(document, _load_pipeline(spark, path, document))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model and its settings to ``folder``."""
-        save_document(spark, files.join(folder, MODEL_FILE), self.document)
+        document = dict(self.document)
+        if self.pipeline:
+            name = document.get("pipeline")
+            document["pipeline"] = save_part(spark, folder, self.pipeline.save, name)
+        save_document(spark, files.join(folder, MODEL_FILE), document)
 
     def predict(self, examples: DataFrame, output: str = "prediction") -> DataFrame:
         """Add a non-negative forecast to every example."""
-        return score_with_model(examples, self.network, self.spec.forecast_horizon, output)
+        horizon = self.spec.forecast_horizon
+        if self.pipeline:
+            return forecast_with_pipeline(examples, self.pipeline, horizon, output)
+        return score_with_model(examples, self.network, horizon, output)
+
+
+def boosted_trees(settings: ForecasterSettings) -> GBTRegressor:
+    """The regressor behind the method 'trees'."""
+    return GBTRegressor(
+        lossType=settings.tree_loss,
+        maxIter=settings.n_trees,
+        maxDepth=settings.max_depth,
+        stepSize=settings.step_size,
+        minInstancesPerNode=_LEAST_LEAF_DAYS,
+        validationTol=0.0,
+        seed=settings.seed,
+    )
 
 
 def fit_forecaster(
@@ -75,9 +123,11 @@ def fit_forecaster(
     """Fit on the train examples and save the epoch with the lowest validation MAE in ``folder``.
 
     Without validation examples the train MAE decides. An interrupted fit with the same ``label``
-    continues from its last checkpoint. A ridge fit has a single epoch.
+    continues from its last checkpoint. A fit by ridge or by trees counts as a single epoch.
     """
-    header = {"kind": KIND, "window": asdict(spec), "settings": asdict(settings)}
+    if settings.method == "trees":
+        return _fit_trees(examples, folder, spec, settings, label)
+    header = _header(spec, asdict(settings))
     with TrainingSet(examples, ["sales_history"], spec) as data:
 
         def reweight(weights: np.ndarray, epoch: int) -> Pass:
@@ -94,6 +144,38 @@ def fit_forecaster(
     return forecaster, run
 
 
+def _header(spec: WindowSpec, settings: dict) -> dict:
+    return {"kind": KIND, "window": asdict(spec), "settings": settings}
+
+
+def _load_pipeline(spark: SparkSession, path: str, document: dict) -> PipelineModel | None:
+    name = document.get("pipeline")
+    return PipelineModel.load(find_part(spark, path, name)) if name else None
+
+
+def _fit_trees(
+    examples: DataFrame, folder: str, spec: WindowSpec, settings: ForecasterSettings, label: str
+) -> tuple[Forecaster, TrainingRun]:
+    spark, horizon = examples.sparkSession, spec.forecast_horizon
+    days, pipeline = DayRows(examples, spec), None
+
+    def fit_and_validate() -> tuple[dict, Metrics]:
+        nonlocal pipeline
+        with days:
+            (pipeline,) = days.fit(boosted_trees(settings))
+        scored = forecast_with_pipeline(select_split(examples, "train", "val"), pipeline, horizon)
+        scores = dict.fromkeys(("train_mae", "train_rmse", "val_mae", "val_rmse"))
+        for row in error_metrics(scored, ["split"], ["mae", "rmse"], horizon).collect():
+            scores |= {f"{row.split}_mae": row.mae, f"{row.split}_rmse": row.rmse}
+        return {"pipeline": save_part(spark, folder, pipeline.save)}, _with_loss_names(scores)
+
+    run = TrainingRun(folder, _header(spec, asdict(settings)), days.counts, label)
+    document = run.train_once(fit_and_validate)
+    forecaster = Forecaster(document, pipeline or _load_pipeline(spark, folder, document))
+    forecaster.save(spark, folder)
+    return forecaster, run
+
+
 def _fit_ridge(data: TrainingSet, penalty: float) -> tuple[dict, Metrics]:
     coefficients = Moments(data).ridge(penalty)
     model = linear_network(coefficients)

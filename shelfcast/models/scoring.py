@@ -74,14 +74,15 @@ def forecast_next_week(
     latest: DataFrame, model: Model, horizon: int = FORECAST_HORIZON
 ) -> DataFrame:
     """From each product's ``latest_history``, one row per coming day, scaled and in units."""
-    return (
-        score_with_model(latest, model, horizon)
-        .selectExpr("*", "posexplode(prediction) AS (pos, prediction_norm)")
-        .select(
-            PRODUCT,
-            F.expr("pos + 1 AS step"),
-            F.expr("date_add(last_date, pos + 1) AS date"),
-            "prediction_norm",
-            minmax_unscale("prediction_norm", "sales_min", "sales_max").alias("prediction_units"),
-        )
+    return coming_days(score_with_model(latest, model, horizon))
+
+
+def coming_days(scored: DataFrame) -> DataFrame:
+    """The same rows from latest histories that already have their ``prediction``."""
+    return scored.selectExpr("*", "posexplode(prediction) AS (pos, prediction_norm)").select(
+        PRODUCT,
+        F.expr("pos + 1 AS step"),
+        F.expr("date_add(last_date, pos + 1) AS date"),
+        "prediction_norm",
+        minmax_unscale("prediction_norm", "sales_min", "sales_max").alias("prediction_units"),
     )

@@ -1,6 +1,12 @@
-"""Saved models: JSON documents with their settings, and tables with one row per unit."""
+"""Saved models: JSON documents with their settings, and tables with one row per unit.
+
+What does not fit a document, such as a Spark ML pipeline, lies in a subfolder that it names.
+"""
 
 import json
+import re
+import uuid
+from collections.abc import Callable
 from itertools import groupby
 
 import numpy as np
@@ -15,6 +21,7 @@ from shelfcast.sources.schemas import MODEL_WEIGHTS
 MODEL_FILE = "model.json"
 # A network travels with every task, so its size is checked before it is fetched.
 MAX_UNITS = 4096
+_DOCUMENT_IN_FOLDER = re.compile(r"/(runs/\d+/checkpoints/)?[^/]+$")
 
 
 def save_document(spark: SparkSession, path: str, document: dict) -> None:
@@ -38,6 +45,28 @@ def load_document(spark: SparkSession, path: str, *kinds: str) -> dict:
     return document
 
 
+def save_part(
+    spark: SparkSession, folder: str, write: Callable[[str], None], name: str | None = None
+) -> str:
+    """Have ``write`` store part of a model, unless it lies under ``name``, and return its name.
+
+    A part never replaces another, so the document that names the earlier one stays usable.
+    """
+    if name is None or not files.is_fully_written(spark, files.join(folder, name)):
+        name = f"parts/{uuid.uuid4().hex}"
+        write(files.join(folder, name))
+        files.write_text(spark, files.join(folder, name, files.COMPLETION_MARKER), "")
+    return name
+
+
+def find_part(spark: SparkSession, path: str, name: str) -> str:
+    """Where Spark's readers find a part of the model that ``load_document`` read from ``path``."""
+    if not files.is_folder(spark, path):
+        path = _DOCUMENT_IN_FOLDER.sub("", files.absolute(spark, path))
+    files.require(spark, files.join(path, name), "a part of the saved model")
+    return files.literal(files.join(path, name))
+
+
 def network_from_table(
     weights: DataFrame, name: str, n_inputs: int, clamp_output: bool = True
 ) -> DenseNetwork:

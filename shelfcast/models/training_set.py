@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.noise import keyed_hash
@@ -122,6 +122,25 @@ class TrainingSet:
         return total or summarize(nothing, nothing, 0)
 
 
+class ExampleCounts(NamedTuple):
+    """What a training run knows of its examples, where a fit needs no ``TrainingSet``."""
+
+    spark: SparkSession
+    n_train: int
+    n_val: int
+    checksum: int
+
+
+def count_examples(examples: DataFrame, inputs: Sequence[str]) -> ExampleCounts:
+    """Count the train and validation examples, and take a checksum of their inputs and targets."""
+    totals = select_split(examples, "train", "val").selectExpr(
+        "count_if(split = 'train')",
+        "count_if(split = 'val')",
+        f"coalesce(sum(hash(split, {', '.join(inputs)}, target_sales) div 1024), 0)",
+    )
+    return ExampleCounts(examples.sparkSession, *totals.first())
+
+
 def seeded_rng(seed: int, *stream: int) -> np.random.Generator:
     """Random numbers that depend only on the seed and the numbers that name their stream."""
     return np.random.default_rng([seed % 2**64, *stream])
