@@ -23,6 +23,13 @@ def keyed_uniform(keys: Sequence[str], seed: int, purpose: str = "uniform") -> C
     return F.expr(_fraction(_hash(keys, seed, purpose)))
 
 
+def portable_uniform(keys: Sequence[str], seed: int, purpose: str) -> Column:
+    """Like ``keyed_uniform``, but from an MD5 of the keys as text, which any engine can repeat."""
+    text = f"concat_ws(':', {int(seed)}, {purpose!r}, {', '.join(keys)})"
+    number = f"bigint(conv(left(md5({text}), {_FRACTION_BITS // 4}), 16, 10))"
+    return F.expr(f"({number} + 0.5D) / {2**_FRACTION_BITS}D")
+
+
 def keyed_normal(keys: Sequence[str], seed: int, purpose: str = "normal") -> Column:
     """A standard normal value."""
     radius, angle = (_hash(keys, seed, f"{purpose}_{part}") for part in ("radius", "angle"))

@@ -15,6 +15,7 @@ from shelfcast.jobs.layout import Layout
 from shelfcast.jobs.records import Experiment
 from shelfcast.jobs.synthesis import generate_synthetic, train_generator
 from shelfcast.models.adversarial import AdversarialSettings
+from shelfcast.models.bootstrap import BootstrapSettings
 from shelfcast.models.epochs import Stopping
 from shelfcast.models.forecaster import ForecasterSettings
 from shelfcast.models.store import MODEL_FILE
@@ -60,6 +61,7 @@ class StudySettings:
     ratio: float = SYNTHETIC_RATIO
     seed: int = SEED
     quick: bool = False
+    bootstrap: BootstrapSettings | None = None
 
 
 def augmentation_experiment(
@@ -95,12 +97,13 @@ def run_study(
     stops after sampling and returns no rows.
     """
     path = Layout(output_dir).panel
-    is_stored = has_panel(spark, path)
+    is_stored, n_rows = has_panel(spark, path), None
     if skip_preprocess and not is_stored:
         raise FileNotFoundError(f"preprocessing is skipped, but no panel is stored at {path}")
     if not skip_preprocess and (rebuild or not is_stored):
         min_days = settings.min_history_days
-        panels.build_daily_panel(spark, input_dir, output_dir, min_days, file_names)
+        built = panels.build_daily_panel(spark, input_dir, output_dir, min_days, file_names)
+        n_rows = built.report["num_records"]
     elif not skip_preprocess:
         read_raw_tables(spark, input_dir, file_names)
 
@@ -108,7 +111,7 @@ def run_study(
     examples = ExampleSet.from_panel(panel, settings.window)
     _synthesize(examples, output_dir, settings)
     reports = [] if skip_forecasters else _train_both(examples, output_dir, settings)
-    return _compare(spark, output_dir, reports, n_panel_rows=panel.count())
+    return _compare(spark, output_dir, reports, n_panel_rows=n_rows or panel.count())
 
 
 def best_seller_trial(
@@ -143,7 +146,8 @@ def _synthesize(
 ) -> None:
     layout, seed, quick = Layout(output_dir), settings.seed, settings.quick
     if checkpoint is None:
-        train_generator(examples, output_dir, seed, settings.adversarial, settings.stopping, quick)
+        options = (settings.adversarial, settings.stopping, quick, settings.bootstrap)
+        train_generator(examples, output_dir, seed, *options)
         checkpoint = files.join(layout.generator, MODEL_FILE)
     generate_synthetic(examples, checkpoint, layout.samples, settings.draws, seed, quick)
 

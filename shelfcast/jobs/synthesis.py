@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.jobs.layout import Layout, Stored
 from shelfcast.jobs.records import Experiment
 from shelfcast.models.adversarial import AdversarialSettings
+from shelfcast.models.bootstrap import BootstrapSettings
 from shelfcast.models.epochs import Stopping, TrainingRun
-from shelfcast.models.generator import Generator, fit_generator
+from shelfcast.models.generator import Generator, fit_bootstrap, fit_generator
 from shelfcast.operators.examples import ExampleSet
 from shelfcast.operators.run_logs import GENERATOR_MODEL
 from shelfcast.settings import DEFAULT_WINDOW, DRAWS_PER_EXAMPLE, SEED, WindowSpec
@@ -30,15 +31,23 @@ def train_generator(
     adversarial: AdversarialSettings | None = None,
     stopping: Stopping | None = None,
     quick: bool = False,
+    bootstrap: BootstrapSettings | None = None,
 ) -> tuple[Generator, TrainingRun]:
     """Fit a generator and save it, with its settings and its metric log, in the output folder.
 
     The run is recorded for the reports. A ``quick`` one ends after a few epochs.
     """
+    if adversarial and bootstrap:
+        raise ValueError("a generator is either adversarial or a bootstrap, not both")
     rows, folder = examples.table("train", "val"), Layout(output_dir).generator
     experiment = Experiment(examples.spark, output_dir)
+    label = experiment.label("generator")
+    if bootstrap:
+        generator, run = fit_bootstrap(rows, folder, examples.spec, seed, bootstrap, label)
+        experiment.record_run(run, model="bootstrap")
+        return generator, run
     stopping = stopping or (QUICK_STOPPING if quick else None)
-    options = (seed, adversarial, stopping, experiment.label("generator"))
+    options = (seed, adversarial, stopping, label)
     generator, run = fit_generator(rows, folder, examples.spec, *options)
     if adversarial:
         experiment.record_run(run, model=GENERATOR_MODEL, **asdict(adversarial))

@@ -12,12 +12,13 @@ from shelfcast.functions.arrays import condition_vector
 from shelfcast.functions.metrics import ErrorMetrics
 from shelfcast.functions.noise import keyed_hash
 from shelfcast.models.adversarial import AdversarialSettings, Adversaries, adversarial_pass
+from shelfcast.models.bootstrap import BootstrapSettings, ResidualPools
 from shelfcast.models.distribution import SalesDistribution, fit_distribution
 from shelfcast.models.epochs import Metrics, Stopping, TrainingRun
 from shelfcast.models.matrices import normal_matrix, to_lists, to_matrix
 from shelfcast.models.network import DenseNetwork
-from shelfcast.models.store import MODEL_FILE, load_document, save_document
-from shelfcast.models.training_set import TrainingSet, seeded_rng
+from shelfcast.models.store import MODEL_FILE, find_part, load_document, save_document, save_part
+from shelfcast.models.training_set import TrainingSet, count_examples, seeded_rng
 from shelfcast.operators.splits import select_split
 from shelfcast.settings import (
     CONDITION_ARRAYS,
@@ -34,16 +35,18 @@ ADVERSARIAL_STOPPING = Stopping(max_epochs=10)
 
 
 class Generator:
-    """A fitted generator: either a ``SalesDistribution`` or an adversarially trained network.
+    """A fitted generator: a ``SalesDistribution``, ``ResidualPools`` or an adversarial network.
 
-    The latter comes with its ``critic``, which ``scoring.score_with_critic`` can apply.
+    The last comes with its ``critic``, which ``scoring.score_with_critic`` can apply.
     """
 
-    def __init__(self, document: dict) -> None:
+    def __init__(self, document: dict, pools: DataFrame | None = None) -> None:
         self.document = document
         self.spec = WindowSpec(**document["window"])
         self.critic = DenseNetwork(**document["critic"]) if "critic" in document else None
-        if "distribution" in document:
+        if pools is not None:
+            self.model = ResidualPools(pools, self.spec, BootstrapSettings(**document["bootstrap"]))
+        elif "distribution" in document:
             self.model = SalesDistribution(document["distribution"])
             self.noise_dim = self.model.noise_dim
         else:
@@ -53,11 +56,16 @@ class Generator:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Generator":
         """Load the named model file or checkpoint, or the newest one in a folder."""
-        return cls(load_document(spark, path, KIND))
+        document = load_document(spark, path, KIND)
+        return cls(document, _load_pools(spark, path, document))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model and its settings to ``folder``."""
-        save_document(spark, files.join(folder, MODEL_FILE), self.document)
+        document = dict(self.document)
+        if isinstance(self.model, ResidualPools):
+            write = self.model.weeks.write.parquet
+            document["pools"] = save_part(spark, folder, write, document.get("pools"))
+        save_document(spark, files.join(folder, MODEL_FILE), document)
 
     def draw(self, examples: DataFrame, draws: int = 1, seed: int = SEED) -> DataFrame:
         """Repeat each example with ``draw`` from 1 and an independently ``generated`` week.
@@ -67,6 +75,8 @@ class Generator:
         """
         if draws < 1:
             raise ValueError(f"draws must be at least 1, got {draws}")
+        if isinstance(self.model, ResidualPools):
+            return self.model.draw(examples, draws, seed)
         model, noise_dim, horizon = self.model, self.noise_dim, self.spec.forecast_horizon
 
         def all_weeks(streams: pa.Array, conditions: pa.Array) -> pa.Array:
@@ -115,14 +125,33 @@ def fit_generator(
 
         def fit_and_validate() -> tuple[dict, Metrics]:
             model = {"distribution": fit_distribution(data)}
-            drawn = Generator({**header, **model}).draw(select_split(examples, "val"), seed=seed)
-            (error,) = drawn.agg(ErrorMetrics("generated", horizon=data.horizon).mae()).first()
-            return model, {"val_mae": error, "val_loss": error}
+            return model, _validated(Generator({**header, **model}), examples, seed)
 
         run = TrainingRun(folder, header, data, label)
         return _saved(run.train_once(fit_and_validate), data.spark, folder), run
 
 
+def fit_bootstrap(
+    examples: DataFrame,
+    folder: str,
+    spec: WindowSpec = DEFAULT_WINDOW,
+    seed: int = SEED,
+    settings: BootstrapSettings = BootstrapSettings(),
+    label: str = "",
+) -> tuple[Generator, TrainingRun]:
+    """Pool residual weeks of the train examples, log the validation error and save the pools."""
+    spark, header = examples.sparkSession, _header(spec, seed=seed, **asdict(settings))
+
+    def fit_and_validate() -> tuple[dict, Metrics]:
+        weeks = ResidualPools.fit(select_split(examples, "train"), spec, settings, seed).weeks
+        name = save_part(spark, folder, weeks.write.parquet)
+        model = {"bootstrap": asdict(settings), "pools": name}
+        return model, _validated(Generator({**header, **model}, weeks), examples, seed)
+
+    run = TrainingRun(folder, header, count_examples(examples, CONDITION_ARRAYS), label)
+    return _saved(run.train_once(fit_and_validate), spark, folder), run
+
+
 def fit_adversarial(
     shards: TrainingSet,
     folder: str,
@@ -154,7 +183,18 @@ def _header(spec: WindowSpec, **settings: object) -> dict:
     return {"kind": KIND, "window": asdict(spec), "settings": settings}
 
 
+def _validated(generator: Generator, examples: DataFrame, seed: int) -> Metrics:
+    drawn = generator.draw(select_split(examples, "val"), seed=seed)
+    errors = ErrorMetrics("generated", horizon=generator.spec.forecast_horizon)
+    return dict.fromkeys(("val_mae", "val_loss"), drawn.agg(errors.mae()).first()[0])
+
+
+def _load_pools(spark: SparkSession, path: str, document: dict) -> DataFrame | None:
+    name = document.get("pools")
+    return spark.read.parquet(find_part(spark, path, name)) if name else None
+
+
 def _saved(document: dict, spark: SparkSession, folder: str) -> Generator:
-    generator = Generator(document)
+    generator = Generator(document, _load_pools(spark, folder, document))
     generator.save(spark, folder)
     return generator
