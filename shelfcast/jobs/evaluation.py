@@ -1,17 +1,28 @@
-"""Scoring any saved model on any stored panel."""
+"""Scoring any saved model, or a user's own checkpoints, on any stored panel."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.jobs.layout import Layout
 from shelfcast.jobs.panels import load_examples
 from shelfcast.models import forecaster, generator
+from shelfcast.models.checkpoints import Loader, score_checkpoint
+from shelfcast.models.epochs import stable_id
 from shelfcast.models.store import load_document
 from shelfcast.operators.evaluation import error_metrics
+from shelfcast.operators.examples import ExampleSet
 from shelfcast.runtime import materialize
-from shelfcast.settings import DAY_KEYS, SEED
+from shelfcast.settings import CONDITION_ARRAYS, DAY_KEYS, SEED
+from shelfcast.sources import files
+from shelfcast.sources.parquet import write_parquet
+from shelfcast.sources.schemas import MODEL_OUTPUTS
+
+logger = logging.getLogger(__name__)
 
 _GROUP = ["model_kind", "split"]
 
@@ -29,6 +40,19 @@ class Evaluation:
         return joined.select(*self.predictions.columns, *self.metrics.drop(*_GROUP).columns)
 
 
+@dataclass(frozen=True)
+class ScoredCheckpoints:
+    """Two stored tables with a row per checkpoint and example, and each checkpoint's run id.
+
+    ``scores`` has all that the models gave, in double precision. ``outputs`` is the table of
+    model outputs that the error and critic reports read.
+    """
+
+    scores: DataFrame
+    outputs: DataFrame
+    run_ids: dict[str, int]
+
+
 def evaluate_saved_model(
     spark: SparkSession,
     model_path: str,
@@ -42,7 +66,8 @@ def evaluate_saved_model(
     """
     document = load_document(spark, model_path, forecaster.KIND, generator.KIND)
     is_forecaster = document["kind"] == forecaster.KIND
-    model = forecaster.Forecaster(document) if is_forecaster else generator.Generator(document)
+    model_class = forecaster.Forecaster if is_forecaster else generator.Generator
+    model = model_class.load(spark, model_path)
     examples = load_examples(spark, panel_path, model.spec).table(*splits)
     if is_forecaster:
         scored = model.predict(examples)
@@ -52,3 +77,35 @@ def evaluate_saved_model(
     predictions = scored.select(kind, *DAY_KEYS, "split", "target_sales", "prediction")
     stored = materialize(predictions, "predictions")
     return Evaluation(stored, error_metrics(stored, _GROUP, horizon=model.spec.forecast_horizon))
+
+
+def score_checkpoints(
+    examples: ExampleSet,
+    checkpoints: Mapping[str, str],
+    loader: Loader,
+    output_dir: str,
+    splits: Sequence[str] = ("val", "test"),
+    seed: int = SEED,
+) -> ScoredCheckpoints:
+    """Run the checkpoints, given as paths by name, over the examples of ``splits``.
+
+    ``models.checkpoints`` describes the ``loader``. Nothing is scored unless all files are there.
+    """
+    if not checkpoints:
+        raise ValueError("no checkpoint is given")
+    for name, path in checkpoints.items():
+        files.require(examples.spark, path, f"the checkpoint {name!r}")
+    layout, run_ids = Layout(output_dir), {name: stable_id(name) for name in checkpoints}
+
+    def score(name: str) -> DataFrame:
+        run = F.lit(name).alias("checkpoint"), F.lit(run_ids[name]).alias("run_id")
+        rows = examples.table(*splits).select(*run, "*")
+        return score_checkpoint(rows, checkpoints[name], loader, examples.spec, seed)
+
+    scored = reduce(DataFrame.union, map(score, checkpoints)).drop(*CONDITION_ARRAYS)
+    scores = write_parquet(scored, layout.table("checkpoint_scores"))
+    outputs = scores.withColumn("prediction", F.coalesce("forecast", "generated"))
+    outputs = outputs.withColumn("output_id", F.xxhash64("run_id", *DAY_KEYS))
+    stored = write_parquet(MODEL_OUTPUTS.conform(outputs), layout.table(MODEL_OUTPUTS.name))
+    logger.info("Stored the outputs of the runs %s in %s", run_ids, output_dir)
+    return ScoredCheckpoints(scores, stored, run_ids)
