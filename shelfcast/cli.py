@@ -4,12 +4,14 @@ import argparse
 import inspect
 import json
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs import (
+    backtest,
     comparisons,
     evaluation,
     forecasting,
@@ -18,12 +20,16 @@ from shelfcast.jobs import (
     reports,
     study,
     synthesis,
+    tuning,
 )
 from shelfcast.jobs.layout import Layout
 from shelfcast.models.adversarial import AdversarialSettings
+from shelfcast.models.bootstrap import BootstrapSettings
 from shelfcast.models.epochs import Stopping
 from shelfcast.models.forecaster import ForecasterSettings
+from shelfcast.models.grid import Grid
 from shelfcast.operators.custom_panel import validate_panel
+from shelfcast.operators.evaluation import error_metrics
 from shelfcast.operators.examples import ExampleSet
 from shelfcast.operators.panel import series_spans
 from shelfcast.operators.profiles import column_profile, panel_profile
@@ -49,7 +55,13 @@ from shelfcast.streaming.runner import file_stream
 Arguments = argparse.Namespace
 
 # Groups of settings, and the prefix that their options take.
-_SETTINGS = {WindowSpec: "", Stopping: "", ForecasterSettings: "", AdversarialSettings: "gan_"}
+_SETTINGS = {
+    WindowSpec: "",
+    Stopping: "",
+    ForecasterSettings: "",
+    AdversarialSettings: "gan_",
+    BootstrapSettings: "bootstrap_",
+}
 
 _OPTIONS = {
     "input": {"required": True, "help": "folder with the raw exports"},
@@ -65,6 +77,15 @@ _OPTIONS = {
     "ratio": {"type": float, "default": SYNTHETIC_RATIO, "help": "synthetic examples per real one"},
     "seed": {"type": int, "default": SEED},
     "adversarial": {"action": "store_true", "help": "train the generator against a critic"},
+    "bootstrap": {"action": "store_true", "help": "generate from pools of real residual weeks"},
+    "grid": {
+        "type": json.loads,
+        "action": "append",
+        "help": 'lists of settings, such as \'{"method": ["trees"], "max_depth": [4, 6]}\'',
+    },
+    "every-days": {"type": int, "default": 7, "help": "days from one retraining to the next"},
+    "files": {"required": True, "nargs": "+", "help": "paths of your own checkpoints"},
+    "loader": {"required": True, "help": "module:function that loads one, on the executors"},
     "quick": {"action": "store_true", "help": "fewer generator epochs, and three draws"},
     "split": {"choices": SPLITS, "nargs": "+", "default": ["test"]},
     "rebuild": {"action": "store_true", "help": "build the panel even if one is stored"},
@@ -80,7 +101,7 @@ _OPTIONS = {
     **{f"{role}-file": {"help": f"name of the {role} export"} for role in RAW_TABLES},
 }
 _EXPORTS = ("input", *(f"{role}-file" for role in RAW_TABLES))
-_GENERATOR = ("seed", "adversarial", AdversarialSettings, Stopping)
+_GENERATOR = ("seed", "adversarial", AdversarialSettings, "bootstrap", BootstrapSettings, Stopping)
 _STUDY = ("output", "draws", "ratio", *_GENERATOR, ForecasterSettings, WindowSpec)
 _STREAM = ("source", "output", "interval", "files-per-batch")
 
@@ -157,7 +178,7 @@ def _export_examples(spark: SparkSession, args: Arguments) -> DataFrame:
 @_command("train-generator", "panel", "output", "quick", *_GENERATOR, WindowSpec)
 def _train_generator(spark: SparkSession, args: Arguments) -> dict:
     """Train and save a generator of synthetic weeks."""
-    options = (args.seed, _adversarial(args), _stopping(args), args.quick)
+    options = (args.seed, _adversarial(args), _stopping(args), args.quick, _bootstrap(args))
     _, run = synthesis.train_generator(_examples(spark, args), args.output, *options)
     return {"run": run.folder}
 
@@ -180,6 +201,27 @@ def _train_forecaster(spark: SparkSession, args: Arguments) -> dict:
     return forecasting.train_forecaster(_examples(spark, args), args.output, *options).report
 
 
+@_command("tune", "panel", "output", "grid", "seed", WindowSpec)
+def _tune(spark: SparkSession, args: Arguments) -> dict:
+    """Compare forecasters on the validation period, then save and test the best."""
+    settings = ForecasterSettings(seed=args.seed)
+    grids = [
+        Grid("/".join(values.get("method", [settings.method])), settings, values)
+        for values in args.grid or []
+    ]
+    examples = _examples(spark, args)
+    grids = grids or tuning.default_grids(args.seed)
+    return tuning.tune_forecaster(examples, args.output, grids).report
+
+
+@_command("backtest", "panel", "output", "every-days", "seed", ForecasterSettings, WindowSpec)
+def _backtest(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Replay retraining and forecasting over the held-out period, and report errors in units."""
+    panel, spec = read_panel(spark, args.panel), WindowSpec(**_given(args, WindowSpec))
+    options = (spec, _forecaster(args, backtest.BACKTEST_FORECASTER), args.every_days)
+    return backtest.backtest_forecaster(panel, args.output, *options).errors.orderBy("date")
+
+
 @_command("forecast", "model", "panel", "output")
 def _forecast(spark: SparkSession, args: Arguments) -> dict:
     """Forecast the days after each product's last known day with a saved forecaster."""
@@ -193,6 +235,16 @@ def _evaluate(spark: SparkSession, args: Arguments) -> DataFrame:
     return evaluation.evaluate_saved_model(spark, *options).metrics
 
 
+@_command("score-checkpoints", "files", "loader", "panel", "output", "split", "seed", WindowSpec)
+def _score_checkpoints(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store what your own checkpoint files predict, and report their six error metrics."""
+    examples, loader = _examples(spark, args), pkgutil.resolve_name(args.loader)
+    options = ({path: path for path in args.files}, loader, args.output, args.split, args.seed)
+    scores = evaluation.score_checkpoints(examples, *options).scores
+    scored = scores.selectExpr("*", "coalesce(forecast, generated) AS prediction")
+    return error_metrics(scored, ["checkpoint", "split"], horizon=examples.spec.forecast_horizon)
+
+
 @_command("experiment", "panel", "checkpoint", "quick", *_STUDY)
 def _experiment(spark: SparkSession, args: Arguments) -> DataFrame:
     """Compare forecasters trained without and with synthetic examples."""
@@ -359,6 +411,11 @@ def _adversarial(args: Arguments) -> AdversarialSettings | None:
     return AdversarialSettings(**given) if given or args.adversarial else None
 
 
+def _bootstrap(args: Arguments) -> BootstrapSettings | None:
+    given = _given(args, BootstrapSettings)
+    return BootstrapSettings(**given) if given or args.bootstrap else None
+
+
 def _stopping(args: Arguments) -> Stopping | None:
     given = _given(args, Stopping)
     return Stopping(**given) if given else None
@@ -381,6 +438,7 @@ def _study(
         draws=draws if args.draws is None else args.draws,
         ratio=args.ratio,
         seed=args.seed,
+        bootstrap=_bootstrap(args),
     )
 
 

@@ -3,18 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.jobs import comparisons, forecasting, reports, study, synthesis
+from shelfcast.jobs import backtest, comparisons, forecasting, reports, study, synthesis, tuning
 from shelfcast.jobs.layout import Layout
 from shelfcast.models import forecaster, generator, selection
 from shelfcast.models.adversarial import AdversarialSettings
+from shelfcast.models.bootstrap import BootstrapSettings
 from shelfcast.models.distribution import SalesDistribution, fit_distribution, forecast_quantiles
 from shelfcast.models.epochs import Stopping
+from shelfcast.models.least_absolute import fit_least_absolute
+from shelfcast.models.linear import linear_network
+from shelfcast.models.scoring import score_with_model
 from shelfcast.models.store import network_to_table
 from shelfcast.models.training_set import TrainingSet
 from shelfcast.operators.evaluation import sample_moments
 from shelfcast.plans.inputs import Inputs
 from shelfcast.runtime import scratch_folder
-from shelfcast.settings import CONDITION_ARRAYS, DAY_KEYS
+from shelfcast.settings import CONDITION_ARRAYS, DAY_KEYS, REAL_ONLY
 from shelfcast.sources import schemas
 
 
@@ -42,6 +46,21 @@ def generate_synthetic(spark: SparkSession, sf_dir: str) -> DataFrame:
     return synthesis.generate_synthetic(examples, layout.generator, layout.samples).rows
 
 
+def fit_residual_pools(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A saved bootstrap generator: every stratum's mean week and its pool of residual weeks."""
+    rows = Inputs(spark, sf_dir).packed_custom_examples().table("train", "val")
+    fitted, _ = generator.fit_bootstrap(rows, scratch_folder(spark, "generator"))
+    return fitted.model.weeks
+
+
+def bootstrap_synthetic(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Five stored weeks for every train example, drawn from saved residual pools by a join."""
+    examples = Inputs(spark, sf_dir).stored_custom_examples()
+    layout = Layout(scratch_folder(spark, "generator"))
+    synthesis.train_generator(examples, layout.root, bootstrap=BootstrapSettings())
+    return synthesis.generate_synthetic(examples, layout.generator, layout.samples).rows
+
+
 def adversarial_training(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train a generator against a critic with gradient penalty; one row of metrics per epoch."""
     examples = Inputs(spark, sf_dir).packed_custom_examples()
@@ -82,6 +101,32 @@ def train_augmented_forecaster(spark: SparkSession, sf_dir: str) -> DataFrame:
     return result.predictions.selectExpr(*DAY_KEYS, "target_sales", "prediction", *counts)
 
 
+def train_nonlinear_forecaster(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every example's forecast by saved and reloaded boosted trees, beside the best linear one."""
+    examples = Inputs(spark, sf_dir).stored_custom_examples()
+    layout, trees = Layout(scratch_folder(spark, "trees")), forecaster.ForecasterSettings("trees")
+    forecasting.train_forecaster(examples, layout.root, settings=trees)
+    with TrainingSet(examples.table("train"), ["sales_history"], examples.spec) as data:
+        linear = linear_network(fit_least_absolute(data)[0])
+    reloaded = forecaster.Forecaster.load(spark, layout.forecaster(REAL_ONLY))
+    scored = score_with_model(examples.table(), linear, output="linear_prediction")
+    columns = (*DAY_KEYS, "split", "target_sales", "prediction", "linear_prediction")
+    return reloaded.predict(scored).select(*columns)
+
+
+def tune_forecaster(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Validation forecasts of two linear and four tree models, and test forecasts of the best."""
+    examples = Inputs(spark, sf_dir).packed_custom_examples()
+    folder = scratch_folder(spark, "tuning")
+    return tuning.tune_forecaster(examples, folder, tuning.default_grids()).detailed()
+
+
+def backtest_forecaster(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each held-out week's forecast in units, by a model refitted on what was known before it."""
+    panel = Inputs(spark, sf_dir).custom_panel()
+    return backtest.backtest_forecaster(panel, scratch_folder(spark, "backtest")).forecasts
+
+
 def model_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Validation predictions of a fitted forecaster beside those of its saved and reloaded copy."""
     examples = Inputs(spark, sf_dir).packed_custom_examples()
@@ -145,8 +190,16 @@ def augmentation_experiment(spark: SparkSession, sf_dir: str) -> DataFrame:
     return study.augmentation_experiment(examples, scratch_folder(spark, "experiment"))
 
 
+def nonlinear_augmentation_experiment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Test errors of boosted trees fitted without and with bootstrapped examples."""
+    examples = Inputs(spark, sf_dir).packed_custom_examples()
+    trees = forecaster.ForecasterSettings("trees")
+    settings = study.StudySettings(forecaster=trees, bootstrap=BootstrapSettings())
+    return study.augmentation_experiment(examples, scratch_folder(spark, "experiment"), settings)
+
+
 def end_to_end_study(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The same comparison for the shop, with every stage run from the raw exports."""
+    """The comparison without and with samples for the shop, with every stage run from the raw exports."""
     return study.run_study(spark, sf_dir, scratch_folder(spark, "study"))
 
 

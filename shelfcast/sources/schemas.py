@@ -178,6 +178,20 @@ MODEL_OUTPUTS = Table(
     optional=("real_score", "fake_score"),
 )
 
+BACKTEST_FORECASTS = Table(
+    "backtest_forecasts",
+    {
+        "product_id": "string",
+        "date": "date",
+        "n_train": "bigint",
+        "sales_min": "bigint",
+        "sales_max": "bigint",
+        "actual_units": "array<bigint>",
+        "naive_units": "array<bigint>",
+        "prediction_units": "array<double>",
+    },
+)
+
 MODEL_WEIGHTS = Table(
     "model_weights",
     {

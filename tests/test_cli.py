@@ -1,6 +1,8 @@
 """The command line, from a user's own panel to next week's forecast."""
 
 import json
+import sys
+from types import SimpleNamespace
 
 import pytest
 
@@ -37,6 +39,27 @@ def test_jobs_chain_through_one_folder_with_a_custom_window(run, spark, odd_dir,
     assert reported == {"generator": None, "augmented": pytest.approx(errors["mae"])}
 
 
+def test_models_are_tuned_backtested_and_scored_from_files(run, odd_dir, tmp_path, monkeypatch):
+    out = Layout(str(tmp_path))
+    run(f"import-panel --source {odd_dir}/custom_panel.parquet --output {out.root}")
+    places = f"--panel {out.panel} --output {out.root}"
+
+    grids = '--grid {"method":["ridge"]} --grid {"method":["trees"],"n_trees":[1,2]}'
+    (tuned,) = run(f"tune {places} {grids}")
+    (errors,) = run(f"evaluate --panel {out.panel} --model {out.forecaster('best')}")
+    assert errors["mae"] == pytest.approx(tuned["test_mae"])
+    assert len(run(f"backtest {places} --every-days 500")) == 1
+
+    run(f"train-generator {places} --bootstrap-pool-size 4")
+    (drawn,) = run(f"evaluate --panel {out.panel} --model {out.generator}")
+    assert (drawn["model_kind"], drawn["n_examples"]) == ("generator", errors["n_examples"])
+
+    loaders = SimpleNamespace(load=lambda path: lambda histories: histories[:, -7:])
+    monkeypatch.setitem(sys.modules, "own_models", loaders)
+    (scored,) = run(f"score-checkpoints {places} --files {out.generator} --loader own_models:load")
+    assert scored["mae"] > errors["mae"]
+
+
 def test_a_named_query_is_stored(run, odd_dir, tmp_path):
     assert run(f"query source_profile --tables {odd_dir} --output {tmp_path}") == [{"n_rows": 8}]
 

@@ -20,6 +20,8 @@ from shelfcast.plans import (
     scoring_sql,
     synthetic,
     synthetic_sql,
+    training,
+    training_sql,
 )
 from tests.compare import assert_same_rows, run_sql
 
@@ -67,6 +69,8 @@ EXPECTED = {
     examples.condition_vector: examples_sql.CONDITION_VECTORS,
     examples.first_examples: examples_sql.FIRST_TRAIN_EXAMPLES,
     examples.assign_batches: examples_sql.ORDERED_BATCHES,
+    training.fit_residual_pools: training_sql.RESIDUAL_POOLS,
+    training.bootstrap_synthetic: training_sql.BOOTSTRAPPED_WEEKS,
     scoring.forecast: scoring_sql.LINEAR_FORECASTS,
     scoring.clamp_nonnegative: scoring_sql.CLAMPED_FORECASTS,
     scoring.forecast_next_week: scoring_sql.NEXT_WEEK_FORECASTS,
