@@ -1,5 +1,5 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-Documents are rows with a ``doc_id`` and a ``text``. Operators that add columns keep all others,
-and replace an input column only where it has the name of a documented output.
+Documents are rows with a ``doc_id`` and a ``text``. Operators that add columns keep all others.
+An input column that has the name of an output, in any case, is kept as ``input_<name>``.
 """

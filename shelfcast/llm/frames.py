@@ -4,13 +4,14 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from shelfcast.operators.joins import broadcast_if_small, lookup
 from shelfcast.operators.ranking import sorted_blocks
 
 WORD = r"[^\x20\x09-\x0D]+"
-# Rows of a few fixed-width fields; this many take some tens of megabytes.
-BROADCAST_ROWS = 1_000_000
+# A broadcast stays within both. Its hash table takes a few times the bytes of its rows.
+BROADCAST_ROWS, BROADCAST_BYTES = 1_000_000, 32 << 20
 # A filter of keys has this many 64-bit words, and lets most rows pass at two bits per key.
 FILTER_WORDS = 1 << 20
 FILTER_KEYS = 32 * FILTER_WORDS
@@ -66,13 +67,13 @@ def attach(
 ) -> DataFrame:
     """Join heavy ``rows`` to narrow, stored ``details``: ``inner``, ``left`` or ``left_anti``.
 
-    Few details are broadcast, so that the rows stay where they are. For more, a filter of their
-    keys is, and only the rows that pass it move. Rows are shuffled in a way that lets Spark split
-    a hot key, and the result is the same on every path. Where details hold lists, ``n_items`` is
-    the total length of these.
+    Details of few rows and bytes are broadcast, so that the rows stay where they are. For more, a
+    filter of their keys is, and only the rows that pass it move. Rows are shuffled in a way that
+    lets Spark split a hot key, and the result is the same on every path. Where details hold lists,
+    ``n_items`` is the total length of these.
     """
     n_items = details.count() if n_items is None else n_items
-    if n_items <= BROADCAST_ROWS:
+    if n_items <= BROADCAST_ROWS and _total_bytes(details) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(details), key, how)
     if n_items > FILTER_KEYS:
         return lookup(rows, details, key, how)
@@ -119,3 +120,22 @@ def with_running_totals(
     totals = {name: F.sum(values[name]).over(so_far) + F.col("before")[name] for name in values}
     joined = blocks.join(broadcast_if_small(offsets), "stretch")
     return joined.withColumns(totals).select(*rows.columns, *values)
+
+
+def _total_bytes(rows: DataFrame) -> int:
+    """About what the rows take in Spark's memory."""
+    packed = rows.select(F.struct("*").alias("row"))
+    return packed.agg(F.sum(_bytes_of(F.col("row"), rows.schema))).first()[0] or 0
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """A word for every value, and whatever that word points to."""
+    word = F.lit(8).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), word)
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(value, 3 * word, lambda n, item: n + _bytes_of(item, kind.elementType))
+        return F.coalesce(items, word)
+    if isinstance(kind, StringType | BinaryType):
+        return word + F.coalesce(F.octet_length(value), F.lit(0))
+    return word

@@ -7,7 +7,9 @@ trusting each classifier as far as it was right about that language, so a few wr
 
 import string
 import zlib
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,8 @@ _LONGEST_GRAM = 4
 _GOLDEN = np.uint32(0x9E3779B9)
 _EXCERPT_WORDS = 12
 _SHORTEST_CODE = 32
+# Texts whose profiles form one matrix.
+_MATRIX_ROWS = 256
 # Drawn beyond the quota, so that even a quota of one is all but sure to be met.
 _SPARE_ROWS = 30
 
@@ -42,9 +46,12 @@ class LanguageModel:
     weights: np.ndarray
     biases: np.ndarray
 
-    def margins(self, text: str) -> np.ndarray:
-        """Each classifier's log-odds that its bit is 1."""
-        return ngram_profile(text, len(self.weights).bit_length() - 1) @ self.weights + self.biases
+    def margins(self, texts: Sequence[str]) -> np.ndarray:
+        """Per text, each classifier's log-odds that its bit is 1."""
+        hash_bits = len(self.weights).bit_length() - 1
+        profiles = np.array([ngram_profile(text, hash_bits) for text in texts])
+        # Unlike a matrix product, this rounds alike whichever texts are scored together.
+        return np.einsum("tf,bf->tb", profiles, self.weights.T.copy()) + self.biases
 
     def decode(self, margins: np.ndarray) -> np.ndarray:
         """Each language's probability, from the weighted logistic loss of its codeword.
@@ -52,9 +59,9 @@ class LanguageModel:
         Two codewords differ in about half their bits, so twice the difference of their losses is
         the mean log-odds of the classifiers that tell them apart.
         """
-        loss = (self.trust * np.logaddexp(0, -self.codewords * margins)).sum(axis=1)
-        likelihood = np.exp(2 * (loss.min() - loss))
-        return likelihood / likelihood.sum()
+        loss = (self.trust * np.logaddexp(0, -self.codewords * margins[..., None, :])).sum(axis=-1)
+        likelihood = np.exp(2 * (loss.min(axis=-1, keepdims=True) - loss))
+        return likelihood / likelihood.sum(axis=-1, keepdims=True)
 
 
 def fit_language_model(
@@ -104,22 +111,24 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_lead: float = 0
     It is if the best language leads the second by less than ``min_lead``, and a tie goes to the
     first by name. Only the text is read, and all of it, so repeated rows get the same answer. A
     text that is null or has no letter is ``und`` with score 0, as is every text if the model knows
-    no language. An empty table stays empty.
+    no language. An empty table stays empty, and an input column with one of the three names is
+    kept as ``input_<name>``.
     """
-    answer = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "ambiguous": pa.bool_()})
-
-    def judge(text: str | None) -> tuple[str, float, bool]:
-        if not (model.languages and text and _LETTER.search(text)):
-            return UNDETERMINED, 0.0, True
-        chances = model.decode(model.margins(text))
-        second, best = np.sort(np.append(chances, 0.0))[-2:].tolist()
-        return model.languages[chances.argmax()], best, best - second < min_lead
-
-    identify = sliced_udf(
-        lambda texts: pa.array(map(judge, texts.to_pylist()), answer),
-        "struct<lang_pred: string, score: double, ambiguous: boolean>",
-    )
-    return with_fields(docs, identify("text"))
+    names = pa.array([UNDETERMINED, *model.languages])
+
+    def identify(batch: pa.Array) -> pa.Array:
+        texts = batch.to_pylist()
+        legible = [at for at, text in enumerate(texts) if text and _LETTER.search(text)]
+        chances = np.zeros((len(texts), len(names)))
+        for rows in batched(legible if model.languages else [], _MATRIX_ROWS):
+            chances[rows, 1:] = model.decode(model.margins([texts[at] for at in rows]))
+        top_two = np.sort(chances)[:, -2:]
+        ambiguous = (np.ptp(top_two, axis=1) < min_lead) | (top_two[:, -1] == 0)
+        answers = names.take(chances.argmax(axis=1)), top_two[:, -1], ambiguous
+        return pa.StructArray.from_arrays(answers, ["lang_pred", "score", "ambiguous"])
+
+    answer = sliced_udf(identify, "struct<lang_pred: string, score: double, ambiguous: boolean>")
+    return with_fields(docs, answer("text"))
 
 
 def codewords(n_languages: int) -> np.ndarray:

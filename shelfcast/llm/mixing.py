@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.noise import keyed_hash
-from shelfcast.llm.frames import attach, row_key, with_running_totals, words
+from shelfcast.llm.frames import attach, make_room, row_key, with_running_totals, words
 from shelfcast.operators.joins import broadcast_if_small, lookup
 from shelfcast.operators.ranking import with_position
 from shelfcast.runtime import materialize
@@ -50,9 +50,11 @@ class Mix:
     def documents(self, position: str | None = None) -> DataFrame:
         """The input rows, each as often as it is taken.
 
-        ``position`` names a column to add: the size of the mix up to and including the row.
+        ``position`` names a column to add: the size of the mix up to and including the row. An
+        input column of that name is kept as ``input_<name>``.
         """
-        packed = self.docs.select(_identity().alias("row_key"), F.struct("*").alias("row"))
+        docs = make_room(self.docs, position) if position else self.docs
+        packed = docs.select(_identity().alias("row_key"), F.struct("*").alias("row"))
         turns = self.schedule.groupBy("row_key").agg(F.collect_list("mixed").alias("turns"))
         taken = attach(packed, turns, "row_key", n_items=self.schedule.count())
         taken = taken.select("row", F.explode("turns").alias("mixed"))

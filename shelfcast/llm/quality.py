@@ -66,7 +66,10 @@ def assess_quality(
 
     A null or empty text has counts of 0 and so is too short. Long texts are measured whole, in
     ``n log n`` time. No other column is read, repeated rows get the same verdict, and an empty
-    table stays empty.
+    table stays empty. An input column with the name of an output is kept as ``input_<name>``.
+
+    The default ``stop_words`` are English, German, French and Spanish. A text in any other language
+    breaks ``few_stop_words`` unless its own are given.
     """
 
     def verdict(counts: Column) -> Column:

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.frames import make_room, spare_name
 from shelfcast.operators.ranking import with_position
 
 LEVELS = ("region", "rack", "shard")
@@ -95,9 +96,11 @@ def place_rows(
     """Add each row's ``region``, ``rack`` and ``shard``, named with ``prefix``, without a shuffle.
 
     Only the key and the tree decide, so texts may be null or of any length. Rows with equal keys
-    share a shard, as do all with a null key. An empty table stays empty.
+    share a shard, as do all with a null key. An empty table stays empty. An input column with one
+    of the three names, the key included, is kept as ``input_<name>``.
     """
-    placed = rows.select(F.col(key).alias("key"), F.struct("*").alias("row"))
+    renamed = make_room(rows, *(prefix + name for name in LEVELS)).schema
+    placed = rows.select(F.col(key).alias("key"), F.struct("*").cast(renamed).alias("row"))
     parent, row = F.lit(0), F.col("row")
     for level, name in enumerate(LEVELS):
         # A generator gives each level its own method of generated code, short enough to compile.
@@ -111,12 +114,13 @@ def assign_shards(rows: DataFrame, tree: ShardTree, key: str = "doc_id") -> Data
     """``place_rows``, plus each row's gapless ``slot`` from 0 within its shard.
 
     Slots follow the key, nulls last, and rows with equal keys follow a hash of their content. They
-    are counted over range partitions, so no shard passes through a single task.
+    are counted over range partitions, so no shard passes through a single task. An input column
+    ``slot`` is kept as ``input_slot``.
     """
     content = F.xxhash64(F.col("row").cast("string")).alias("content")
-    packed = place_rows(rows, tree, key).select(
-        "shard", F.col(key).alias("key"), F.struct("*").alias("row")
-    )
+    copy = spare_name(rows, "_key")
+    placed = place_rows(make_room(rows.withColumn(copy, F.col(key)), "slot"), tree, copy)
+    packed = placed.selectExpr("shard", f"{copy} AS key", f"struct(* EXCEPT ({copy})) AS row")
     numbered = with_position(packed.select("*", content), ["shard"], ["key", "content"])
     row = F.col("row").withField("slot", F.col("position") - 1)
     return numbered.select(row.alias("row")).select("row.*")
@@ -125,7 +129,8 @@ def assign_shards(rows: DataFrame, tree: ShardTree, key: str = "doc_id") -> Data
 def write_shards(rows: DataFrame, tree: ShardTree, folder: str, key: str = "doc_id") -> None:
     """Store the rows in a new ``folder`` as Parquet, with a subfolder per region, rack and shard.
 
-    Adaptive execution splits a large shard over several tasks and files.
+    Adaptive execution splits a large shard over several tasks and files. Input columns with the
+    subfolders' names are stored as ``input_<name>``.
     """
     placed = place_rows(rows, tree, key).hint("rebalance", "shard")
     placed.write.partitionBy(*LEVELS).parquet(folder)

@@ -27,6 +27,14 @@ def test_attach_equals_a_plain_join(spark, monkeypatch, limits, how):
     assert Counter(found.collect()) == Counter(expected.collect())
 
 
+def test_few_but_heavy_details_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 50_000)
+    for n_letters, is_broadcast in ((100, True), (1000, False)):
+        details = spark.range(100).selectExpr("id", f"array(struct(repeat('x', {n_letters}))) AS a")
+        plan = frames.attach(spark.range(500), details, "id")._jdf.queryExecution().analyzed()
+        assert ("_key_hash" not in plan.toString()) == is_broadcast
+
+
 def test_the_filter_passes_every_match_and_few_other_rows(spark, monkeypatch):
     monkeypatch.setattr(frames, "FILTER_WORDS", 256)
     likely, unmatched = frames.split_by_keys(spark.range(50_000), spark.range(1000), "id")

@@ -1,7 +1,11 @@
 """Held-out texts get their language, and codewords absorb wrong bits."""
 
 import itertools
+import math
 import random
+import re
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -32,6 +36,35 @@ def test_held_out_texts_of_many_languages_are_identified(spark, model):
     assert all(row["lang_pred"] == row["lang"] and not row["ambiguous"] for row in found)
 
 
+def plain_chances(text, model):
+    """Each language's probability, from a count of every n-gram and a loop over every bit."""
+    words = re.sub(rb"[!-@\[-`{-~]", b" ", text.lower().encode()).split()
+    data, counts = b" " + b" ".join(words) + b" ", Counter()
+    for start in range(len(data)):
+        hashed = 0
+        for byte in data[start : start + 4]:
+            hashed = (hashed + byte) * 0x9E3779B9 % 2**32
+            counts[hashed >> 20] += 1
+    terms = (math.sqrt(n / counts.total()) * model.weights[gram] for gram, n in counts.items())
+    margins = model.biases + sum(terms)
+    losses = [
+        sum(trust * math.log1p(math.exp(-bit * m)) for trust, bit, m in zip(trusts, code, margins))
+        for trusts, code in zip(model.trust, model.codewords)
+    ]
+    odds = [math.exp(-2 * loss) for loss in losses]
+    return sorted((own / sum(odds), name) for own, name in zip(odds, model.languages))
+
+
+def test_predictions_equal_a_plain_count_and_decoding(spark, model):
+    texts = [f"{prose(n, n % 9 + 1, STOCK).title()}, 12 {prose(n, n % 4)}!" for n in range(300)]
+    found = records(identify_language(documents(spark, list(enumerate(texts))).coalesce(1), model))
+    for row in found:
+        *_, (second, _), (best, name) = plain_chances(row["text"], model)
+        assert (row["lang_pred"], row["ambiguous"]) == (name, best - second < 0.5)
+        assert row["score"] == pytest.approx(best, abs=1e-4)
+    assert {row["ambiguous"] for row in found} == {False, True}
+
+
 def test_wrong_bits_are_corrected_and_a_tie_is_ambiguous(model):
     margins = 3 * model.codewords[4]
     margins[:5] *= -1
@@ -70,5 +103,6 @@ def test_the_query_is_accurate_on_its_held_out_documents(spark, medium_dir):
     docs = queries.read_table(spark, medium_dir, "documents")
     found = records(queries.predicted_languages(spark, medium_dir).join(docs, "doc_id"))
     right = [row["lang_pred"] == row["lang"] for row in found if row["held_out"]]
+    assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 4 == 2) for row in found)
     assert 0.2 < len(right) / len(found) < 0.3
     assert np.mean(right) > 0.97

@@ -3,7 +3,9 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from shelfcast.functions.noise import keyed_hash
 from shelfcast.llm import queries
 from shelfcast.llm.mixing import plan_mix
 from tests.llm.corpus import assert_carried, documents, odd_rows, records, words_of
@@ -42,6 +44,30 @@ def test_every_prefix_has_the_wanted_proportions(spark):
     assert ids != sorted(ids)
 
 
+def test_unequal_documents_are_served_as_a_plain_fair_queue_serves_them(spark):
+    weights = {"a": 3, "b": 1, "c": 2, None: 3}
+    sources = ["a", "b", "b", "b", "c", "c", None, None]
+    rows = [(n, "w " * (n * n % 97 + 400 * (n == 9)), "en", sources[n % 8]) for n in range(300)]
+    mix = queries.standard_mix(documents(spark, rows))
+    entries = mix.sizes.where("size > 0").withColumn("epoch", F.explode(F.lit([1, 2])))
+    shuffled = records(entries.withColumn("lot", keyed_hash(["row_key", "epoch"], 42, "mix")))
+    shuffled.sort(key=lambda entry: (entry["epoch"], entry["lot"]))
+
+    queues = {source: [e for e in shuffled if e["source"] == source] for source in weights}
+    served, expected = Counter(), []
+    while True:
+        heads = [queue[0] for queue in queues.values() if queue]
+        finish = [(served[e["source"]] + e["size"]) / weights[e["source"]] for e in heads]
+        *_, entry = min((time, e["lot"], e) for time, e in zip(finish, heads))
+        served[entry["source"]] += queues[entry["source"]].pop(0)["size"]
+        if served.total() > 1.5 * sum(len(words_of(row[1])) for row in rows):
+            break
+        expected.append((served.total(), entry["doc_id"]))
+    assert sorted((row["at"], row["doc_id"]) for row in records(mix.documents("at"))) == expected
+    copies = Counter(doc_id for _, doc_id in expected)
+    assert all(row["taken"] == copies[row["doc_id"]] * row["size"] for row in records(mix.usage()))
+
+
 def test_odd_rows_are_taken_as_often_as_their_usage_says(spark):
     docs = documents(spark, odd_rows())
     mix = queries.standard_mix(docs)

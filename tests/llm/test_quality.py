@@ -84,6 +84,20 @@ def test_the_verdicts_follow_the_labels_without_python_or_a_shuffle(spark, mediu
     assert sum(poor) <= 0.05 * len(poor)
 
 
+def test_the_base_fails_exactly_the_short_and_the_repetitive(spark, tmp_path):
+    words = [f"w{n}" for n in range(100)]
+    borderline = ((49, 0), (50, 0), (75, 25), (74, 25))
+    texts = [" ".join(words[:n] + words[:again]) for n, again in borderline]
+    rows = odd_rows() + list(enumerate(texts, 100))
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = records(queries.quality_rules(spark, str(tmp_path)))
+    counts = [(row[0], plain_counts(row[1])) for row in rows]
+    expected = [(n, c["n_words"] < 50 or 2 * c["n_repeat_words"] > c["n_words"]) for n, c in counts]
+    assert [failed for _, failed in expected[-4:]] == [True, False, False, True]
+    assert Counter((row["doc_id"], row["base_failed"]) for row in found) == Counter(expected)
+    assert not any(row["kept"] and row["base_failed"] for row in found)
+
+
 def test_the_command_line_stores_the_verdicts(spark, small_dir, tmp_path, capsys):
     main(["quality_rules", "--tables", small_dir, "--output", str(tmp_path / "out.parquet")])
     n_documents = queries.read_table(spark, small_dir, "documents").count()

@@ -1,10 +1,13 @@
 """Shards get their weight's share, and changes of the tree move only the rows that must move."""
 
+import math
+import struct
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 
 from shelfcast.llm import queries
 from shelfcast.llm.sharding import ShardTree, assign_shards, place_rows, write_shards
@@ -40,6 +43,45 @@ def test_a_heavier_shard_draws_rows_only_towards_itself(spark):
         assert set(after[moved] // span) == {5 // span}
 
 
+def plain_shard(key, weights):
+    """Descend a tree of four racks of four shards, where places beyond the weights are vacant."""
+    places, spans = [*weights, *[1.0] * (-len(weights) % 16)], (16, 4, 1)
+
+    def draw(level, node):
+        hashed = 42
+        for form, value in (("<i", 42), ("<i", level), ("<i", node), ("<q", key)):
+            hashed = xxhash.xxh64_intdigest(struct.pack(form, value), hashed)
+        weight = sum(places[node * spans[level] :][: spans[level]])
+        return -math.log(((hashed >> 12) + 0.5) / 2**52) / weight
+
+    def earliest(level, nodes):
+        """How long the first real shard below these nodes comes after their first draw, and it."""
+        arrivals = []
+        for node in (node for node in nodes if node * spans[level] < len(weights)):
+            below = range(4 * node, 4 * node + 4)
+            delay, shard = earliest(level + 1, below) if level < 2 else (0.0, node)
+            arrivals.append((draw(level, node) + delay, shard))
+        time, shard = min(arrivals)
+        return time - min(draw(level, node) for node in nodes), shard
+
+    return earliest(0, range(len(places) // 16))[1]
+
+
+@pytest.mark.parametrize("n_shards", [32, 40, 41])
+def test_every_row_lands_where_a_plain_descent_does(spark, n_shards):
+    weights = tuple(1.0 + shard % 3 for shard in range(n_shards))
+    expected = [plain_shard(key, weights) for key in range(1500)]
+    assert shards(spark, ShardTree(weights))[:1500].tolist() == expected
+
+
+def test_a_column_named_as_a_subfolder_is_stored_and_can_be_the_key(spark, tmp_path):
+    rows = spark.range(40).selectExpr("id", "IF(id % 2 = 0, 'EU', 'US') AS region")
+    write_shards(rows, ShardTree.uniform(40), str(tmp_path / "shards"), key="region")
+    stored = records(spark.read.parquet(str(tmp_path / "shards")))
+    assert Counter(row["input_region"] for row in stored) == {"EU": 20, "US": 20}
+    assert len({(row["input_region"], row["shard"]) for row in stored}) == 2
+
+
 def test_odd_rows_get_gapless_slots(spark):
     found = records(assign_shards(documents(spark, odd_rows()), ShardTree.uniform(5)))
     assert len(found) == len(odd_rows())
