@@ -7,7 +7,7 @@ an ordered aggregation of the tokens' bytes. Nothing is shuffled.
 
 import base64
 import itertools
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Generator, Iterator
 from contextlib import closing
 from dataclasses import dataclass
 
@@ -27,7 +27,7 @@ from shelfcast.llm.batches import (
     release_memory,
     slices,
 )
-from shelfcast.llm.frames import with_fields
+from shelfcast.llm.frames import make_room, with_fields
 from shelfcast.sources import files
 
 # The split pattern that the public 50k byte-level vocabularies were trained with.
@@ -122,15 +122,19 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null or empty text has no ids. Texts and words may have any length. Of pairs with equal rank
     the leftmost goes first. No other column is read, repeated rows get the same ids, and an empty
-    table stays empty.
+    table stays empty. An input column ``token_ids`` is kept as ``input_token_ids``.
     """
     ids = _in_tasks(vocabulary, Codec.encode, "text", "array<int>")
-    return docs.withColumn("token_ids", ids)
+    return make_room(docs, "token_ids").withColumn("token_ids", ids)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the bytes ``decoded`` from ``token_ids``; null gives none, and an unknown id fails."""
-    return rows.withColumn("decoded", _in_tasks(vocabulary, Codec.decode, "token_ids", "binary"))
+    """Add the bytes ``decoded`` from ``token_ids``; null gives none, and an unknown id fails.
+
+    An input column ``decoded`` is kept as ``input_decoded``.
+    """
+    decoded = _in_tasks(vocabulary, Codec.decode, "token_ids", "binary")
+    return make_room(rows, "decoded").withColumn("decoded", decoded)
 
 
 def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -222,11 +226,10 @@ class Codec:
         known = whole.is_valid().to_numpy(zero_copy_only=False)
         long = ~known & (pc.binary_length(words).to_numpy() > _WINDOW)
         short = ~known & ~long
-        spliced = [self._contract_long(word) for word in words.filter(long).to_pylist()]
         parts = [
             pa.ListArray.from_arrays(np.arange(known.sum() + 1), whole.drop_null()),
             *map(self._contract, slices(words.filter(short), _QUERY_BYTES)),
-            pa.array(spliced, pa.list_(pa.int32())),
+            *map(self._contract_long, slices(words.filter(long), _QUERY_BYTES)),
         ]
         origins = np.concatenate([np.flatnonzero(kind) for kind in (known, short, long)])
         return pa.concat_arrays(parts).take(np.argsort(origins))
@@ -242,31 +245,40 @@ class Codec:
         counts = np.bincount(found["word"], minlength=len(words))
         return pa.ListArray.from_arrays(offsets_of(counts), found["token"])
 
-    def _contract_long(self, word: bytes) -> list[int]:
-        """Contract overlapping windows, and splice each to the last at a token that both have.
+    def _contract_long(self, words: pa.Array) -> pa.Array:
+        """Splice all words side by side, so that their windows share the recursive queries."""
+        contracted: dict[bytes, list[int]] = {}
+        splices = {at: self._splice(word, contracted) for at, word in enumerate(words.to_pylist())}
+        id_lists = [None] * len(words)
+        while splices:
+            awaited = set()
+            for at, splice in list(splices.items()):
+                try:
+                    awaited.update(next(splice))
+                except StopIteration as finished:
+                    id_lists[at] = finished.value
+                    del splices[at]
+            for part in slices(pa.array(awaited, pa.binary()), _QUERY_BYTES):
+                contracted.update(zip(part.to_pylist(), self._contract(part).to_pylist()))
+        return pa.array(id_lists, pa.list_(pa.int32()))
+
+    def _splice(self, word: bytes, contracted: dict) -> Generator[list[bytes], None, list[int]]:
+        """Join overlapping windows at tokens that both have, yielding those not yet ``contracted``.
 
         A sequence of tokens is a word's encoding exactly if each two neighbours are the encoding
         of their own bytes, so the splice is exact. A window without a common token is contracted
         again from the start of an ever earlier token.
         """
         firsts = range(0, len(word) - _OVERLAP, _WINDOW - _OVERLAP)
-        windows = pa.array(list({word[first : first + _WINDOW] for first in firsts}))
-        encoded = {}
-        for part in slices(windows, _QUERY_BYTES):
-            encoded.update(zip(part.to_pylist(), self._contract(part).to_pylist()))
-
-        def placed(start: int, stop: int) -> list[tuple[int, int]]:
-            piece = word[start:stop]
-            if piece not in encoded:
-                encoded[piece] = self._contract(pa.array([piece]))[0].as_py()
-            ids = encoded[piece]
-            return list(zip((start + offsets_of(self._lengths[ids])).tolist(), ids))
-
+        yield [word[first : first + _WINDOW] for first in firsts]
         tokens: list[tuple[int, int]] = []
         for first in firsts:
             start, look_back = first, 1
             while True:
-                following = placed(start, first + _WINDOW)
+                if (piece := word[start : first + _WINDOW]) not in contracted:
+                    yield [piece]
+                ids = contracted[piece]
+                following = list(zip((start + offsets_of(self._lengths[ids])).tolist(), ids))
                 tail = tokens[-max(look_back, _OVERLAP) :]
                 if start == 0:
                     tokens = following

@@ -75,6 +75,14 @@ def test_very_long_words_are_spliced_exactly(codec, expected):
     assert listed(codec.encode(pa.array(texts))) == list(map(expected, texts))
 
 
+def test_many_long_words_share_a_few_recursive_queries(codec, expected, monkeypatch):
+    rng, queries_run, contract = random.Random(0), [], codec._contract
+    monkeypatch.setattr(codec, "_contract", lambda part: queries_run.append(1) or contract(part))
+    texts = ["".join(rng.choices("acgt", k=300)) for _ in range(2000)]
+    assert listed(codec.encode(pa.array(texts))) == list(map(expected, texts))
+    assert len(queries_run) < 10
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_ranks_in_any_order_are_followed(seed):
     rng = random.Random(seed)
