@@ -65,21 +65,16 @@ class ChainCrf:
         self, features: Iterable[np.ndarray], lengths: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Forward-backward: each tag's probability per token, and expected transition counts."""
-        scores = self._scores(features).T.astype(np.float64)
-        local, moves = np.exp(scores - scores.max(axis=1, keepdims=True)), np.exp(self.transitions)
-        starts = offsets_of(lengths)[:-1]
-        columns = [starts[lengths > step] + step for step in range(lengths.max(initial=0))]
-        before, forward, backward = np.zeros_like(local), np.empty_like(local), np.ones_like(local)
-        before[:, 0] = 1
-        for step, tokens in enumerate(columns):
-            if step:
-                before[tokens] = forward[tokens - 1]
-            forward[tokens] = _normalised(before[tokens] @ moves * local[tokens])
-        for tokens in columns[:0:-1]:
-            backward[tokens - 1] = _normalised((local[tokens] * backward[tokens]) @ moves.T)
-        after = local * backward
-        after /= (before @ moves * after).sum(axis=1, keepdims=True)
-        return (before @ moves * after).T, before.T @ after * moves
+        scores, is_first = self._scores(features).astype(np.float64), _first_tokens(lengths)
+        steps = np.exp(self.transitions)[:, :, None] * np.exp(scores - scores.max(axis=0))
+        steps[:, :, is_first] = steps[:1, :, is_first]
+        before, after = _messages(steps)
+        before[:, is_first] = np.eye(len(steps))[:, :1]
+        steps *= before[:, None]
+        steps *= after
+        marginals = steps.sum(axis=0)
+        shares = 1 / marginals.sum(axis=0)
+        return marginals * shares, np.einsum("ijn,n->ij", steps, shares)
 
     def decode(self, features: Iterable[np.ndarray], lengths: np.ndarray) -> np.ndarray:
         """Viterbi: the most probable tags of every sequence.
@@ -120,5 +115,25 @@ def _first_tokens(lengths: np.ndarray) -> np.ndarray:
     return is_first
 
 
-def _normalised(rows: np.ndarray) -> np.ndarray:
-    return rows / rows.sum(axis=1, keepdims=True)
+def _messages(steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per step, the weights of the tags that lead into it, and of those that it leads to.
+
+    Neighbouring steps are multiplied in pairs, and the messages of the pairs give those of their
+    halves. So a sequence of any length takes a few array operations.
+    """
+    n_tags, _, n_steps = steps.shape
+    before, after = np.ones((2, n_tags, n_steps))
+    if n_steps > 1:
+        n_pairs, odd = n_steps // 2, n_steps % 2
+        left, right = steps[:, :, : 2 * n_pairs : 2], steps[:, :, 1::2]
+        pairs = np.einsum("ijn,jkn->ikn", left, right)
+        pairs = np.concatenate([pairs / pairs.sum(axis=(0, 1)), steps[:, :, n_steps - odd :]], 2)
+        before[:, ::2], behind = _messages(pairs)
+        after[:, 1::2] = behind[:, :n_pairs]
+        before[:, 1::2] = _normalised(np.einsum("in,ijn->jn", before[:, : 2 * n_pairs : 2], left))
+        after[:, : 2 * n_pairs : 2] = _normalised(np.einsum("ijn,jn->in", right, after[:, 1::2]))
+    return before, after
+
+
+def _normalised(weights: np.ndarray) -> np.ndarray:
+    return weights / weights.sum(axis=0)

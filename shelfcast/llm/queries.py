@@ -66,7 +66,7 @@ def standard_mix(docs: DataFrame) -> mixing.Mix:
 
 
 def standard_tagger(docs: DataFrame) -> ChainCrf:
-    """A secret tagger fitted on made-up credentials planted into excerpts of ``docs``."""
+    """A secret tagger fitted on made-up credentials planted into a sample of ``docs``."""
     return secret_scan.fit_secret_tagger(planted_examples(docs))
 
 

@@ -1,12 +1,16 @@
 """Labelled text for the secret tagger, where nobody has marked real secrets.
 
-Random credentials, and harmless codes that resemble them, are planted into excerpts of the corpus.
-The excerpts teach the tagger what this corpus ordinarily looks like. Every value is made up.
+Random credentials, and harmless codes that resemble them, are planted into whole documents of the
+corpus, which teach the tagger what it ordinarily looks like. Further examples imitate prose,
+settings, program code and markup, which the corpus may hold too rarely. Every value is made up.
 """
 
+import io
 import random
+import re
 import string
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -14,70 +18,126 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.noise import keyed_uniform
-from shelfcast.llm.secret_scan import SPANS, rule_spans, span_lists
+from shelfcast.llm.secret_scan import SPANS, Span, rule_spans, span_lists
 
-_EXCERPT_CHARS = 120
+# A document gets one planted phrase for about this many words.
+_WORDS_PER_PHRASE = 50
 _ALNUM = string.ascii_letters + string.digits
 _BASE64 = _ALNUM + "+/"
 _BASE64_URL = _ALNUM + "-_"
 _HEX = "0123456789abcdef"
+_ALPHABETS = (string.ascii_uppercase, string.ascii_lowercase, string.digits, _HEX, "ABCDEF")
 
 _KEY_PREFIXES = ("ghp_", "gho_", "glpat-", "xoxb-", "sk_live_", "sk-", "npm_", "AIza")
 _KEY_NAMES = ("token", "api_key", "apiKey", "SECRET_KEY", "client_secret", "auth", "credential")
 _PASSWORD_NAMES = ("password", "Password", "passwd", "pwd", "DB_PASS", "passphrase")
+_ANNOUNCING_NAMES = (*_PASSWORD_NAMES, *_KEY_NAMES, "key", "secret", "basic")
 _OTHER_NAMES = ("id", "request_id", "version", "name", "host", "path", "order", "model", "mode")
 _ASSIGNMENTS = ("{} = \0", "{}=\0", '{} = "\0"', '"{}": "\0",', "{}: '\0'", "{}: \0", "{} is \0.")
 _MENTIONS = ("{} is \0.", "{} \0", "{} to \0", "{}, \0")
 _FREE_STANDING = ("\0", "\0", "\0.", "\0,", "(\0)", '"\0"')
-_PLAIN_WORDS = ("required", "invalid", "reset", "user", "value", "main", "data", "server", "a")
-
-
-def planted_examples(docs: DataFrame, n_examples: int = 4000, seed: int = 42) -> DataFrame:
-    """``n_examples`` rows of ``text`` and the ``secrets`` in it, whatever the corpus's size.
-
-    At most ``n_examples`` documents, chosen by a hash, each lend one excerpt.
+_PLAIN_WORDS = """
+    required invalid reset user value main data server a get set read write file name path list
+    item error type text line next string buffer stream handler result context default is to from
+    http xml io url max len str dict args index check format length parser cache
+""".split()
+_LITERALS = ("None", "null", "True", "false", "0", "-1", "str", "''", '""', "[]", "{}", "...")
+_FORMATS = ("%s", "%d", "%r", "%02d", "%4x", "%-12s", "%.3f", "%Y", "%H")
+# Lines of code and markup. Capitals stand for a name (N), a name that announces secrets (S), a
+# literal (L), a few words (W), a harmless code (C), a format (F) and a rule (R).
+_SOURCE_LINES = (
+    "S = N",
+    "S = L",
+    "S=N,",
+    "self.S = S",
+    "S = N(N, L)",
+    "S = N.N[L]",
+    "S: N = L",
+    "def N(self, S=L, N=L):",
+    "N = N(N, S=N)",
+    "N(S='N', N='C')",
+    "if S is L: return N",
+    "if not N.N(N) and N != L:",
+    "class N(N, N):",
+    "@N.N",
+    "from N import N, N",
+    '"N", "N", "N",',
+    "N = C",
+    "N = 'C' + N",
+    "{'S': N, 'N': L}",
+    "const N = (N) => N * 2 % N;",
+    "N = r'^[a-zA-Z0-9_]+(?:N|[0-9A-Fa-f]{2})*$'",
+    "raise N('W %s' % N)",
+    "return 'F' % (N, N)",
+    'print("F")',
+    "S: ${N}",
+    "# W S is W",
+    "# R",
+    "R",
+    "R W R",
+    "| N | C | W |",
+    "**W** `N` [W](C)",
+    '<a class="N" href="C">W</a>',
+    '<input type="S" name="N"/>',
+    "<!-- W --> &N;",
+)
+_PLACEHOLDER = re.compile(r"\b[NSLWCFR]\b")
+
+
+def planted_examples(
+    docs: DataFrame, n_examples: int = 4000, seed: int = 42, n_documents: int = 200
+) -> DataFrame:
+    """At most ``n_examples`` rows of ``text`` and the ``secrets`` in it, for any size of corpus.
+
+    Up to ``n_documents`` of them are whole documents, chosen by a hash. One in which a rule finds a
+    secret is passed over, since it may hold further ones that nobody has marked.
     """
+    n_documents = min(n_documents, n_examples)
     # Thinning first leaves the one task that picks the lowest lots a bounded number of rows.
-    share = 2 * n_examples / max(docs.count(), 1)
-    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(1))) + 1
+    share = 2 * n_documents / max(docs.count(), 1)
     chosen = (
-        docs.select("text", keyed_uniform(["doc_id", "text"], seed, "excerpt").alias("lot"))
-        .where(F.col("lot") < share)
-        .select("lot", F.substring("text", start, _EXCERPT_CHARS).alias("excerpt"))
+        docs.select(keyed_uniform(["doc_id", "text"], seed, "example").alias("lot"), "text")
+        .where((F.col("lot") < share) & F.isnotnull("text"))
         .distinct()
         .orderBy("lot")
-        .limit(n_examples)
+        .limit(n_documents)
     )
+    invented = docs.sparkSession.range(0, n_examples - n_documents, numPartitions=1)
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            clean = [text for text in batch[0][0].as_py() if not rule_spans(text)] or [""]
-            maker = _Maker(seed)
-            texts, spans = zip(*(maker.example(clean[n % len(clean)]) for n in range(n_examples)))
-            yield pa.record_batch({"text": pa.array(texts), "secrets": span_lists(spans)})
+            clean = (row for row in batch.to_pylist() if not rule_spans(row["text"] or ""))
+            made = [_Maker(f"{seed} {row['lot']}").example(row["text"]) for row in clean]
+            texts = pa.array([text for text, _ in made], pa.string())
+            yield pa.record_batch({"text": texts, "secrets": span_lists([row[1] for row in made])})
 
-    gathered = chosen.agg(F.sort_array(F.collect_set("excerpt")))
-    return gathered.mapInArrow(plant, f"text string, secrets {SPANS}")
+    sources = chosen.union(invented.selectExpr("double(id)", "string(NULL)"))
+    return sources.mapInArrow(plant, f"text string, secrets {SPANS}")
 
 
 class _Maker(random.Random):
     """Draws phrases: a frame with one gap, and the value that fills it."""
 
-    def example(self, excerpt: str) -> tuple[str, list[tuple[str, int, int]]]:
-        """An excerpt with phrases between its words, or a file of phrases alone."""
-        is_prose = self.random() < 0.8
-        parts = [(word, None) for word in excerpt.split(" ")] if is_prose else []
-        for _ in range(self.randint(1, 2) if is_prose else self.randint(1, 4)):
-            is_secret = self.random() < 0.45
-            frame, value = self._secret() if is_secret else self._decoy()
-            gap = (frame.index("\0"), len(value)) if is_secret else None
-            parts.insert(self.randint(0, len(parts)), (frame.replace("\0", value), gap))
-        text, spans = "", []
-        for phrase, gap in parts:
-            if gap:
-                spans.append(("planted", len(text) + gap[0], len(text) + sum(gap)))
-            text += phrase + (" " if is_prose else "\n")
-        return text, spans
+    def example(self, document: str | None) -> tuple[str, list[Span]]:
+        """A document with phrases between its words, or else invented words or lines with some."""
+        if document is not None:
+            filler, separator = document.split(" "), " "
+        elif self.random() < 0.4:
+            filler, separator = [self._word() for _ in range(self.randint(2, 9))], " "
+        else:
+            filler, separator = [self._source_line() for _ in range(self.randint(0, 4))], "\n"
+        n_phrases = self.randint(1, 2) + len(filler) // _WORDS_PER_PHRASE
+        places = Counter(self.choices(range(len(filler) + 1), k=n_phrases))
+        text, spans = io.StringIO(newline=""), []
+        for place, part in enumerate([*filler, ""]):
+            for _ in range(places[place]):
+                is_secret = self.random() < 0.45
+                frame, value = self._secret() if is_secret else self._decoy()
+                start = text.tell() + frame.index("\0")
+                spans += [("planted", start, start + len(value))] * is_secret
+                text.write(frame.replace("\0", value) + separator)
+            text.write(part + separator)
+        return text.getvalue(), spans
 
     def _secret(self) -> tuple[str, str]:
         kind = self.random()
@@ -98,8 +158,7 @@ class _Maker(random.Random):
     def _decoy(self) -> tuple[str, str]:
         kind = self.random()
         if kind < 0.2:
-            name = self.choice(_PASSWORD_NAMES + _KEY_NAMES + ("key", "secret", "basic"))
-            return self.choice(_MENTIONS).format(name), self._word()
+            return self.choice(_MENTIONS).format(self.choice(_ANNOUNCING_NAMES)), self._word()
         frame = self._assigned(_OTHER_NAMES) if kind < 0.5 else self.choice(_FREE_STANDING)
         return frame, self._code()
 
@@ -144,9 +203,36 @@ class _Maker(random.Random):
                 words[0] + "".join(map(str.capitalize, words[1:])),
                 self.choice((str.lower, str.upper, str.capitalize))(words[0]) + numbers[0],
                 self.choice((str.lower, str.capitalize))("".join(words)),
+                self.choice(("0x", "#")) + self._run(self.choice((_HEX, _HEX.upper())), 2, 16),
+                "".join(self.sample(_ALPHABETS, self.randint(1, 3))) + self._run("+/_-=", 0, 2),
+                self._name(),
+                "/".join([self._name(), *words[1:], f"{words[0]}-{numbers[0]}"]) + ".txt",
             )
         )
 
+    def _source_line(self) -> str:
+        """A harmless line, which the rules do not take for a secret either."""
+        fillers = {
+            "N": self._name,
+            "S": lambda: self.choice(_ANNOUNCING_NAMES),
+            "L": lambda: self.choice(_LITERALS),
+            "W": lambda: " ".join(self._word() for _ in range(self.randint(1, 3))),
+            "C": self._code,
+            "F": lambda: self.choice("-/: ").join(self.choices(_FORMATS, k=self.randint(1, 4))),
+            "R": lambda: self.choice("#=-*~_+!%") * self.randint(3, 24),
+        }
+        line = _PLACEHOLDER.sub(lambda found: fillers[found[0]](), self.choice(_SOURCE_LINES))
+        return self._source_line() if rule_spans(line) else line
+
+    def _name(self) -> str:
+        """An identifier in one of the usual styles, at times with an acronym or a number."""
+        words = self.choices(_PLAIN_WORDS, k=self.choice((1, 1, 2, 2, 3, 4, 6)))
+        if len(words) > 1 and self.random() < 0.25:
+            words[self.randrange(len(words))] += self.choice(("2", "8", "32", "64", "256"))
+        camel = "".join(w.upper() if self.random() < 0.15 else w.capitalize() for w in words)
+        snake = "_".join(words)
+        return self.choice((snake, f"_{snake}", snake.upper(), "".join(words), camel, f"_{camel}"))
+
     def _assigned(self, names: tuple[str, ...]) -> str:
         return self.choice(_ASSIGNMENTS).format(self.choice(names))
 

@@ -1,7 +1,7 @@
 """The tokens of a batch of texts, and what the secret tagger sees of each.
 
 A token is a run of letters, digits and ``+/_-``, or one other visible character. Its features are
-its own shape, the words and signs around it, and the kind of file that it stands in.
+its own shape and spelling, the words and signs around it, and the kind of file that it stands in.
 """
 
 import string
@@ -31,10 +31,13 @@ CUES = (
 _LOWER, _UPPER, _DIGIT, _SIGN, _FOREIGN, _NOT_HEX, _MARK = (1 << bit for bit in range(7))
 _LENGTH_STEPS = (2, 4, 6, 9, 13, 20, 32)
 _SWITCH_STEPS = (0.01, 0.2, 0.35, 0.5)
+_DIGIT_RUN_STEPS = (1, 2, 3, 5)
+_VOWEL_STEPS = (0.15, 0.25, 0.33)
 # A text is a settings file if this share of its tokens are signs of assignment.
 _SETTINGS_SHARE = 0.1
 # Signs are known by their ASCII code, and the cues are numbered after them.
 _FIRST_CUE = _PRIVATE = 128
+_PASSWORD, _KEY, _SCHEME, _COPULA, _, _URL = range(_FIRST_CUE + 1, _FIRST_CUE + 7)
 _BEYOND_TEXT = N_FEATURE_VALUES - 1
 
 
@@ -55,6 +58,7 @@ def _byte_classes() -> np.ndarray:
 
 
 _CLASSES = _byte_classes()
+_IS_VOWEL = np.isin(np.arange(256), list(b"aeiouAEIOU"))
 
 
 @dataclass(frozen=True)
@@ -95,7 +99,7 @@ class Tokens:
     def features(self) -> Iterator[np.ndarray]:
         """One array per template, with a value below ``N_FEATURE_VALUES`` for each token."""
         uses = self.words.indices.to_numpy().astype(np.intp)
-        word, shape, rhythm = (values[uses] for values in _describe(self.words.dictionary))
+        word, shape, rhythm, spelling = (own[uses] for own in _describe(self.words.dictionary))
         borders = offsets_of(self.counts)
 
         def beside(values: np.ndarray, step: int) -> np.ndarray:
@@ -117,10 +121,29 @@ class Tokens:
         yield from (shape, beside(shape, -1), beside(shape, 1), rhythm, spaced_word)
         yield from (beside(spaced_word, step) for step in (-4, -3, -2, -1, 1))
         yield rhythm * 4 + np.repeat(file_kind, self.counts)
+        yield spelling
+        yield spelling * 5 + _announcements(*(beside(word, -step) for step in (1, 2, 3, 4)))
 
 
-def _describe(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per distinct token: which sign or cue it is, its shape, and how often its class changes."""
+def _announcements(*earlier: np.ndarray) -> np.ndarray:
+    """From the four tokens before each one, nearest first: which cue it is the value of, or 0."""
+    kinds = np.zeros(len(earlier[0]), np.intp)
+    cued = np.flatnonzero(earlier[0])
+    first, second, third, fourth = (words[cued] for words in earlier)
+    is_quoted = np.isin(first, list(b"'\""))
+    sign, name, further = np.where(is_quoted, [second, third, fourth], [first, second, third])
+    name = np.where(np.isin(name, list(b"'\"")), further, name)
+    name[~np.isin(sign, [*b"=:", _COPULA])] = 0
+    cases = [name == _PASSWORD, name == _KEY, name == _URL, sign == _SCHEME]
+    kinds[cued] = np.select(cases, range(1, len(cases) + 1))
+    return kinds
+
+
+def _describe(words: pa.Array) -> tuple[np.ndarray, ...]:
+    """Per distinct token: its sign or cue, its shape, how often its class changes, its spelling.
+
+    The last tells random text from names by its many runs of digits and its few vowels.
+    """
     data, offsets = flat_bytes(words)
     classes, firsts, lengths = _CLASSES.take(data), offsets[:-1], np.diff(offsets)
     present = np.bitwise_or.reduceat(classes, firsts).astype(np.intp)
@@ -134,7 +157,16 @@ def _describe(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         word[cued[_matches(words.take(cued), cue)]] = _FIRST_CUE + number
     n_lengths = len(_LENGTH_STEPS) + 1
     rhythm = np.digitize(switch_rate, _SWITCH_STEPS)
-    return word, present * n_lengths + length, rhythm * n_lengths + length
+    is_digit = classes == _DIGIT
+    opens_digits = is_digit & np.diff(is_digit, prepend=False)
+    opens_digits[firsts] = is_digit[firsts]
+    n_digit_runs, n_digits, n_vowels = (
+        np.add.reduceat(marked, firsts, dtype=np.intp)
+        for marked in (opens_digits, is_digit, _IS_VOWEL.take(data))
+    )
+    voiced = np.digitize(n_vowels / np.maximum(lengths - n_digits, 1), _VOWEL_STEPS)
+    spelling = np.digitize(n_digit_runs, _DIGIT_RUN_STEPS) * (len(_VOWEL_STEPS) + 1) + voiced
+    return word, *(trait * n_lengths + length for trait in (present, rhythm, spelling))
 
 
 def _matches(words: pa.Array, pattern: str) -> np.ndarray:

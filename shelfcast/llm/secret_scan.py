@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import offsets_of, sliced_udf
 from shelfcast.llm.crf import ChainCrf
+from shelfcast.llm.frames import make_room
 from shelfcast.llm.secret_features import N_FEATURE_VALUES, Tokens
 
 # A kind, and a half-open range of code points.
@@ -34,13 +35,14 @@ RULES = {
 }
 TAGGED = "tagged"
 OUTSIDE, BEGIN, INSIDE = TAGS = range(3)
+MIN_PROBABILITY = 0.9
 
 _SLICE_BYTES = 512 << 10
 _SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 
 
 def fit_secret_tagger(labelled: DataFrame, max_rows: int = 4000, n_steps: int = 50) -> ChainCrf:
-    """Fit the field on short rows of ``text`` and their ``secrets``, in ``n_steps`` steps.
+    """Fit the field on whole rows of ``text`` and their ``secrets``, in ``n_steps`` steps.
 
     At most ``max_rows`` rows, chosen by a hash of the text, are used. Null spans mean none, and a
     tagger fitted on no rows tags nothing.
@@ -60,23 +62,35 @@ def fit_secret_tagger(labelled: DataFrame, max_rows: int = 4000, n_steps: int =
     return ChainCrf.fit(features, N_FEATURE_VALUES, tags, len(TAGS), tokens.counts, n_steps)
 
 
-def scan_secrets(docs: DataFrame, tagger: ChainCrf) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, tagger: ChainCrf, min_probability: float = MIN_PROBABILITY
+) -> DataFrame:
     """Add the ``secrets`` of each whole text: ``kind``, ``start`` and ``end`` in code points.
 
     Spans are ordered by start, and ties by kind as in ``RULES``, tagged ones last. Spans of the
-    rules may overlap; a tagged span is left out if one of them contains it. A null or empty text
-    has none, and time and memory grow in proportion to a long one. No other column is read,
-    repeated rows get the same spans, and an empty table stays empty.
+    rules may overlap. A tagged span is left out if one of them contains it, or if its tokens are
+    secret with a mean probability below ``min_probability``. A null or empty text has none, and
+    time and memory grow in proportion to a long one. No other column is read, repeated rows get
+    the same spans, and an empty table stays empty. A column ``secrets`` becomes ``input_secrets``.
     """
-    scan = sliced_udf(lambda texts: span_lists(find_secrets(texts, tagger)), SPANS, _SLICE_BYTES)
-    return docs.withColumn("secrets", scan("text"))
 
+    def scan(texts: pa.Array) -> pa.Array:
+        return span_lists(find_secrets(texts, tagger, min_probability))
 
-def redact_secrets(docs: DataFrame, tagger: ChainCrf, placeholder: str = "[SECRET]") -> DataFrame:
+    found = sliced_udf(scan, SPANS, _SLICE_BYTES)("text")
+    return make_room(docs, "secrets").withColumn("secrets", found)
+
+
+def redact_secrets(
+    docs: DataFrame,
+    tagger: ChainCrf,
+    placeholder: str = "[SECRET]",
+    min_probability: float = MIN_PROBABILITY,
+) -> DataFrame:
     """Replace each stretch of ``text`` that ``scan_secrets`` finds, and nothing else."""
 
     def redact(texts: pa.Array) -> pa.Array:
-        found = zip(texts, find_secrets(texts, tagger))
+        found = zip(texts, find_secrets(texts, tagger, min_probability))
         changed = [_replace(t.as_py(), spans, placeholder) if spans else None for t, spans in found]
         return pa.array(changed, pa.string())
 
@@ -84,19 +98,15 @@ def redact_secrets(docs: DataFrame, tagger: ChainCrf, placeholder: str = "[SECRE
     return docs.withColumn("text", F.coalesce(redacted, "text"))
 
 
-def find_secrets(texts: pa.Array, tagger: ChainCrf) -> list[list[Span]]:
+def find_secrets(
+    texts: pa.Array, tagger: ChainCrf, min_probability: float = MIN_PROBABILITY
+) -> list[list[Span]]:
     """The ordered spans of each text of a batch."""
     found: list[list[Span]] = [[] for _ in range(len(texts))]
     any_rule = "|".join(f"({pattern})" for pattern, _ in RULES.values())
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, any_rule)).to_pylist():
         found[row] = rule_spans(texts[row].as_py())
-
-    tokens = Tokens.of(texts)
-    tags = tagger.decode(tokens.features(), tokens.counts)
-    continues = np.append((tags == INSIDE) & (np.roll(tags, 1) != OUTSIDE), False)
-    continues[offsets_of(tokens.counts)] = False
-    firsts, lasts = (tags != OUTSIDE) & ~continues[:-1], (tags != OUTSIDE) & ~continues[1:]
-    for row, start, end in zip(*tokens.locate(tokens.starts[firsts], tokens.stops[lasts])):
+    for row, start, end in zip(*_tagged(texts, tagger, min_probability)):
         found[row].append((TAGGED, int(start), int(end)))
     return [_ordered(spans) for spans in found]
 
@@ -116,6 +126,26 @@ def span_lists(spans: Sequence[Sequence[Span]]) -> pa.Array:
     return pa.array(spans, pa.list_(_SPAN_TYPE))
 
 
+def _tagged(texts: pa.Array, tagger: ChainCrf, min_probability: float) -> tuple[np.ndarray, ...]:
+    """The text, start and end of each span on the best path that is probable enough."""
+    tokens = Tokens.of(texts)
+    features, borders = list(tokens.features()), offsets_of(tokens.counts)
+    tags = tagger.decode(features, tokens.counts)
+    continues = np.append((tags == INSIDE) & (np.roll(tags, 1) != OUTSIDE), False)
+    continues[borders] = False
+    firsts = np.flatnonzero((tags != OUTSIDE) & ~continues[:-1])
+    lasts = np.flatnonzero((tags != OUTSIDE) & ~continues[1:])
+
+    # Few texts have any span, and only those need the slower sum over all paths.
+    has_span = np.diff(np.searchsorted(firsts, borders)) > 0
+    weighed, harmless = np.repeat(has_span, tokens.counts), np.zeros(len(tags))
+    marginals, _ = tagger.expectations((own[weighed] for own in features), tokens.counts[has_span])
+    harmless[weighed] = marginals[OUTSIDE]
+    doubt = np.append(0, harmless.cumsum())
+    is_sure = 1 - (doubt[lasts + 1] - doubt[firsts]) / (lasts + 1 - firsts) >= min_probability
+    return tokens.locate(tokens.starts[firsts[is_sure]], tokens.stops[lasts[is_sure]])
+
+
 def _ordered(spans: list[Span]) -> list[Span]:
     kept, reach = [], 0
     for kind, start, end in sorted(spans, key=lambda span: span[1]):
