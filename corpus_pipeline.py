@@ -4,23 +4,32 @@ Every stage takes the session, its predecessor's rows and the folder of tables.
 in the shared checkpoint folder before the next one starts, so lost executors never repeat a stage.
 
 All stages read whole texts of any length, allow a null in any column, carry further columns along
-unchanged, and turn an empty table into an empty one.
+unchanged, and turn an empty table into an empty one. An input column with the name of one that a
+stage adds is kept as ``input_<name>``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import bpe, near_duplicates, quality, queries, secret_scan
-from shelfcast.llm.frames import spare_name
+from shelfcast.llm.frames import make_room, spare_name
 from shelfcast.runtime import materialize
 
 
-def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def filter_quality(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    stop_words: Sequence[str] = quality.STOP_WORDS,
+) -> DataFrame:
     """Drop the documents that break a quality rule, among them all null and empty ones.
 
-    Repeated rows stay or go together.
+    Repeated rows stay or go together. The default ``stop_words`` are English, German, French and
+    Spanish, so a corpus with other languages needs theirs added, or these are dropped as well.
     """
-    return quality.keep_good_documents(docs)
+    return quality.keep_good_documents(docs, stop_words=stop_words)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,22 +50,23 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document that has words up to twice, so that sources meet their target weights.
 
-    The null source is one like any other. Repeated rows are taken together, and ties go by a hash.
+    Their columns are followed by ``mix_position``. Read in its order, every prefix of the result
+    has those weights. The null source is one like any other. Repeated rows are taken together, at
+    one position, and ties go by a hash.
     """
-    return queries.standard_mix(docs).documents()
+    return queries.standard_mix(docs).documents("mix_position")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text with its ``token_ids``, ``n_tokens`` and ``decoded_sha256``.
 
     The digest is that of the bytes the ids decode to, so they can be audited against the text.
-    Every row stays, and a null or empty text has no ids and the digest of no bytes. Input columns
-    of these three names are replaced.
+    Every row stays, and a null or empty text has no ids and the digest of no bytes.
     """
-    # Decoding would overwrite an input column named ``decoded``, so that steps aside meanwhile.
+    # The decoded bytes are no output, so an input column ``decoded`` gets its name back.
     own = next((name for name in docs.columns if name.lower() == "decoded"), "decoded")
     aside = spare_name(docs, "_decoded")
-    vocabulary = queries.load_vocabulary(spark)
+    docs, vocabulary = make_room(docs, "n_tokens", "decoded_sha256"), queries.load_vocabulary(spark)
     coded = bpe.encode_and_decode(docs.withColumnRenamed(own, aside), vocabulary)
     coded = coded.withColumn("n_tokens", F.size("token_ids").cast("long"))
     coded = coded.withColumn("decoded_sha256", F.sha2("decoded", 256))
