@@ -2,6 +2,7 @@
 
 import hashlib
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow.parquet as pq
 import pytest
@@ -29,9 +30,20 @@ def test_all_stages_take_effect_without_any_broadcast(spark, tmp_path, monkeypat
     assert copies[100, prose(100, 200) + " [SECRET]"] == max(copies.values()) == 2
     assert all(row["n_chars"] == len(row["decoded"].decode()) for row in found)
     assert all(row["n_tokens"] == len(row["token_ids"]) for row in found)
+    found.sort(key=lambda row: row["mix_position"])
+    sizes = (len(words_of(row["decoded"].decode())) for row in found)
+    assert [row["mix_position"] for row in found] == list(accumulate(sizes))
     assert_carried(found)
 
 
+def test_another_language_stays_once_its_stop_words_are_given(spark, tmp_path):
+    words = prose(1, 90, "ка ло ми ну ра со те".split()).split()
+    text = " и ".join(word for word in words if not word.isascii())
+    docs = documents(spark, [(1, text)])
+    assert corpus_pipeline.filter_quality(spark, docs, str(tmp_path)).count() == 0
+    assert corpus_pipeline.filter_quality(spark, docs, str(tmp_path), ["и"]).count() == 1
+
+
 def test_redaction_keeps_every_unfiltered_odd_row(spark, tmp_path):
     docs = documents(spark, odd_rows())
     found = records(corpus_pipeline.redact_secrets(spark, docs, str(tmp_path)))
@@ -45,7 +57,7 @@ def test_mixing_takes_only_unfiltered_odd_rows_with_words(spark, tmp_path):
     found = records(corpus_pipeline.mix_sources(spark, docs, str(tmp_path)))
     supply = Counter(row[:2] for row in 2 * odd_rows() if words_of(row[1]))
     assert Counter() < Counter((row["doc_id"], row["text"]) for row in found) <= supply
-    assert list(found[0]) == docs.columns
+    assert list(found[0]) == [*docs.columns, "mix_position"]
     assert_carried(found)
 
 
@@ -70,6 +82,6 @@ def test_the_ids_decode_to_each_whole_text(spark, tmp_path, extra):
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     pq.write_table(table_of([]), tmp_path / "documents.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
-    added = ["token_ids", "n_tokens", "decoded_sha256"]
+    added = ["mix_position", "token_ids", "n_tokens", "decoded_sha256"]
     assert result.columns == ["doc_id", "lang", "source", "n_chars", *added]
     assert result.count() == 0
