@@ -13,13 +13,20 @@ from pyspark.sql import functions as F
 from shelfcast.jobs.ledger import SalesLedger
 from shelfcast.operators import sales
 from shelfcast.operators.joins import lookup
-from shelfcast.operators.panel import build_panel
+from shelfcast.operators.panel import complete_panel, keep_eligible, scaled_spans, series_spans
 from shelfcast.runtime import map_concurrently, staged
 from shelfcast.settings import DAY_KEYS, MIN_HISTORY_DAYS, PRODUCT
 from shelfcast.sources import files
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.schemas import STATUS_CHANGES
 
+# A panel row changes with its own day, by entering the span, or with its product's scale.
+_IS_OUTDATED = """
+    stored IS NULL
+    OR date NOT BETWEEN stored.first_date AND stored.last_date
+    OR (sales_min, sales_max, review_max) != (stored.sales_min, stored.sales_max, stored.review_max)
+    OR array_contains(revised_dates, date)"""
+
 
 def refreshed_panel_path(folder: str) -> str:
     """Where other jobs can read the panel that is kept in ``folder``."""
@@ -65,7 +72,7 @@ def retract_orders(
 
 
 class _Books:
-    """The tables of a refreshed panel: three by order, the ledger by day, and two by product."""
+    """The tables of a refreshed panel: three by order, the ledger by day, and three by product."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -74,7 +81,8 @@ class _Books:
         self.changes = KeyedTable(spark, files.join(folder, "changes"), ["order_id", "change_seq"])
         self.ledger = SalesLedger(spark, folder, "sales")
         self.days = KeyedTable(spark, files.join(folder, "selling_days"), DAY_KEYS)
-        self.panel = KeyedTable(spark, refreshed_panel_path(folder), [PRODUCT], then_by=["date"])
+        self.panel = KeyedTable(spark, refreshed_panel_path(folder), DAY_KEYS)
+        self.spans = KeyedTable(spark, files.join(folder, "spans"), [PRODUCT])
 
     def rebuild(self, order_ids: DataFrame, min_history_days: int) -> DataFrame:
         """Carry the present state of some orders through to the panel, and return the panel."""
@@ -84,12 +92,41 @@ class _Books:
         if self.changes.exists():
             lines = sales.with_latest_status(lines, self.changes.matching(order_ids))
         with staged(lines, "lines") as revised:
-            self.days.upsert(self.ledger.post(revised), replacing=revised.select(*DAY_KEYS))
-            products = revised.select(PRODUCT)
-            series = build_panel(self.days.matching(products), min_history_days=min_history_days)
-            self.panel.upsert(series, replacing=products)
+            revised_days = revised.select(*DAY_KEYS)
+            self.days.upsert(self.ledger.post(revised), replacing=revised_days)
+            self._revise_panel(revised_days, min_history_days)
         return self.panel.read()
 
+    def _revise_panel(self, revised_days: DataFrame, min_history_days: int) -> None:
+        """Write the panel rows that differ, which the stored spans tell without reading any."""
+        products = revised_days.select(PRODUCT)
+        days = self.days.matching(products)
+        with staged(scaled_spans(days, PRODUCT, min_history_days), "spans") as spans:
+            stored = self.spans.matching(products) if self.spans.exists() else spans.limit(0)
+            self.spans.upsert(_in_flux(stored.union(spans)))
+            stored = stored.select(PRODUCT, F.struct("*").alias("stored"))
+            dates = revised_days.groupBy(PRODUCT).agg(F.collect_set("date").alias("revised_dates"))
+            compared = lookup(days, stored.join(dates, PRODUCT), PRODUCT, "left")
+            eligible = keep_eligible(compared, PRODUCT, min_history_days)
+            self.panel.upsert(complete_panel(eligible, only=_IS_OUTDATED), _vanished(stored, spans))
+            self.spans.upsert(spans, replacing=products)
+
+
+def _in_flux(spans: DataFrame) -> DataFrame:
+    """Per product a span around all its ``spans``, and no scale.
+
+    That is stored while the panel is written, so whatever follows a stop trusts none of its rows.
+    """
+    ends = spans.selectExpr(PRODUCT, "explode(array(first_date, last_date)) AS date")
+    return spans.limit(0).unionByName(series_spans(ends), allowMissingColumns=True)
+
+
+def _vanished(stored: DataFrame, spans: DataFrame) -> DataFrame:
+    """The stored days that lie outside their product's present span, if it still has one."""
+    remaining = "coalesce(sequence(first_date, last_date), array())"
+    gone = f"array_except(sequence(stored.first_date, stored.last_date), {remaining})"
+    return stored.join(spans, PRODUCT, "left").selectExpr(PRODUCT, f"explode({gone}) AS date")
+
 
 def _numbered(reviews: DataFrame) -> DataFrame:
     number = F.coalesce("review_seq", F.raise_error("a refresh needs a review_seq on every review"))

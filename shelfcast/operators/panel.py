@@ -79,11 +79,18 @@ def fill_gaps(daily: DataFrame, key: str = PRODUCT) -> DataFrame:
     )
 
 
+def scaled_spans(
+    daily: DataFrame, key: str = PRODUCT, min_history_days: int = MIN_HISTORY_DAYS
+) -> DataFrame:
+    """Each eligible series' span and scaling constants: all that one day takes from the others."""
+    return eligible_spans(daily, key, min_history_days, _scale_constants())
+
+
 def scale_stats(
     daily: DataFrame, key: str = PRODUCT, min_history_days: int = MIN_HISTORY_DAYS
 ) -> DataFrame:
     """Each eligible series' scaling constants, idle days included."""
-    spans = eligible_spans(daily, key, min_history_days, _scale_constants())
+    spans = scaled_spans(daily, key, min_history_days)
     return spans.select(key, "sales_min", "sales_max", "review_max")
 
 
@@ -111,10 +118,13 @@ def scale_features(rows: DataFrame) -> DataFrame:
 
 
 def complete_panel(
-    daily: DataFrame, key: str = PRODUCT, fit_until: dt.date | None = None
+    daily: DataFrame, key: str = PRODUCT, fit_until: dt.date | None = None, only: str = "true"
 ) -> DataFrame:
-    """Fill the gaps of every series and add its calendar and scaled features: 15 columns."""
-    dense = fill_gaps(with_scale_stats(daily, key, fit_until), key)
+    """Fill the gaps of every series and add its calendar and scaled features: 15 columns.
+
+    ``only`` is a condition on the days to give, which sees the scaling constants too.
+    """
+    dense = fill_gaps(with_scale_stats(daily, key, fit_until), key).where(only)
     featured = scale_features(dense).withColumns(calendar_features("date"))
     return featured.selectExpr(key, "date", *MEASURES, *PANEL_FEATURES)
 

@@ -28,21 +28,17 @@ class KeyedTable:
     written again only a logarithmic number of times.
 
     A layer is sorted by the first key, by the calendar if that is a date and else by its hash, and
-    a lookup opens only the files whose range holds a wanted value. Rows with equal keys are sorted
-    by ``then_by``.
+    a lookup opens only the files whose range holds a wanted value.
 
     A small file that lists the layers is replaced last. So a stop at any moment leaves the previous
     content readable, and repeating an upsert changes no row. New layers take over the folders of
     merged ones, which bounds storage. One writer at a time is assumed.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], then_by: Sequence[str] = ()
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
-        self._then_by = list(then_by)
 
     def exists(self) -> bool:
         """Whether any upsert has been completed."""
@@ -95,7 +91,7 @@ class KeyedTable:
         new = {"slot": len(layers) + len(retired)}
         slot = max(unused, key=lambda old: old["n_rows"], default=new)["slot"]
 
-        ordered = entries.orderBy(_cell(index), *self.keys, *self._then_by)
+        ordered = entries.orderBy(_cell(index), *self.keys)
         writer = ordered.write.option("maxRecordsPerFile", ROWS_PER_FILE)
         writer.parquet(self._folder(slot), mode="overwrite")
         stored = self.spark.read.schema(index["schema"]).parquet(files.literal(self._folder(slot)))

@@ -103,7 +103,7 @@ def test_refreshes_end_at_a_full_rebuild(spark, odd_dir, tmp_path, monkeypatch):
 
     refresh.refresh_panel(*early, folder)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(refresh, "build_panel", fail)
+        patch.setattr(refresh, "complete_panel", fail)
         refresh.refresh_panel(*late_orders, folder)
     survivor = read_panel(spark, refresh.refreshed_panel_path(folder))
     assert_same_rows(survivor, panels.shop_panel(*early))
@@ -121,7 +121,7 @@ def test_status_changes_end_at_a_full_rebuild_in_any_order(spark, odd_dir, tmp_p
         refresh.retract_orders(newer, folder)
     refresh.refresh_panel(*read_raw_tables(spark, odd_dir)[:3], folder)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(refresh, "build_panel", fail)
+        patch.setattr(refresh, "complete_panel", fail)
         refresh.retract_orders(newer, folder)
     survivor = read_panel(spark, refresh.refreshed_panel_path(folder))
     assert_same_rows(survivor, run_sql(odd_dir, inputs_sql.SHOP_PANEL))

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.jobs import panels, refresh
 from shelfcast.operators.examples import pack_series
+from shelfcast.operators.panel import build_panel
 from shelfcast.plans.inputs import Inputs
+from shelfcast.runtime import materialize, task_count
 from shelfcast.sources import keyed_table, schemas
 from shelfcast.sources.keyed_table import VERSIONS_KEPT, KeyedTable
 from shelfcast.sources.panels import read_panel, write_panel
@@ -80,6 +82,13 @@ def test_a_stored_panel_is_packed_without_a_shuffle_wherever_it_is_moved(spark,
         assert keys == sorted(keys)
 
 
+def test_bucketing_a_built_panel_adds_no_shuffle_of_its_dense_rows(spark, odd_dir):
+    days = materialize(Inputs(spark, odd_dir).custom_days(), "days")
+    dealt = schemas.PANEL.conform(build_panel(days)).repartition(task_count(spark), "product_id")
+    plan = plan_of(dealt)
+    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
+
+
 def test_a_panel_that_rows_were_appended_to_is_read_as_plain_parquet(spark, odd_dir, tmp_path):
     panel, path = Inputs(spark, odd_dir).custom_panel(), str(tmp_path / "panel.parquet")
     write_panel(panel.where("day > 1"), path)
@@ -96,10 +105,11 @@ def test_deliveries_write_and_open_few_of_the_stored_orders(spark, tmp_path, ope
         return rows_by_table(set(tmp_path.rglob("part-*")) - before), rows_by_table(opened)
 
     with session_settings(spark, {"spark.sql.shuffle.partitions": 200}):
-        deliver(0, N_ORDERS)
+        first, _ = deliver(0, N_ORDERS)
         written, read = deliver(N_ORDERS, N_ORDERS + 1000)
     assert (written["lines"], written["reviews"], written["sales"]) == (1000, 1000, 2000)
-    assert read["sales"] == 2000
+    assert read["sales"] == 2000 and read["panel"] == 0
+    assert 0 < written["panel"] < 0.02 * first["panel"]
 
     written, read = deliver(N_ORDERS + 1000, N_ORDERS + 1002)
     assert (written["lines"], written["reviews"], written["sales"]) == (2, 2, 4)
@@ -109,6 +119,26 @@ def test_deliveries_write_and_open_few_of_the_stored_orders(spark, tmp_path, ope
     assert_same_rows(stored, panels.shop_panel(*shop(spark, 0, N_ORDERS + 1002)))
 
 
+def test_days_written_just_before_a_stop_can_still_be_retracted(spark, tmp_path, monkeypatch):
+    upsert, folder = KeyedTable.upsert, str(tmp_path)
+
+    def stop_after_the_panel(table, *rows, **options):
+        upsert(table, *rows, **options)
+        if table.path == refresh.refreshed_panel_path(folder):
+            raise InterruptedError
+
+    early, late = shop(spark, 150, 250), shop(spark, 250, 700)
+    refresh.refresh_panel(*early, folder, 2)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(KeyedTable, "upsert", stop_after_the_panel)
+        refresh.refresh_panel(*late, folder, 2)
+    stopped = read_panel(spark, refresh.refreshed_panel_path(folder))
+    assert_same_rows(stopped, panels.shop_panel(*shop(spark, 150, 700), 2))
+    change = "1 AS change_seq", "'canceled' AS new_status", "order_purchase_timestamp AS changed_at"
+    retracted = refresh.retract_orders(late[0].selectExpr("order_id", *change), folder, 2)
+    assert_same_rows(retracted, panels.shop_panel(*early, 2))
+
+
 def test_a_new_day_of_every_product_opens_only_the_last_months(spark, tmp_path, opened):
     def deliver(first_day, stop_day):
         columns = "string(id % 50) AS product_id", "date_from_unix_date(id div 50) AS date"
