@@ -5,10 +5,11 @@ of a window is the smallest hash among its substrings of a fixed length. Equal w
 anchors, and neighbouring windows mostly share theirs, so a text falls into few segments.
 
 1. A segment whose anchor occurs only once repeats nothing, and its bytes are never shuffled.
-2. Equal segments are counted, and one stands for all of them.
-3. An anchor with too many different segments is split by cutting these again with longer anchors,
-   at last as long as the window. That bounds every shard and loses no match.
-4. The different segments of an anchor go to one shard, whose suffix array finds what they share.
+2. Equal segments form a class, which its first and its last member stand for.
+3. An anchor with too many classes is split by cutting these again with longer anchors, at last as
+   long as the window. That bounds every shard and loses no match.
+4. The classes of an anchor go to one shard, whose suffix array finds what repeats in each.
+5. All members of a class inherit its spans. No byte is removed in any other way.
 """
 
 import math
@@ -18,18 +19,20 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import flat_bytes, merge_spans, offsets_of, scramble, sliced_udf
-from shelfcast.llm.frames import attach, let, row_key, utf8
+from shelfcast.llm.frames import attach, let, make_room, row_key, utf8
 from shelfcast.llm.suffix_array import permuted_common_prefixes, suffix_array
 from shelfcast.operators.joins import lookup
 from shelfcast.runtime import materialize, spread
 
 SPANS = "array<struct<start: long, stop: long>>"
 _SEGMENT_COLUMNS = "row_key binary, start long, stop long, anchor long, n_hits long, digest long"
+_CLASS = ("anchor", "digest")
 # Anchor lengths as shares of the window.
 _ANCHOR_SHARES = (1 / 3, 0.95, 1)
 _SEGMENT_WINDOWS = 512
@@ -50,6 +53,7 @@ def remove_repeats(
     input, the same text included. All occurrences go, so there are no ties, and a cut may fall
     inside a character. Null, empty and shorter texts lose nothing, and long ones are searched
     whole. Repeated rows are repeats of each other. Ids may be null, and an empty table stays empty.
+    Input columns with the two names are kept as ``input_removed`` and ``input_kept_bytes``.
     ``shard_bytes`` and ``max_variants`` bound a task's memory and change no result.
     """
     if min_bytes < 1:
@@ -59,6 +63,7 @@ def remove_repeats(
     removed = materialize(_merged(spans, "row_key"), "removed")
     n_spans = removed.agg(F.sum(F.size("spans"))).first()[0] or 0
 
+    docs = make_room(docs, "removed", "kept_bytes")
     packed = docs.select(row_key("text").alias("row_key"), F.struct("*").alias("row"))
     found = F.coalesce("spans", F.array().cast(SPANS))
     row = F.col("row").withField("removed", found)
@@ -71,30 +76,43 @@ def _repeated_spans(
 ) -> DataFrame:
     """Overlapping spans of ``row_key``, ``start`` and ``stop`` that cover exactly the repeats."""
     pieces, suspects = texts.withColumn("start", F.lit(0).cast("long")), None
-    copies, rivals = [], []
+    members, delegates = [], []
     for length in sorted({math.ceil(share * window) for share in _ANCHOR_SHARES}):
         segments = _shared_segments(pieces, window, length)
+        chosen = segments.where("is_first OR is_last")
         if suspects is None:
-            keys = materialize(segments.where("has_rival").select("row_key").distinct(), "keys")
+            keys = materialize(chosen.select("row_key").distinct(), "keys")
             suspects = materialize(attach(texts, keys, "row_key").distinct(), "suspects")
         crowded = (F.col("n_variants") > max_variants) & F.lit(length < window)
-        # Crowded copies count too: ``suspects`` holds a repeated row once, so no finer cut sees it.
-        copies.append(segments.where("is_copied"))
-        rivals.append(segments.where(~crowded & F.expr("is_first AND has_rival")))
+        # A crowded class is compared with its own copy here, and with its rivals after a finer cut.
+        route = F.when(crowded, F.col("own_route")).otherwise(F.col("route"))
+        delegates.append(chosen.where(~crowded | F.col("is_copied")).withColumn("route", route))
+        members.append(segments)
         if segments.where(crowded).isEmpty():
             break
-        pieces = _fetch(suspects, segments.where(crowded))
+        pieces = _fetch(suspects, segments.where(crowded & F.col("is_first")))
 
-    rivals = reduce(DataFrame.union, rivals)
-    n_bytes = rivals.agg(F.sum(F.col("stop") - F.col("start"))).first()[0] or 1
-    dealt = rivals.withColumn("shard", F.pmod("route", F.lit(math.ceil(n_bytes / shard_bytes))))
-    shards = spread(_fetch(suspects, dealt, "shard"), "shard").groupBy("shard")
+    found = _search(reduce(DataFrame.union, delegates), suspects, window, shard_bytes)
+    inherited = lookup(reduce(DataFrame.union, members), found, _CLASS)
+    return inherited.selectExpr("row_key", "start + begin AS start", "start + end AS stop")
 
-    def search(shard: pa.Table) -> pa.Table:
-        return _search_shard(shard, window)
 
-    matches = shards.applyInArrow(search, "row_key binary, start long, stop long")
-    return reduce(DataFrame.union, copies).select(*matches.columns).union(matches)
+def _search(delegates: DataFrame, texts: DataFrame, window: int, shard_bytes: int) -> DataFrame:
+    """Per class, where the repeats in its segment ``begin`` and ``end``."""
+    # ``texts`` holds a repeated row once, so a class of such a row alone fetches it twice.
+    copies = F.expr("sequence(0, int(is_copied AND is_first AND is_last))")
+    delegates = delegates.withColumn("copy", F.explode(copies))
+    n_bytes = delegates.agg(F.sum(F.col("stop") - F.col("start"))).first()[0] or 1
+    dealt = delegates.withColumn("shard", F.pmod("route", F.lit(math.ceil(n_bytes / shard_bytes))))
+    pieces = spread(_fetch(texts, dealt, "shard", "copy"), "shard").groupBy("shard")
+    firsts = dealt.where("is_first AND copy = 0")
+    firsts = firsts.select("shard", "row_key", "start", "stop", *_CLASS)
+
+    def search(pieces: pa.Table, segments: pa.Table) -> pa.Table:
+        return _search_shard(pieces, segments, window)
+
+    shards = pieces.cogroup(spread(firsts, "shard").groupBy("shard"))
+    return shards.applyInArrow(search, "anchor long, digest long, begin long, end long")
 
 
 def _shared_segments(pieces: DataFrame, window: int, anchor_length: int) -> DataFrame:
@@ -109,24 +127,22 @@ def _shared_segments(pieces: DataFrame, window: int, anchor_length: int) -> Data
     repeated = segments.groupBy("anchor").agg(F.sum("n_hits").alias("n")).where("n > 1").drop("n")
     shared = attach(segments, materialize(repeated, "anchors"), "anchor")
 
-    place = F.xxhash64("row_key", "start")
     stretch = F.xxhash64("row_key", F.floor(F.col("start") / _STRETCH_BYTES))
     lot = F.shiftright(F.xxhash64("row_key"), 1) + F.col("start")
-    variants = shared.groupBy("anchor", "digest").agg(
+    variants = shared.groupBy(*_CLASS).agg(
         (F.count("*") > 1).alias("is_copied"),
-        F.min(lot).alias("lot"),
-        F.min_by(place, lot).alias("first_place"),
-        F.min_by(stretch, lot).alias("route"),
+        F.min(lot).alias("first_lot"),
+        F.max(lot).alias("last_lot"),
+        F.min_by(stretch, lot).alias("own_route"),
     )
     variants = materialize(variants, "variants")
     anchors = variants.groupBy("anchor").agg(
-        F.count("*").alias("n_variants"), F.min_by("route", "lot").alias("route")
+        F.count("*").alias("n_variants"), F.min_by("own_route", "first_lot").alias("route")
     )
-    facts = lookup(variants.drop("lot", "route"), anchors, "anchor")
-    described = lookup(shared, facts, ["anchor", "digest"]).select(
-        *("row_key", "start", "stop", "route", "n_variants", "is_copied"),
-        (place == F.col("first_place")).alias("is_first"),
-        F.expr("n_variants > 1 OR n_hits > 1 AS has_rival"),
+    described = lookup(shared, lookup(variants, anchors, "anchor"), _CLASS).select(
+        *("row_key", "start", "stop", *_CLASS, "route", "own_route", "n_variants", "is_copied"),
+        (lot == F.col("first_lot")).alias("is_first"),
+        (lot == F.col("last_lot")).alias("is_last"),
     )
     return materialize(described, "shared")
 
@@ -223,8 +239,8 @@ def _sliding(values: np.ndarray, width: int, goal: int, combine) -> np.ndarray:
     return values
 
 
-def _search_shard(pieces: pa.Table, window: int) -> pa.Table:
-    """The spans of a shard's pieces that windows occurring twice in the shard cover."""
+def _search_shard(pieces: pa.Table, segments: pa.Table, window: int) -> pa.Table:
+    """The spans, from each segment's start, that windows occurring twice in the pieces cover."""
     data, offsets = flat_bytes(pieces["data"].combine_chunks())
     symbols = np.insert(data.astype(np.int16), offsets[1:], _SEPARATOR)
     offsets = offsets + np.arange(len(offsets))
@@ -233,10 +249,29 @@ def _search_shard(pieces: pa.Table, window: int) -> pa.Table:
     to_separator = np.repeat(offsets[1:] - 1, np.diff(offsets)) - np.arange(len(symbols))
     repeated = (permuted_common_prefixes(symbols, order) >= window) & (to_separator >= window)
     repeated[order[:-1][repeated[order[1:]]]] = True
-
-    edges = np.flatnonzero(np.diff(repeated, prepend=False))
-    starts, stops = edges[0::2], edges[1::2] + window - 1
-    piece = np.searchsorted(offsets, starts, side="right") - 1
-    shift = pieces["start"].to_numpy()[piece] - offsets[piece]
-    keys = pieces["row_key"].take(piece)
-    return pa.table({"row_key": keys, "start": starts + shift, "stop": stops + shift})
+    run_starts, run_stops = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
+
+    starts = _locate(segments, pieces, offsets)
+    stops = starts + segments["stop"].to_numpy() - segments["start"].to_numpy() - window + 1
+    first_run = np.searchsorted(run_stops, starts, side="right")
+    n_runs = np.searchsorted(run_starts, stops) - first_run
+    owner = np.repeat(np.arange(len(segments)), n_runs)
+    run = first_run[owner] + np.arange(len(owner)) - offsets_of(n_runs)[owner]
+    begin = np.maximum(run_starts[run] - starts[owner], 0)
+    end = np.minimum(run_stops[run], stops[owner]) - starts[owner] + window - 1
+    classes = {name: segments[name].take(owner) for name in _CLASS}
+    return pa.table({**classes, "begin": begin, "end": end})
+
+
+def _locate(segments: pa.Table, pieces: pa.Table, offsets: np.ndarray) -> np.ndarray:
+    """Where each segment starts among the pieces, which start at ``offsets``."""
+
+    def places(rows: pa.Table) -> np.ndarray:
+        text = pc.index_in(rows["row_key"], pieces["row_key"]).to_numpy().astype(np.int64)
+        return (text << 32) + rows["start"].to_numpy()
+
+    held, wanted = places(pieces), places(segments)
+    originals = np.flatnonzero(pieces["copy"].to_numpy() == 0)
+    originals = originals[np.argsort(held[originals])]
+    piece = originals[np.searchsorted(held[originals], wanted, side="right") - 1]
+    return offsets[piece] + wanted - held[piece]

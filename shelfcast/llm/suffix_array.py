@@ -95,13 +95,20 @@ def _induce(
     # Suffix 0 induces nothing, so it also stands for a slot that stays empty.
     order = np.where(holds_smaller, np.int32(0), np.int32(_AWAITED))
     _append(order[::-1], n - borders[1:], text[seeds[::-1]], seeds[::-1])
-    _scan(order, borders[:-1].copy(), np.where(smaller, -1, text))
+    runs = _equal_symbols_before(text)
+    _scan(order, borders[:-1].copy(), np.where(smaller, -1, text), runs)
     order[1:][holds_smaller[1:]] = _AWAITED
-    _scan(order[::-1], n - borders[1:], np.where(smaller, text, -1))
+    _scan(order[::-1], n - borders[1:], np.where(smaller, text, -1), runs)
     return order
 
 
-def _scan(order: np.ndarray, heads: np.ndarray, bucket_of: np.ndarray) -> None:
+def _equal_symbols_before(text: np.ndarray) -> np.ndarray:
+    """How far each position lies into its run of one symbol."""
+    position = np.arange(len(text), dtype=np.int32)
+    return position - np.maximum.accumulate(position * np.append(True, text[1:] != text[:-1]))
+
+
+def _scan(order: np.ndarray, heads: np.ndarray, bucket_of: np.ndarray, runs: np.ndarray) -> None:
     """Read ``order`` and append the suffix before each one to its bucket, where it has one.
 
     All slots up to the first awaited one are final, so they are handled in one step.
@@ -110,13 +117,34 @@ def _scan(order: np.ndarray, heads: np.ndarray, bucket_of: np.ndarray) -> None:
     at, reach = 0, 1
     while at < len(order):
         ready = order[at : at + reach]
-        if ready[first_gap := ready.argmin()] == _AWAITED:
+        if is_held_up := ready[first_gap := ready.argmin()] == _AWAITED:
             ready = ready[:first_gap]
         at, reach = at + len(ready), 2 * len(ready) + 1024
         earlier = ready - 1
         buckets = bucket_of[earlier]
         wanted = np.flatnonzero(buckets >= 0)
         _append(order, heads, buckets[wanted], earlier[wanted])
+        if is_held_up:
+            _finish_bucket(order, at, heads, bucket_of, runs)
+
+
+def _finish_bucket(
+    order: np.ndarray, at: int, heads: np.ndarray, bucket_of: np.ndarray, runs: np.ndarray
+) -> None:
+    """Fill the rest of the bucket that the scan has reached at ``at``, in one step.
+
+    Only its own unread suffixes can still add to it, each the run of its symbol before it. They
+    would take turns, which is one step of the scan for every symbol of the longest run.
+    """
+    bucket = bucket_of[order[at]]
+    unread = order[at : heads[bucket]]
+    if (lengths := runs[unread]).any():
+        owner = np.repeat(np.arange(len(unread)), lengths)
+        turn = np.arange(1, len(owner) + 1) - offsets_of(lengths)[owner]
+        induced = (unread[owner] - turn)[turn.argsort(kind="stable")]
+        order[heads[bucket] :][: len(induced)] = induced
+        heads[bucket] += len(induced)
+        bucket_of[induced] = -1
 
 
 def _append(order: np.ndarray, heads: np.ndarray, buckets: np.ndarray, items: np.ndarray) -> None:

@@ -8,7 +8,8 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfcast.llm import queries
+from shelfcast.llm import queries, repeats
+from shelfcast.llm import suffix_array as sorting
 from shelfcast.llm.repeats import remove_repeats
 from shelfcast.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tests.llm.corpus import assert_carried, documents, odd_rows, prose, records
@@ -72,6 +73,21 @@ def test_repeated_rows_go_whole_where_their_anchors_are_crowded(spark):
     assert_plain(found, 400)
 
 
+def test_nothing_goes_that_no_suffix_array_has_found(spark, monkeypatch):
+    rows = [(n, prose(1, 200)) for n in range(4)] + 2 * [(9, prose(2, 200))]
+    monkeypatch.setattr(repeats, "permuted_common_prefixes", lambda _, order: np.zeros_like(order))
+    assert [row["removed"] for row in records(remove_repeats(documents(spark, rows)))] == [[]] * 6
+
+
+def test_long_runs_of_one_byte_are_induced_in_a_few_steps(monkeypatch):
+    steps, append = [], sorting._append
+    monkeypatch.setattr(sorting, "_append", lambda *step: steps.append(append(*step)))
+    text = np.repeat([1, 0, 1, 2, 1], [2000, 1, 3000, 1500, 700])
+    expected = sorted(range(len(text)), key=lambda at: text[at:].astype(np.uint8).tobytes())
+    assert suffix_array(text).tolist() == expected
+    assert len(steps) < 100
+
+
 def test_an_empty_table_stays_empty(spark):
     assert records(remove_repeats(documents(spark, []), min_bytes=5)) == []
 
