@@ -28,24 +28,39 @@ def in_turn_order(turns: DataFrame, **facts: Column) -> DataFrame:
     """Per row its ``conv_id``, ``turn``, ``position`` from 1, ``n_turns`` and the given facts.
 
     Rows are ranked over range partitions, so a conversation may have any length. A text is part
-    of the sort only where its turn number is used twice.
+    of the sort only where its turn number is used twice. ``with_texts`` finds it by ``source``.
     """
-    place = F.xxhash64("conv_id", "turn").alias("place")
-    tied = turns.groupBy(place).agg((F.count("*") > 1).alias("is_tied")).where("is_tied")
-    described = turns.select(
-        place,
+    tied = turns.groupBy(_place()).agg((F.count("*") > 1).alias("is_tied")).where("is_tied")
+    named = (fact.alias(name) for name, fact in facts.items())
+    described = turns.select(_place(), "conv_id", "turn", filled("role"), filled("text"), *named)
+    sortable = attach(described, materialize(tied, "ties"), "place", "left").select(
         "conv_id",
+        F.isnotnull("turn").alias("is_numbered"),
         "turn",
-        F.struct(filled("role"), filled("text")).alias("content"),
-        F.struct(*(fact.alias(name) for name, fact in facts.items())).alias("facts"),
+        *(F.when(F.col("is_tied"), F.col(name)).alias(name) for name in ("role", "text")),
+        *facts,
     )
-    sortable = attach(described, materialize(tied, "ties"), "place", "left").selectExpr(
-        "conv_id",
-        "isnotnull(turn) AS is_numbered",
-        "turn",
-        "IF(is_tied, content, NULL) AS tie",
-        "facts",
-    )
-    order = ["is_numbered", "turn", "tie"]
+    order = ["is_numbered", "turn", "role", "text"]
     ranked = with_position(materialize(sortable, "turns"), ["conv_id"], order)
-    return ranked.selectExpr("conv_id", "turn", "position", "group_size AS n_turns", "facts.*")
+    source = _source(F.when(F.isnotnull("text"), content_digest()))
+    n_turns = F.col("group_size").alias("n_turns")
+    return ranked.select("conv_id", "turn", "position", n_turns, source, *facts)
+
+
+def with_texts(rows: DataFrame, turns: DataFrame) -> DataFrame:
+    """Replace the ``source`` of distinct narrow ``rows`` with its ``role`` and ``text``."""
+    said, is_tied = (filled("role"), filled("text")), F.isnotnull("source.content")
+    by_place = rows.where(~is_tied).withColumn("source", F.col("source.place"))
+    single = attach(turns.select(_place().alias("source"), *said), by_place, "source")
+    tied = attach(turns.select(_source(content_digest()), *said), rows.where(is_tied), "source")
+    # Only a tied turn can be found in several equal rows.
+    return single.drop("source").union(tied.drop("source").distinct())
+
+
+def _place() -> Column:
+    """A hash of a turn's number and conversation. Turns that share it by chance count as tied."""
+    return F.xxhash64("conv_id", "turn").alias("place")
+
+
+def _source(content: Column) -> Column:
+    return F.struct(_place(), content.alias("content")).alias("source")

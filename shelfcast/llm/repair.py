@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from shelfcast.llm.conversations import content_digest, filled, in_turn_order
-from shelfcast.llm.frames import attach
+from shelfcast.llm.conversations import content_digest, filled, in_turn_order, with_texts
 from shelfcast.llm.role_grammar import (
     ACCEPTED,
     BLANK,
@@ -44,7 +43,7 @@ _REMEMBERED_BLOCKS = 4096
 
 _OPTIONS = "array<struct<entry: int, exit: int, cost: long, rank: int, n_turns: int>>"
 _ROUTE = "array<struct<entry: int, exit: int, first_turn: long>>"
-_OUTCOME = "struct<cost: long, audit: string, turns: array<struct<source: int, role: string>>>"
+_OUTCOME = "struct<cost: long, audit: string, turns: array<struct<member: int, role: string>>>"
 
 
 @dataclass(frozen=True)
@@ -106,10 +105,9 @@ def _blocks(turns: DataFrame, block_turns: int) -> DataFrame:
     member = F.struct(
         "position",
         "turn",
-        "content",
+        "source",
         "initial",
         F.when(is_duplicate, DUPLICATE).otherwise(F.col("condition")).alias("condition"),
-        F.isnotnull("first_said").alias("recurs"),
     )
     n_blocks = F.expr(f"(n_turns - 1) div {block_turns} + 1 AS n_blocks")
     return (
@@ -144,26 +142,16 @@ def _routed(blocks: DataFrame, grammar: RoleGrammar) -> DataFrame:
 
 
 def _repaired_turns(turns: DataFrame, edited: DataFrame) -> DataFrame:
-    def identity(turn: Column, content: Column) -> Column:
-        return F.struct("conv_id", turn.alias("turn"), content.alias("content")).alias("identity")
-
-    planned = edited.select("*", F.posexplode("outcome.turns").alias("at", "planned")).select(
+    planned = edited.selectExpr("*", "posexplode(outcome.turns) AS (at, planned)").selectExpr(
         "conv_id",
-        F.expr("first_turn + at AS turn"),
-        F.col("planned.role").alias("new_role"),
-        F.expr("members[planned.source] AS member"),
+        "first_turn + at AS turn",
+        "planned.role AS new_role",
+        "members[planned.member].source AS source",
     )
-    inserted = planned.where("member IS NULL")
-    repaired = inserted.selectExpr("conv_id", "turn", "new_role AS role", "'' AS text")
-    texts = turns.select(identity(F.col("turn"), content_digest()), filled("role"), filled("text"))
-    source = identity(F.col("member.turn"), F.col("member.content"))
-    for recurs in (False, True):
-        wanted = planned.where(F.col("member.recurs") == recurs).select(source, "turn", "new_role")
-        found = attach(texts, wanted, "identity")
-        found = found.selectExpr("identity.conv_id", "turn", "coalesce(new_role, role)", "text")
-        # Only a text that recurs can have been found in several equal rows.
-        repaired = repaired.union(found.distinct() if recurs else found)
-    return repaired
+    kept = with_texts(planned.where("source IS NOT NULL"), turns)
+    inserted = planned.where("source IS NULL").selectExpr("conv_id", "turn", "new_role", "''")
+    role = F.coalesce("new_role", "role").alias("role")
+    return kept.select("conv_id", "turn", role, "text").union(inserted)
 
 
 def _report(edited: DataFrame, conversations: DataFrame | None, neighbours: set[str]) -> DataFrame:
@@ -242,12 +230,12 @@ def _route(blocks: pa.ListArray) -> list[tuple[int, int, int]]:
 
 
 def _outcome(repairer: Repairer, initials: str, conditions: str, entry: int, top: int) -> tuple:
-    """A block's cost and audit, and for each resulting turn its source and any new role."""
+    """A block's cost and audit, and for each resulting turn its member and any new role."""
     move = repairer.repairs(initials, conditions, entry, top == ACCEPTED)[top]
     names = {role[0]: role for role in repairer.grammar.assignable}
-    sources, new_roles, turns = iter(range(len(initials))), map(names.get, move.roles), []
+    members, new_roles, turns = iter(range(len(initials))), map(names.get, move.roles), []
     for edit in move.audit:
-        source = None if edit == INSERT else next(sources)
+        member = None if edit == INSERT else next(members)
         if edit != DELETE:
-            turns.append((source, None if edit == KEEP else next(new_roles)))
+            turns.append((member, None if edit == KEEP else next(new_roles)))
     return move.cost, move.audit, turns
