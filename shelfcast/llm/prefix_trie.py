@@ -5,25 +5,24 @@ The trie shows where they part and what the sharing saves.
 
 To build tries of some height, every sequence is cut at half that depth, and each cut prefix gets a
 name under which its lower half then hangs. The upper trie and all lower forests are tries of half
-the height, so one recursive call builds them side by side. The totals of each lower tree are then
-grafted onto the path above it. The levels of recursion number the logarithm of the greatest depth.
+the height, so one recursive call builds them side by side. The totals of the lower trees are then
+grafted onto the paths above them. The levels of recursion number the logarithm of the depth.
 
-A sequence is never gathered: it stays one narrow row per turn, and a level moves only the turns of
-sequences that reach below its cut. Its name is the exclusive or of 128-bit hashes of its turns and
-their depths (Zobrist, 1970), which tasks can add up in any order.
+A sequence stays one narrow row per turn. Its name is the exclusive or of 128-bit hashes of its
+turns and their depths (Zobrist, 1970), which tasks can add up in any order. Likewise each member
+of a node carries a share of its totals, so a prefix that all conversations have is no hot key.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.conversations import content_digest, in_turn_order
 from shelfcast.llm.frames import utf8
 from shelfcast.operators.joins import lookup
-from shelfcast.runtime import materialize
+from shelfcast.runtime import materialize, spread
 
 _TOTALS = ("n_leaves", "saved_tokens")
 _NAME_PARTS = ("high", "low")
@@ -43,16 +42,11 @@ class PrefixTrie:
     ends: DataFrame
 
 
-class _Forest(NamedTuple):
-    """All conversations' ``visits`` to the ``nodes``, and ``credits`` that sum to their totals."""
-
-    visits: DataFrame
-    nodes: DataFrame
-    credits: DataFrame
-
-
 def build_prefix_trie(
-    turns: DataFrame, conversations: DataFrame | None = None, n_tokens: Column | None = None
+    turns: DataFrame,
+    conversations: DataFrame | None = None,
+    n_tokens: Column | None = None,
+    local_height: int = 1024,
 ) -> PrefixTrie:
     """The trie with a node for each distinct sequence of first turns, from the empty one on.
 
@@ -62,18 +56,59 @@ def build_prefix_trie(
     Turns go by number, nulls first, and ties by role and then text. A null role or text is empty,
     a long text is compared whole, and a repeated row is a further turn. Null ids form one
     conversation, which counts as the largest. Other columns are ignored whatever their names, and
-    without any conversation there is no node.
+    without any conversation there is no node. At most ``local_height`` turns of a conversation
+    form a group in one task; it is a power of two and changes no result.
     """
+    if local_height < 1 or local_height.bit_count() != 1:
+        raise ValueError(f"local_height must be a power of two, got {local_height}")
     n_tokens = F.length(utf8("text")) if n_tokens is None else F.coalesce(n_tokens, F.lit(0))
     steps = materialize(_steps(turns, conversations, n_tokens.cast("long")), "steps")
     deepest = steps.agg(F.max("depth")).first()[0] or 0
-    forest = _build(steps, height=1 << deepest.bit_length())
-    ends = forest.visits.where("depth = n_turns").select("conv_id", "node")
-    return PrefixTrie(_described(forest), ends)
+    rooted = steps.withColumn("above", _name(lambda part: F.lit(0).cast("long")))
+    banded = rooted.withColumn("band", F.expr(f"depth div {local_height}"))
+    nodes, ends, shares = _build(_Sequences(banded, local_height), 1 << deepest.bit_length())
+    return PrefixTrie(_described(nodes, shares.all_steps()), ends)
+
+
+@dataclass(frozen=True)
+class _Sequences:
+    """The steps of all conversations, to be seen as sequences of whichever height is being built.
+
+    Sequences up to ``local_height`` lie in one ``band``, so all those levels share a shuffle.
+    Taller ones are aggregated and joined, while conversations too short to cut are ``resting``.
+    """
+
+    steps: DataFrame
+    local_height: int
+    resting: DataFrame | None = None
+
+    def all_steps(self) -> DataFrame:
+        """The steps, resting or not."""
+        return self.steps if self.resting is None else self.steps.unionByName(self.resting)
+
+    def revised(
+        self, height: int, totals: Mapping[str, Column], changes: Mapping[str, Column]
+    ) -> "_Sequences":
+        """Apply ``changes`` to every step, which may refer to the ``totals`` of its sequence."""
+        number = F.expr(f"depth div {height} AS number")
+        if height <= self.local_height:
+            window = Window.partitionBy("conv_id", "band", number)
+            over = {name: total.over(window) for name, total in totals.items()}
+            steps = spread(self.all_steps(), "conv_id", "band").withColumns(over)
+            return _Sequences(steps.withColumns(changes).drop(*totals), self.local_height)
+        if self.resting is None:
+            stored = materialize(self.steps, "steps")
+            is_tall = F.col("n_turns") >= self.local_height
+            parted = _Sequences(stored.where(is_tall), self.local_height, stored.where(~is_tall))
+            return parted.revised(height, totals, changes)
+        steps = self.steps.withColumn("sequence", F.struct("conv_id", number))
+        found = steps.groupBy("sequence").agg(*(totals[name].alias(name) for name in totals))
+        steps = lookup(steps, found, "sequence").withColumns(changes).drop("sequence", *totals)
+        return replace(self, steps=materialize(steps, "steps"))
 
 
 def _steps(turns: DataFrame, conversations: DataFrame | None, n_tokens: Column) -> DataFrame:
-    """One row per conversation and depth from 0, all hanging under the empty prefix."""
+    """One row per conversation and depth from 0, with the hash of its turn as ``symbol``."""
     ordered = in_turn_order(turns, content=content_digest(), n_tokens=n_tokens)
     lengths = ordered.where("position = 1").select("conv_id", "n_turns")
     if conversations is not None:
@@ -81,40 +116,34 @@ def _steps(turns: DataFrame, conversations: DataFrame | None, n_tokens: Column)
         lengths = lengths.groupBy("conv_id").agg(F.max("n_turns").alias("n_turns"))
     steps = ordered.selectExpr("conv_id", "n_turns", "position AS depth", "n_tokens", "content")
     steps = steps.union(lengths.selectExpr("conv_id", "n_turns", "0L", "0L", "binary('')"))
-    return steps.withColumns(
-        {
-            "symbol": _name(lambda part: F.xxhash64(F.lit(part), "depth", "content")),
-            "above": _name(lambda part: F.lit(0).cast("long")),
-        }
-    ).drop("content")
-
+    symbol = _name(lambda part: F.xxhash64(F.lit(part), "depth", "content"))
+    return steps.withColumn("symbol", symbol).drop("content")
 
-def _build(steps: DataFrame, height: int) -> _Forest:
-    """The tries of all sequences of ``height`` depths, each with totals of its own nodes only."""
-    if height == 1:
-        return _single_nodes(steps)
-    upper, lower = _cut(steps, height)
-    return _graft(_build(upper.unionByName(lower), height // 2), height)
 
+def _build(sequences: _Sequences, height: int) -> tuple[DataFrame, DataFrame, _Sequences]:
+    """The tries of all sequences of ``height``: their nodes, the ends, and the shares of totals.
 
-def _cut(steps: DataFrame, height: int) -> tuple[DataFrame, DataFrame]:
-    """The upper halves, and the lower halves with the name of their cut prefix as ``above``."""
+    A node's totals cover its subtree only as far as its own trie reaches.
+    """
+    if height == 1:
+        return _single_nodes(sequences)
+    nodes, ends, shares = _build(_cut(sequences, height), height // 2)
+    return nodes, ends, _graft(shares, height)
 
-    def of_prefix(part: str) -> Column:
-        return F.first(f"above.{part}").bitwiseXOR(F.bit_xor(f"symbol.{part}"))
 
-    cut_prefixes = _above_a_cut(steps, height).groupBy("sequence")
-    names = cut_prefixes.agg(_name(of_prefix).alias("above"))
+def _cut(sequences: _Sequences, height: int) -> _Sequences:
+    """Hang the lower half of every sequence under the name of its cut prefix."""
     is_upper = F.col("depth") % height < height // 2
-    lower = steps.where(~is_upper).drop("above").withColumn("sequence", _sequence(height))
-    renamed = lookup(lower, names, "sequence").drop("sequence")
-    return steps.where(is_upper), materialize(renamed, "lower")
+    halves = {part: F.bit_xor(F.when(is_upper, F.col("symbol")[part])) for part in _NAME_PARTS}
+    cut_prefix = _name(lambda part: F.col("above")[part].bitwiseXOR(F.col(part)))
+    above = F.when(is_upper, F.col("above")).otherwise(cut_prefix)
+    return sequences.revised(height, halves, {"above": above})
 
 
-def _single_nodes(steps: DataFrame) -> _Forest:
-    """Tries of one node each: the steps with one symbol under one prefix."""
-    node = _name(lambda part: F.col(f"above.{part}").bitwiseXOR(F.col(f"symbol.{part}")))
-    visits = steps.withColumn("node", node)
+def _single_nodes(sequences: _Sequences) -> tuple[DataFrame, DataFrame, _Sequences]:
+    """Tries of one node each, whose totals are at first all with its smallest member."""
+    node = _name(lambda part: F.col("above")[part].bitwiseXOR(F.col("symbol")[part]))
+    visits = materialize(sequences.all_steps().withColumn("node", node).drop("symbol"), "visits")
     nodes = visits.groupBy("node", F.col("above").alias("parent"), "depth").agg(
         F.min("conv_id").alias("conv_id"),
         F.count("*").alias("n_convs"),
@@ -122,49 +151,34 @@ def _single_nodes(steps: DataFrame) -> _Forest:
         F.expr("bigint(max(n_turns) = depth) AS n_leaves"),
         F.expr("(count(*) - 1) * max(n_tokens) AS saved_tokens"),
     )
-    nodes = materialize(nodes, "nodes")
-    credits = nodes.select("node", "conv_id", "depth", *_TOTALS)
-    return _Forest(visits.select("node", "conv_id", "depth", "n_turns"), nodes, credits)
-
-
-def _graft(halves: _Forest, height: int) -> _Forest:
-    """Credit the totals of every lower tree to the nodes of the upper trie that it hangs under.
-
-    A credit names a member of its node, and that conversation's visits are the path to the node.
-    """
-    tops = halves.credits.where(F.col("depth") % height == height // 2)
-    below = tops.groupBy(_sequence(height).alias("sequence")).agg(*_summed(*_TOTALS))
-    grafted = lookup(_above_a_cut(halves.visits, height), below, "sequence")
-    credits = materialize(grafted.select(halves.credits.columns), "grafted")
-    return halves._replace(credits=halves.credits.union(credits))
-
-
-def _described(forest: _Forest) -> DataFrame:
-    children = forest.nodes.selectExpr("parent AS node", "1L AS n_children")
-    credits = forest.credits.selectExpr("node", *_TOTALS, "0L AS n_children")
-    totals = credits.unionByName(children, allowMissingColumns=True).groupBy("node")
-    nodes = forest.nodes.drop(*_TOTALS).join(totals.agg(*_summed("n_children", *_TOTALS)), "node")
-    parents = forest.nodes.where("n_leaves = 0")
-    parents = parents.selectExpr("node AS parent", "conv_id AS parent_conv_id")
-    return lookup(nodes, parents, "parent", "left").select(
+    nodes, step = materialize(nodes, "nodes"), F.struct("conv_id", "depth").alias("step")
+    shares = visits.select("*", step).join(nodes.select(step, *_TOTALS), "step", "left")
+    shares = shares.drop("step", "above", "n_tokens").fillna(0, list(_TOTALS))
+    ends = visits.where("depth = n_turns").select("conv_id", "node")
+    return nodes, ends, _Sequences(shares, sequences.local_height)
+
+
+def _graft(shares: _Sequences, height: int) -> _Sequences:
+    """Add what the top of every lower half has gathered to all steps of the half above it."""
+    below_cut = F.col("depth") % height - height // 2
+    tops = {f"lower_{name}": F.sum(F.when(below_cut == 0, F.col(name))) for name in _TOTALS}
+    grafted = {
+        name: F.col(name) + F.coalesce(F.when(below_cut < 0, F.col(top)), F.lit(0))
+        for name, top in zip(_TOTALS, tops)
+    }
+    return shares.revised(height, tops, grafted)
+
+
+def _described(nodes: DataFrame, shares: DataFrame) -> DataFrame:
+    children = nodes.selectExpr("parent AS node", "1L AS n_children")
+    shares = shares.selectExpr("node", *_TOTALS, "0L AS n_children")
+    sums = (F.sum(name).alias(name) for name in ("n_children", *_TOTALS))
+    totals = shares.unionByName(children, allowMissingColumns=True).groupBy("node").agg(*sums)
+    parents = nodes.where("n_leaves = 0").selectExpr("node AS parent", "conv_id AS parent_conv_id")
+    return lookup(nodes.drop(*_TOTALS).join(totals, "node"), parents, "parent", "left").select(
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", *_TOTALS, "n_tokens", "node"
     )
 
 
-def _sequence(height: int) -> Column:
-    return F.expr(f"named_struct('conv_id', conv_id, 'number', depth div {height})")
-
-
-def _above_a_cut(steps: DataFrame, height: int) -> DataFrame:
-    """The upper halves, with their ``sequence``, of the sequences that have a lower half."""
-    cut = f"depth - depth % {height} + {height // 2}"
-    upper = steps.where(f"depth < {cut} AND n_turns >= {cut}")
-    return upper.withColumn("sequence", _sequence(height))
-
-
 def _name(of_part: Callable[[str], Column]) -> Column:
     return F.struct(*(of_part(part).alias(part) for part in _NAME_PARTS))
-
-
-def _summed(*names: str) -> list[Column]:
-    return [F.sum(name).alias(name) for name in names]

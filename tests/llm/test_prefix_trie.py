@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm import queries
@@ -10,17 +11,29 @@ from tests.frames import session_settings, tuples
 from tests.llm.chats import by_conversation, odd_turns, plain_trie, random_turns, turns_frame
 
 
-def test_odd_rows_and_branches_at_every_depth_match_a_dictionary_of_prefixes(spark):
+def branching_turns():
     rows = odd_turns() + random_turns(1, range(4000, 4200), 9, ["a", "é"], ["user"])
     for length in range(1, 20):
         rows += [(100 + length, turn, "user", "again") for turn in range(length)]
         rows += [(100 + length, 50, "assistant", "bye")] * (length % 3)
+    return rows
+
+
+def test_odd_rows_and_branches_at_every_depth_match_a_dictionary_of_prefixes(spark):
+    rows = branching_turns()
     ids = spark.createDataFrame([(1,), (77,), (77,), (78,)], "conv_id long")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         found = tuples(queries.trie_nodes(turns_frame(spark, rows), ids))
     assert Counter(found) == Counter(plain_trie(by_conversation(rows, [77, 78])))
 
 
+@pytest.mark.parametrize("local_height", [1, 4])
+def test_conversations_that_span_tasks_give_the_same_nodes(spark, local_height):
+    trie = build_prefix_trie(turns_frame(spark, branching_turns()), local_height=local_height)
+    expected = Counter(node[:-1] for node in plain_trie(by_conversation(branching_turns())))
+    assert Counter(tuples(trie.nodes.drop("n_tokens", "node"))) == expected
+
+
 def test_a_mass_of_copies_shares_one_path_and_saves_its_tokens(spark):
     turns = spark.range(30_000).selectExpr(
         "id div 3 AS conv_id", "id % 3 AS turn", "'user' AS role", "'one two' AS text"
