@@ -36,7 +36,7 @@ _CELL_SHINGLES = 4_000_000
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_side: int = 192
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_side: int = 96
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and its ``row_key``.
 
