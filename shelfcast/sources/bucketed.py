@@ -38,8 +38,12 @@ def write_bucketed(rows: DataFrame, path: str, key: str, order: str) -> DataFram
     writer = writer.bucketBy(layout["n_buckets"], key).sortBy(key, order).option(_AS_PATTERN, False)
     with _table_name(spark) as name:
         writer.saveAsTable(name, "parquet", path=files.absolute(spark, path))
-        files.write_text(spark, files.join(path, _LAYOUT_FILE), json.dumps(layout))
-        return spark.table(name)
+        stored = spark.table(name)
+    if not stored.inputFiles():
+        # Empty buckets get no files, and it takes one to tell readers the columns.
+        return write_parquet(rows.limit(0), path)
+    files.write_text(spark, files.join(path, _LAYOUT_FILE), json.dumps(layout))
+    return stored
 
 
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:

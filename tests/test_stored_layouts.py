@@ -82,6 +82,11 @@ def test_a_stored_panel_is_packed_without_a_shuffle_wherever_it_is_moved(spark,
         assert keys == sorted(keys)
 
 
+def test_an_empty_panel_keeps_its_columns(spark, empty_dir, tmp_path):
+    write_panel(Inputs(spark, empty_dir).custom_panel(), str(tmp_path / "panel.parquet"))
+    assert read_panel(spark, str(tmp_path / "panel.parquet")).isEmpty()
+
+
 def test_bucketing_a_built_panel_adds_no_shuffle_of_its_dense_rows(spark, odd_dir):
     days = materialize(Inputs(spark, odd_dir).custom_days(), "days")
     dealt = schemas.PANEL.conform(build_panel(days)).repartition(task_count(spark), "product_id")
