@@ -162,14 +162,16 @@ class _Archive:
 
     def _inflate(self, offset: int) -> tuple[bytes, int]:
         """The record in the member at ``offset``, and the offset behind that member."""
-        inflater, parts, position = zlib.decompressobj(wbits=31), [], offset
+        inflater, content, position = zlib.decompressobj(wbits=31), bytearray(), offset
         try:
             while not inflater.eof and (data := self._read(position, _READ_BYTES)):
-                parts.append(inflater.decompress(data))
+                if _exceeds_one_record(content):
+                    break
+                content += inflater.decompress(data)
                 position += len(data)
         except zlib.error as error:
             raise DamagedArchive(f"{self._name} at byte {offset}: {error}") from error
-        record = b"".join(parts)
+        record = bytes(content)
         if not inflater.eof or not _is_one_record(record):
             raise DamagedArchive(f"{self._name} at byte {offset}: not one complete WARC record")
         return record, position - len(inflater.unused_data)
@@ -244,6 +246,14 @@ def _is_one_record(data: bytes) -> bool:
     return data.startswith(b"WARC/") and length == len(rest) - len(_BLANK_LINE)
 
 
+def _exceeds_one_record(start: bytearray) -> bool:
+    """Whether a member already goes beyond its first record, as in a file gzipped in one piece."""
+    if (n_header := start.find(_BLANK_LINE)) < 0:
+        return False
+    length = _integer(_split_header(bytes(start[:n_header]))[0].get("content-length"))
+    return len(start) > n_header + (length or 0) + 2 * len(_BLANK_LINE)
+
+
 def _integer(text: str | None) -> int | None:
     return int(text) if text and text.removeprefix("-").isdecimal() else None
 

@@ -1,6 +1,9 @@
 """Archives read back exactly, wherever they are split. All pages are made up."""
 
+import base64
 import gzip
+import hashlib
+import random
 from collections import Counter
 
 import pytest
@@ -60,6 +63,23 @@ def test_damage_is_reported_and_never_skipped(spark, tmp_path):
         read_warc(spark, str(tmp_path), split_bytes=len(good)).collect()
 
 
+def test_a_file_gzipped_in_one_piece_is_refused_before_its_end_is_inflated(spark, tmp_path):
+    rng = random.Random(0)
+    content = b"".join(gzip.decompress(member(rng.randbytes(50_000))) for _ in range(100))
+    # The checksum is deliberately corrupted, which only a reader that gets there can notice.
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(content, 1)[:-8] + bytes(8))
+    with pytest.raises(Exception, match="at byte 0: not one complete WARC record"):
+        read_warc(spark, str(tmp_path)).collect()
+
+
+def test_a_digest_is_the_sha1_of_the_payload_in_base_32(spark, tmp_path):
+    payloads = [b"", random.Random(0).randbytes(3_000_000)]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(map(member, payloads)))
+    found = records(read_warc(spark, str(tmp_path)).orderBy("offset"))
+    expected = [base64.b32encode(hashlib.sha1(data).digest()).decode() for data in payloads]
+    assert [row["payload_digest"] for row in found] == expected
+
+
 def test_an_empty_table_writes_no_archive(spark, tmp_path):
     assert write_warc(pages(spark, []), str(tmp_path / "none")) == 0
     assert read_warc(spark, str(tmp_path / "none")).count() == 0
