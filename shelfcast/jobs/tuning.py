@@ -80,10 +80,7 @@ def tune_forecaster(examples: ExampleSet, output_dir: str, grids: Sequence[Grid]
     candidates = dict(enumerate(_fit_all(examples, output_dir, grids), 1))
     scored = (_scored(examples.table("val"), n, own.forecaster) for n, own in candidates.items())
     validated = write_parquet(reduce(DataFrame.union, scored), layout.table("val_predictions"))
-    records = {
-        number: {"candidate": number, "model_kind": own.kind, "settings": json.dumps(own.settings)}
-        for number, own in candidates.items()
-    }
+    records = {number: _record(number, own) for number, own in candidates.items()}
     for row in error_metrics(validated, ["candidate"], ["mae", "rmse"], horizon).collect():
         records[row.candidate] |= {"val_mae": row.mae, "val_rmse": row.rmse}
     best = min(records, key=lambda number: records[number].get("val_mae", math.inf))
@@ -111,6 +108,11 @@ def _fit_all(examples: ExampleSet, output_dir: str, grids: Sequence[Grid]) -> li
     return sum(map_concurrently(examples.spark, fit, range(len(grids))), [])
 
 
+def _record(number: int, candidate: Candidate) -> dict[str, object]:
+    settings = json.dumps(candidate.settings, default=str)
+    return {"candidate": number, "model_kind": candidate.kind, "settings": settings}
+
+
 def _scored(examples: DataFrame, number: int, forecaster: Forecaster) -> DataFrame:
     columns = (*DAY_KEYS, "split", "target_sales", "prediction")
     return forecaster.predict(examples).select(F.lit(number).alias("candidate"), *columns)

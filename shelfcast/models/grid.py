@@ -68,7 +68,7 @@ class Grid:
         grid, candidates = builder.build(), []
         with DayRows(examples, spec) as days:
             for params, pipeline in zip(grid, days.fit(self.learner, grid)):
-                chosen = {param.name: value for param, value in params.items()}
+                chosen = {param.name: param.typeConverter(value) for param, value in params.items()}
                 settings = {"method": type(self.learner).__name__, **chosen}
                 forecaster = Forecaster.from_pipeline(pipeline, spec, settings)
                 candidates.append(Candidate(self.kind, settings, forecaster))

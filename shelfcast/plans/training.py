@@ -199,7 +199,7 @@ def nonlinear_augmentation_experiment(spark: SparkSession, sf_dir: str) -> DataF
 
 
 def end_to_end_study(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The comparison without and with samples for the shop, with every stage run from the raw exports."""
+    """Whether samples help the shop's forecast, with every stage run from the raw exports."""
     return study.run_study(spark, sf_dir, scratch_folder(spark, "study"))
 
 

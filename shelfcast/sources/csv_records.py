@@ -58,7 +58,7 @@ class QuotedFiles:
 
     @property
     def has_line_breaks(self) -> bool:
-        """Whether any record has more than one line."""
+        """Whether any record holds a line feed or a carriage return."""
         return bool(self._ranges["breaks"].to_numpy().any())
 
     def headers(self) -> dict[bytes, int]:
@@ -127,7 +127,7 @@ def _parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lines in runs:
             opens, stays = _line_parities(lines)
             ends = {name: _open_after(opens, stays, was)[-1] for name, was in ends.items()}
-            breaks |= opens.any()
+            breaks |= opens.any() or pc.any(pc.match_substring_regex(lines, "\r.")).as_py()
             if start == 0 and header is None:
                 header = lines[0].as_py()
         summary = pa.RecordBatch.from_pylist([dict(file=file, start=start, **ends, breaks=breaks)])

@@ -85,6 +85,13 @@ def test_stray_quotes_blank_lines_marks_and_compressed_parts(spark, tmp_path):
     assert tuples(rows) == [row for text in texts for row in plainly_read(text)]
 
 
+def test_a_lone_carriage_return_in_quotes_ends_no_record(spark, tmp_path):
+    text = "id,title,body\r\n" + "".join(f'{n},"a\rb",c\r\n' for n in range(20))
+    (tmp_path / "notes.csv").write_bytes(text.encode())
+    rows = read_csv(spark, str(tmp_path / "notes.csv"), NOTES, split_bytes=50)
+    assert tuples(rows) == plainly_read(text)
+
+
 def test_an_unknown_column_without_line_breaks_leaves_a_plain_split_scan(spark, tmp_path):
     lines = [f'o{n},toy,{n},"a ""b"", c"' for n in range(2000)]
     (tmp_path / "items.csv").write_text("\n".join(["order_id,product_id,price,extra", *lines]))
