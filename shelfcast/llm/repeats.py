@@ -24,7 +24,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import flat_bytes, merge_spans, offsets_of, scramble, sliced_udf
+from shelfcast.llm.batches import (
+    flat_bytes,
+    merge_spans,
+    offsets_of,
+    release_memory,
+    scramble,
+    sliced_udf,
+)
 from shelfcast.llm.frames import attach, let, make_room, row_key, utf8
 from shelfcast.llm.suffix_array import permuted_common_prefixes, suffix_array
 from shelfcast.operators.joins import lookup
@@ -109,7 +116,9 @@ def _search(delegates: DataFrame, texts: DataFrame, window: int, shard_bytes: in
     firsts = firsts.select("shard", "row_key", "start", "stop", *_CLASS)
 
     def search(pieces: pa.Table, segments: pa.Table) -> pa.Table:
-        return _search_shard(pieces, segments, window)
+        spans = _search_shard(pieces, segments, window)
+        release_memory()
+        return spans
 
     shards = pieces.cogroup(spread(firsts, "shard").groupBy("shard"))
     return shards.applyInArrow(search, "anchor long, digest long, begin long, end long")
