@@ -6,6 +6,8 @@ in the shared checkpoint folder before the next one starts, so lost executors ne
 All stages read whole texts of any length, allow a null in any column, carry further columns along
 unchanged, and turn an empty table into an empty one. An input column with the name of one that a
 stage adds is kept as ``input_<name>``.
+
+Stages that use Python workers lower the session's Arrow batch size, unless it has been set.
 """
 
 from collections.abc import Sequence
@@ -17,6 +19,8 @@ from shelfcast.llm import bpe, near_duplicates, quality, queries, secret_scan
 from shelfcast.llm.frames import make_room, spare_name
 from shelfcast.runtime import materialize
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 
 def filter_quality(
     spark: SparkSession,
@@ -38,11 +42,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A null id counts as the largest, and a hash of the text decides between equal ids. Null and
     wordless texts are similar to nothing, so they go only where the id is repeated with them.
     """
+    _use_small_batches(spark)
     return near_duplicates.drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials and recount ``n_chars``. Every row stays, and a null text stays null."""
+    _use_small_batches(spark)
     redacted = secret_scan.redact_secrets(docs, queries.standard_tagger(docs))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -63,6 +69,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     The digest is that of the bytes the ids decode to, so they can be audited against the text.
     Every row stays, and a null or empty text has no ids and the digest of no bytes.
     """
+    _use_small_batches(spark)
     # The decoded bytes are no output, so an input column ``decoded`` gets its name back.
     own = next((name for name in docs.columns if name.lower() == "decoded"), "decoded")
     aside = spare_name(docs, "_decoded")
@@ -73,6 +80,12 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return coded.drop("text", "decoded").withColumnRenamed(aside, own)
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """A task holds several copies of a batch of texts, all of them outside the executor's heap."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 STAGES = [
     ("quality_rules", filter_quality),
     ("near_duplicates", drop_near_duplicates),
