@@ -11,7 +11,7 @@ way wherever it starts, and the sum then starts afresh from it.
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import compress, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -29,6 +29,9 @@ _LAST_FIELD_OPEN = f'(?:(?:"{_INSIDE}")?{_UNQUOTED},)*"{_INSIDE}'
 # Lines that end inside quotes if they start outside, and if they start inside.
 _OPENING = f"^{_LAST_FIELD_OPEN}$"
 _STAYING_OPEN = f'^{_INSIDE}(?:"{_UNQUOTED},{_LAST_FIELD_OPEN})?$'
+# The survey needs only headers, and lines with a quote or with a carriage return before their end.
+_IS_TELLING = """start = 0 OR contains(string(line), '"')
+    OR contains(string(substring(line, 1, length(line) - 1)), '\\r')"""
 
 # A range holds the rest of an earlier record, whole records, and the start of a later one.
 _REST, _WHOLE, _START = range(3)
@@ -47,8 +50,10 @@ class QuotedFiles:
     """
 
     def __init__(self, spark: SparkSession, path: str, split_bytes: int) -> None:
-        self._spark, self._lines = spark, _lines(spark, path, split_bytes)
-        found = self._lines.drop("path").mapInArrow(_parities, _PARITIES).toArrow()
+        self._spark, self._split_bytes = spark, split_bytes
+        self._lines = _lines(spark, path, split_bytes)
+        telling = self._lines.where(_IS_TELLING).drop("path")
+        found = telling.mapInArrow(_parities, _PARITIES).toArrow()
         self._ranges = found.sort_by([(name, "ascending") for name in _RANGE])
         opens, stays = (self._ranges[name].to_numpy() for name in ("opens", "stays"))
         is_first = self._ranges["start"].to_numpy() == 0
@@ -72,17 +77,23 @@ class QuotedFiles:
 
     def records(self) -> DataFrame:
         """The text of every ``record`` after the headers, without its line end."""
-        starts_open = np.roll(self._ends_open, 1)
-        ranges = self._ranges.select(_RANGE)
-        inside = set(zip(*ranges.filter(starts_open).to_pydict().values()))
+        step, places = self._split_bytes, zip(*self._ranges.select(_RANGE).to_pydict().values())
+        inside = {
+            (file, start)
+            for (file, opening), (_, following) in compress(pairwise(places), self._ends_open)
+            for start in range(opening + step, following + step, step)
+        }
         lines = self._lines.drop("path")
         records = lines.mapInArrow(partial(_whole_records, inside), "text binary")
         if inside:
-            crossed = self._spark.createDataFrame(ranges.filter(starts_open | self._ends_open))
-            nearby = lines.join(F.broadcast(crossed), list(_RANGE), "left_semi")
+            crossed = inside | {(file, start - step) for file, start in inside}
+            listed = (dict(zip(_RANGE, place)) for place in crossed)
+            ranges = summary_table(self._spark, listed, "file long, start long")
+            nearby = lines.join(F.broadcast(ranges), list(_RANGE), "left_semi")
             records = records.union(materialize(_border_records(nearby, inside), "records"))
-        record = F.rtrim(F.col("text").cast("string"), F.lit("\r")).alias("record")
-        return records.select(record).where("record != ''")
+        length = "length(text) - int(endswith(text, X'0D'))"
+        record = f"string(substring(text, 1, {length})) AS record"
+        return records.where(f"{length} > 0").selectExpr(record)
 
 
 def _lines(spark: SparkSession, path: str, split_bytes: int) -> DataFrame:
@@ -127,7 +138,7 @@ def _parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lines in runs:
             opens, stays = _line_parities(lines)
             ends = {name: _open_after(opens, stays, was)[-1] for name, was in ends.items()}
-            breaks |= opens.any() or pc.any(pc.match_substring_regex(lines, "\r.")).as_py()
+            breaks |= opens.any() or _find(lines, "\r")[1].any()
             if start == 0 and header is None:
                 header = lines[0].as_py()
         summary = pa.RecordBatch.from_pylist([dict(file=file, start=start, **ends, breaks=breaks)])
@@ -174,8 +185,9 @@ def _by_range(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Range, Itera
         for batch in filter(len, batches):
             file, start = (batch[name].to_numpy() for name in _RANGE)
             changes = np.flatnonzero((file[1:] != file[:-1]) | (start[1:] != start[:-1])) + 1
+            lines = batch["line"].cast(pa.binary())
             for first, stop in pairwise([0, *changes, len(batch)]):
-                yield (int(file[first]), int(start[first])), batch["line"][first:stop]
+                yield (int(file[first]), int(start[first])), lines[first:stop]
 
     for where, own in groupby(runs(), itemgetter(0)):
         yield where, map(itemgetter(1), own)
@@ -183,7 +195,7 @@ def _by_range(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Range, Itera
 
 def _line_parities(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Whether each line ends inside quotes if it starts outside, and if it starts inside."""
-    quoted = pc.indices_nonzero(pc.match_substring(lines, '"')).to_numpy()
+    quoted = np.flatnonzero(np.bincount(_find(lines, '"')[0]))
     opens, stays = np.zeros(len(lines), bool), np.ones(len(lines), bool)
     with_quotes = lines.take(quoted)
     opens[quoted] = pc.match_substring_regex(with_quotes, _OPENING)
@@ -191,6 +203,16 @@ def _line_parities(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return opens, stays
 
 
+def _find(lines: pa.Array, character: str) -> tuple[np.ndarray, np.ndarray]:
+    """For every occurrence of a character: its line, and how many bytes follow it there."""
+    _, offsets, data = lines.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[lines.offset :][: len(lines) + 1]
+    text = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
+    ends = np.flatnonzero(text == ord(character)) + offsets[0] + 1
+    line = np.searchsorted(offsets[1:], ends)
+    return line, offsets[1:][line] - ends
+
+
 def _open_after(opens: np.ndarray, stays: np.ndarray, was_open: bool = False) -> np.ndarray:
     """Whether a quote is open after each of some consecutive lines or ranges: their prefix sum."""
     flips = np.cumsum(opens) + was_open

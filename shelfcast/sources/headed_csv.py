@@ -7,6 +7,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcast.functions.numeric import without_nan
 from shelfcast.runtime import task_bytes
@@ -88,7 +89,9 @@ def read_csv(
 
 def _parsed(records: DataFrame, schema: str, table: Table) -> DataFrame:
     """The fields of each record. A generator keeps later filters from parsing it again."""
-    options = {name: str(value) for name, value in DIALECT.items()} | {"mode": "FAILFAST"}
+    # The parser clears room for ``maxColumns`` fields before every record.
+    limits = {"mode": "FAILFAST", "maxColumns": len(StructType.fromDDL(schema)) + 1}
+    options = {name: str(value) for name, value in (DIALECT | limits).items()}
     fields = F.from_csv(_replaced("record", _ESCAPES), schema, options)
     rows = _conformed(records.select(F.inline(F.array(fields))), table)
     restoring = [(escape, character) for character, escape in reversed(_ESCAPES)]
