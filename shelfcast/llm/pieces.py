@@ -196,15 +196,19 @@ class Codec:
         if ((ids < 0) | (ids >= n_ids)).any():
             raise ValueError("some token ids are null or not in the vocabulary")
         borders = offsets_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())
-        visible = np.flatnonzero(self._is_visible[ids])
+        is_visible = self._is_visible[ids]
+        visible, controls = np.flatnonzero(is_visible), np.flatnonzero(~is_visible)
         firsts = np.unique(np.searchsorted(visible, borders))[:-1]
         ids[visible[firsts]] += n_ids
         data, offsets = flat_bytes(self._surfaces_and_openings.take(ids))
-        joined = binary_array(data, offsets[borders])
+        # Bytes form no character across a control id, so the runs between those are decoded apart.
+        cuts = np.union1d(borders, controls)
+        runs = binary_array(data, offsets[cuts])
         try:
-            return joined.cast(pa.string())
+            texts = runs.cast(pa.string())
         except pa.ArrowInvalid:
-            return pa.array(map(_as_text, joined.to_pylist()), pa.string())
+            texts = pa.array(map(_as_text, runs.to_pylist()), pa.string())
+        return pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(cuts, borders), texts), "")
 
 
 def _as_text(data: bytes) -> str:

@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 import sentencepiece
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from shelfcast.llm import pieces, queries
@@ -62,6 +62,7 @@ def test_any_texts_encode_as_the_library_does(codec, library, texts):
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.lists(st.integers(0, 280) | st.sampled_from([1, 35, 28_705])), min_size=1))
+@example([[197, 1, 131], [197, 131], [1], []])
 def test_any_ids_decode_as_the_library_does(codec, library, id_lists):
     expected = [library.decode(ids) if ids else "" for ids in id_lists]
     assert listed(codec.decode(pa.array(id_lists, ID_LISTS))) == expected
