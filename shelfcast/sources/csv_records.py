@@ -29,7 +29,7 @@ _LAST_FIELD_OPEN = f'(?:(?:"{_INSIDE}")?{_UNQUOTED},)*"{_INSIDE}'
 # Lines that end inside quotes if they start outside, and if they start inside.
 _OPENING = f"^{_LAST_FIELD_OPEN}$"
 _STAYING_OPEN = f'^{_INSIDE}(?:"{_UNQUOTED},{_LAST_FIELD_OPEN})?$'
-# The survey needs only headers, and lines with a quote or with a carriage return before their end.
+# The first pass needs only headers, and lines with a quote or an inner carriage return.
 _IS_TELLING = """start = 0 OR contains(string(line), '"')
     OR contains(string(substring(line, 1, length(line) - 1)), '\\r')"""
 
@@ -43,9 +43,9 @@ _Range = tuple[int, int]
 
 
 class QuotedFiles:
-    """The headed CSV files at ``path``, surveyed in ranges of ``split_bytes``.
+    """The headed CSV files at ``path``, cut into ranges of ``split_bytes``.
 
-    The survey fetches a few flags per range, which is less than Spark's own list of the ranges.
+    The first pass fetches a few flags per range, which is less than Spark's own list of the ranges.
     A file that ends inside quotes is refused.
     """
 
