@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.runtime import materialize, scratch_folder
+from shelfcast.runtime import map_concurrently, materialize, scratch_folder
 from shelfcast.sources import files
 
 RESULT_COLUMNS = "query_id long, rank int, vec_id long, score long"
@@ -61,7 +61,8 @@ def top_k(
     a rank, while repeated queries are answered once. An empty table gives no rows. Vectors so
     large that a score could pass 62 bits raise ``ValueError``.
 
-    A block of queries has about ``block_values`` components, which bounds the broadcast.
+    A block of queries has about ``block_values`` components, which bounds the broadcast. Blocks are
+    stored apart, so each is read once, and a few are searched side by side.
     """
     if k < 1 or n_bins < 2:
         raise ValueError("k must be at least 1 and n_bins at least 2")
@@ -75,10 +76,14 @@ def top_k(
     if bound >= 2**62:
         raise ValueError("these vectors' inner products do not fit into 64 bits")
 
-    results = files.join(scratch_folder(spark, "nearest"), "rows")
+    folder = scratch_folder(spark, "nearest")
+    blocks, results = files.join(folder, "queries"), files.join(folder, "rows")
     n_blocks = math.ceil(asked.n_rows * max(asked.width, 1) / block_values)
-    for number in range(n_blocks):
-        rows = queries.where(F.pmod(F.xxhash64("vec_id", "vector"), n_blocks) == number).toArrow()
+    dealt = queries.withColumn("block", F.pmod(F.xxhash64("vec_id", "vector"), n_blocks))
+    dealt.hint("rebalance", "block").write.partitionBy("block").parquet(blocks)
+
+    def search(stored: files.FileInfo) -> None:
+        rows = spark.read.schema(queries.schema).parquet(files.literal(stored.path)).toArrow()
         # Doubles multiply far faster than integers, and are exact below 2 ** 53.
         matrix = _matrix(rows["vector"], asked.width, np.float64 if bound < 2**53 else np.int64)
         block = spark.sparkContext.broadcast((rows["vec_id"].to_numpy(), matrix))
@@ -86,9 +91,12 @@ def top_k(
         cuts[:] = (-bound, bound, held.first_id, held.last_id, k, False)
         while not cuts["settled"].all():
             cuts = _narrow(corpus, block, cuts, n_bins)
-        _select(corpus, block, cuts, k).write.mode("append").parquet(results)
+        name = stored.path.rpartition("/")[2]
+        _select(corpus, block, cuts, k).write.parquet(files.join(results, name))
         block.destroy()
-    return spark.read.schema(RESULT_COLUMNS).parquet(files.literal(results))
+
+    map_concurrently(spark, search, files.glob(spark, blocks, "block=*"))
+    return spark.read.schema(RESULT_COLUMNS).parquet(files.literal(results)).drop("block")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
