@@ -4,13 +4,15 @@ Turns go by their number, nulls first, and ties by role and then text in code po
 role or text counts as empty, and all rows with a null ``conv_id`` form one conversation.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.frames import attach
 from shelfcast.operators.ranking import with_position
 from shelfcast.runtime import materialize
 
+LOCAL_TURNS = 1024
+
 
 def filled(name: str) -> Column:
     """A text column with null as the empty text."""
@@ -24,11 +26,12 @@ def content_digest() -> Column:
     return F.unhex(F.substring(F.sha2(content, 256), 1, 32))
 
 
-def in_turn_order(turns: DataFrame, **facts: Column) -> DataFrame:
+def in_turn_order(turns: DataFrame, local_turns: int = LOCAL_TURNS, **facts: Column) -> DataFrame:
     """Per row its ``conv_id``, ``turn``, ``position`` from 1, ``n_turns`` and the given facts.
 
-    Rows are ranked over range partitions, so a conversation may have any length. A text is part
-    of the sort only where its turn number is used twice. ``with_texts`` finds it by ``source``.
+    A conversation of more than ``local_turns`` rows is ranked over range partitions, so it may have
+    any length. A text is part of the sort only where its turn number is used twice. The result is
+    stored, and ``with_texts`` finds a row's text by its ``source``.
     """
     tied = turns.groupBy(_place()).agg((F.count("*") > 1).alias("is_tied")).where("is_tied")
     named = (fact.alias(name) for name, fact in facts.items())
@@ -40,11 +43,13 @@ def in_turn_order(turns: DataFrame, **facts: Column) -> DataFrame:
         *(F.when(F.col("is_tied"), F.col(name)).alias(name) for name in ("role", "text")),
         *facts,
     )
-    order = ["is_numbered", "turn", "role", "text"]
-    ranked = with_position(materialize(sortable, "turns"), ["conv_id"], order)
+    lengths = turns.groupBy(_conversation()).count()
+    long = lengths.where(F.col("count") > local_turns).drop("count")
+    ranked = _ranked(sortable, ["is_numbered", "turn", "role", "text"], long)
     source = _source(F.when(F.isnotnull("text"), content_digest()))
     n_turns = F.col("group_size").alias("n_turns")
-    return ranked.select("conv_id", "turn", "position", n_turns, source, *facts)
+    ordered = ranked.select("conv_id", "turn", "position", n_turns, source, *facts)
+    return materialize(ordered, "ordered")
 
 
 def with_texts(rows: DataFrame, turns: DataFrame) -> DataFrame:
@@ -57,6 +62,27 @@ def with_texts(rows: DataFrame, turns: DataFrame) -> DataFrame:
     return single.drop("source").union(tied.drop("source").distinct())
 
 
+def _ranked(rows: DataFrame, order: list[str], long: DataFrame) -> DataFrame:
+    """Add ``position`` and ``group_size``; all but the ``long`` conversations take one shuffle."""
+    in_order = Window.partitionBy("conv_id").orderBy(*order)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranks = {"position": F.row_number().over(in_order).cast("long")}
+    ranks["group_size"] = F.count("*").over(whole)
+    if long.isEmpty():
+        return rows.withColumns(ranks)
+    keyed, long = materialize(rows, "turns").select("*", _conversation()), materialize(long, "long")
+    of_short, of_long = (
+        attach(keyed, long, "conversation", how).select(rows.columns)
+        for how in ("left_anti", "inner")
+    )
+    return of_short.withColumns(ranks).unionByName(with_position(of_long, ["conv_id"], order))
+
+
+def _conversation() -> Column:
+    """A key for a conversation, also for that with the null id."""
+    return F.xxhash64("conv_id").alias("conversation")
+
+
 def _place() -> Column:
     """A hash of a turn's number and conversation. Turns that share it by chance count as tied."""
     return F.xxhash64("conv_id", "turn").alias("place")

@@ -62,8 +62,10 @@ def build_prefix_trie(
     if local_height < 1 or local_height.bit_count() != 1:
         raise ValueError(f"local_height must be a power of two, got {local_height}")
     n_tokens = F.length(utf8("text")) if n_tokens is None else F.coalesce(n_tokens, F.lit(0))
-    steps = materialize(_steps(turns, conversations, n_tokens.cast("long")), "steps")
-    deepest = steps.agg(F.max("depth")).first()[0] or 0
+    facts = {"content": content_digest(), "n_tokens": n_tokens.cast("long")}
+    ordered = in_turn_order(turns, local_height, **facts)
+    deepest = ordered.agg(F.max("n_turns")).first()[0] or 0
+    steps = _steps(ordered, conversations)
     rooted = steps.withColumn("above", _name(lambda part: F.lit(0).cast("long")))
     banded = rooted.withColumn("band", F.expr(f"depth div {local_height}"))
     nodes, ends, shares = _build(_Sequences(banded, local_height), 1 << deepest.bit_length())
@@ -107,9 +109,8 @@ class _Sequences:
         return replace(self, steps=materialize(steps, "steps"))
 
 
-def _steps(turns: DataFrame, conversations: DataFrame | None, n_tokens: Column) -> DataFrame:
+def _steps(ordered: DataFrame, conversations: DataFrame | None) -> DataFrame:
     """One row per conversation and depth from 0, with the hash of its turn as ``symbol``."""
-    ordered = in_turn_order(turns, content=content_digest(), n_tokens=n_tokens)
     lengths = ordered.where("position = 1").select("conv_id", "n_turns")
     if conversations is not None:
         lengths = lengths.union(conversations.selectExpr("conv_id", "0L"))

@@ -96,7 +96,8 @@ def _blocks(turns: DataFrame, block_turns: int) -> DataFrame:
     last = F.right(F.rtrim(filled("text"), F.lit(WHITE_SPACE)), F.lit(1))
     alone = F.when(last == "", BLANK).when(last.isin(*SENTENCE_ENDS), SOUND).otherwise(TRUNCATED)
     initial = F.rpad(filled("role"), 1, " ")
-    rows = in_turn_order(turns, content=content_digest(), initial=initial, condition=alone)
+    facts = {"content": content_digest(), "initial": initial, "condition": alone}
+    rows = in_turn_order(turns, block_turns, **facts)
     rows = rows.withColumn("said", F.struct("conv_id", "content"))
 
     uses = rows.groupBy("said").agg(F.min("position").alias("first_said"), F.count("*").alias("n"))
