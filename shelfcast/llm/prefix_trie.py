@@ -11,8 +11,12 @@ grafted onto the paths above them. The levels of recursion number the logarithm
 A sequence stays one narrow row per turn. Its name is the exclusive or of 128-bit hashes of its
 turns and their depths (Zobrist, 1970), which tasks can add up in any order. Likewise each member
 of a node carries a share of its totals, so a prefix that all conversations have is no hot key.
+
+Whoever knows those hashes can solve for two conversations with one name. So every build keys them
+afresh, and a name means nothing outside its own trie.
 """
 
+import secrets
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
@@ -117,7 +121,7 @@ def _steps(ordered: DataFrame, conversations: DataFrame | None) -> DataFrame:
         lengths = lengths.groupBy("conv_id").agg(F.max("n_turns").alias("n_turns"))
     steps = ordered.selectExpr("conv_id", "n_turns", "position AS depth", "n_tokens", "content")
     steps = steps.union(lengths.selectExpr("conv_id", "n_turns", "0L", "0L", "binary('')"))
-    symbol = _name(lambda part: F.xxhash64(F.lit(part), "depth", "content"))
+    symbol = _name(lambda _: F.xxhash64(F.lit(secrets.token_hex(8)), "depth", "content"))
     return steps.withColumn("symbol", symbol).drop("content")
 
 

@@ -1,6 +1,7 @@
 """The recursively built trie equals a dictionary of all prefixes. All chats are made up."""
 
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +20,19 @@ def branching_turns():
     return rows
 
 
+def cancelling_subset(vectors):
+    """As a bit mask, some of the vectors whose exclusive or is 0, by Gaussian elimination."""
+    basis = {}
+    for number, vector in enumerate(vectors):
+        used = 1 << number
+        while vector.bit_length() in basis:
+            other, others_used = basis[vector.bit_length()]
+            vector, used = vector ^ other, used ^ others_used
+        if not vector:
+            return used
+        basis[vector.bit_length()] = vector, used
+
+
 def test_odd_rows_and_branches_at_every_depth_match_a_dictionary_of_prefixes(spark):
     rows = branching_turns()
     ids = spark.createDataFrame([(1,), (77,), (77,), (78,)], "conv_id long")
@@ -45,6 +59,18 @@ def test_a_mass_of_copies_shares_one_path_and_saves_its_tokens(spark):
     assert tuples(ends, "conv_id", "depth") == [(conv_id, 3) for conv_id in range(10_000)]
 
 
+def test_names_learnt_from_one_trie_forge_no_collision_in_the_next(spark):
+    length = 129
+    rows = [(conv_id, turn, "user", "ab"[conv_id]) for conv_id in (0, 1) for turn in range(length)]
+    differences = [0] * (length + 1)
+    for row in build_prefix_trie(turns_frame(spark, rows)).nodes.where("depth > 0").collect():
+        differences[row.depth] ^= row.node.high % 2**64 << 64 | row.node.low % 2**64
+    swapped = cancelling_subset(above ^ below for above, below in pairwise(differences))
+    rows += [(2, turn, "user", "ab"[swapped >> turn & 1]) for turn in range(length)]
+    ends = build_prefix_trie(turns_frame(spark, rows)).ends
+    assert ends.select("node").distinct().count() == 3
+
+
 def test_without_turns_there_is_at_most_a_root(spark):
     empty = turns_frame(spark, [])
     assert tuples(queries.trie_nodes(empty)) == []
