@@ -20,6 +20,8 @@ QUERIES = (
     queries.repeated_strings,
     queries.quality_rules,
     queries.sentence_pieces,
+    queries.conversation_trie,
+    queries.repaired_turns,
 )
 
 

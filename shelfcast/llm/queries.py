@@ -186,6 +186,16 @@ def sentence_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def conversation_trie(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The turns that conversations begin with in common, and the bytes that sharing them saves."""
+    return trie_nodes(read_table(spark, sf_dir, "conversations"))
+
+
+def repaired_turns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The conversations without their faulty turns, and with roles that alternate."""
+    return repair_conversations(read_table(spark, sf_dir, "conversations")).turns
+
+
 def trie_nodes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
     """The nodes of the prefix trie, each with a digest of the ids that end in it, in order."""
     trie = build_prefix_trie(turns, conversations)

@@ -1,9 +1,10 @@
-"""Short and long conversations get the order that sorting gives. All chats are made up."""
+"""The order of turns, and the commands on conversations. All chats are made up."""
 
 from collections import Counter
 
 import pytest
 
+from shelfcast.llm.__main__ import main
 from shelfcast.llm.conversations import in_turn_order, with_texts
 from tests.frames import tuples
 from tests.llm.chats import by_conversation, odd_turns, turns_frame
@@ -19,3 +20,12 @@ def test_the_order_is_the_same_wherever_long_conversations_begin(spark, local_tu
         for conv_id, own in by_conversation(odd_turns()).items()
         for position, turn in enumerate(own, 1)
     )
+
+
+def test_the_command_line_repairs_conversations_and_builds_their_trie(spark, tmp_path):
+    rows = [(1, 0, "user", "Hi."), (1, 1, "user", "Hi."), (2, 7, "user", "Hi.")]
+    turns_frame(spark, rows).write.parquet(f"{tmp_path}/raw/conversations.parquet")
+    repaired, trie = f"{tmp_path}/conversations.parquet", f"{tmp_path}/trie.parquet"
+    main(["repaired_turns", "--tables", f"{tmp_path}/raw", "--output", repaired])
+    main(["conversation_trie", "--tables", str(tmp_path), "--output", trie])
+    assert tuples(spark.read.parquet(trie), "depth", "n_convs") == [(0, 2), (1, 2), (2, 2)]
