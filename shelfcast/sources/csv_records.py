@@ -36,6 +36,8 @@ _IS_TELLING = """start = 0 OR contains(string(line), '"')
 # A range holds the rest of an earlier record, whole records, and the start of a later one.
 _REST, _WHOLE, _START = range(3)
 _RANGE = ("file", "start")
+# Up to this many ranges beside crossed borders are broadcast, to skip the others in the JVM.
+_BROADCAST_RANGES = 500_000
 _LINES = "path string, file long, start long, line binary"
 _PARITIES = "file long, start long, opens boolean, stays boolean, breaks boolean, header binary"
 
@@ -86,10 +88,7 @@ class QuotedFiles:
         lines = self._lines.drop("path")
         records = lines.mapInArrow(partial(_whole_records, inside), "text binary")
         if inside:
-            crossed = inside | {(file, start - step) for file, start in inside}
-            listed = (dict(zip(_RANGE, place)) for place in crossed)
-            ranges = summary_table(self._spark, listed, "file long, start long")
-            nearby = lines.join(F.broadcast(ranges), list(_RANGE), "left_semi")
+            nearby = _narrowed(lines, inside | {(file, start - step) for file, start in inside})
             records = records.union(materialize(_border_records(nearby, inside), "records"))
         length = "length(text) - int(endswith(text, X'0D'))"
         record = f"string(substring(text, 1, {length})) AS record"
@@ -116,6 +115,15 @@ def _lines(spark: SparkSession, path: str, split_bytes: int) -> DataFrame:
     return summary_table(spark, [], _LINES).union(lines)
 
 
+def _narrowed(lines: DataFrame, wanted: set[_Range]) -> DataFrame:
+    """The lines of at least the ``wanted`` ranges, still in their order and their tasks."""
+    if len(wanted) > _BROADCAST_RANGES:
+        return lines
+    listed = (dict(zip(_RANGE, place)) for place in wanted)
+    ranges = summary_table(lines.sparkSession, listed, "file long, start long")
+    return lines.join(F.broadcast(ranges), list(_RANGE), "left_semi")
+
+
 def _border_records(lines: DataFrame, inside: set[_Range]) -> DataFrame:
     """The records that start in one range and go on in the next ones."""
     columns = "file long, start long, kind long, text binary"

@@ -4,11 +4,13 @@ import re
 import uuid
 from dataclasses import dataclass
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 COMPLETION_MARKER = "_SUCCESS"
 # Writer option that makes Spark leave the marker even where the cluster turns it off.
 MARK_COMPLETION = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_SPLITTABLE = "org.apache.hadoop.io.compress.SplittableCompressionCodec"
 
 
 @dataclass(frozen=True)
@@ -75,14 +77,16 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[FileInfo]:
     ]
 
 
-def has_plain_file_over(spark: SparkSession, path: str, n_bytes: int) -> bool:
-    """Whether an uncompressed file of more than ``n_bytes`` lies at or below ``path``."""
+def has_splittable_file_over(spark: SparkSession, path: str, n_bytes: int) -> bool:
+    """Whether a file of more than ``n_bytes``, plain or in bzip2, lies at or below ``path``."""
     system, location = _locate(spark, path)
     listing, codecs = system.listFiles(location, True), _codecs(spark)
     while listing.hasNext():
         status = listing.next()
-        if status.getLen() > n_bytes and codecs.getCodec(status.getPath()) is None:
-            return True
+        if status.getLen() > n_bytes:
+            codec = codecs.getCodec(status.getPath())
+            if codec is None or is_instance_of(spark.sparkContext._gateway, codec, _SPLITTABLE):
+                return True
     return False
 
 

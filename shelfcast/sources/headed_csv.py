@@ -53,9 +53,9 @@ def read_csv(
     become null. A value that does not fit its type, or a file with another header, fails the read.
 
     ``line_breaks`` tells whether values may hold any. By default they may if the header has a
-    column that ``table`` declares as free text or does not know. Any file that is too large for
-    one task is split, unless it is gzipped. If it may hold line breaks, one more pass over it finds
-    where records start in ranges of ``split_bytes``, by default the session's bytes per task.
+    column that ``table`` declares as free text or does not know. A plain or bzip2 file that is
+    too large for one task is split. If it may hold line breaks, one more pass over it finds where
+    records start in ranges of ``split_bytes``, by default the session's bytes per task.
     """
     files.require(spark, path, table.name)
     parts = [unquote(uri) for uri in spark.read.text(files.literal(path)).inputFiles()]
@@ -68,7 +68,7 @@ def read_csv(
     )
 
     split_bytes = split_bytes or task_bytes(spark)
-    if line_breaks and files.has_plain_file_over(spark, path, split_bytes):
+    if line_breaks and files.has_splittable_file_over(spark, path, split_bytes):
         quoted = QuotedFiles(spark, path, split_bytes)
         for line, file in quoted.headers().items():
             if _names(line) != header:

@@ -16,7 +16,7 @@ RAW_TABLES = {
     "reviews": schemas.REVIEWS,
     "products": schemas.PRODUCTS,
 }
-_SUFFIXES = (".csv", ".csv.gz", ".parquet")
+_SUFFIXES = (".csv", ".csv.bz2", ".csv.gz", ".parquet")
 
 
 class RawTables(NamedTuple):
@@ -33,7 +33,7 @@ def read_raw_tables(
 ) -> RawTables:
     """Open the four exports in ``folder``, stopping if one or a required column is missing.
 
-    An export is found as ``<table>.csv``, ``<table>.csv.gz`` or ``<table>.parquet``.
+    An export is found as ``<table>.parquet`` or ``<table>.csv``, also with ``.bz2`` or ``.gz``.
     ``file_names`` gives other names by role, such as ``{"orders": "orders_2024.csv"}``.
     """
     names = file_names or {}

@@ -1,5 +1,6 @@
 """A split CSV file gives the rows that Python's reader gives. All comments are made up."""
 
+import bz2
 import csv
 import gzip
 import io
@@ -85,6 +86,25 @@ def test_stray_quotes_blank_lines_marks_and_compressed_parts(spark, tmp_path):
     assert tuples(rows) == [row for text in texts for row in plainly_read(text)]
 
 
+@pytest.mark.parametrize("split_bytes", [9_000, 40_000], ids=["within blocks", "across blocks"])
+def test_a_bzip2_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path, split_bytes):
+    text = notes_text(3, 16_000)
+    (tmp_path / "notes.csv.bz2").write_bytes(bz2.compress(text.encode(), compresslevel=1))
+    rows = read_csv(spark, str(tmp_path / "notes.csv.bz2"), NOTES, split_bytes=split_bytes)
+    assert tuples(rows) == plainly_read(text)
+    assert n_tasks_with_rows(rows) > 3
+
+
+def test_too_many_crossed_borders_are_not_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfcast.sources.csv_records._BROADCAST_RANGES", 2)
+    monkeypatch.setattr(F, "broadcast", None)
+    texts = [notes_text(seed, 60) for seed in (4, 5)]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    rows = read_csv(spark, str(tmp_path), NOTES, split_bytes=300)
+    assert tuples(rows) == [row for text in texts for row in plainly_read(text)]
+
+
 def test_a_lone_carriage_return_in_quotes_ends_no_record(spark, tmp_path):
     text = "id,title,body\r\n" + "".join(f'{n},"a\rb",c\r\n' for n in range(20))
     (tmp_path / "notes.csv").write_bytes(text.encode())
