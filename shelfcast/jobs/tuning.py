@@ -71,8 +71,9 @@ def default_grids(seed: int = SEED) -> list[Grid]:
 def tune_forecaster(examples: ExampleSet, output_dir: str, grids: Sequence[Grid]) -> Tuning:
     """Fit all candidates, numbered from 1, and save that with the lowest validation MAE.
 
-    Ties go to the lower number, as does everything without validation examples. The winner is
-    read back from its files for the one test, whose errors go into a one-row CSV.
+    Ties go to the lower number, as does everything without validation examples, and a fit that
+    diverged comes last. The winner is read back from its files for the one test, whose errors go
+    into a one-row CSV.
     """
     if not grids:
         raise ValueError("tuning needs at least one grid")
@@ -83,7 +84,7 @@ def tune_forecaster(examples: ExampleSet, output_dir: str, grids: Sequence[Grid]
     records = {number: _record(number, own) for number, own in candidates.items()}
     for row in error_metrics(validated, ["candidate"], ["mae", "rmse"], horizon).collect():
         records[row.candidate] |= {"val_mae": row.mae, "val_rmse": row.rmse}
-    best = min(records, key=lambda number: records[number].get("val_mae", math.inf))
+    best = min(records, key=lambda number: _loss(records[number]))
     table = summary_table(spark, (r | {"best_candidate": best} for r in records.values()), _RECORD)
     stored = write_parquet(table, layout.table("candidates"))
 
@@ -113,6 +114,11 @@ def _record(number: int, candidate: Candidate) -> dict[str, object]:
     return {"candidate": number, "model_kind": candidate.kind, "settings": settings}
 
 
+def _loss(record: dict[str, object]) -> float:
+    error = record.get("val_mae")
+    return math.inf if error is None or math.isnan(error) else error
+
+
 def _scored(examples: DataFrame, number: int, forecaster: Forecaster) -> DataFrame:
     columns = (*DAY_KEYS, "split", "target_sales", "prediction")
     return forecaster.predict(examples).select(F.lit(number).alias("candidate"), *columns)

@@ -1,15 +1,17 @@
 """Fitting one kind of forecaster with every combination of some settings."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, fields, replace
+from dataclasses import asdict, dataclass, field, fields, replace
 from itertools import product
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame
 
+from shelfcast.models.epochs import stable_id
 from shelfcast.models.forecaster import Forecaster, ForecasterSettings, fit_forecaster
-from shelfcast.models.regression import DayRows
+from shelfcast.models.regression import DayRows, ParamMap
+from shelfcast.models.store import MODEL_FILE
 from shelfcast.runtime import map_concurrently
 from shelfcast.settings import WindowSpec
 from shelfcast.sources import files
@@ -47,10 +49,11 @@ class Grid:
     def fit(self, examples: DataFrame, folder: str, spec: WindowSpec) -> list[Candidate]:
         """All combinations, the last setting changing fastest, each as if it were fitted alone.
 
-        A regressor's fits share one table of features. The others keep their runs in ``folder``.
+        A regressor's fits share one table of features. Every fit is saved in ``folder`` as it ends,
+        so a grid that was stopped goes on with the fits that it lacks for the same examples.
         """
         if isinstance(self.learner, Estimator):
-            return self._fit_regressor(examples, spec)
+            return self._fit_regressor(examples, folder, spec)
 
         def fit_one(numbered: tuple[int, tuple]) -> Candidate:
             number, chosen = numbered[0], dict(zip(self.values, numbered[1]))
@@ -61,15 +64,40 @@ class Grid:
         combinations = enumerate(product(*self.values.values()), 1)
         return map_concurrently(examples.sparkSession, fit_one, combinations)
 
-    def _fit_regressor(self, examples: DataFrame, spec: WindowSpec) -> list[Candidate]:
-        builder = ParamGridBuilder()
+    def _fit_regressor(self, examples: DataFrame, folder: str, spec: WindowSpec) -> list[Candidate]:
+        spark, days, builder = examples.sparkSession, DayRows(examples, spec), ParamGridBuilder()
         for name, values in self.values.items():
             builder.addGrid(self.learner.getParam(name), values)
-        grid, candidates = builder.build(), []
-        with DayRows(examples, spec) as days:
-            for params, pipeline in zip(grid, days.fit(self.learner, grid)):
-                chosen = {param.name: param.typeConverter(value) for param, value in params.items()}
-                settings = {"method": type(self.learner).__name__, **chosen}
-                forecaster = Forecaster.from_pipeline(pipeline, spec, settings)
-                candidates.append(Candidate(self.kind, settings, forecaster))
-        return candidates
+        grid = builder.build()
+        places = [files.join(folder, str(self._fit_id(params, days, spec))) for params in grid]
+        missing = [
+            (place, params)
+            for place, params in dict(zip(places, grid)).items()
+            if not files.exists(spark, files.join(place, MODEL_FILE))
+        ]
+
+        def keep(number: int, pipeline: PipelineModel) -> None:
+            place, params = missing[number]
+            Forecaster.from_pipeline(pipeline, spec, self._settings(params)).save(spark, place)
+
+        with days:
+            pipelines = days.fit(self.learner, [params for _, params in missing], keep)
+        fitted = {place: pipeline for (place, _), pipeline in zip(missing, pipelines)}
+
+        def candidate(place: str, params: ParamMap) -> Candidate:
+            pipeline = fitted.get(place) or Forecaster.load(spark, place).pipeline
+            forecaster = Forecaster.from_pipeline(pipeline, spec, self._settings(params))
+            return Candidate(self.kind, forecaster.settings, forecaster)
+
+        return list(map(candidate, places, grid))
+
+    def _settings(self, params: ParamMap) -> dict[str, object]:
+        chosen = {param.name: param.typeConverter(value) for param, value in params.items()}
+        return {"method": type(self.learner).__name__, **chosen}
+
+    def _fit_id(self, params: ParamMap, days: DayRows, spec: WindowSpec) -> int:
+        """A digest of all that shapes a regressor's fit: its settings, the window and the data."""
+        given = filter(self.learner.isSet, self.learner.params)
+        own = {param: self.learner.getOrDefault(param) for param in given}
+        data = (days.counts.n_train, days.counts.n_val, days.counts.checksum)
+        return stable_id(repr(sorted(self._settings(own | params).items())), asdict(spec), data)

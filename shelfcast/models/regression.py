@@ -11,7 +11,7 @@ turns ``sales_history`` and a ``step`` from 1 into that day's ``forecast`` witho
 import logging
 import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -24,7 +24,7 @@ from shelfcast.functions.noise import keyed_hash
 from shelfcast.models.training_set import count_examples
 from shelfcast.operators.splits import select_split
 from shelfcast.runtime import map_concurrently
-from shelfcast.settings import SEED, WindowSpec
+from shelfcast.settings import DAY_KEYS, DEFAULT_WINDOW, SEED, WindowSpec
 
 logger = logging.getLogger(__name__)
 
@@ -47,7 +47,7 @@ class DayRows:
 
     def __init__(self, examples: DataFrame, spec: WindowSpec) -> None:
         self.counts = count_examples(examples, ["sales_history"])
-        self._stages = summarize, *describe_day = _feature_stages(spec.history_window)
+        self._stages = _feature_stages(spec.history_window)
         n_train = self.counts.n_train
         n_tasks = math.ceil(max(math.sqrt(n_train) / 64, n_train / _TASK_EXAMPLES, 1))
         dealt = select_split(examples, "train", "val").select(
@@ -56,15 +56,13 @@ class DayRows:
             "sales_history",
             "target_sales",
         )
-        days = summarize.transform(dealt.repartition(n_tasks, "lot").sortWithinPartitions("lot"))
-        days = days.selectExpr("*", "posexplode(target_sales)").selectExpr("*", "pos + 1 AS step")
-        days = PipelineModel(describe_day).transform(days)
+        days = _by_day(dealt.repartition(n_tasks, "lot").sortWithinPartitions("lot"), self._stages)
         # Spark shares one cache between equal plans, which the first fit to end would release.
         self._rows = days.selectExpr(
             "is_val",
             "features",
-            f"rint(col * {_LABEL_GRID}) / {_LABEL_GRID} AS sales",
-            f"rint(sqrt(greatest(col, 0)) * {_LABEL_GRID}) / {_LABEL_GRID} AS root",
+            f"rint(sales * {_LABEL_GRID}) / {_LABEL_GRID} AS sales",
+            f"rint(sqrt(greatest(sales, 0)) * {_LABEL_GRID}) / {_LABEL_GRID} AS root",
             f"'{uuid.uuid4()}' AS owner",
         )
 
@@ -75,12 +73,20 @@ class DayRows:
     def __exit__(self, *error: object) -> None:
         self._rows.unpersist()
 
-    def fit(self, regressor: Estimator, grid: Sequence[ParamMap] = ({},)) -> list[PipelineModel]:
+    def fit(
+        self,
+        regressor: Estimator,
+        grid: Sequence[ParamMap] = ({},),
+        keep: Callable[[int, PipelineModel], None] | None = None,
+    ) -> list[PipelineModel]:
         """One pipeline for each setting in ``grid``, all fitted side by side on all train rows.
 
         Only a regressor that can stop early sees the validation rows. One with the absolute loss
         learns square roots: their median is the root of the median, and its fixed steps become
-        finest near zero, where most days lie.
+        finest near zero, where most days lie. One without a seed gets the library's, since Spark's
+        default differs from process to process.
+
+        ``keep`` is called with a setting's number and its pipeline as soon as that is fitted.
         """
         if not self.counts.n_train:
             logger.warning("There are no train examples, so the model stays untrained")
@@ -96,9 +102,18 @@ class DayRows:
                 columns["validationIndicatorCol"] = "is_val"
             return setting | {regressor.getParam(name): value for name, value in columns.items()}
 
-        fits = regressor.fitMultiple(rows, list(map(wired, grid)))
-        models = dict(map_concurrently(rows.sparkSession, lambda _: next(fits), grid))
-        return [self._pipeline(models[number]) for number in range(len(grid))]
+        def fit_next(_: ParamMap) -> tuple[int, PipelineModel]:
+            number, model = next(fits)
+            pipeline = self._pipeline(model)
+            if keep:
+                keep(number, pipeline)
+            return number, pipeline
+
+        is_unseeded = regressor.hasParam("seed") and not regressor.isSet("seed")
+        seed = {regressor.getParam("seed"): SEED} if is_unseeded else {}
+        fits = regressor.fitMultiple(rows, [seed | wired(setting) for setting in grid])
+        pipelines = dict(map_concurrently(rows.sparkSession, fit_next, grid))
+        return [pipelines[number] for number in range(len(grid))]
 
     def _pipeline(self, model: Transformer) -> PipelineModel:
         power = 2 if model.getOrDefault("labelCol") == "root" else 1
@@ -106,6 +121,15 @@ class DayRows:
         return PipelineModel([*self._stages, model, clamp])
 
 
+def forecast_features(examples: DataFrame, spec: WindowSpec = DEFAULT_WINDOW) -> DataFrame:
+    """What a regressor sees, as plain columns: per example and ``step`` its features and ``sales``.
+
+    No feature reads the target, and nothing is shuffled.
+    """
+    stages = _feature_stages(spec.history_window)
+    return _by_day(examples, stages).select(*DAY_KEYS, "split", *stages[-1].getInputCols(), "sales")
+
+
 def forecast_with_pipeline(
     examples: DataFrame, pipeline: PipelineModel, horizon: int, output: str = "prediction"
 ) -> DataFrame:
@@ -119,6 +143,12 @@ def forecast_with_pipeline(
     return rows.select(F.col("example").withField(output, F.array(days)).alias("e")).select("e.*")
 
 
+def _by_day(examples: DataFrame, stages: list[Transformer]) -> DataFrame:
+    summarize, *describe_day = stages
+    days = summarize.transform(examples).selectExpr("*", "posexplode(target_sales) AS (pos, sales)")
+    return PipelineModel(describe_day).transform(days.selectExpr("*", "pos + 1 AS step"))
+
+
 def _feature_stages(window: int) -> list[Transformer]:
     """Stages that summarise a history, describe one ``step`` after it, and gather the features."""
 
@@ -136,7 +166,7 @@ def _feature_stages(window: int) -> list[Transformer]:
         "week": mean(period),
         "smoothed": f"{discounted} * {(1 - _DECAY) / (1 - _DECAY**window)!r}D",
         "last_day": f"{last(1)}[0]",
-        "day_before": f"{last(2)}[0]",
+        "day_before": f"{last(min(2, window))}[0]",
         "selling_days": "size(array_remove(sales_history, 0D))",
         "recent_median": f"sort_array({last(fortnight)})[{fortnight // 2}]",
     }

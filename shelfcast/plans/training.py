@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.jobs import backtest, comparisons, forecasting, reports, study, synthesis, tuning
 from shelfcast.jobs.layout import Layout
-from shelfcast.models import forecaster, generator, selection
+from shelfcast.models import forecaster, generator, regression, selection
 from shelfcast.models.adversarial import AdversarialSettings
 from shelfcast.models.bootstrap import BootstrapSettings
 from shelfcast.models.distribution import SalesDistribution, fit_distribution, forecast_quantiles
@@ -101,6 +101,11 @@ def train_augmented_forecaster(spark: SparkSession, sf_dir: str) -> DataFrame:
     return result.predictions.selectExpr(*DAY_KEYS, "target_sales", "prediction", *counts)
 
 
+def forecast_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What boosted trees learn from: every example's features and sales for each forecast day."""
+    return regression.forecast_features(Inputs(spark, sf_dir).custom_examples().table())
+
+
 def train_nonlinear_forecaster(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every example's forecast by saved and reloaded boosted trees, beside the best linear one."""
     examples = Inputs(spark, sf_dir).stored_custom_examples()

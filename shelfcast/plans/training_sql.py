@@ -37,6 +37,28 @@ BOOTSTRAPPED_WEEKS = f"""
     FROM (SELECT *, floor({_lot("draw", "product_id, date, draw")} * pool_size) AS slot FROM drawn)
     JOIN pools USING (stratum, slot)"""
 
+FEATURES_BY_FORECAST_DAY = f"""
+    SELECT product_id, date, split, step,
+           list_avg(history) AS level,
+           list_avg(history[-14:]) AS fortnight,
+           list_avg(history[-7:]) AS week,
+           list_dot_product(history, decay) / list_sum(decay) AS smoothed,
+           history[-1] AS last_day,
+           history[-2] AS day_before,
+           len([x FOR x IN history IF x != 0])::INT AS selling_days,
+           list_sort(history[-14:])[8] AS recent_median,
+           ranked[8] AS quartile_1, ranked[16] AS quartile_2,
+           ranked[23] AS quartile_3, ranked[30] AS quartile_4,
+           week - level AS trend,
+           history[23 + step] AS last_week,
+           list_avg([history[30 + step - 7 * back] FOR back IN range(1, 5)]) AS weekday_level,
+           smoothed * IF(level = 0, 1, (1 + weekday_level / level) / 2) AS seasonal,
+           target_sales[step] AS sales
+    FROM (SELECT *, sales_history AS history, list_sort(sales_history) AS ranked,
+                 [0.88::DOUBLE ** age FOR age IN range(29, -1, -1)] AS decay,
+                 unnest(range(1, 8))::INT AS step
+          FROM ({CUSTOM_EXAMPLES}))"""
+
 # Everything about a backtest but its predictions.
 UNITS_AROUND_ORIGINS = f"""
     WITH days AS MATERIALIZED ({CUSTOM_PANEL}),

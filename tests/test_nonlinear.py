@@ -8,7 +8,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, FMRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from shelfcast.jobs import evaluation, forecasting, panels, tuning
@@ -25,7 +25,7 @@ from shelfcast.operators.examples import ExampleSet
 from shelfcast.plans import training
 from shelfcast.plans.inputs import Inputs
 from shelfcast.runtime import map_concurrently
-from shelfcast.settings import DAY_KEYS, WindowSpec
+from shelfcast.settings import DAY_KEYS, SEED, WindowSpec
 from shelfcast.sources import schemas
 from shelfcast.sources.metric_logs import read_metric_log
 from tests.compare import assert_same_rows, matrix
@@ -42,6 +42,15 @@ def of_split(rows, split):
     return rows.filter(np.array(rows["split"]) == split)
 
 
+def squares(spark, n_rows):
+    """Examples of a single day, whose target is its square."""
+    return spark.range(n_rows, numPartitions=1).selectExpr(
+        "IF(id % 4 = 0, 'val', 'train') AS split",
+        f"array(id / {n_rows}) AS sales_history",
+        f"array(pow(id / {n_rows}, 2)) AS target_sales",
+    )
+
+
 @pytest.fixture(scope="module")
 def results(spark, medium_dir):
     queries = (
@@ -183,6 +192,42 @@ def test_a_linear_winner_is_saved_too_and_ties_go_to_the_first(examples, tmp_pat
     assert tuned.report["candidate"] == 1 and tuned.winner.settings["penalty"] == 1e30
 
 
+def test_a_stopped_grid_goes_on_with_the_fits_that_it_lacks(spark, tmp_path, monkeypatch):
+    depths, failing, real_fit = [], {3}, DecisionTreeRegressor._fit
+
+    def watched_fit(self, rows):
+        depths.append(self.getMaxDepth())
+        if self.getMaxDepth() in failing:
+            raise InterruptedError
+        return real_fit(self, rows)
+
+    def fit(examples, **settings):
+        depths.clear()
+        grid = Grid("tree", DecisionTreeRegressor(**settings), {"maxDepth": [1, 3]})
+        return [own.forecaster for own in grid.fit(examples, str(tmp_path), WindowSpec(1, 1))]
+
+    monkeypatch.setattr(DecisionTreeRegressor, "_fit", watched_fit)
+    rows = squares(spark, 200)
+    with pytest.raises(InterruptedError):
+        fit(rows)
+    failing.clear()
+    fitted = fit(rows)
+    assert depths == [3]
+    assert [own.predict(rows).select("prediction").distinct().count() for own in fitted] == [2, 8]
+    assert {own.pipeline.stages[-2].getSeed() for own in fitted} == {SEED}
+    for examples, settings in ((squares(spark, 201), {}), (rows, {"maxBins": 4})):
+        fit(examples, **settings)
+        assert sorted(depths) == [1, 3]
+
+
+def test_a_fit_that_diverges_never_wins(examples, tmp_path):
+    runaway = FMRegressor(solver="gd", stepSize=1e100, maxIter=4)
+    grids = [Grid("runaway", runaway), Grid("ridge", ForecasterSettings("ridge"))]
+    tuned = tuning.tune_forecaster(examples, str(tmp_path), grids)
+    assert tuples(tuned.candidates.where("isnan(val_mae)"), "candidate") == [(1,)]
+    assert tuned.report["candidate"] == 2
+
+
 def test_unknown_settings_are_refused(spark):
     for learner in (ForecasterSettings(), RandomForestRegressor()):
         with pytest.raises(ValueError, match=r"no settings \['width'\]"):

@@ -71,6 +71,7 @@ EXPECTED = {
     examples.assign_batches: examples_sql.ORDERED_BATCHES,
     training.fit_residual_pools: training_sql.RESIDUAL_POOLS,
     training.bootstrap_synthetic: training_sql.BOOTSTRAPPED_WEEKS,
+    training.forecast_features: training_sql.FEATURES_BY_FORECAST_DAY,
     scoring.forecast: scoring_sql.LINEAR_FORECASTS,
     scoring.clamp_nonnegative: scoring_sql.CLAMPED_FORECASTS,
     scoring.forecast_next_week: scoring_sql.NEXT_WEEK_FORECASTS,
