@@ -25,6 +25,7 @@ from shelfcast.jobs import (
 from shelfcast.jobs.layout import Layout
 from shelfcast.models.adversarial import AdversarialSettings
 from shelfcast.models.bootstrap import BootstrapSettings
+from shelfcast.models.checkpoints import Checkpoint
 from shelfcast.models.epochs import Stopping
 from shelfcast.models.forecaster import ForecasterSettings
 from shelfcast.models.grid import Grid
@@ -86,6 +87,7 @@ _OPTIONS = {
     "every-days": {"type": int, "default": 7, "help": "days from one retraining to the next"},
     "files": {"required": True, "nargs": "+", "help": "paths of your own checkpoints"},
     "loader": {"required": True, "help": "module:function that loads one, on the executors"},
+    "model-loader": {"help": "module:function that loads your own model, on the executors"},
     "quick": {"action": "store_true", "help": "fewer generator epochs, and three draws"},
     "split": {"choices": SPLITS, "nargs": "+", "default": ["test"]},
     "rebuild": {"action": "store_true", "help": "build the panel even if one is stored"},
@@ -103,6 +105,7 @@ _OPTIONS = {
 _EXPORTS = ("input", *(f"{role}-file" for role in RAW_TABLES))
 _GENERATOR = ("seed", "adversarial", AdversarialSettings, "bootstrap", BootstrapSettings, Stopping)
 _STUDY = ("output", "draws", "ratio", *_GENERATOR, ForecasterSettings, WindowSpec)
+_MODEL = ("model", "model-loader", WindowSpec)
 _STREAM = ("source", "output", "interval", "files-per-batch")
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], object], tuple]] = {}
@@ -183,12 +186,12 @@ def _train_generator(spark: SparkSession, args: Arguments) -> dict:
     return {"run": run.folder}
 
 
-@_command("generate", "model", "panel", "output", "draws", "seed", "quick", WindowSpec)
+@_command("generate", *_MODEL, "panel", "output", "draws", "seed", "quick")
 def _generate(spark: SparkSession, args: Arguments) -> dict:
     """Store synthetic weeks for every train example."""
     options = (args.draws, args.seed, args.quick)
-    examples = _examples(spark, args)
-    return synthesis.generate_synthetic(examples, args.model, args.output, *options).report
+    examples, model = _examples(spark, args), _model(args, args.model)
+    return synthesis.generate_synthetic(examples, model, args.output, *options).report
 
 
 @_command(
@@ -222,10 +225,11 @@ def _backtest(spark: SparkSession, args: Arguments) -> DataFrame:
     return backtest.backtest_forecaster(panel, args.output, *options).errors.orderBy("date")
 
 
-@_command("forecast", "model", "panel", "output")
+@_command("forecast", *_MODEL, "panel", "output")
 def _forecast(spark: SparkSession, args: Arguments) -> dict:
-    """Forecast the days after each product's last known day with a saved forecaster."""
-    return forecasting.store_next_week(spark, args.model, args.panel, args.output).report
+    """Forecast the days after each product's last known day with a saved forecaster or your own."""
+    model = _model(args, args.model)
+    return forecasting.store_next_week(spark, model, args.panel, args.output).report
 
 
 @_command("evaluate", "model", "panel", "split", "seed")
@@ -245,12 +249,12 @@ def _score_checkpoints(spark: SparkSession, args: Arguments) -> DataFrame:
     return error_metrics(scored, ["checkpoint", "split"], horizon=examples.spec.forecast_horizon)
 
 
-@_command("experiment", "panel", "checkpoint", "quick", *_STUDY)
+@_command("experiment", "panel", "checkpoint", "model-loader", "quick", *_STUDY)
 def _experiment(spark: SparkSession, args: Arguments) -> DataFrame:
     """Compare forecasters trained without and with synthetic examples."""
     settings = replace(_study(args, ForecasterSettings()), quick=args.quick)
-    examples = _examples(spark, args)
-    return study.augmentation_experiment(examples, args.output, settings, args.checkpoint)
+    examples, model = _examples(spark, args), _model(args, args.checkpoint)
+    return study.augmentation_experiment(examples, args.output, settings, model)
 
 
 @_command(
@@ -446,6 +450,15 @@ def _examples(spark: SparkSession, args: Arguments) -> ExampleSet:
     return panels.load_examples(spark, args.panel, WindowSpec(**_given(args, WindowSpec)))
 
 
+def _model(args: Arguments, path: str | None) -> str | Checkpoint | None:
+    if args.model_loader is None:
+        return path
+    if path is None:
+        raise ValueError("--model-loader needs a checkpoint to load")
+    loader = pkgutil.resolve_name(args.model_loader)
+    return Checkpoint(path, loader, WindowSpec(**_given(args, WindowSpec)))
+
+
 def _file_names(args: Arguments) -> dict[str, str | None]:
     return {role: getattr(args, f"{role}_file") for role in RAW_TABLES}
 

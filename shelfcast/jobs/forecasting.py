@@ -10,6 +10,7 @@ from shelfcast.functions.arrays import array_over
 from shelfcast.functions.metrics import ErrorMetrics
 from shelfcast.jobs.layout import Layout, Stored
 from shelfcast.jobs.records import Experiment
+from shelfcast.models.checkpoints import Checkpoint
 from shelfcast.models.epochs import Stopping
 from shelfcast.models.forecaster import Forecaster, ForecasterSettings, fit_forecaster
 from shelfcast.models.least_absolute import fit_least_absolute
@@ -79,9 +80,11 @@ def train_forecaster(
     return ForecasterResult(forecaster, predictions, report)
 
 
-def store_next_week(spark: SparkSession, model: str, panel_path: str, output_dir: str) -> Stored:
-    """Store a saved forecaster's forecast of the days after each product's last panel day."""
-    forecaster = Forecaster.load(spark, model)
+def store_next_week(
+    spark: SparkSession, model: str | Checkpoint, panel_path: str, output_dir: str
+) -> Stored:
+    """Store what a saved or a user's forecaster expects after each product's last panel day."""
+    forecaster = model if isinstance(model, Checkpoint) else Forecaster.load(spark, model)
     spec = forecaster.spec
     latest = latest_history(read_panel(spark, panel_path), spec.history_window, min_history_days=1)
     days = coming_days(forecaster.predict(latest))

@@ -16,6 +16,7 @@ from shelfcast.jobs.records import Experiment
 from shelfcast.jobs.synthesis import generate_synthetic, train_generator
 from shelfcast.models.adversarial import AdversarialSettings
 from shelfcast.models.bootstrap import BootstrapSettings
+from shelfcast.models.checkpoints import Checkpoint
 from shelfcast.models.epochs import Stopping
 from shelfcast.models.forecaster import ForecasterSettings
 from shelfcast.models.store import MODEL_FILE
@@ -68,12 +69,12 @@ def augmentation_experiment(
     examples: ExampleSet,
     output_dir: str,
     settings: StudySettings = StudySettings(),
-    checkpoint: str | None = None,
+    checkpoint: str | Checkpoint | None = None,
 ) -> DataFrame:
     """Generate samples, fit a forecaster with and without them, and test both on real examples.
 
-    A generator is trained first unless ``checkpoint`` names one. The first stage that fails stops
-    the experiment. Returns one row per data type.
+    A generator is trained first unless ``checkpoint`` is a saved one or a user's own. The first
+    stage that fails stops the experiment. Returns one row per data type.
     """
     _synthesize(examples, output_dir, settings, checkpoint)
     return _compare(examples.spark, output_dir, _train_both(examples, output_dir, settings))
@@ -142,7 +143,10 @@ def best_seller_trial(
 
 
 def _synthesize(
-    examples: ExampleSet, output_dir: str, settings: StudySettings, checkpoint: str | None = None
+    examples: ExampleSet,
+    output_dir: str,
+    settings: StudySettings,
+    checkpoint: str | Checkpoint | None = None,
 ) -> None:
     layout, seed, quick = Layout(output_dir), settings.seed, settings.quick
     if checkpoint is None:

@@ -9,6 +9,7 @@ from shelfcast.jobs.layout import Layout, Stored
 from shelfcast.jobs.records import Experiment
 from shelfcast.models.adversarial import AdversarialSettings
 from shelfcast.models.bootstrap import BootstrapSettings
+from shelfcast.models.checkpoints import Checkpoint
 from shelfcast.models.epochs import Stopping, TrainingRun
 from shelfcast.models.generator import Generator, fit_bootstrap, fit_generator
 from shelfcast.operators.examples import ExampleSet
@@ -58,7 +59,7 @@ def train_generator(
 
 def generate_synthetic(
     examples: ExampleSet,
-    checkpoint: str,
+    checkpoint: str | Checkpoint,
     output_path: str,
     draws: int | None = None,
     seed: int = SEED,
@@ -66,9 +67,10 @@ def generate_synthetic(
 ) -> Stored:
     """Store ``draws`` synthetic weeks for every train example: by default 5, or 3 if ``quick``.
 
-    ``checkpoint`` is a generator's model file, or a folder whose newest one is taken.
+    ``checkpoint`` is a generator's model file, a folder whose newest one is taken, or a user's own.
     """
-    generator = Generator.load(examples.spark, checkpoint)
+    is_own = isinstance(checkpoint, Checkpoint)
+    generator = checkpoint if is_own else Generator.load(examples.spark, checkpoint)
     if generator.spec.widths != examples.spec.widths:
         raise ValueError(f"the generator was trained for {generator.spec}, not {examples.spec}")
     real, n_real = examples.table("train"), examples.timeline.count("train")

@@ -1,4 +1,4 @@
-"""Scoring a user's checkpoint files, which only the workers ever load.
+"""Forecasting, drawing and scoring with a user's checkpoint files, which only the workers ever load.
 
 A ``loader`` takes the local path of a checkpoint and returns its model, which works on NumPy
 matrices with one row per example:
@@ -13,19 +13,21 @@ batches and tasks, so the model may hold devices, locks or open files, and need
 
 import os
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 from urllib.parse import unquote, urlparse
 
 import numpy as np
 from pyspark import SparkFiles
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType
 
 from shelfcast.functions.arrays import condition_vector
 from shelfcast.functions.noise import keyed_hash
 from shelfcast.models.matrices import normal_matrix
+from shelfcast.models.scoring import as_samples, by_draw
 from shelfcast.runtime import scratch_folder
 from shelfcast.settings import DAY_KEYS, DEFAULT_WINDOW, SEED, WindowSpec
 from shelfcast.sources import files
@@ -36,6 +38,43 @@ INFERENCE_BATCH = 2048
 _ARRAYS, _SCORES = ("forecast", "noise", "generated"), ("real_score", "fake_score")
 
 
+@dataclass(frozen=True)
+class Checkpoint:
+    """A user's model in the file or folder ``path``, which jobs take in place of a saved one.
+
+    It was trained for the window ``spec``, and is called with up to ``batch_size`` examples. A job
+    fails if the model is of the other kind or returns values of another shape.
+    """
+
+    path: str
+    loader: Loader
+    spec: WindowSpec = DEFAULT_WINDOW
+    batch_size: int = INFERENCE_BATCH
+
+    def predict(self, examples: DataFrame, output: str = "prediction") -> DataFrame:
+        """Add a forecaster's forecast to every row, which needs only its ``sales_history``."""
+        widths = [self.spec.history_window]
+        forecast = _applying(examples.sparkSession, self, _forecasts, widths, "array<double>")
+        return examples.withColumn(output, forecast("sales_history"))
+
+    def draw(self, examples: DataFrame, draws: int = 1, seed: int = SEED) -> DataFrame:
+        """Repeat each example with ``draw`` from 1 and a week ``generated`` from noise of its own.
+
+        An example reaches Python once, and its noise never leaves it. A week depends only on the
+        seed, the example and the number of the draw; the first is that of ``score_checkpoint``.
+        """
+        if draws < 1:
+            raise ValueError(f"draws must be at least 1, got {draws}")
+        work, widths = partial(_weeks, draws), [None, self.spec.condition_width]
+        generate = _applying(examples.sparkSession, self, work, widths, "array<double>")
+        weeks = generate(keyed_hash(DAY_KEYS, seed, "noise"), condition_vector())
+        return by_draw(examples, weeks, draws, self.spec.forecast_horizon)
+
+    def synthesize(self, examples: DataFrame, draws: int, seed: int = SEED) -> DataFrame:
+        """Rows for a sample file: each example's keys and conditions with drawn target weeks."""
+        return as_samples(self.draw(examples, draws, seed))
+
+
 def score_checkpoint(
     examples: DataFrame,
     path: str,
@@ -51,18 +90,10 @@ def score_checkpoint(
     ``fake_score`` of that week. The other columns are null. The noise depends only on the seed and
     the example's keys, and the job fails if the model returns values of another shape.
     """
-    locate = _share(examples.sparkSession, path)
-
-    def load() -> Callable:
-        return partial(_outputs, loader(locate()), spec)
-
+    checkpoint = Checkpoint(path, loader, spec, batch_size)
+    widths = [None, spec.condition_width, spec.forecast_horizon]
     fields = ", ".join(f"{name} array<double>" for name in (*_ARRAYS, "scores"))
-    apply = predict_batch_udf(
-        load,
-        return_type=StructType.fromDDL(fields),
-        batch_size=batch_size,
-        input_tensor_shapes=[None, [spec.condition_width], [spec.forecast_horizon]],
-    )
+    apply = _applying(examples.sparkSession, checkpoint, _outputs, widths, fields)
     outputs = apply(keyed_hash(DAY_KEYS, seed, "noise"), condition_vector(), "target_sales")
     columns = {name: f"IF(size(_outputs.{name}) > 0, _outputs.{name}, NULL)" for name in _ARRAYS}
     columns |= {name: f"get(_outputs.scores, {at})" for at, name in enumerate(_SCORES)}
@@ -70,6 +101,19 @@ def score_checkpoint(
     return scored.withColumns({name: F.expr(sql) for name, sql in columns.items()}).drop("_outputs")
 
 
+def _applying(
+    spark: SparkSession, model: Checkpoint, work: Callable, widths: list[int | None], result: str
+) -> Callable[..., Column]:
+    """``work(loaded model, spec, *inputs)`` as a column function; a scalar input has no width."""
+    locate, loader, spec = _share(spark, model.path), model.loader, model.spec
+    return predict_batch_udf(
+        lambda: partial(work, loader(locate()), spec),
+        return_type=DataType.fromDDL(result),
+        batch_size=model.batch_size,
+        input_tensor_shapes=[width and [width] for width in widths],
+    )
+
+
 def _share(spark: SparkSession, path: str) -> Callable[[], str]:
     """Copy a checkpoint to shared storage, and tell a worker where it can open that copy.
 
@@ -91,18 +135,35 @@ def _outputs(
     """One batch's outputs; those that the model does not give have no columns."""
     n_rows, horizon = real.shape
     outputs = dict.fromkeys((*_ARRAYS, "scores"), np.empty((n_rows, 0)))
-
-    def call(part: Callable, width: int, *inputs: np.ndarray) -> np.ndarray:
-        values = np.array(part(*map(np.copy, inputs)), dtype=float)
-        if values.shape != (n_rows, width) and (width, *values.shape) != (1, n_rows):
-            raise ValueError(f"the model returned shape {values.shape}, expected {(n_rows, width)}")
-        return values.reshape(n_rows, width)
-
     if not hasattr(model, "generator"):
-        return outputs | {"forecast": call(model, horizon, conditions[:, : spec.history_window])}
+        return outputs | {"forecast": _forecasts(model, spec, conditions[:, : spec.history_window])}
     noise = normal_matrix(np.ascontiguousarray(streams), model.noise_dim)
-    generated = call(model.generator, horizon, noise, conditions)
+    generated = _call(model.generator, horizon, noise, conditions)
     if (critic := getattr(model, "critic", None)) is not None:
-        scores = [call(critic, 1, weeks, conditions) for weeks in (real, generated)]
+        scores = [_call(critic, 1, weeks, conditions) for weeks in (real, generated)]
         outputs["scores"] = np.hstack(scores)
     return outputs | {"noise": noise, "generated": generated}
+
+
+def _forecasts(model: object, spec: WindowSpec, histories: np.ndarray) -> np.ndarray:
+    if hasattr(model, "generator"):
+        raise ValueError("the checkpoint holds a generator, not a forecaster")
+    return _call(model, spec.forecast_horizon, histories)
+
+
+def _weeks(
+    draws: int, model: object, spec: WindowSpec, streams: np.ndarray, conditions: np.ndarray
+) -> np.ndarray:
+    """Each example's drawn weeks, one after the other in its row."""
+    if not hasattr(model, "generator"):
+        raise ValueError("the checkpoint holds no generator")
+    noise = np.hsplit(normal_matrix(np.ascontiguousarray(streams), draws * model.noise_dim), draws)
+    generate = partial(_call, model.generator, spec.forecast_horizon)
+    return np.hstack([generate(one_draw, conditions) for one_draw in noise])
+
+
+def _call(part: Callable, width: int, *inputs: np.ndarray) -> np.ndarray:
+    n_rows, values = len(inputs[0]), np.array(part(*map(np.copy, inputs)), dtype=float)
+    if values.shape != (n_rows, width) and (width, *values.shape) != (1, n_rows):
+        raise ValueError(f"the model returned shape {values.shape}, expected {(n_rows, width)}")
+    return values.reshape(n_rows, width)

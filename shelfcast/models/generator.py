@@ -17,6 +17,7 @@ from shelfcast.models.distribution import SalesDistribution, fit_distribution
 from shelfcast.models.epochs import Metrics, Stopping, TrainingRun
 from shelfcast.models.matrices import normal_matrix, to_lists, to_matrix
 from shelfcast.models.network import DenseNetwork
+from shelfcast.models.scoring import as_samples, by_draw
 from shelfcast.models.store import MODEL_FILE, find_part, load_document, save_document, save_part
 from shelfcast.models.training_set import TrainingSet, count_examples, seeded_rng
 from shelfcast.operators.splits import select_split
@@ -87,19 +88,13 @@ class Generator:
             return to_lists(np.hstack([model(one_draw, given) for one_draw in noise]))
 
         inputs = keyed_hash(DAY_KEYS, seed, "noise"), condition_vector()
-        return (
-            examples.withColumn("_weeks", F.arrow_udf(all_weeks, "array<double>")(*inputs))
-            .selectExpr("*", f"explode(sequence(1, {int(draws)})) AS draw")
-            .selectExpr("*", f"slice(_weeks, (draw - 1) * {horizon} + 1, {horizon}) AS generated")
-            .drop("_weeks")
-        )
+        return by_draw(examples, F.arrow_udf(all_weeks, "array<double>")(*inputs), draws, horizon)
 
     def synthesize(
         self, examples: DataFrame, draws: int = DRAWS_PER_EXAMPLE, seed: int = SEED
     ) -> DataFrame:
         """Rows for a sample file: each example's keys and conditions with drawn target weeks."""
-        drawn = self.draw(examples, draws, seed).withColumnRenamed("generated", "synthetic_sales")
-        return drawn.select(*DAY_KEYS, "draw", *CONDITION_ARRAYS, "synthetic_sales")
+        return as_samples(self.draw(examples, draws, seed))
 
 
 def fit_generator(

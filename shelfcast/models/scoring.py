@@ -15,7 +15,7 @@ from shelfcast.functions.arrays import condition_vector
 from shelfcast.functions.noise import keyed_hash, normal_vector
 from shelfcast.functions.scaling import minmax_unscale
 from shelfcast.models.matrices import to_lists, to_matrix
-from shelfcast.settings import DAY_KEYS, FORECAST_HORIZON, PRODUCT, SEED
+from shelfcast.settings import CONDITION_ARRAYS, DAY_KEYS, FORECAST_HORIZON, PRODUCT, SEED
 
 Model = Callable[..., np.ndarray]
 
@@ -64,6 +64,21 @@ def sample_with_model(
     )
 
 
+def by_draw(examples: DataFrame, weeks: Column, draws: int, horizon: int) -> DataFrame:
+    """Repeat each example with ``draw`` from 1, and its part of ``weeks`` as ``generated``."""
+    return (
+        examples.withColumn("_weeks", weeks)
+        .selectExpr("*", f"explode(sequence(1, {int(draws)})) AS draw")
+        .selectExpr("*", f"slice(_weeks, (draw - 1) * {horizon} + 1, {horizon}) AS generated")
+        .drop("_weeks")
+    )
+
+
+def as_samples(drawn: DataFrame) -> DataFrame:
+    """Drawn examples as the rows of a sample file."""
+    return drawn.selectExpr(*DAY_KEYS, "draw", *CONDITION_ARRAYS, "generated AS synthetic_sales")
+
+
 def score_with_critic(weeks: DataFrame, critic: Model) -> DataFrame:
     """Add ``score = critic(target weeks, conditions)``, one value per row."""
     scores = apply_model(critic, ["target_sales", condition_vector()], 1)

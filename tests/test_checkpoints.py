@@ -12,9 +12,11 @@ import pytest
 from pyspark import cloudpickle
 
 from shelfcast.jobs.evaluation import score_checkpoints
-from shelfcast.models.checkpoints import score_checkpoint
+from shelfcast.jobs.synthesis import generate_synthetic
+from shelfcast.models.checkpoints import Checkpoint, score_checkpoint
 from shelfcast.plans import errors
 from shelfcast.settings import CONDITION_ARRAYS, DAY_KEYS
+from shelfcast.sources.synthetic import read_synthetic
 from tests.compare import assert_same_rows, matrix
 from tests.frames import tuples
 
@@ -123,3 +125,40 @@ def test_a_missing_checkpoint_is_named_and_a_wrong_shape_refused(examples, paths
     assert not (tmp_path / "out").exists()
     with pytest.raises(Exception, match=r"returned shape \(\d+, 30\), expected \(\d+, 7\)"):
         score_checkpoint(examples.table("val"), paths["linear"], lambda _: np.abs).collect()
+
+
+def test_an_own_forecaster_needs_nothing_but_histories(examples, paths, loader):
+    histories = examples.table("val").select("sales_history")
+    rows = Checkpoint(paths["linear"], loader).predict(histories).toArrow()
+    expected = matrix(rows, "sales_history") @ WEIGHTS["forecaster"]
+    np.testing.assert_allclose(matrix(rows, "prediction"), expected, 1e-9)
+
+
+def test_every_draw_of_an_own_generator_has_its_own_noise(examples, paths, loader):
+    rows = examples.table("val")
+    drawn = Checkpoint(paths["gan"], loader).draw(rows.drop("target_sales"), draws=3)
+    scored = score_checkpoint(rows, paths["gan"], loader).select(*DAY_KEYS, "generated")
+    assert_same_rows(drawn.where("draw = 1").select(scored.columns), scored)
+    fewer = Checkpoint(paths["gan"], loader, batch_size=7).draw(rows.repartition(5), draws=2)
+    assert_same_rows(fewer.drop("target_sales"), drawn.where("draw < 3"))
+
+    found = drawn.orderBy(*DAY_KEYS, "draw").toArrow()
+    of_noise, of_conditions = np.vsplit(WEIGHTS["generator"], [16])
+    conditions = np.hstack([matrix(found, name) for name in CONDITION_ARRAYS])
+    first_days = (matrix(found, "generated") - conditions @ of_conditions)[:, 0].reshape(-1, 3)
+    covariance = np.cov(first_days.T) / np.sum(of_noise[:, 0] ** 2)
+    np.testing.assert_allclose(covariance, np.eye(3), atol=5 / len(first_days) ** 0.5)
+
+
+def test_an_own_generator_fills_a_sample_file(spark, examples, paths, loader, tmp_path):
+    sampler, path = Checkpoint(paths["sampler"], loader), str(tmp_path / "samples.parquet")
+    stored = generate_synthetic(examples, sampler, path, draws=2)
+    n_usable = read_synthetic(spark, path).examples().count()
+    assert n_usable == stored.report["n_synthetic"] == 2 * examples.timeline.count("train")
+
+
+def test_a_model_of_the_other_kind_is_refused(examples, paths, loader):
+    with pytest.raises(Exception, match="holds no generator"):
+        Checkpoint(paths["linear"], loader).draw(examples.table("val")).collect()
+    with pytest.raises(Exception, match="not a forecaster"):
+        Checkpoint(paths["gan"], loader).predict(examples.table("val")).collect()

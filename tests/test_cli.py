@@ -60,6 +60,25 @@ def test_models_are_tuned_backtested_and_scored_from_files(run, odd_dir, tmp_pat
     assert scored["mae"] > errors["mae"]
 
 
+def test_own_models_forecast_and_feed_an_experiment(run, spark, odd_dir, tmp_path, monkeypatch):
+    out = Layout(str(tmp_path))
+    (imported,) = run(f"import-panel --source {odd_dir}/custom_panel.parquet --output {out.root}")
+    (model := tmp_path / "own.ckpt").touch()
+    echo = SimpleNamespace(noise_dim=1, generator=lambda noise, conditions: conditions[:, 11:14])
+    loaders = SimpleNamespace(echo=lambda _: echo, naive=lambda _: lambda days: days[:, 11:])
+    monkeypatch.setitem(sys.modules, "own_models", loaders)
+    shared = f"--panel {out.panel} --output {out.root} --history-window 14 --forecast-horizon 3"
+
+    run(f"forecast {shared} --model {model} --model-loader own_models:naive")
+    assert spark.read.parquet(out.table("next_week")).count() == 3 * imported["num_products"]
+    experiment = f"experiment {shared} --method ridge --model-loader own_models:echo"
+    n_train = {r["data_type"]: r["n_train"] for r in run(f"{experiment} --checkpoint {model}")}
+    assert n_train["augmented"] == 2 * n_train["real_only"] > 0
+    assert not (tmp_path / "generator").exists()
+    with pytest.raises(SystemExit, match="needs a checkpoint"):
+        run(experiment)
+
+
 def test_a_named_query_is_stored(run, odd_dir, tmp_path):
     assert run(f"query source_profile --tables {odd_dir} --output {tmp_path}") == [{"n_rows": 8}]
 
