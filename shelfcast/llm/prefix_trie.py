@@ -68,11 +68,11 @@ def build_prefix_trie(
     n_tokens = F.length(utf8("text")) if n_tokens is None else F.coalesce(n_tokens, F.lit(0))
     facts = {"content": content_digest(), "n_tokens": n_tokens.cast("long")}
     ordered = in_turn_order(turns, local_height, **facts)
-    deepest = ordered.agg(F.max("n_turns")).first()[0] or 0
-    steps = _steps(ordered, conversations)
+    height = 1 << (ordered.agg(F.max("n_turns")).first()[0] or 0).bit_length()
+    steps, local_height = _steps(ordered, conversations), min(local_height, height)
     rooted = steps.withColumn("above", _name(lambda part: F.lit(0).cast("long")))
     banded = rooted.withColumn("band", F.expr(f"depth div {local_height}"))
-    nodes, ends, shares = _build(_Sequences(banded, local_height), 1 << deepest.bit_length())
+    nodes, ends, shares = _build(_Sequences(banded, local_height), height)
     return PrefixTrie(_described(nodes, shares.all_steps()), ends)
 
 
@@ -80,38 +80,52 @@ def build_prefix_trie(
 class _Sequences:
     """The steps of all conversations, to be seen as sequences of whichever height is being built.
 
-    Sequences up to ``local_height`` lie in one ``band``, so all those levels share a shuffle.
-    Taller ones are aggregated and joined, while conversations too short to cut are ``resting``.
+    Sequences up to ``local_height`` lie in one ``band``, so all those levels share a shuffle and a
+    sort. Taller ones are aggregated and joined, while conversations too short to cut rest.
     """
 
     steps: DataFrame
     local_height: int
     resting: DataFrame | None = None
+    is_sorted: bool = False
 
     def all_steps(self) -> DataFrame:
         """The steps, resting or not."""
-        return self.steps if self.resting is None else self.steps.unionByName(self.resting)
+        steps = self.steps.drop(*self._sides(2))
+        return steps if self.resting is None else steps.unionByName(self.resting)
 
     def revised(
         self, height: int, totals: Mapping[str, Column], changes: Mapping[str, Column]
     ) -> "_Sequences":
         """Apply ``changes`` to every step, which may refer to the ``totals`` of its sequence."""
-        number = F.expr(f"depth div {height} AS number")
         if height <= self.local_height:
-            window = Window.partitionBy("conv_id", "band", number)
+            window = Window.partitionBy("conv_id", "band", *self._sides(height))
             over = {name: total.over(window) for name, total in totals.items()}
-            steps = spread(self.all_steps(), "conv_id", "band").withColumns(over)
-            return _Sequences(steps.withColumns(changes).drop(*totals), self.local_height)
+            steps = self._sorted_steps().withColumns(over).withColumns(changes).drop(*totals)
+            return _Sequences(steps, self.local_height, is_sorted=True)
         if self.resting is None:
-            stored = materialize(self.steps, "steps")
+            stored = materialize(self.all_steps(), "steps")
             is_tall = F.col("n_turns") >= self.local_height
             parted = _Sequences(stored.where(is_tall), self.local_height, stored.where(~is_tall))
             return parted.revised(height, totals, changes)
+        number = F.expr(f"depth div {height} AS number")
         steps = self.steps.withColumn("sequence", F.struct("conv_id", number))
         found = steps.groupBy("sequence").agg(*(totals[name].alias(name) for name in totals))
         steps = lookup(steps, found, "sequence").withColumns(changes).drop("sequence", *totals)
         return replace(self, steps=materialize(steps, "steps"))
 
+    def _sides(self, height: int) -> dict[str, Column]:
+        """For each cut from a whole band down to ``height``, the side of it that a step is on."""
+        cuts = reversed(range(height.bit_length() - 1, self.local_height.bit_length() - 1))
+        return {f"side_{cut}": F.getbit("depth", F.lit(cut)) for cut in cuts}
+
+    def _sorted_steps(self) -> DataFrame:
+        """The steps in an order that begins with the keys of every local level's sequences."""
+        if self.is_sorted:
+            return self.steps
+        steps = spread(self.all_steps(), "conv_id", "band").withColumns(self._sides(2))
+        return steps.sortWithinPartitions("conv_id", "band", *self._sides(2))
+
 
 def _steps(ordered: DataFrame, conversations: DataFrame | None) -> DataFrame:
     """One row per conversation and depth from 0, with the hash of its turn as ``symbol``."""

@@ -1,5 +1,6 @@
 """The recursively built trie equals a dictionary of all prefixes. All chats are made up."""
 
+import re
 from collections import Counter
 from itertools import pairwise
 
@@ -71,6 +72,13 @@ def test_names_learnt_from_one_trie_forge_no_collision_in_the_next(spark):
     assert ends.select("node").distinct().count() == 3
 
 
+def test_all_local_levels_share_one_sort(spark):
+    rows = [(1, turn, "user", "again") for turn in range(40)]
+    nodes = build_prefix_trie(turns_frame(spark, rows)).nodes
+    plan = nodes._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Window [") == 6 and len(re.findall(r"Sort \[conv_id.*band", plan)) == 1
+
+
 def test_without_turns_there_is_at_most_a_root(spark):
     empty = turns_frame(spark, [])
     assert tuples(queries.trie_nodes(empty)) == []
