@@ -1,4 +1,4 @@
-"""Forecasting, drawing and scoring with a user's checkpoint files, which only the workers ever load.
+"""Forecasting, drawing and scoring with a user's checkpoints, which only the workers load.
 
 A ``loader`` takes the local path of a checkpoint and returns its model, which works on NumPy
 matrices with one row per example:
