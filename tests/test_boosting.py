@@ -4,10 +4,13 @@ import pytest
 from pyspark.ml.regression import GBTRegressor
 
 from shelfcast.models import regression
-from shelfcast.models.boosting import can_boost
-from shelfcast.models.forecaster import ForecasterSettings, boosted_trees
+from shelfcast.models.boosting import BinnedRows, can_boost
+from shelfcast.models.forecaster import Forecaster, ForecasterSettings, boosted_trees
+from shelfcast.models.grid import Grid
 from shelfcast.models.regression import DayRows, forecast_with_pipeline
+from shelfcast.settings import WindowSpec
 from tests.compare import matrix
+from tests.test_nonlinear import squares
 
 
 @pytest.mark.parametrize(
@@ -36,3 +39,20 @@ def test_other_settings_are_left_to_spark_ml(spark):
     assert can_boost(boosted_trees(ForecasterSettings("trees")))
     for setting in ({"subsamplingRate": 0.5}, {"weightCol": "weight"}, {"maxBins": 300}):
         assert not can_boost(GBTRegressor(**setting))
+
+
+def test_a_grid_bins_its_rows_once_and_saves_plain_models(spark, tmp_path, monkeypatch):
+    binnings = []
+
+    def watched(*arguments):
+        binnings.append(arguments)
+        return BinnedRows(*arguments)
+
+    monkeypatch.setattr(regression, "BinnedRows", watched)
+    grid = Grid("trees", GBTRegressor(maxIter=2), {"maxDepth": [1, 2]})
+    _, deep = grid.fit(squares(spark, 200), str(tmp_path / "grid"), WindowSpec(1, 1))
+    assert len(binnings) == 1
+    deep.forecaster.save(spark, str(tmp_path / "saved"))
+    model = Forecaster.load(spark, str(tmp_path / "saved")).pipeline.stages[-2]
+    assert [tree.depth for tree in model.trees] == [2, 2]
+    assert model.toDebugString == deep.forecaster.pipeline.stages[-2].toDebugString
