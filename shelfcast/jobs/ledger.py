@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.operators.joins import join_in_place
 from shelfcast.operators.sales import daily_totals, filter_status
 from shelfcast.settings import DAY_KEYS, PRODUCT
 from shelfcast.sources import files
@@ -14,12 +15,15 @@ class SalesLedger:
     def __init__(self, spark: SparkSession, folder: str, name: str) -> None:
         self._table = KeyedTable(spark, files.join(folder, name), ["date", PRODUCT, "order_id"])
 
-    def post(self, lines: DataFrame) -> DataFrame:
+    def post(self, lines: DataFrame, may_retract: bool = True) -> DataFrame:
         """Enter new or changed lines, and return the totals of those of their days that have sales.
 
         A line whose order is not delivered is taken out. Posting twice changes nothing.
+        Where all are delivered, ``may_retract=False`` saves writing a deletion beside each.
         """
         keys = self._table.keys
         sold = filter_status(lines).select(*keys, "units", "price", "review_score")
-        self._table.upsert(sold, replacing=lines.select(keys))
-        return daily_totals(self._table.matching(lines.select(*DAY_KEYS)), units="units")
+        self._table.upsert(sold, replacing=lines.select(keys) if may_retract else None)
+        days = lines.select(*DAY_KEYS)
+        totals = daily_totals(self._table.matching(days, exact=False), units="units")
+        return join_in_place(totals, days.distinct(), DAY_KEYS, "left_semi")

@@ -7,17 +7,19 @@ Every write is an upsert, so applying a delivery twice changes nothing, and a me
 stopped leaves the earlier panel readable until the same delivery is applied again.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.jobs.ledger import SalesLedger
 from shelfcast.operators import sales
-from shelfcast.operators.joins import lookup
+from shelfcast.operators.joins import join_in_place
 from shelfcast.operators.panel import complete_panel, keep_eligible, scaled_spans, series_spans
-from shelfcast.runtime import map_concurrently, staged
+from shelfcast.runtime import map_concurrently, staged, task_count
 from shelfcast.settings import DAY_KEYS, MIN_HISTORY_DAYS, PRODUCT
 from shelfcast.sources import files
-from shelfcast.sources.keyed_table import KeyedTable
+from shelfcast.sources.keyed_table import ROWS_PER_BUCKET, KeyedTable
 from shelfcast.sources.schemas import STATUS_CHANGES
 
 # A panel row changes with its own day, by entering the span, or with its product's scale.
@@ -47,11 +49,11 @@ def refresh_panel(
     final. Reviews may come before or after their order and are told apart by ``review_seq``.
     """
     books = _Books(orders.sparkSession, folder)
-    with staged(sales.dated_lines(orders, items), "lines") as lines:
-        entries = {books.lines: lines, books.reviews: _numbered(reviews)}
-        map_concurrently(books.spark, lambda table: table.upsert(entries[table]), entries)
-        touched = lines.select("order_id").union(entries[books.reviews].select("order_id"))
-        return books.rebuild(touched, min_history_days)
+    lines = sales.dated_lines(orders, books.lines.deal(items), join_in_place)
+    entries = {books.lines: lines, books.reviews: _numbered(reviews)}
+    map_concurrently(books.spark, lambda table: table.upsert(entries[table]), entries)
+    touched = orders.select("order_id").union(entries[books.reviews].select("order_id"))
+    return books.rebuild(touched, min_history_days)
 
 
 def retract_orders(
@@ -75,22 +77,23 @@ class _Books:
     """The tables of a refreshed panel: three by order, the ledger by day, and three by product."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self.lines = KeyedTable(spark, files.join(folder, "lines"), ["order_id", PRODUCT])
+        self.spark, n_tasks = spark, task_count(spark)
+        self.lines = KeyedTable(spark, files.join(folder, "lines"), ["order_id", PRODUCT], n_tasks)
         self.reviews = KeyedTable(spark, files.join(folder, "reviews"), ["order_id", "review_seq"])
         self.changes = KeyedTable(spark, files.join(folder, "changes"), ["order_id", "change_seq"])
         self.ledger = SalesLedger(spark, folder, "sales")
-        self.days = KeyedTable(spark, files.join(folder, "selling_days"), DAY_KEYS)
+        self.days = KeyedTable(spark, files.join(folder, "selling_days"), DAY_KEYS, n_tasks)
         self.panel = KeyedTable(spark, refreshed_panel_path(folder), DAY_KEYS)
         self.spans = KeyedTable(spark, files.join(folder, "spans"), [PRODUCT])
 
     def rebuild(self, order_ids: DataFrame, min_history_days: int) -> DataFrame:
         """Carry the present state of some orders through to the panel, and return the panel."""
-        ratings = sales.order_reviews(self.reviews.matching(order_ids))
+        ratings = sales.order_reviews(self.reviews.matching(order_ids, exact=False))
         lines = self.lines.matching(order_ids)
-        lines = lookup(lines, ratings.select("order_id", "review_score"), "order_id", "left")
+        lines = join_in_place(lines, ratings.select("order_id", "review_score"), "order_id", "left")
         if self.changes.exists():
-            lines = sales.with_latest_status(lines, self.changes.matching(order_ids))
+            changes = self.changes.matching(order_ids, exact=False)
+            lines = sales.with_latest_status(lines, changes, join_in_place)
         with staged(lines, "lines") as revised:
             revised_days = revised.select(*DAY_KEYS)
             self.days.upsert(self.ledger.post(revised), replacing=revised_days)
@@ -106,11 +109,24 @@ class _Books:
             self.spans.upsert(_in_flux(stored.union(spans)))
             stored = stored.select(PRODUCT, F.struct("*").alias("stored"))
             dates = revised_days.groupBy(PRODUCT).agg(F.collect_set("date").alias("revised_dates"))
-            compared = lookup(days, stored.join(dates, PRODUCT), PRODUCT, "left")
-            eligible = keep_eligible(compared, PRODUCT, min_history_days)
-            self.panel.upsert(complete_panel(eligible, only=_IS_OUTDATED), _vanished(stored, spans))
+            panel, known = self._panel_for(spans), join_in_place(stored, dates, PRODUCT)
+            eligible = panel.deal(keep_eligible(days, PRODUCT, min_history_days))
+            compared = join_in_place(eligible, known, PRODUCT, "left")
+            vanished = _vanished(panel.deal(stored), spans)
+            panel.upsert(complete_panel(compared, only=_IS_OUTDATED), vanished)
             self.spans.upsert(spans, replacing=products)
 
+    def _panel_for(self, spans: DataFrame) -> KeyedTable:
+        """The panel table; a new one gets enough buckets for all the days of ``spans``.
+
+        Products are dealt to them before their gaps are filled, so no filled day is shuffled.
+        """
+        if self.panel.exists():
+            return self.panel
+        n_days = spans.agg(F.sum("days_active")).first()[0] or 0
+        n_buckets = max(task_count(self.spark), math.ceil(n_days / ROWS_PER_BUCKET))
+        return KeyedTable(self.spark, self.panel.path, DAY_KEYS, n_buckets)
+
 
 def _in_flux(spans: DataFrame) -> DataFrame:
     """Per product a span around all its ``spans``, and no scale.
@@ -125,7 +141,8 @@ def _vanished(stored: DataFrame, spans: DataFrame) -> DataFrame:
     """The stored days that lie outside their product's present span, if it still has one."""
     remaining = "coalesce(sequence(first_date, last_date), array())"
     gone = f"array_except(sequence(stored.first_date, stored.last_date), {remaining})"
-    return stored.join(spans, PRODUCT, "left").selectExpr(PRODUCT, f"explode({gone}) AS date")
+    compared = join_in_place(stored, spans, PRODUCT, "left")
+    return compared.selectExpr(PRODUCT, f"explode({gone}) AS date")
 
 
 def _numbered(reviews: DataFrame) -> DataFrame:
