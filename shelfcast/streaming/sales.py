@@ -11,9 +11,9 @@ from shelfcast.functions.scaling import minmax_scale
 from shelfcast.jobs.ledger import SalesLedger
 from shelfcast.operators import sales
 from shelfcast.operators.custom_panel import clean_days
-from shelfcast.operators.joins import lookup
+from shelfcast.operators.joins import join_in_place, lookup
 from shelfcast.operators.panel import is_eligible
-from shelfcast.runtime import scratch_folder, staged
+from shelfcast.runtime import scratch_folder, spread, staged, task_count
 from shelfcast.settings import DAY_KEYS, HISTORY_WINDOW, MIN_HISTORY_DAYS, PRODUCT
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.streaming.runner import LiveTable, keyed_table, maintain
@@ -23,15 +23,16 @@ def track_daily_sales(
     orders: DataFrame, items: DataFrame, output_dir: str, interval: str | None = None
 ) -> LiveTable:
     """Units and revenue per product and purchase day, from streaming orders and fixed items."""
-    lines = _by_order(sales.order_lines(items))
+    lines = _by_order(sales.order_lines(spread(items, "order_id")))
     ledger = SalesLedger(orders.sparkSession, output_dir, "sold_lines")
     table = keyed_table(orders, output_dir, "daily_sales", "date", PRODUCT)
 
     def post(arrived: DataFrame) -> None:
-        own_lines = lines.matching(arrived.select("order_id"))
-        with staged(sales.delivered_items(arrived.distinct(), own_lines), "sold") as sold:
-            totals = ledger.post(sold).select(*DAY_KEYS, "daily_sales", "daily_revenue")
-            table.upsert(totals, replacing=sold.select(*DAY_KEYS))
+        own_lines = lines.matching(arrived.select("order_id"), exact=False)
+        units = sales.delivered_items(lines.deal(arrived).distinct(), own_lines, join=join_in_place)
+        with staged(units.drop("order_purchase_timestamp"), "sold") as sold:
+            totals = ledger.post(sold, may_retract=False)
+            table.upsert(totals.select(*DAY_KEYS, "daily_sales", "daily_revenue"))
 
     counted = sales.filter_status(orders).where(F.isnotnull("order_purchase_timestamp"))
     return maintain(table, counted.drop("order_delivered_timestamp"), interval, post)
@@ -130,8 +131,9 @@ def _histories(scales: DataFrame, days: KeyedTable, history_window: int) -> Data
 
 
 def _by_order(lines: DataFrame) -> KeyedTable:
-    """Sort fixed order lines by order, once per start of a stream."""
+    """Bucket fixed order lines by order, once per start of a stream, so no batch shuffles them."""
     spark = lines.sparkSession
-    table = KeyedTable(spark, scratch_folder(spark, "lines"), ["order_id", PRODUCT])
+    folder = scratch_folder(spark, "lines")
+    table = KeyedTable(spark, folder, ["order_id", PRODUCT], task_count(spark))
     table.upsert(lines)
     return table
