@@ -11,7 +11,7 @@ from shelfcast.functions.scaling import minmax_scale
 from shelfcast.jobs.ledger import SalesLedger
 from shelfcast.operators import sales
 from shelfcast.operators.custom_panel import clean_days
-from shelfcast.operators.joins import join_in_place, lookup
+from shelfcast.operators.joins import join_in_place
 from shelfcast.operators.panel import is_eligible
 from shelfcast.runtime import scratch_folder, spread, staged, task_count
 from shelfcast.settings import DAY_KEYS, HISTORY_WINDOW, MIN_HISTORY_DAYS, PRODUCT
@@ -50,15 +50,16 @@ def track_daily_ratings(
     A further review revises its order's mean without adding a rated unit. The stream therefore
     keeps one rating per order, and recomputes the product-days that a changed order belongs to.
     """
-    lines = _by_order(sales.dated_lines(sales.filter_status(orders), items))
+    delivered = sales.filter_status(orders)
+    lines = _by_order(sales.dated_lines(delivered, spread(items, "order_id"), join_in_place))
     ledger = SalesLedger(reviews.sparkSession, output_dir, "rated_lines")
     table = keyed_table(reviews, output_dir, "daily_ratings", "date", PRODUCT)
 
     def post(ratings: DataFrame) -> None:
-        own_lines = lines.matching(ratings.select("order_id"))
-        with staged(lookup(own_lines, ratings, "order_id"), "rated") as rated:
-            totals = ledger.post(rated).select(*DAY_KEYS, "avg_rating", "review_count")
-            table.upsert(totals, replacing=rated.select(*DAY_KEYS))
+        own_lines = lines.matching(ratings.select("order_id"), exact=False)
+        with staged(join_in_place(own_lines, ratings, "order_id"), "rated") as rated:
+            totals = ledger.post(rated, may_retract=False)
+            table.upsert(totals.select(*DAY_KEYS, "avg_rating", "review_count"))
 
     scores = sales.order_reviews(reviews.where(is_finite("review_score")))
     return maintain(table, scores.select("order_id", "review_score"), interval, post)

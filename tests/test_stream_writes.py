@@ -30,3 +30,10 @@ def test_a_sold_line_is_stored_once(spark, tmp_path, arrivals):
     table = sales.track_daily_sales(arrivals(schemas.ORDERS), items, str(tmp_path / "out")).wait()
     assert rows_by_table(tmp_path.rglob("part-*"))["sold_lines"] == 1100
     assert_same_rows(table, daily_totals(delivered_items(orders, items)).select(table.columns))
+
+
+def test_a_rated_line_is_stored_once(spark, tmp_path, arrivals):
+    whole, reviews = shop(spark, 0, 1100), arrivals(schemas.REVIEWS)
+    table = sales.track_daily_ratings(reviews, *whole[:2], str(tmp_path / "out")).wait()
+    assert rows_by_table(tmp_path.rglob("part-*"))["rated_lines"] == 1100
+    assert_same_rows(table, daily_totals(delivered_items(*whole)).select(table.columns))
